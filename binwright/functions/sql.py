@@ -1,0 +1,36 @@
+"""Small helpers for writing expressions as SQL text."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for the methods that take no SQL text, such as ``agg`` and ``orderBy``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe in SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """``expression AS name`` for each entry of a name-to-expression mapping."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def struct_of(fields: Mapping[str, str]) -> str:
+    """A struct with the given field names and expressions."""
+    return f"struct({', '.join(aliased(fields))})"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float | None) -> str:
+    """A double literal; written plainly, a fraction would be a decimal."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
