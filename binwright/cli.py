@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright import defaults
@@ -17,6 +18,14 @@ from binwright.operators.targets import ReportOptions
 from binwright.session import build_session
 from binwright.sources import readers, tables
 
+_DIGEST = {
+    "Coverage": "summary.*",
+    "Priority bins": "inline(priority_bins)",
+    "Recommendations": "inline(recommendations)",
+    "Most reliable seeds": "inline(top_seeds)",
+    "Next best action": "next_best_action.*",
+}
+
 
 def jobs_by_name() -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a folder of input tables."""
@@ -41,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         arguments.action(build_session(), arguments)
-    except ValueError as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -60,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="turn one table of runs into a JSON report")
     report.set_defaults(action=_report)
-    report.add_argument("runs", help="a CSV, JSON or Parquet file, folder or glob pattern")
+    report.add_argument("runs", help="a CSV, JSON, Parquet or Excel file, folder or glob pattern")
     report.add_argument("output", help="the JSON file to write")
     report.add_argument("--format", help="the format of the runs, if their path has no suffix")
     report.add_argument("--compact", action="store_true", help="write the short report instead of the full one")
@@ -71,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--max-bins", type=int, default=defaults.RANKING_LENGTH, help="most bins to show")
     report.add_argument("--max-seeds", type=int, default=defaults.SEEDS_PER_BIN, help="most seeds to show per bin")
     report.add_argument("--model", metavar="FOLDER", help="score with a saved model instead of training one")
+    report.add_argument("--quiet", action="store_true", help="print no digest of the report")
+
+    stale = commands.add_parser("superseded", help="list the folders of a stored table's earlier versions")
+    stale.set_defaults(action=_superseded)
+    stale.add_argument("table")
 
     for command in (run, report):
         command.add_argument("--trees", type=int, default=modelling.ROUTINE.trees, help="trees per trained model")
@@ -99,4 +113,12 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     tables.write_document(short if arguments.compact else full.drop("request_id"), arguments.output)
     if arguments.dashboard:
         tables.write_document(short, arguments.dashboard)
-    short.selectExpr("inline(recommendations)").show(truncate=False)
+    if not arguments.quiet:
+        for title, section in _DIGEST.items():
+            print(title)
+            short.selectExpr(section).show(truncate=60)
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in tables.superseded(spark, arguments.table):
+        print(folder)

@@ -13,6 +13,11 @@ def stripped(value: str) -> str:
     return f"btrim({value}, {text(WHITE_SPACE)})"
 
 
+def is_blank(value: str) -> str:
+    """Whether text is empty or only white space. The search ends at the first other character."""
+    return f"(NOT {value} RLIKE {text(f'[^{WHITE_SPACE}]')})"
+
+
 def normalized(name: str) -> str:
     """A name stripped and upper-cased; a missing name becomes ``NAN``."""
     return f"coalesce(upper({stripped(name)}), {text(MISSING_NAME)})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwright.defaults import LOW_COVERAGE, RANKING_LENGTH, TOP_PAIRS
 from binwright.jobs.folders import input_table, run_history
-from binwright.operators import estimates, insights, rankings, statistics
+from binwright.operators import bootstrap, estimates, insights, rankings, statistics
 from binwright.operators.history import History
 
 
@@ -78,7 +78,7 @@ def priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bootstrap interval around each bin's priority, which shows how firm its rank is."""
-    return estimates.priority_intervals(History.from_raw(input_table(spark, data_dir)).runs)
+    return bootstrap.priority_intervals(History.from_raw(input_table(spark, data_dir)).runs)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

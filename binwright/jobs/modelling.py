@@ -21,8 +21,8 @@ from binwright.sources import tables
 # Every tree level is a pass over all rows. MLlib's first tree is fitted at full weight and later ones
 # only refine it, so routine jobs stop early. Pass ``ModelSettings()`` for the full 500 trees.
 ROUTINE = ModelSettings(trees=20)
-TUNING_DEPTHS = (5, 6)
-TUNING_LEAF_ROWS = (3, 5)
+# Tree depth and smallest leaf.
+TUNING_GRID = ((5, 3), (5, 5), (6, 3), (6, 5))
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,6 +31,16 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return tables.published(rows, output_path(spark, output_dir, "feature_table"))
 
 
+def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features that all runs of a bin share, one row per bin."""
+    return features.bin_features(run_history(spark, data_dir).coded_bins)
+
+
+def seed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features that all runs of a seed share, one row per seed."""
+    return features.seed_features(run_history(spark, data_dir).coded_seeds)
+
+
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense integer codes for the bins and the very many seeds of the sweep history."""
     return features.label_codes(input_table(spark, data_dir, "sweep_runs"))
@@ -43,8 +53,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_metrics(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
     """A supplied scorer's errors on the history, overall and for each bin."""
-    history = run_history(spark, data_dir)
-    rows = features.with_features(history.runs, *history.statistics(scoring.needs_codes(scorer)))
+    rows = features.history_features(run_history(spark, data_dir), scoring.needs_codes(scorer))
     return metrics.errors_by_bin(scorer.transform(rows))
 
 
@@ -55,10 +64,10 @@ def train_model(
     data = _training_set(spark, data_dir, settings)
     model = training.train(data, settings)
     model.save(spark, output_path(spark, output_dir, "model"))
-    test_rows = data.fold_sizes[HOLDOUT_FOLD]
+    total, test = data.total_rows, data.fold_sizes[HOLDOUT_FOLD]
     return small_frame(
         spark,
-        [(MODEL_NAME, settings.trees, data.total_rows, data.total_rows - test_rows, test_rows, *model.metrics.values())],
+        [(MODEL_NAME, settings.trees, total, total - test, test, *model.metrics.values())],
         "model_name string, trees int, total_rows bigint, train_rows bigint, test_rows bigint, "
         + ", ".join(f"{name} double" for name in model.metrics),
     )
@@ -86,7 +95,7 @@ def tune_model(
 ) -> DataFrame:
     """Compare tree depths and leaf sizes on one holdout, and publish the best model with its settings."""
     data = _training_set(spark, data_dir, settings)
-    grid = [replace(settings, max_depth=depth, min_leaf_rows=leaf) for depth in TUNING_DEPTHS for leaf in TUNING_LEAF_ROWS]
+    grid = [replace(settings, max_depth=depth, min_leaf_rows=leaf) for depth, leaf in TUNING_GRID]
     trials, best = training.tune(data, grid)
     best.save(spark, output_path(spark, output_dir, "tuned_model"))
     sizes = (settings.trees, data.total_rows, data.fold_sizes[HOLDOUT_FOLD])

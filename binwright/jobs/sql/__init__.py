@@ -1,18 +1,25 @@
 """What the jobs return, stated in plain SQL (DuckDB dialect) with no regard for scale.
 
 The tests compare each job with the statement of the same name. A file may select from the input
-tables and, by name, from any other file.
+tables and, by name, from any other file. ``normalized(name)`` stands for a name's clean spelling.
 """
 
 import re
 from functools import cache
 from importlib import resources
 
+_SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]+"
+_NORMALIZED = f"coalesce(upper(replace(regexp_replace({{}}, '^{_SPACE}|{_SPACE}$', '', 'g'), 'ß', 'ss')), 'NAN')"
+
 
 @cache
 def _definitions() -> dict[str, str]:
     files = (entry for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in files}
+    return {entry.name.removesuffix(".sql"): _spelled_out(entry.read_text(encoding="utf-8")) for entry in files}
+
+
+def _spelled_out(body: str) -> str:
+    return re.sub(r"\bnormalized\(([^()]+)\)", lambda call: _NORMALIZED.format(call[1]), body)
 
 
 def names() -> list[str]:

@@ -1,7 +1,7 @@
 -- Each bin's filled, corrected and intact runs.
 WITH marked AS (
   SELECT *,
-         coalesce(upper(replace(regexp_replace(bin_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN') AS name,
+         normalized(bin_name) AS name,
          hits + total + coverage_before + coverage_after + bin_weight + times_executed IS NULL AS filled,
          coalesce(coverage_before NOT BETWEEN 0 AND 1 OR coverage_after NOT BETWEEN 0 AND 1 OR bin_weight < 0
                   OR hits < 0 OR times_executed < 1 OR hits > times_executed, false) AS corrected,

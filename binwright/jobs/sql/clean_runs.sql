@@ -1,7 +1,7 @@
 -- Gaps filled with the median of the bin as written, or of all runs; then names normalized.
 SELECT
-    coalesce(upper(replace(regexp_replace(seed, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN') AS seed,
-    coalesce(upper(replace(regexp_replace(bin_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN') AS bin_name,
+    normalized(seed) AS seed,
+    normalized(bin_name) AS bin_name,
     coalesce(hits,
              CASE WHEN bin_name IS NOT NULL THEN median(hits) OVER (PARTITION BY bin_name) END,
              median(hits) OVER ()) AS hits,

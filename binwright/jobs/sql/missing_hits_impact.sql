@@ -8,7 +8,7 @@ WITH floored AS (
   SELECT *, least(hits, executions) AS assumed, CASE WHEN hits > executions THEN executions ELSE hits END AS reported
   FROM floored
 ), filled AS (
-  SELECT coalesce(upper(replace(regexp_replace(bin_name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN') AS name,
+  SELECT normalized(bin_name) AS name,
          hits IS NULL AS missing,
          coalesce(assumed, CASE WHEN bin_name IS NOT NULL THEN median(assumed) OVER bin END,
                   median(assumed) OVER ()) AS assumed,

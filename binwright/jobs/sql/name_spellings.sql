@@ -2,7 +2,7 @@
 WITH written AS (
   SELECT 'seed' AS column_name, seed AS name FROM raw_runs UNION ALL SELECT 'bin_name', bin_name FROM raw_runs
 ), cleaned AS (
-  SELECT *, coalesce(upper(replace(regexp_replace(name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN') AS clean_name
+  SELECT *, normalized(name) AS clean_name
   FROM written
 )
 SELECT column_name, clean_name, list_sort(list_distinct(list(name))) AS spellings, count(*) AS row_count,

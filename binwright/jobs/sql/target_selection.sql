@@ -14,7 +14,7 @@ WITH listed AS (
   QUALIFY place <= 10
   UNION ALL
   SELECT request_id, min(place),
-         coalesce(upper(replace(regexp_replace(name, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'ss')), 'NAN'),
+         normalized(name),
          'listed'
   FROM listed
   GROUP BY ALL

@@ -1,8 +1,8 @@
 -- The number and share of raw rows that fail each check.
 WITH counted (check_name, column_name, n) AS (
   SELECT 'duplicate_rows', '*', count(*) - (SELECT count(*) FROM repaired_runs) FROM raw_runs
-  UNION ALL SELECT 'out_of_range', 'coverage_before', count(*) FROM raw_runs WHERE coverage_before < 0 OR coverage_before > 1
-  UNION ALL SELECT 'out_of_range', 'coverage_after', count(*) FROM raw_runs WHERE coverage_after < 0 OR coverage_after > 1
+  UNION ALL SELECT 'out_of_range', 'coverage_before', count(*) FROM raw_runs WHERE coverage_before NOT BETWEEN 0 AND 1
+  UNION ALL SELECT 'out_of_range', 'coverage_after', count(*) FROM raw_runs WHERE coverage_after NOT BETWEEN 0 AND 1
   UNION ALL SELECT 'negative', 'bin_weight', count(*) FROM raw_runs WHERE bin_weight < 0
   UNION ALL SELECT 'negative', 'hits', count(*) FROM raw_runs WHERE hits < 0
   UNION ALL SELECT 'not_positive', 'times_executed', count(*) FROM raw_runs WHERE times_executed <= 0

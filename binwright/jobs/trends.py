@@ -3,19 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.jobs.folders import input_table, output_path, run_history
-from binwright.operators import estimates, feed, statistics
+from binwright.operators import backtests, drift, estimates, feed, statistics, untried
 from binwright.operators.incremental import PairStatisticsStore
 
 
 def coverage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bin's coverage in the newer runs against its history, including new and idle bins."""
-    return feed.coverage_drift(run_history(spark, data_dir).runs, _newer_runs(spark, data_dir))
+    return drift.coverage_drift(run_history(spark, data_dir).runs, _newer_runs(spark, data_dir))
+
+
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution in the newer runs has moved from the history that models learn from."""
+    return drift.measure_drift(input_table(spark, data_dir), _newer_runs(spark, data_dir))
 
 
 def historical_seed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bin's best past seed kept its gain in the newer runs and beat the other seeds."""
     pairs = statistics.pair_statistics(run_history(spark, data_dir).runs)
-    return feed.historical_seed_backtest(pairs, _newer_runs(spark, data_dir))
+    return backtests.historical_seed_backtest(pairs, _newer_runs(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By rank, what the seeds recommended from the history were expected to gain, and did gain in newer runs."""
+    recommended = untried.recommend_everywhere(run_history(spark, data_dir))
+    return backtests.recommendation_backtest(recommended, _newer_runs(spark, data_dir))
 
 
 def daily_priority_bins(spark: SparkSession, data_dir: str) -> DataFrame:

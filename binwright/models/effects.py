@@ -67,7 +67,8 @@ def fit_effects(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
         )
         factor = double(OVER_RELAXATION if own in tables else 1)
         updated = stage(solved.selectExpr("*", f"previous + {factor} * (best - previous) AS effect"))
-        if own in tables and _is_within(updated, "previous", tolerance) and _is_within(tables[other], "effect", tolerance):
+        settled = own in tables and _is_within(updated, "previous", tolerance)
+        if settled and _is_within(tables[other], "effect", tolerance):
             return Effects(mean, tables)
         tables[own] = updated
 
@@ -92,10 +93,10 @@ def unseen_pair_predictions(
 
     The tolerance is loose because it only has to be small against the error of a prediction.
     """
-    observed = pair_statistics.selectExpr(*NAMES, "seedbin_count AS run_count", "seedbin_avg_improvement AS improvement")
-    pairs = with_split(observed, ", ".join(NAMES), random_state).drop("fold")
-    effects = fit_effects(pairs.where("NOT is_test").selectExpr(*NAMES, "improvement", "1L AS weight"), penalty, tolerance)
-    return effects.transform(pairs).select(*pairs.columns, "prediction")
+    observed = ("seedbin_count AS run_count", "seedbin_avg_improvement AS improvement")
+    pairs = with_split(pair_statistics.selectExpr(*NAMES, *observed), ", ".join(NAMES), random_state).drop("fold")
+    known = pairs.where("NOT is_test").selectExpr(*NAMES, "improvement", "1L AS weight")
+    return fit_effects(known, penalty, tolerance).transform(pairs).select(*pairs.columns, "prediction")
 
 
 def _is_within(table: DataFrame, value: str, tolerance: float) -> bool:

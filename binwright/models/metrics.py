@@ -20,8 +20,9 @@ ERRORS = {
 
 def errors_by_bin(predicted: DataFrame) -> DataFrame:
     """Errors for each bin, and over all runs under the name ``*``."""
+    labels = ("if(overall, 'all', 'bin') AS grain", "if(overall, '*', bin_name) AS bin_name")
     return (
         predicted.rollup("bin_name")
         .agg(*exprs("grouping(bin_name) = 1 AS overall", "count(*) AS run_count", *aliased(ERRORS)))
-        .selectExpr("if(overall, 'all', 'bin') AS grain", "if(overall, '*', bin_name) AS bin_name", "run_count", *ERRORS)
+        .selectExpr(*labels, "run_count", *ERRORS)
     )

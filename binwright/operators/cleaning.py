@@ -76,7 +76,7 @@ def clean_with(
     kept = {name: quoted(name) for name in runs.columns if name not in RUN_COLUMNS} | dict(notes or {})
     repaired = aliased(NORMALIZED_NAMES | repairs | kept)
 
-    ordinary, large = _distinct_by_bin_size(runs)
+    ordinary, large = distinct_by_bin_size(runs)
     rows = ordinary.selectExpr(
         *repaired,
         "string(NULL) AS _scope",
@@ -131,7 +131,7 @@ def imputation_medians(raw: DataFrame) -> DataFrame:
 
 def fill_medians(raw: DataFrame) -> Medians:
     """The medians of rule 4. Values are listed only for ordinary bins, whose size has been checked."""
-    ordinary, large = _distinct_by_bin_size(typed_runs(raw))
+    ordinary, large = distinct_by_bin_size(typed_runs(raw))
     rows = ordinary.selectExpr("bin_name", *aliased(REPAIRS), "string(NULL) AS _scope")
     if large is not None:
         rows = rows.unionByName(large.selectExpr("bin_name", *aliased(REPAIRS), f"{_BIN_SCOPE} AS _scope"))
@@ -164,7 +164,7 @@ def clean_new_runs(runs: DataFrame, medians: Medians) -> DataFrame:
     return joined.selectExpr(*aliased({name: cleaned.get(name, quoted(name)) for name in runs.columns}))
 
 
-def _distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The distinct rows of ordinary bins, partitioned by bin, and those of large bins, if any.
 
     Sizes include copies, so a flood of copies makes its bin large and is combined before the shuffle.

@@ -1,32 +1,26 @@
-"""Estimates from mergeable sketches and resampling, whose memory does not grow with a group's size."""
+"""Estimates from mergeable sketches, whose memory does not grow with a group's size."""
+
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from binwright.defaults import MIN_RUNS, RANDOM_STATE
-from binwright.functions.numeric import clamp
-from binwright.functions.sql import aliased, double, exprs, struct_of, text
+from binwright.defaults import MIN_RUNS
+from binwright.functions.sql import aliased, exprs, struct_of, text
 from binwright.functions.times import utc_date
-from binwright.operators.cleaning import NORMALIZED_NAMES, REPAIRS
+from binwright.operators.cleaning import NORMALIZED_NAMES, REPAIRS, distinct_by_bin_size
 from binwright.operators.validation import typed_runs
-from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
 from binwright.schema import MEASURES
 
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
-RESAMPLES = 200
-RESAMPLE_CHUNK_ROWS = 10_000
 
 
 def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Medians for filling gaps, per bin as written and overall, within ``1 / accuracy`` of the middle rank."""
-    repaired = typed_runs(raw).distinct().selectExpr("bin_name", *aliased(REPAIRS))
-    medians = ", ".join(
+    """Medians for filling gaps, per bin as written and overall, within ``1 / accuracy`` of the middle rank.
+
+    The shuffle that finds copies also brings each ordinary bin together, and both grains read it.
+    """
+    estimates = ", ".join(
         struct_of(
             {
                 "column_name": text(name),
@@ -36,21 +30,28 @@ def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         )
         for name in MEASURES
     )
-    return (
-        repaired.rollup("bin_name")
-        .agg(*exprs("grouping(bin_name) = 1 AS overall", f"array({medians}) AS medians"))
-        .where("overall OR bin_name IS NOT NULL")
-        .selectExpr("if(overall, 'all', 'bin') AS grain", "if(overall, '*', bin_name) AS bin_name", "inline(medians)")
+    distinct = [rows for rows in distinct_by_bin_size(typed_runs(raw)) if rows is not None]
+    parts = [rows.selectExpr("bin_name", *aliased(REPAIRS)) for rows in distinct]
+    overall = reduce(DataFrame.union, parts).selectExpr("'all'", "'*'", f"array({estimates})")
+    by_bin = (
+        rows.groupBy("bin_name")
+        .agg(*exprs("count(bin_name) AS named_runs", f"array({estimates}) AS medians"))
+        .where("named_runs > 0")
+        .selectExpr("'bin'", "bin_name", "medians")
+        for rows in parts
     )
+    both = reduce(DataFrame.union, by_bin, overall).toDF("grain", "bin_name", "medians")
+    return both.selectExpr("grain", "bin_name", "inline(medians)")
 
 
 def approx_improvement_quantiles(
     runs: DataFrame, min_runs: int = MIN_RUNS, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """A bad, a typical and a good improvement for each seed: its 5th, 50th and 95th percentiles."""
+    cuts = f"percentile_approx(improvement, array(0.05, 0.5, 0.95), {accuracy}) AS cuts"
     return (
         runs.groupBy("seed")
-        .agg(*exprs("count(*) AS run_count", f"percentile_approx(improvement, array(.05, .5, .95), {accuracy}) AS cuts"))
+        .agg(*exprs("count(*) AS run_count", cuts))
         .where(f"run_count >= {min_runs}")
         .selectExpr("seed", "run_count", "cuts[0] AS p05", "cuts[1] AS p50", "cuts[2] AS p95")
     )
@@ -73,55 +74,3 @@ def approx_exploration_counts(feed: DataFrame) -> DataFrame:
         *(f"hll_sketch_estimate({name}) AS approx_{name}" for name in counted),
         "hll_sketch_estimate(hll_union_agg(pairs) OVER (ORDER BY run_day)) AS approx_pairs_to_date",
     )
-
-
-def priority_intervals(
-    runs: DataFrame,
-    level: float = 0.95,
-    resamples: int = RESAMPLES,
-    min_runs: int = MIN_RUNS,
-    random_state: int = RANDOM_STATE,
-) -> DataFrame:
-    """A bootstrap interval around each bin's mean priority.
-
-    A large bin is divided at random into chunks that are resampled separately and summed. Draws
-    are seeded by bin and chunk, so reruns and retried tasks give the same interval.
-    """
-
-    @F.pandas_udf("array<double>")
-    def resampled_sums(chunks: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(
-            np.random.default_rng(seed).choice(values, (resamples, len(values))).sum(axis=1)
-            for values, seed in zip(chunks, seeds, strict=True)
-        )
-
-    def percentile(share: float) -> str:
-        lower, fraction = divmod(share * (resamples - 1), 1)
-        low, high = f"sums[{int(lower)}]", f"sums[{min(int(lower) + 1, resamples - 1)}]"
-        return clamp(f"({low} + {double(fraction)} * ({high} - {low})) / run_count", "smallest", "largest")
-
-    ranges = ("min(weighted_priority) AS smallest", "max(weighted_priority) AS largest")
-    bins = stage(
-        runs.groupBy("bin_name")
-        .agg(*exprs("count(*) AS run_count", "avg(weighted_priority) AS avg_weighted_priority", *ranges))
-        .where(f"run_count >= {min_runs}")
-    )
-    values = runs.select("bin_name", "run_key", "weighted_priority")
-    chunks = (
-        lookup(values, bins.select("bin_name", "run_count"), ["bin_name"], "inner", rows="run_count")
-        .groupBy("bin_name", F.expr(f"pmod(run_key, ceil(run_count / {RESAMPLE_CHUNK_ROWS})) AS chunk"))
-        .agg(F.expr("sort_array(collect_list(weighted_priority)) AS values"))
-    )
-    draws = resampled_sums("values", F.expr(f"shiftrightunsigned(xxhash64({random_state}, bin_name, chunk), 1)"))
-    sums = (
-        chunks.select("bin_name", array_to_vector(draws).alias("sums"))
-        .groupBy("bin_name")
-        .agg(F.sort_array(vector_to_array(Summarizer.sum(F.col("sums")))).alias("sums"))
-    )
-    return bins.join(sums, "bin_name").selectExpr(
-        "bin_name",
-        "run_count",
-        "avg_weighted_priority",
-        f"{percentile((1 - level) / 2)} AS low_priority",
-        f"{percentile((1 + level) / 2)} AS high_priority",
-    )

@@ -12,8 +12,8 @@ from binwright.operators.history import History
 from binwright.operators.statistics import BIN_PROFILE, PAIR_STATISTICS, RUN_METRICS
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
-from binwright.plans.skew import lookup, use_all_cores
-from binwright.plans.staging import concurrently, stage
+from binwright.plans.skew import fits_broadcast, hot_keys, lookup, salted_join, use_all_cores
+from binwright.plans.staging import concurrently, stage_small
 from binwright.schema import NAMES, RUN_COLUMNS
 
 TARGETS_PER_SCAN = 256
@@ -79,18 +79,37 @@ def seed_features(seeds: DataFrame) -> DataFrame:
 def with_features(
     runs: DataFrame, bins: DataFrame, seeds: DataFrame, pairs: DataFrame, new_runs: bool = False
 ) -> DataFrame:
-    """Add the statistics of a history to runs with metrics, and ``pair_seen``.
+    """Add the statistics of a history to any runs with metrics, and ``pair_seen``.
 
     A pair that the history lacks counts as untried; the features of an unknown seed or bin are null.
     The statistics say which keys are hot, unless these are ``new_runs``, which have to be counted.
     """
+    enriched = runs
     for table, keys, rows in (
         (pairs, NAMES, "seedbin_count"),
         (bin_features(bins), ["bin_name"], "bin_record_count"),
         (seed_features(seeds), ["seed"], "seed_run_count"),
     ):
-        runs = lookup(runs, table, keys, rows=None if new_runs else rows)
-    return with_untried_defaults(runs)
+        if new_runs and not fits_broadcast(table):
+            enriched = salted_join(enriched, table, keys, "left", hot_keys(runs, keys))
+        else:
+            enriched = lookup(enriched, table, keys, rows=rows)
+    return with_untried_defaults(enriched)
+
+
+def history_features(history: History, with_codes: bool = True) -> DataFrame:
+    """The runs of a history with its own statistics. A run counts in them, so they contain some of its label.
+
+    Bin and seed statistics that are too large to broadcast are joined to the pairs, which are far fewer
+    than the runs. The runs themselves are thus shuffled at most once.
+    """
+    bins, seeds, pairs = history.statistics(with_codes)
+    by_bin, by_seed = bin_features(bins), seed_features(seeds)
+    if fits_broadcast(by_bin) and fits_broadcast(by_seed):
+        return with_features(history.runs, bins, seeds, pairs).drop("pair_seen")
+    by_pair = lookup(pairs, by_bin, ["bin_name"], rows="bin_record_count")
+    by_pair = lookup(by_pair, by_seed, ["seed"], rows="seed_bins_covered")
+    return salted_join(history.runs, by_pair, NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
 
 
 def with_untried_defaults(rows: DataFrame) -> DataFrame:
@@ -101,11 +120,8 @@ def with_untried_defaults(rows: DataFrame) -> DataFrame:
 
 
 def feature_table(history: History) -> DataFrame:
-    """Each run of a history with its metrics, its bin, seed and pair statistics, codes and ``run_key``.
-
-    A run counts in its own statistics, so these features contain some of the label.
-    """
-    return with_features(history.runs, *history.statistics(with_codes=True)).selectExpr(
+    """Each run of a history with its metrics, its bin, seed and pair statistics, codes and ``run_key``."""
+    return history_features(history).selectExpr(
         *RUN_COLUMNS,
         *RUN_METRICS,
         *BIN_FEATURES,
@@ -120,26 +136,34 @@ def feature_table(history: History) -> DataFrame:
 def candidate_features(history: History, targets: DataFrame, with_codes: bool = True) -> DataFrame:
     """The features of a typical run of every known seed on every known bin named in ``targets``.
 
-    The seeds stay where they are and each expands over an array of target profiles. The targets are
-    counted first and divided among several scans if there are many, so the array is always small.
+    Each seed takes along its record on the targets and then expands over an array of their profiles,
+    so candidates are never shuffled. Many targets are divided among several scans to keep the array small.
     """
     bins, seeds, pairs = history.statistics(with_codes)
-    chosen = stage(bins.join(targets.select("bin_name"), "bin_name", "left_semi"))
-    codes = ["bin_name_encoded"] if with_codes else []
-    profiles = chosen.selectExpr("bin_name", *codes, *aliased(BIN_PROFILE | BIN_FEATURES))
-    spread_seeds = use_all_cores(seed_features(seeds), "seed")
+    chosen = stage_small(bins.join(targets.select("bin_name"), "bin_name", "left_semi"))
+    by_seed = use_all_cores(seed_features(seeds), "seed")
     scans = max(math.ceil(chosen.count() / TARGETS_PER_SCAN), 1)
-
-    def expand(scan: int) -> DataFrame:
-        share = profiles.where(f"pmod(xxhash64(bin_name), {scans}) = {scan}").selectExpr("collect_list(struct(*))")
-        return spread_seeds.withColumn("targets", share.scalar()).selectExpr(*spread_seeds.columns, "inline(targets)")
-
-    candidates = reduce(DataFrame.unionByName, map(expand, range(scans)))
-    tried = pairs_of(pairs, chosen)
-    features = [name for name in FEATURES if with_codes or name not in CODES]
-    return with_untried_defaults(candidates.join(tried, list(NAMES), "left")).selectExpr("bin_name", "seed", *features)
+    shares = (chosen.where(f"pmod(xxhash64(bin_name), {scans}) = {scan}") for scan in range(scans))
+    candidates = reduce(DataFrame.unionByName, (_expand(by_seed, share, pairs) for share in shares))
+    features = [name for name in FEATURES if name in candidates.columns]
+    return with_untried_defaults(candidates).select("bin_name", "seed", *features)
 
 
 def pairs_of(pairs: DataFrame, bins: DataFrame) -> DataFrame:
     """The pair statistics on some rows of the bin statistics."""
     return lookup(pairs, bins.select("bin_name", "record_count"), ["bin_name"], "left_semi", rows="record_count")
+
+
+def _expand(by_seed: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per seed and target, for a few rows of the bin statistics."""
+    codes = [name for name in CODES if name in targets.columns]
+    profiles = targets.selectExpr("bin_name", *codes, *aliased(BIN_PROFILE | BIN_FEATURES))
+    entry = f"struct(bin_name, struct({', '.join(PAIR_STATISTICS)}))"
+    records = pairs_of(pairs, targets).groupBy("seed").agg(F.expr(f"map_from_entries(collect_list({entry})) AS tried"))
+    return (
+        by_seed.join(records, "seed", "left")
+        .withColumn("targets", profiles.selectExpr("collect_list(struct(*))").scalar())
+        .selectExpr(*by_seed.columns, "tried", "inline(targets)")
+        .selectExpr("*", "try_element_at(tried, bin_name) AS pair")
+        .selectExpr(*by_seed.columns, *profiles.columns, "pair.*")
+    )

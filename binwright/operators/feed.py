@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from binwright.defaults import LOW_COVERAGE, RANKING_LENGTH
-from binwright.functions.numeric import below, comparable
+from binwright.defaults import RANKING_LENGTH
 from binwright.functions.sql import exprs
 from binwright.functions.times import utc_date
 from binwright.operators.cleaning import normalize_names, repair_measures
-from binwright.operators.rankings import BY_PRIORITY, best_historical_seed
+from binwright.operators.rankings import BY_PRIORITY
 from binwright.operators.statistics import with_metrics
 from binwright.operators.validation import require_columns, typed_runs
 from binwright.plans.ordering import running_totals
-from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
-from binwright.schema import NAMES, RUN_COLUMNS
+from binwright.schema import RUN_COLUMNS
 
 FEED_COLUMNS = ("run_id", "finished_at", "received_at", *RUN_COLUMNS)
 
@@ -34,58 +32,6 @@ def feed_runs(feed: DataFrame) -> DataFrame:
     return tidy(typed_feed(feed).distinct())
 
 
-def coverage_drift(history_runs: DataFrame, new_runs: DataFrame, threshold: float = LOW_COVERAGE) -> DataFrame:
-    """Each bin's coverage then and now, and whether it is new, idle, closed, reopened or unchanged."""
-    both = history_runs.selectExpr("bin_name", "coverage_before", "true AS past").unionByName(
-        new_runs.selectExpr("bin_name", "coverage_before", "false AS past")
-    )
-    sides = both.groupBy("bin_name").agg(
-        *exprs(
-            "count_if(past) AS history_runs",
-            "count_if(NOT past) AS feed_runs",
-            "avg(coverage_before) FILTER (WHERE past) AS history_coverage",
-            "avg(coverage_before) FILTER (WHERE NOT past) AS feed_coverage",
-        )
-    )
-    was_low, is_low = below("history_coverage", threshold), below("feed_coverage", threshold)
-    return sides.selectExpr(
-        "*",
-        f"""CASE WHEN history_runs = 0 THEN 'new'
-                 WHEN feed_runs = 0 THEN 'idle'
-                 WHEN history_coverage IS NULL OR feed_coverage IS NULL THEN 'unmeasured'
-                 WHEN {was_low} THEN if({is_low}, 'still_low', 'closed')
-                 ELSE if({is_low}, 'reopened', 'still_covered') END AS status""",
-    )
-
-
-def historical_seed_backtest(history_pairs: DataFrame, new_runs: DataFrame) -> DataFrame:
-    """How each bin's best past seed did on newer runs, against all other seeds on that bin."""
-    champions = stage(best_historical_seed(history_pairs).select("bin_name", "seed", "historical_improvement"))
-    results = new_runs.groupBy(*NAMES).agg(*exprs("count(improvement) AS runs", "sum(improvement) AS gain"))
-    sides = {"seed": "seed = champion", "other": "seed != champion"}
-    outcomes = (
-        lookup(results, champions.selectExpr("bin_name", "seed AS champion"), ["bin_name"], "inner")
-        .groupBy("bin_name")
-        .agg(
-            *exprs(
-                *(
-                    f"sum({total}) FILTER (WHERE {condition}) AS {side}_{total}"
-                    for side, condition in sides.items()
-                    for total in ("runs", "gain")
-                )
-            )
-        )
-    )
-    return champions.join(outcomes, "bin_name", "left").selectExpr(
-        *champions.columns,
-        "zeroifnull(seed_runs) AS seed_runs",
-        "try_divide(seed_gain, seed_runs) AS seed_improvement",
-        "zeroifnull(other_runs) AS other_runs",
-        "try_divide(other_gain, other_runs) AS other_improvement",
-        f"{comparable('seed_improvement')} > {comparable('other_improvement')} AS still_better",
-    )
-
-
 def daily_priority_bins(new_runs: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """The priority bins of each UTC day, with their rank among all bins on the day before."""
     daily = (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from binwright.defaults import MIN_RUNS, STRONG_IMPROVEMENT
-from binwright.functions.numeric import above
 from binwright.functions.sql import aliased, exprs
 from binwright.operators.cleaning import NORMALIZED_NAMES
+from binwright.operators.reliance import is_proven
 from binwright.operators.validation import typed_runs
 from binwright.plans.components import connected_components
 from binwright.plans.similarity import similar_sets
@@ -17,7 +17,7 @@ MIN_BINS = 5
 
 def seed_bin_components(pairs: DataFrame, min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> DataFrame:
     """The groups that proven links form, each named after its first bin. Groups can be regressed separately."""
-    links = pairs.where(f"seedbin_count >= {min_runs} AND {above('seedbin_avg_improvement', strong)}")
+    links = pairs.where(is_proven(min_runs, strong))
     nodes = connected_components(links.selectExpr("'s' || seed AS a", "'b' || bin_name AS b")).selectExpr(
         "if(startswith(node, 's'), 'seed', 'bin') AS node_kind", "substring(node, 2) AS node_name", "component"
     )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from binwright import __version__
 from binwright.defaults import CV_STD, RANKING_LENGTH, SEEDS_PER_BIN, TOP_PAIRS
 from binwright.functions.numeric import highest_first, rounded
-from binwright.functions.sql import aliased, double, struct_of, text
+from binwright.functions.sql import double, struct_of, text
 from binwright.operators import rankings, statistics
 from binwright.operators.features import pairs_of
 from binwright.operators.history import History
 from binwright.operators.scoring import ROUNDED_SCORES, Scorer, confidence_band, recommend
 from binwright.operators.targets import select_targets, under_threshold, with_defaults
 from binwright.plans.ordering import top_rows
-from binwright.plans.staging import concurrently, stage
+from binwright.plans.staging import concurrently, stage, stage_small
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def bin_records(history: History, targets: DataFrame, scorer: Scorer, cv_std: fl
         .groupBy("bin_name")
         .agg(F.expr(f"sort_array(collect_list(struct(rank, {entry} AS entry))).entry AS ranked"))
     )
-    bins = stage(history.bins.join(targets, "bin_name", "left_semi"))
+    bins = stage_small(history.bins.join(targets, "bin_name", "left_semi"))
     states = (
         statistics.bin_profile(bins)
         .join(rankings.best_historical_seed(pairs_of(history.pairs, bins)), "bin_name")
@@ -98,12 +98,12 @@ def priority_bin_records(
     targets = rankings.priority_bins(history.bins).selectExpr(
         "rank AS target_order", "bin_name", f"{top_seeds} AS top_seeds", f"{top_seeds} AS max_seeds_per_bin"
     )
-    return bin_records(history, stage(targets), scorer, cv_std).select("target_order", "record.*")
+    return bin_records(history, stage_small(targets), scorer, cv_std).select("target_order", "record.*")
 
 
 def request_records(history: History, requests: DataFrame, scorer: Scorer, cv_std: float = CV_STD) -> DataFrame:
     """The ``record`` of every bin that a request selects. Unknown bins are skipped with a warning."""
-    targets = stage(select_targets(requests, history.bins))
+    targets = stage_small(select_targets(requests, history.bins))
     for unknown in targets.where("status = 'unknown'").toLocalIterator():
         log.warning("Request %d names the unknown bin %r, which is skipped.", unknown.request_id, unknown.bin_name)
     options = with_defaults(requests).select("request_id", "top_seeds", "max_seeds_per_bin")
@@ -115,7 +115,7 @@ def next_best_actions(history: History, requests: DataFrame, scorer: Scorer) ->
     """For each request, its most urgent selected bin and the best seed for it; nulls if it has none."""
     history.prepare("bins", "seeds", "pairs")
     asking = with_defaults(requests).where("least(top_seeds, max_seeds_per_bin) > 0")
-    urgent = stage(
+    urgent = stage_small(
         select_targets(asking, history.bins)
         .where("status = 'selected'")
         .join(statistics.bin_profile(history.bins), "bin_name")

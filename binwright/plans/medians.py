@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from binwright.functions.numeric import clamp
 from binwright.functions.sql import double, exprs
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
+from binwright.plans.staging import stage_small
 
 # Buckets per doubling of the value in each pass; in the last pass every value is its own bucket.
 _RESOLUTIONS = (2**14, 2**33, None)
@@ -24,7 +24,7 @@ def exact_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     """Per never-null ``key``: ``<column>_median`` and ``<column>_count`` of the non-null values."""
     values = frame
     for resolution in _RESOLUTIONS:
-        middles = stage(_middle_buckets(values, key, columns, resolution))
+        middles = stage_small(_middle_buckets(values, key, columns, resolution))
         if middles.where("NOT settled").isEmpty():
             break
         narrowed = [f"{clamp(name, f'{name}_low', f'{name}_high')} AS {name}" for name in columns]

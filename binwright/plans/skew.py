@@ -1,7 +1,7 @@
 """Joins that hold up when a few keys own most of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,26 +51,31 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows: str | None = None) ->
     return dict(largest.collect())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor."""
+    return stored_bytes(table) <= BROADCAST_BYTES
+
+
 def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows: str | None = None,
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows: str | None = None
 ) -> DataFrame:
     """Join facts, which may be skewed, to a table with one row per key.
 
-    The table is broadcast if its stored size is small. Otherwise the facts of hot keys are salted
-    and only those keys' table rows are replicated. The salt is a hash of the row, so a retried
-    task routes each row as before. ``rows`` names a column of the table that bounds the facts per
-    key, which saves counting them.
+    A small table is broadcast; with a large one, hot keys are salted. ``rows`` names a column of the
+    table that bounds the facts per key, which saves counting them.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return salted_join(facts, table, keys, how, hot_keys(table, keys, rows) if rows else hot_keys(facts, keys))
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+    """A shuffle join that spreads the facts of ``hot`` keys and replicates only those keys' table rows.
+
+    The salt is a hash of the row, so a retried task routes each row as before.
     """
-    keys = list(keys)
-    if stored_bytes(table) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), keys, how)
-    hot = hot_keys(table, keys, rows) if rows else hot_keys(facts, keys)
     if not hot:
-        return facts.join(table, keys, how)
+        return facts.join(table, list(keys), how)
     salts = min(4 * math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
     is_hot = is_among(keys, hot)
     salted = facts.selectExpr("*", f"if({is_hot}, int(pmod({key_hash(facts.columns)}, {salts})), 0) AS _salt")

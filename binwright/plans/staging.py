@@ -23,6 +23,7 @@ from binwright.session import is_local
 from binwright.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_EMBEDDED_ROWS = 5000
 
 _lock = threading.Lock()
 _scratch_roots: dict[tuple[str, str], str] = {}
@@ -69,6 +70,17 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_small(frame: DataFrame) -> DataFrame:
+    """Compute a frame that normally has a handful of rows, such as a list of targets, and embed it in later plans.
+
+    That saves a write and a scan per use. With more than ``MAX_EMBEDDED_ROWS`` it is staged like any other.
+    """
+    rows = frame.limit(MAX_EMBEDDED_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_EMBEDDED_ROWS:
+        return stage(frame)
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables staged inside the block when it ends; for long-lived applications."""

@@ -52,14 +52,13 @@ def _unquoted(field: str) -> str:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Split each file's ``body`` into its ``header`` and record ``lines``."""
-    split = files.selectExpr("file_path", "file_format", r"array_remove(split(body, '\\r?\\n'), '') AS lines")
-    return split.selectExpr(
-        "file_path",
-        "file_format",
-        f"transform({_fields('get(lines, 0)')}, field -> {_unquoted('field')}) AS header",
-        "size(lines) > 1 AS has_records",
-        "slice(lines, 2, size(lines)) AS lines",
+    """Add the ``csv_header`` and record ``lines`` in the ``body`` of CSV files; null for other files."""
+    all_lines = r"if(file_format = 'csv', array_remove(split(body, '\\r?\\n'), ''), NULL) AS all_lines"
+    return files.selectExpr("*", all_lines).selectExpr(
+        *files.columns,
+        f"transform({_fields('get(all_lines, 0)')}, field -> {_unquoted('field')}) AS csv_header",
+        "coalesce(size(all_lines) > 1, false) AS csv_has_records",
+        "slice(all_lines, 2, size(all_lines)) AS lines",
     )
 
 
@@ -68,8 +67,8 @@ def records(opened: DataFrame) -> DataFrame:
 
     The lines of long files are spread over the cluster before they are parsed.
     """
-    places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in EXPORT_COLUMNS)
-    files = opened.selectExpr("file_path", f"array({places}) AS places", "size(header) AS width", "lines")
+    places = ", ".join(f"int(array_position(csv_header, {text(name)})) - 1" for name in EXPORT_COLUMNS)
+    files = opened.selectExpr("file_path", f"array({places}) AS places", "size(csv_header) AS width", "lines")
     short, long = (
         files.where(size).selectExpr("file_path", "places", "width", "posexplode(lines) AS (index, record)")
         for size in (f"size(lines) <= {LONG_FILE_LINES}", f"size(lines) > {LONG_FILE_LINES}")

@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binwright.functions.names import stripped
+from binwright.functions.names import is_blank
 from binwright.functions.sql import exprs, text
 from binwright.plans.skew import use_all_cores
 from binwright.plans.staging import concurrently, stage
@@ -74,23 +74,24 @@ def parse(files: DataFrame, formats: Sequence[str] = tuple(_READERS)) -> Deliver
 
 
 def _open(files: DataFrame, formats: Sequence[str]) -> DataFrame:
-    bodies = use_all_cores(files, "file_path").selectExpr(
-        "file_path", "file_format", r"regexp_replace(file_text, '\\A\\uFEFF', '') AS body"
+    """Each file's ``status`` and its content as its reader needs it, from one scan of the texts."""
+    opened = (
+        use_all_cores(files, "file_path")
+        .selectExpr("*", r"if(startswith(file_text, '\uFEFF'), substring(file_text, 2), file_text) AS body")
+        .selectExpr("file_path", "file_format", f"if({is_blank('body')}, NULL, body) AS body")
     )
-    supported = f"coalesce(file_format IN ({', '.join(map(text, formats))}), false)"
-    blank = f"({stripped('body')} = '')"
-    opened = bodies.where(f"NOT {supported} OR {blank}").drop("body")
     for name in formats:
-        readable = bodies.where(f"file_format = {text(name)} AND NOT {blank}")
-        opened = opened.unionByName(_READERS[name].open_files(readable), allowMissingColumns=True)
+        opened = _READERS[name].open_files(opened)
+    header = f"coalesce({', '.join(f'{name}_header' for name in formats)})"
     required = f"array({', '.join(map(text, EXPORT_COLUMNS))})"
-    return opened.selectExpr("*", f"coalesce(array_except({required}, header), array()) AS missing_columns").selectExpr(
+    return opened.drop("body").selectExpr(
         "*",
-        f"""CASE WHEN NOT {supported} THEN 'unsupported'
-                 WHEN header IS NULL THEN 'unreadable'
+        f"coalesce(array_except({required}, {header}), array()) AS missing_columns",
+        f"""CASE WHEN NOT coalesce(file_format IN ({", ".join(map(text, formats))}), false) THEN 'unsupported'
+                 WHEN {header} IS NULL THEN 'unreadable'
                  WHEN size(missing_columns) > 0 THEN 'missing_columns'
-                 WHEN NOT has_records THEN 'empty'
-                 ELSE 'ok' END AS status""",
+                 WHEN {" OR ".join(f"{name}_has_records" for name in formats)} THEN 'ok'
+                 ELSE 'empty' END AS status""",
     )
 
 

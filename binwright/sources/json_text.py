@@ -32,16 +32,15 @@ def _unmarked(value: str) -> str:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Parse each file's ``body`` into ``by_record`` or ``by_column``; ``header`` is null if it is neither."""
-    marked = files.selectExpr("*", f"""regexp_replace(body, {text(_SCALAR)}, '"$2|$1"') AS marked""")
-    parsed = marked.selectExpr(
+    """Parse the ``body`` of JSON files into ``by_record`` or ``by_column``; ``json_header`` is null if neither."""
+    marked = f"""if(file_format = 'json', regexp_replace(body, {text(_SCALAR)}, '"$2|$1"'), NULL) AS marked"""
+    parsed = files.selectExpr("*", marked).selectExpr(
         "*",
         _document("[", "array<map<string,string>>", '[{"end":null}]') + " AS arrays",
         _document("{", "map<string,map<string,string>>", '{"end":null}') + " AS objects",
     )
     documents = parsed.selectExpr(
-        "file_path",
-        "file_format",
+        *files.columns,
         """if(size(arrays) = 2 AND map_contains_key(get(get(arrays, 1), 0), 'end')
               AND forall(get(arrays, 0), item -> item IS NOT NULL), get(arrays, 0), NULL) AS by_record""",
         """if(size(objects) = 2 AND map_contains_key(get(objects, 1), 'end')
@@ -51,8 +50,8 @@ def open_files(files: DataFrame) -> DataFrame:
     has_cells = " OR ".join(f"size(by_column[{key}]) > 0" for key in _MARKED_KEYS.values())
     return documents.selectExpr(
         "*",
-        f"transform({keys}, key -> substring(key, 2)) AS header",
-        f"coalesce(size(by_record) > 0 OR {has_cells}, false) AS has_records",
+        f"transform({keys}, key -> substring(key, 2)) AS json_header",
+        f"coalesce(size(by_record) > 0 OR {has_cells}, false) AS json_has_records",
     )
 
 

@@ -1,15 +1,16 @@
 """Reading and exporting one table of runs, in the format that its path's suffix names."""
 
 import json
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.functions.sql import quoted
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
-from binwright.sources import deliveries, tables
+from binwright.sources import deliveries, tables, workbooks
 from binwright.sources.csv_text import null_if_token
 
-_FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
+_FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet", "xlsx": "xlsx"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -21,7 +22,7 @@ _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": "false"}, "p
 
 def format_of(path: str) -> str:
     """The format that a path's suffix names, in any case."""
-    suffix = path.rstrip("/").rpartition("/")[2].rpartition(".")[2].lower()
+    suffix = PurePosixPath(path).suffix.removeprefix(".").lower()
     if suffix not in _FORMATS:
         raise ValueError(f"Cannot tell the format of {path!r}; use one of: {', '.join(_FORMATS)}.")
     return _FORMATS[suffix]
@@ -30,13 +31,16 @@ def format_of(path: str) -> str:
 def read_runs(spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = False) -> DataFrame:
     """Raw runs from a file, folder or glob pattern whose files all have the same columns.
 
-    Text formats give their values as text, so that names keep every digit, and a malformed record is an
-    error. For files that differ or may be broken, use ``deliveries``. Set ``multiline`` if quoted CSV
-    fields can hold line breaks; each file is then read by one task.
+    All formats but Parquet give names as text, so that they keep every digit, and a measure that is not a
+    number is an error. For files that differ or may be broken, use ``deliveries``. Set ``multiline`` if
+    quoted CSV fields can hold line breaks; each file is then read by one task.
     """
-    match format_of(f".{file_format}" if file_format else path):
+    match format_of(f"runs.{file_format}" if file_format else path):
         case "csv":
-            return _read_csv(spark, path, multiline)
+            reader = spark.read.options(**_CSV_DIALECT)
+            return _without_null_tokens(reader.csv(path, multiLine=multiline, enforceSchema=False))
+        case "xlsx":
+            return _without_null_tokens(workbooks.read_first_sheets(spark, path))
         case "json" if _holds_json_lines(spark, path):
             return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
         case "json":
@@ -47,13 +51,14 @@ def read_runs(spark: SparkSession, path: str, file_format: str | None = None, mu
 
 def export_runs(runs: DataFrame, table: str, file_format: str) -> str:
     """Publish typed runs as CSV, JSON Lines or Parquet, and return a folder that ``read_runs`` loads."""
-    file_format = format_of(f".{file_format}")
+    file_format = format_of(f"runs.{file_format}")
+    if file_format not in _WRITE_OPTIONS:
+        raise ValueError(f"Runs can be exported as: {', '.join(_WRITE_OPTIONS)}.")
     exported = runs.withColumnsRenamed(dict(zip(RUN_COLUMNS, EXPORT_COLUMNS, strict=True)))
     return tables.publish(exported, table, file_format, **_WRITE_OPTIONS[file_format])
 
 
-def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    fields = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
+def _without_null_tokens(fields: DataFrame) -> DataFrame:
     return fields.selectExpr(*(f"{null_if_token(name)} AS {name}" for name in map(quoted, fields.columns)))
 
 

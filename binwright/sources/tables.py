@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from binwright.sources import filesystem
 
 MARKER = "_SUCCESS"
+# Writes that add to a table instead of replacing it.
+_ACCUMULATING_KINDS = ("load", "rows", "full", "changes")
 _PART_NAME = re.compile(r".*/(-?\d+)-[0-9a-f]{8}\.([a-z]+)$")
 
 
@@ -60,6 +62,11 @@ def current_version(spark: SparkSession, table: str) -> Part:
     return parts[-1]
 
 
+def superseded(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a published table's earlier versions, which its owner may remove once no job reads them."""
+    return [part.path for part in finished_parts(spark, table)[:-1] if part.kind not in _ACCUMULATING_KINDS]
+
+
 def _write(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str) -> None:
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.options(**options).partitionBy(*partition_by).save(path, file_format)
@@ -122,7 +129,7 @@ class AppendTable(_BatchTable):
     def apply(self, number: int, rows: DataFrame) -> None:
         """Append a batch, unless it is there already."""
         if not self.has(number):
-            self._commit(number, "parquet", rows)
+            self._commit(number, "rows", rows)
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -1,0 +1,86 @@
+"""Tables from Excel workbooks (``.xlsx``), for which Spark has no source of its own.
+
+A workbook is a zip archive of XML parts and cannot be split, but the format limits a sheet to about
+a million rows. Workbooks are spread over the cluster, and each task streams the rows of its own.
+"""
+
+import io
+import posixpath
+import sys
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from binwright.functions.sql import aliased, text
+from binwright.plans.staging import stage
+
+# The unpacking code travels with its tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_first_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of each workbook's first sheet, as text, in the columns that its first row names."""
+    workbooks = spark.read.format("binaryFile").load(path).select("content")
+    unpack = F.udtf(_SheetRecords, returnType="record map<string,string>")
+    records = stage(workbooks.lateralJoin(unpack(F.col("content").outer())).select("record"))
+    first = records.selectExpr("map_keys(record)").first()
+    if first is None:
+        raise ValueError(f"There are no rows in {path}.")
+    return records.selectExpr(*aliased({name: f"record[{text(name)}]" for name in sorted(first[0])}))
+
+
+class _SheetRecords:
+    """Turns the bytes of a workbook into one ``{column name: value}`` per row below the header."""
+
+    def eval(self, content: bytes) -> Iterator[tuple[dict[str, str | None]]]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            rows = filter(None, _rows(archive))
+            header = next(rows, {})
+            for row in rows:
+                yield ({name: row.get(column) for column, name in header.items()},)
+
+
+def _rows(archive: zipfile.ZipFile) -> Iterator[dict[int, str]]:
+    """The filled cells of each row of the first sheet, by column number. A cell with an error is empty."""
+    strings = [_text_of(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+    for row in _elements(archive, _first_sheet(archive), "row"):
+        cells, column = {}, 0
+        for cell in row.iterfind("{*}c"):
+            column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+            value = _text_of(cell.find("{*}is")) if cell.get("t") == "inlineStr" else cell.findtext("{*}v")
+            if value and cell.get("t") != "e":
+                cells[column] = strings[int(value)] if cell.get("t") == "s" else value
+        yield cells
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> str:
+    sheet = next(_elements(archive, "xl/workbook.xml", "sheet"))
+    link = next(value for name, value in sheet.items() if name.endswith("}id"))
+    links = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
+    target = next(item.get("Target") for item in links if item.get("Id") == link)
+    return posixpath.normpath(posixpath.join("xl", target)).lstrip("/")
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """A part's elements with a tag, each freed after use; none if the part is absent."""
+    if part in archive.namelist():
+        for _, element in ElementTree.iterparse(archive.open(part)):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _text_of(item: ElementTree.Element | None) -> str:
+    """Plain text, or the pieces of formatted text joined."""
+    pieces = [] if item is None else item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return "".join(piece.text or "" for piece in pieces)
+
+
+def _column_number(address: str) -> int:
+    """1 for ``A7``, 27 for ``AA7``."""
+    letters = address.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))

@@ -16,6 +16,7 @@ from binwright.operators.feed import tidy
 from binwright.plans.ordering import with_previous
 from binwright.plans.skew import lookup
 from binwright.plans.staging import concurrently, stage
+from binwright.schema import NAMES
 from binwright.sources.tables import AppendTable, UpsertTable
 from binwright.streaming.feed import FeedStream
 
@@ -34,7 +35,7 @@ def threshold_crossings(stream: FeedStream, threshold: float = LOW_COVERAGE) ->
     arriving = (
         tidy(stream.runs())
         .where("finished_at IS NOT NULL AND coverage_after IS NOT NULL")
-        .selectExpr("run_id", "bin_name", "seed", "finished_at", "coverage_after", f"{utc_date('finished_at')} AS run_day")
+        .selectExpr("run_id", *NAMES, "finished_at", "coverage_after", f"{utc_date('finished_at')} AS run_day")
     )
     readings = AppendTable(spark, f"{stream.folder}/readings", arriving.schema)
     day_ends = UpsertTable(spark, f"{stream.folder}/day_ends", _day_ends(arriving).schema, _BIN_DAY)
