@@ -3,16 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from binwright.operators import cleaning, estimates, features, untried
-from binwright.plans import skew
 from binwright.session import build_session
-from binwright.sources import csv_text, json_text
+from tests import samples
+from tests.support import session_options, shrunk_limits
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -26,36 +25,20 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def configure(spark):
-    """Set session options for one test."""
-    before = spark.conf.getAll
-    changed = []
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """A folder of small, very dirty and very skewed input tables."""
+    return samples.write_odd_tables(tmp_path_factory.mktemp("odd"))
 
-    def set_option(name: str, value: str) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
 
-    yield set_option
-    for name in changed:
-        if name in before:
-            spark.conf.set(name, before[name])
-        else:
-            spark.conf.unset(name)
+@pytest.fixture
+def as_if_huge(spark):
+    with shrunk_limits(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, configure):
-    """Shrink every size limit, so that small inputs take the paths meant for very large ones."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(skew, "MAX_SALTS", 5)
-    monkeypatch.setattr(skew, "TILE_ROWS", 3)
-    monkeypatch.setattr(cleaning, "MAX_TASK_BIN_ROWS", 8)
-    monkeypatch.setattr(features, "TARGETS_PER_SCAN", 4)
-    monkeypatch.setattr(untried, "POSITIONS_PER_PIECE", 4)
-    monkeypatch.setattr(estimates, "RESAMPLE_CHUNK_ROWS", 60)
-    monkeypatch.setattr(csv_text, "LONG_FILE_LINES", 3)
-    monkeypatch.setattr(json_text, "LONG_FILE_RECORDS", 3)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,39 +1,93 @@
-"""Building inputs and comparing results."""
+"""Running jobs and comparing their results."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from binwright.jobs import sql
-from binwright.plans.staging import small_frame
-from binwright.schema import MEASURES
+from binwright.operators import bootstrap, cleaning, features, untried
+from binwright.plans import skew, staging
+from binwright.sources import csv_text, json_text
+from tests import samples
+
+_TINY_LIMITS = (
+    (skew, "BROADCAST_BYTES", -1),
+    (skew, "HOT_KEY_ROWS", 8),
+    (skew, "MAX_SALTS", 5),
+    (skew, "TILE_ROWS", 3),
+    (staging, "MAX_EMBEDDED_ROWS", 3),
+    (cleaning, "MAX_TASK_BIN_ROWS", 8),
+    (features, "TARGETS_PER_SCAN", 6),
+    (untried, "POSITIONS_PER_PIECE", 4),
+    (bootstrap, "CHUNK_ROWS", 100),
+    (csv_text, "LONG_FILE_LINES", 3),
+    (json_text, "LONG_FILE_RECORDS", 3),
+)
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def shrunk_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that small inputs take the paths meant for very large ones."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
+        for module, name, value in _TINY_LIMITS:
+            patch.setattr(module, name, value)
+        yield
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``compute`` for the ``name`` of each selected test that uses a fixture. Small jobs mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def runs_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(samples.table(rows))
 
-RUN_SCHEMA = "seed string, bin_name string, " + ", ".join(f"{name} double" for name in MEASURES)
 
-
-def run(seed="S", bin_name="B", hits=5, total=20, before=0.25, after=0.5, weight=1, executed=10) -> tuple:
-    """One raw run with ordinary values wherever none is given."""
-    measures = (hits, total, before, after, weight, executed)
-    return (seed, bin_name, *(None if value is None else float(value) for value in measures))
-
-
-def runs_frame(spark, rows) -> DataFrame:
-    return small_frame(spark, rows, RUN_SCHEMA)
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def write_table(frame: DataFrame, folder: Path, name: str = "coverage_runs") -> str:
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
-    return str(folder)
+def tuples_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result's rows, sorted, with nulls first."""
+    rows = (tuple(row.values()) for row in rows_of(result))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+def grouped(rows: list[dict], key: str, value: str) -> dict[object, list]:
+    groups: dict[object, list] = {}
+    for row in rows:
+        groups.setdefault(row[key], []).append(row[value])
+    return groups
 
 
 def stated(name: str, data_dir: str) -> pa.Table:
@@ -47,8 +101,8 @@ def stated(name: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order, up to floating-point noise."""
     left, right = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert left.column_names == right.column_names
-    assert left.num_rows == right.num_rows
+    assert left.column_names == right.column_names, f"{left.column_names}\n{right.column_names}"
+    assert left.num_rows == right.num_rows, f"{left.num_rows} rows instead of {right.num_rows}"
     ordered = (sorted(map(_plain, table.to_pylist()), key=_sort_key) for table in (left, right))
     for found, wanted in zip(*ordered, strict=True):
         assert _close(found, wanted), f"{left.column_names}\n{found}\n{wanted}"
