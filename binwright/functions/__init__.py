@@ -1,5 +1 @@
-"""Scalar rules shared by all jobs.
-
-Each function takes and returns Spark SQL text, so rules nest freely and fit ``selectExpr``,
-``where`` and ``spark.sql`` alike. They use built-in functions only and stay in generated code.
-"""
+"""Column expressions shared by all jobs. They use built-in functions only, so they stay in generated code."""

@@ -1,6 +1,9 @@
 """The canonical spelling of seed and bin names."""
 
-from binwright.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from binwright.functions.columns import ColumnOrName, as_column
 
 MISSING_NAME = "NAN"
 
@@ -8,16 +11,11 @@ MISSING_NAME = "NAN"
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
 
-def stripped(value: str) -> str:
-    """Text without its outer white space; ``trim`` alone would remove only plain spaces."""
-    return f"btrim({value}, {text(WHITE_SPACE)})"
-
-
-def is_blank(value: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether text is empty or only white space. The search ends at the first other character."""
-    return f"(NOT {value} RLIKE {text(f'[^{WHITE_SPACE}]')})"
+    return ~as_column(text).rlike(f"[^{WHITE_SPACE}]")
 
 
-def normalized(name: str) -> str:
-    """A name stripped and upper-cased; a missing name becomes ``NAN``."""
-    return f"coalesce(upper({stripped(name)}), {text(MISSING_NAME)})"
+def normalized(name: ColumnOrName) -> Column:
+    """A name without outer white space and in upper case; a missing name becomes ``NAN``."""
+    return F.coalesce(F.upper(F.btrim(name, F.lit(WHITE_SPACE))), F.lit(MISSING_NAME))

@@ -1,54 +1,66 @@
 """Clamping, rounding and comparing of measures."""
 
-from binwright.functions.sql import double
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def clamp(value: str, low: str = "0D", high: str = "1D") -> str:
+from binwright.functions.columns import ColumnOrName, as_column
+
+
+def clamp(value: ColumnOrName, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
     """Keep a value within bounds. Unlike with ``least`` and ``greatest``, null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def at_least(value: str, low: str) -> str:
+def at_least(value: ColumnOrName, low: float) -> Column:
     """Raise a value to a lower bound; null stays null."""
-    return f"if({value} < {low}, {low}, {value})"
+    value = as_column(value)
+    return F.when(value < low, low).otherwise(value)
 
 
-def finite_or_zero(value: str) -> str:
+def finite_or_zero(value: ColumnOrName) -> Column:
     """The value as a double, or 0 where it is null, NaN or infinite."""
-    return f"if(abs({value}) < double('inf'), double({value}), 0D)"
+    value = as_column(value)
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)
 
 
-def rounded(value: str, digits: int = 4) -> str:
+def rounded(value: ColumnOrName, digits: int = 4) -> Column:
     """Round for display. Anything within 1e-10 of a half goes up.
 
     The tolerance keeps a mean that is exactly a half on paper from flipping with summation order.
     """
-    scale = 10.0**digits
-    scaled = f"({value}) * {double(scale)}"
-    nearest = f"floor({scaled} + {double(0.5 + 1e-10 * scale)}) / {double(scale)}"
-    return f"if(abs({scaled}) < 1e15, {nearest}, {value})"
+    value, scale = as_column(value), 10.0**digits
+    scaled = value * scale
+    return F.when(F.abs(scaled) < 1e15, F.floor(scaled + (0.5 + 1e-10 * scale)) / scale).otherwise(value)
 
 
-def comparable(value: str) -> str:
+def comparable(value: ColumnOrName) -> Column:
     """The value at nine decimals, so that floating-point noise decides no rank or threshold."""
-    return f"(rint(({value}) * 1e9) / 1e9)"
+    return F.rint(as_column(value) * 1e9) / 1e9
 
 
-def below(value: str, threshold: float) -> str:
+def below(value: ColumnOrName, threshold: Column | float) -> Column:
     """Whether a value is strictly below a threshold, at nine decimals."""
-    return f"({comparable(value)} < {double(threshold)})"
+    return comparable(value) < threshold
 
 
-def above(value: str, threshold: float) -> str:
+def above(value: ColumnOrName, threshold: Column | float) -> Column:
     """Whether a value is strictly above a threshold, at nine decimals."""
-    return f"({comparable(value)} > {double(threshold)})"
+    return comparable(value) > threshold
 
 
-def lowest_first(value: str) -> str:
+def lowest_first(value: ColumnOrName) -> Column:
     """An ascending sort key that compares at nine decimals and puts nulls last."""
-    return f"coalesce(0D + {comparable(value)}, double('inf'))"
+    return F.coalesce(0.0 + comparable(value), F.lit(math.inf))
 
 
-def highest_first(value: str) -> str:
+def highest_first(value: ColumnOrName) -> Column:
     """An ascending sort key that puts high values first, at nine decimals, and nulls last."""
-    return f"coalesce(0D - {comparable(value)}, double('inf'))"
+    return F.coalesce(0.0 - comparable(value), F.lit(math.inf))
+
+
+def spread(value: ColumnOrName) -> Column:
+    """An aggregate: the sample standard deviation, or 0 for a single value."""
+    return F.coalesce(F.stddev_samp(value), F.lit(0.0))

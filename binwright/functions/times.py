@@ -1,20 +1,26 @@
-"""UTC calendar arithmetic that ignores the session's time zone."""
+"""UTC calendar arithmetic that ignores the session's time zone. Durations are in microseconds."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from binwright.functions.columns import ColumnOrName
 
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def period_start(instant: str, length: int) -> str:
-    """The start of the period of ``length`` microseconds that holds an instant."""
-    return f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {length}L))"
+def period_start(instant: ColumnOrName, length: int) -> Column:
+    """The start of the period of a given length that holds an instant."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int(unix_micros({period_start(instant, DAY)}) div {DAY}L))"
+    return F.date_from_unix_date((F.unix_micros(period_start(instant, DAY)) / DAY).cast("int"))
 
 
-def elapsed(start: str, end: str) -> str:
-    """Microseconds from one instant to another."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from one instant to another."""
+    return F.unix_micros(end) - F.unix_micros(start)

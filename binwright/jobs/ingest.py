@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binwright.jobs.folders import input_table, output_path
 from binwright.operators import audits, validation
@@ -44,7 +45,7 @@ def convert_run_formats(spark: SparkSession, data_dir: str, output_dir: str | No
     def round_trip(file_format: str) -> DataFrame:
         folder = readers.export_runs(runs, output_path(spark, output_dir, f"runs_{file_format}"), file_format)
         profile = audits.column_profile(readers.read_runs(spark, folder, multiline=True))
-        return profile.selectExpr(f"'{file_format}' AS file_format", "*")
+        return profile.select(F.lit(file_format).alias("file_format"), "*")
 
     profiles = concurrently(spark, *(partial(round_trip, name) for name in ("csv", "json", "parquet")))
     return reduce(DataFrame.unionByName, profiles)
@@ -52,6 +53,6 @@ def convert_run_formats(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _read_format(spark: SparkSession, data_dir: str, file_format: str, output_dir: str | None) -> DataFrame:
     files = deliveries.with_format(input_table(spark, data_dir, "run_files"))
-    delivery = deliveries.parse(files.where(f"file_format = '{file_format}'"), [file_format])
+    delivery = deliveries.parse(files.where(F.col("file_format") == file_format), [file_format])
     tables.publish(delivery.quarantine, output_path(spark, output_dir, f"{file_format}_quarantine"))
     return delivery.runs

@@ -3,8 +3,8 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import aliased, double
 from binwright.jobs.folders import input_table, output_path, run_history
 from binwright.models import clusters, effects, explain, metrics, training
 from binwright.models.boosting import MODEL_NAME, ModelSettings
@@ -134,14 +134,14 @@ def recommend_seeds(spark: SparkSession, data_dir: str, settings: ModelSettings
     """For each priority bin, the five seeds, tried or not, that the trained model expects to gain most."""
     history = _checked_history(spark, data_dir)
     model = training.train(TrainingSet.of(history, settings.random_state), settings)
-    return scoring.recommend(history, rankings.priority_bins(history.bins), model, model.cv_std).selectExpr(
+    return scoring.recommend(history, rankings.priority_bins(history.bins), model, model.cv_std).select(
         "bin_name",
         "rank",
         "seed",
         "coverage_before",
         "bin_weight",
-        *aliased(scoring.ROUNDED_SCORES),
-        f"{double(model.cv_std)} AS cv_std",
+        *scoring.rounded_scores(),
+        F.lit(model.cv_std).alias("cv_std"),
     )
 
 

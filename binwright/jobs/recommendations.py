@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.defaults import CV_STD, SEEDS_PER_BIN
+from binwright.functions.numeric import rounded
 from binwright.jobs.folders import input_table, run_history
-from binwright.operators import features, rankings, reports, scoring, targets, untried
+from binwright.operators import features, rankings, records, scoring, targets, untried
 from binwright.operators.scoring import BlendScorer, Scorer
 
 
@@ -25,8 +26,8 @@ def scored_candidates(
     """The projected coverage, weighted value and confidence of every seed on every priority bin."""
     history = run_history(spark, data_dir).prepare("bins", "seeds", "pairs")
     scored = scoring.score_candidates(history, rankings.priority_bins(history.bins), scorer, cv_std)
-    band = scoring.confidence_band(scoring.ROUNDED_SCORES["confidence_score"])
-    return scored.selectExpr("bin_name", "seed", *scoring.SCORES, f"{band} AS confidence")
+    band = scoring.confidence_band(rounded("confidence_score"))
+    return scored.select("bin_name", "seed", *scoring.SCORES, band.alias("confidence"))
 
 
 def recommend_all_bins(
@@ -45,10 +46,10 @@ def bin_analysis(
     spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer(), top_seeds: int = SEEDS_PER_BIN
 ) -> DataFrame:
     """The record of each priority bin: its state, best past seed, ranked seeds and projected result."""
-    return reports.priority_bin_records(run_history(spark, data_dir), scorer, top_seeds=top_seeds)
+    return records.priority_bin_records(run_history(spark, data_dir), scorer, top_seeds=top_seeds)
 
 
 def next_best_action(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
     """For each report request, the one seed to run next and the bin to run it on."""
     requests = input_table(spark, data_dir, "report_requests")
-    return reports.next_best_actions(run_history(spark, data_dir), requests, scorer)
+    return records.next_best_actions(run_history(spark, data_dir), requests, scorer)

@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.defaults import RANDOM_STATE
 from binwright.functions.numeric import comparable, finite_or_zero
-from binwright.functions.sql import double, exprs
 from binwright.plans.staging import concurrently, stage
 
 CLUSTERS = 5
@@ -25,34 +24,37 @@ def bin_clusters(bins: DataFrame, clusters: int = CLUSTERS, random_state: int =
     The points are stored in an order fixed by their names and cut to nine decimals for the fit, so a
     rerun draws the same starting centres. The best of a few starts is kept.
     """
-    moments = bins.selectExpr(
-        "count(*) AS bins", *(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in TRAITS)
-    ).first()
+    scales = (F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS)
+    moments = bins.agg(F.count("*").alias("bins"), *scales).first()
     if not moments.bins:
-        return bins.selectExpr("bin_name", *TRAITS, "0 AS cluster_id", "0D AS distance")
-    axes = [f"_{name}" for name in TRAITS]
-    standardized = bins.selectExpr("bin_name", *TRAITS, *(f"{_z_score(n, *moments[n])} AS _{n}" for n in TRAITS))
-    laid_out = standardized.repartition(math.ceil(moments.bins / PARTITION_ROWS), "bin_name")
-    points = stage(laid_out.sortWithinPartitions("bin_name")).withColumn(
-        "features", array_to_vector(F.array(*exprs(*map(comparable, axes))))
-    )
+        return bins.select("bin_name", *TRAITS, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+    point = F.array(*(_z_score(name, *moments[name]) for name in TRAITS)).alias("point")
+    laid_out = bins.select("bin_name", *TRAITS, point).repartition(math.ceil(moments.bins / PARTITION_ROWS), "bin_name")
+    vector = array_to_vector(F.transform("point", comparable))
+    points = stage(laid_out.sortWithinPartitions("bin_name")).withColumn("features", vector)
 
     def fit(attempt: int) -> KMeansModel:
         return KMeans(k=clusters, seed=random_state + attempt, maxIter=30, tol=0.01).fit(points)
 
     fits = concurrently(bins.sparkSession, *(partial(fit, attempt) for attempt in range(RESTARTS)))
     members = min(fits, key=lambda model: round(model.summary.trainingCost / moments.bins, 9)).transform(points)
-    centres = members.groupBy("prediction").agg(*exprs(f"array({', '.join(f'avg({a})' for a in axes)}) AS centre"))
-    numbered = centres.selectExpr("posexplode(sort_array(collect_list(struct(centre, prediction))))").selectExpr(
-        "pos AS cluster_id", "col.*"
-    )
-    squares = " + ".join(f"pow({axis} - centre[{slot}], 2)" for slot, axis in enumerate(axes))
-    return members.join(F.broadcast(numbered), "prediction").selectExpr(
-        "bin_name", *TRAITS, "cluster_id", f"sqrt({squares}) AS distance"
+    return _with_distances(members).select("bin_name", *TRAITS, "cluster_id", "distance")
+
+
+def _with_distances(members: DataFrame) -> DataFrame:
+    """Number the clusters in the order of their centres, and measure each member against its own."""
+    axes, point = range(len(TRAITS)), F.col("point")
+    centres = (
+        members.groupBy("prediction")
+        .agg(F.array(*(F.avg(point[axis]) for axis in axes)).alias("centre"))
+        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("centre", "prediction")))))
+        .select(F.col("pos").alias("cluster_id"), "col.*")
     )
+    distance = F.sqrt(sum((point[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
+    return members.join(F.broadcast(centres), "prediction").withColumn("distance", distance)
 
 
-def _z_score(name: str, mean: float | None, spread: float | None) -> str:
+def _z_score(name: str, mean: float | None, spread: float | None) -> Column:
     if spread is None or spread < 1e-12:
-        return "0D"
-    return finite_or_zero(f"({name} - {double(mean)}) / {double(spread)}")
+        return F.lit(0.0)
+    return finite_or_zero((F.col(name) - mean) / spread)

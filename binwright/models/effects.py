@@ -6,12 +6,11 @@ solved for in turn, each step being one join and one aggregation over the pairs.
 """
 
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import RANDOM_STATE
-from binwright.functions.sql import double, exprs
 from binwright.models.split import with_split
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
@@ -32,10 +31,11 @@ class Effects:
 
     def transform(self, dataset: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows with both names; an unknown name has no effect."""
+        joined = dataset
         for name, table in self.tables.items():
-            dataset = lookup(dataset, table.selectExpr(name, f"effect AS _{name}"), [name])
-        total = " + ".join([double(self.mean), *(f"zeroifnull(_{name})" for name in NAMES)])
-        return dataset.selectExpr("*", f"{total} AS prediction").drop(*(f"_{name}" for name in NAMES))
+            joined = lookup(joined, table.select(name, F.col("effect").alias(f"_{name}")), [name])
+        prediction = self.mean + F.zeroifnull("_seed") + F.zeroifnull("_bin_name")
+        return joined.select(*dataset.columns, prediction.alias("prediction"))
 
 
 def fit_effects(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> Effects:
@@ -43,34 +43,21 @@ def fit_effects(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
 
     Stops when no effect is further than ``tolerance`` from its best value given all the others.
     """
-    mean = pairs.selectExpr("sum(weight * improvement) / sum(weight)").first()[0] or 0.0
+    mean = pairs.agg(_weighted_mean()).first()[0] or 0.0
     tables: dict[str, DataFrame] = {}
-    for step in count():
-        own, other = NAMES[step % 2], NAMES[1 - step % 2]
+    own, other = NAMES
+    while True:
         if other in tables:
-            partners = tables[other].selectExpr(other, "effect AS partner", "pairs")
+            partners = tables[other].select(other, F.col("effect").alias("partner"), "pairs")
             terms = lookup(pairs, partners, [other], rows="pairs")
         else:
-            terms = pairs.selectExpr("*", "0D AS partner")
-        terms = terms.selectExpr(own, "weight", "improvement", "partner", "0D AS effect")
-        if own in tables:
-            terms = terms.unionByName(tables[own].select(own, "effect"), allowMissingColumns=True)
-        best = f"sum(weight * (improvement - {double(mean)} - partner)) / (sum(weight) + {double(penalty)})"
-        solved = terms.groupBy(own).agg(
-            *exprs(
-                "count(weight) AS pairs",
-                "sum(weight) AS total_weight",
-                "sum(weight * improvement) / sum(weight) AS avg_improvement",
-                "sum(effect) AS previous",
-                f"{best} AS best",
-            )
-        )
-        factor = double(OVER_RELAXATION if own in tables else 1)
-        updated = stage(solved.selectExpr("*", f"previous + {factor} * (best - previous) AS effect"))
+            terms = pairs.withColumn("partner", F.lit(0.0))
+        updated = stage(_step(terms, own, tables.get(own), mean, penalty))
         settled = own in tables and _is_within(updated, "previous", tolerance)
         if settled and _is_within(tables[other], "effect", tolerance):
             return Effects(mean, tables)
         tables[own] = updated
+        own, other = other, own
 
 
 def adjusted_effects(pair_statistics: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -78,12 +65,10 @@ def adjusted_effects(pair_statistics: DataFrame, penalty: float = PENALTY) -> Da
     pairs = pair_statistics.selectExpr(*NAMES, "seedbin_avg_improvement AS improvement", "seedbin_count AS weight")
     tables = fit_effects(pairs, penalty).tables
     seeds, bins = (
-        tables[name].selectExpr(
-            f"'{kind}' AS node_kind", f"{name} AS node_name", "total_weight AS run_count", "avg_improvement", "effect"
-        )
+        tables[name].select(F.lit(kind), name, "total_weight", "avg_improvement", "effect")
         for kind, name in (("seed", "seed"), ("bin", "bin_name"))
     )
-    return seeds.unionByName(bins)
+    return seeds.union(bins).toDF("node_kind", "node_name", "run_count", "avg_improvement", "effect")
 
 
 def unseen_pair_predictions(
@@ -94,10 +79,35 @@ def unseen_pair_predictions(
     The tolerance is loose because it only has to be small against the error of a prediction.
     """
     observed = ("seedbin_count AS run_count", "seedbin_avg_improvement AS improvement")
-    pairs = with_split(pair_statistics.selectExpr(*NAMES, *observed), ", ".join(NAMES), random_state).drop("fold")
+    pairs = with_split(pair_statistics.selectExpr(*NAMES, *observed), NAMES, random_state).drop("fold")
     known = pairs.where("NOT is_test").selectExpr(*NAMES, "improvement", "1L AS weight")
-    return fit_effects(known, penalty, tolerance).transform(pairs).select(*pairs.columns, "prediction")
+    return fit_effects(known, penalty, tolerance).transform(pairs)
+
+
+def _step(terms: DataFrame, name: str, earlier: DataFrame | None, mean: float, penalty: float) -> DataFrame:
+    """Each name's ``previous`` effect, its ``best`` one given its partners' effects, and its new ``effect``.
+
+    The earlier effects ride along in the aggregation, which saves joining them.
+    """
+    weight, previous = F.col("weight"), F.col("previous")
+    terms = terms.select(name, weight, "improvement", "partner", F.lit(0.0).alias("effect"))
+    if earlier is not None:
+        terms = terms.unionByName(earlier.select(name, "effect"), allowMissingColumns=True)
+    unexplained = F.sum(weight * (F.col("improvement") - mean - F.col("partner")))
+    solved = terms.groupBy(name).agg(
+        F.count(weight).alias("pairs"),
+        F.sum(weight).alias("total_weight"),
+        _weighted_mean().alias("avg_improvement"),
+        F.sum("effect").alias("previous"),
+        (unexplained / (F.sum(weight) + penalty)).alias("best"),
+    )
+    factor = 1.0 if earlier is None else OVER_RELAXATION
+    return solved.withColumn("effect", previous + factor * (F.col("best") - previous))
+
+
+def _weighted_mean() -> Column:
+    return F.sum(F.col("weight") * F.col("improvement")) / F.sum("weight")
 
 
 def _is_within(table: DataFrame, value: str, tolerance: float) -> bool:
-    return table.where(f"abs(best - {value}) > {double(tolerance)}").isEmpty()
+    return table.where(F.abs(F.col("best") - F.col(value)) > tolerance).isEmpty()

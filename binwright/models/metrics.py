@@ -1,28 +1,29 @@
 """Errors of predicted against observed improvement."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import aliased, exprs
+from binwright.functions.columns import aliased
 
 
-def r_squared(prediction: str) -> str:
-    """The share of the labels' variation that a prediction explains; null for constant labels."""
-    variation = "var_pop(improvement) * count(improvement)"
-    return f"if({variation} < 1e-12, NULL, 1 - sum(pow({prediction} - improvement, 2)) / ({variation}))"
+def r_squared(prediction: str) -> Column:
+    """An aggregate: the share of the labels' variation that a prediction explains; null for constant labels."""
+    variation = F.var_pop("improvement") * F.count("improvement")
+    return F.when(variation >= 1e-12, 1 - F.sum((F.col(prediction) - F.col("improvement")) ** 2) / variation)
 
 
-ERRORS = {
-    "mae": "avg(abs(prediction - improvement))",
-    "rmse": "sqrt(avg(pow(prediction - improvement, 2)))",
-    "r2": r_squared("prediction"),
-}
+def errors() -> list[Column]:
+    """The aggregates ``mae``, ``rmse`` and ``r2`` of the ``prediction``."""
+    error = F.col("prediction") - F.col("improvement")
+    return aliased({"mae": F.avg(F.abs(error)), "rmse": F.sqrt(F.avg(error**2)), "r2": r_squared("prediction")})
 
 
 def errors_by_bin(predicted: DataFrame) -> DataFrame:
     """Errors for each bin, and over all runs under the name ``*``."""
-    labels = ("if(overall, 'all', 'bin') AS grain", "if(overall, '*', bin_name) AS bin_name")
+    grain = F.when(F.grouping("bin_name") == 1, "all").otherwise("bin")
     return (
         predicted.rollup("bin_name")
-        .agg(*exprs("grouping(bin_name) = 1 AS overall", "count(*) AS run_count", *aliased(ERRORS)))
-        .selectExpr(*labels, "run_count", *ERRORS)
+        .agg(grain.alias("grain"), F.count("*").alias("run_count"), *errors())
+        .withColumn("bin_name", F.when(F.col("grain") == "all", "*").otherwise(F.col("bin_name")))
+        .select("grain", "bin_name", "run_count", "mae", "rmse", "r2")
     )

@@ -1,6 +1,9 @@
 """A repeatable division of rows into folds and a holdout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import RANDOM_STATE
 
@@ -8,10 +11,10 @@ FOLDS = 5
 HOLDOUT_FOLD = 0
 
 
-def with_split(rows: DataFrame, key: str = "run_key", random_state: int = RANDOM_STATE) -> DataFrame:
-    """Add ``is_test`` and ``fold`` from a hash of ``key``, so that row order and partitioning do not matter.
+def with_split(rows: DataFrame, keys: Sequence[str] = ("run_key",), random_state: int = RANDOM_STATE) -> DataFrame:
+    """Add ``is_test`` and ``fold`` from a hash of ``keys``, so that row order and partitioning do not matter.
 
     The holdout is one of the folds, which lets a single fit serve both it and cross-validation.
     """
-    fold = f"int(pmod(xxhash64({random_state}, {key}), {FOLDS}))"
-    return rows.selectExpr("*", f"{fold} = {HOLDOUT_FOLD} AS is_test", f"{fold} AS fold")
+    fold = F.pmod(F.xxhash64(F.lit(random_state), *keys), F.lit(FOLDS)).cast("int")
+    return rows.withColumns({"is_test": fold == HOLDOUT_FOLD, "fold": fold})

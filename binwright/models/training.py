@@ -11,20 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwright.defaults import RANDOM_STATE
-from binwright.functions.sql import aliased, exprs
 from binwright.models.boosting import ImprovementModel, ModelSettings
-from binwright.models.metrics import ERRORS, r_squared
+from binwright.models.metrics import errors, r_squared
 from binwright.models.split import FOLDS, HOLDOUT_FOLD, with_split
 from binwright.operators.features import FEATURES, feature_table, with_features, with_untried_defaults
 from binwright.operators.history import History
+from binwright.operators.statistics import PAIR_MEANS
 from binwright.plans.staging import concurrently, stage
 from binwright.schema import RUN_COLUMNS
 
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 1_000_000
 
-_TEST_SCORES = ERRORS | {"baseline_r2": r_squared("seed_avg_improvement")}
-
 
 class TooFewRunsError(ValueError):
     """The runs cannot be divided into the training and test rows that a model needs."""
@@ -68,7 +66,7 @@ class TrainingSet:
         """A model of all rows outside one fold."""
         if self.total_rows == self.fold_sizes.get(test_fold, 0):
             raise TooFewRunsError(f"None of the {self.total_rows} runs is left for training.")
-        return ImprovementModel.fit(self.rows.where(f"fold != {test_fold}"), settings)
+        return ImprovementModel.fit(self.rows.where(F.col("fold") != test_fold), settings)
 
     def trials(self, attempts: Sequence[tuple[ModelSettings, int]]) -> list[Trial]:
         """Fit and score one model for each setting and test fold, side by side."""
@@ -80,13 +78,14 @@ class TrainingSet:
 
     def _trial(self, settings: ModelSettings, test_fold: int) -> Trial:
         model = self.fit(settings, test_fold)
-        predicted = model.transform(self.rows.where(f"fold = {test_fold}"))
-        return Trial(model, predicted.selectExpr(*aliased(_TEST_SCORES)).first().asDict())
+        predicted = model.transform(self.rows.where(F.col("fold") == test_fold))
+        baseline = r_squared("seed_avg_improvement").alias("baseline_r2")
+        return Trial(model, predicted.agg(*errors(), baseline).first().asDict())
 
 
 def fold_sizes(runs: DataFrame) -> dict[int, int]:
     """The number of runs in each fold that has any."""
-    folds = runs.groupBy("fold").agg(*exprs("count(*) AS runs", "count(improvement) AS labelled")).collect()
+    folds = runs.groupBy("fold").agg(F.count("*").alias("runs"), F.count("improvement").alias("labelled")).collect()
     if any(fold.labelled < fold.runs for fold in folds):
         raise TooFewRunsError("A coverage column has no values, so there is no improvement to learn from.")
     return {fold.fold: fold.runs for fold in folds}
@@ -138,15 +137,10 @@ def leak_free_predictions(history: History, settings: ModelSettings = ModelSetti
 
 
 def _without_own_run(rows: DataFrame) -> DataFrame:
-    own_values = {
-        "seedbin_avg_improvement": "improvement",
-        "seedbin_avg_hits": "hits",
-        "seedbin_avg_exec": "times_executed",
-        "seedbin_weighted_imp": "weighted_improvement",
-    }
-    others = "nullif(seedbin_count - 1, 0)"
-    means = {mean: F.expr(f"({mean} * seedbin_count - {own}) / {others}") for mean, own in own_values.items()}
-    return with_untried_defaults(rows.withColumns({**means, "seedbin_count": F.expr(others)}))
+    runs = F.col("seedbin_count")
+    others = F.when(runs > 1, runs - 1)
+    means = {mean: (F.col(mean) * runs - F.col(own)) / others for mean, own in PAIR_MEANS.items()}
+    return with_untried_defaults(rows.withColumns(means | {"seedbin_count": others}))
 
 
 def _rounded(scores: dict[str, float | None]) -> dict[str, float | None]:

@@ -1,25 +1,28 @@
 """What cleaning changed, and how far the clean figures can be trusted."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from binwright.functions.columns import any_of, struct_of
 from binwright.functions.names import normalized
-from binwright.functions.numeric import clamp
-from binwright.functions.sql import exprs, struct_of, text
-from binwright.operators.cleaning import FLOORED_EXECUTIONS, FLOORED_HITS, REPAIRS, REPORTED_HITS, clean_with
-from binwright.operators.validation import VALUE_CHECKS, count_copies, typed_runs
+from binwright.functions.numeric import at_least, clamp
+from binwright.operators.cleaning import clean_with, repaired_measures
+from binwright.operators.validation import count_copies, typed_runs, value_checks
+from binwright.plans.staging import small_frame
 from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row that counts the copies dropped, and the distinct rows that each repair touched."""
-    return count_copies(typed_runs(raw)).selectExpr(
-        "coalesce(sum(_copies), 0) AS raw_rows",
-        "coalesce(sum(_copies - 1), 0) AS duplicates_dropped",
-        f"count_if({VALUE_CHECKS['out_of_range', 'coverage_before']}) AS before_clamped",
-        f"count_if({VALUE_CHECKS['out_of_range', 'coverage_after']}) AS after_clamped",
-        f"count_if({VALUE_CHECKS['negative', 'bin_weight']}) AS weights_fixed",
-        f"count_if({FLOORED_HITS} > {FLOORED_EXECUTIONS}) AS hits_capped",
-        "count(*) AS clean_rows",
+    checks, raw_rows = value_checks(), F.zeroifnull(F.sum("_copies"))
+    return count_copies(typed_runs(raw)).agg(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - F.count("*")).alias("duplicates_dropped"),
+        F.count_if(checks["out_of_range", "coverage_before"]).alias("before_clamped"),
+        F.count_if(checks["out_of_range", "coverage_after"]).alias("after_clamped"),
+        F.count_if(checks["negative", "bin_weight"]).alias("weights_fixed"),
+        F.count_if(F.col("hits") > at_least("times_executed", 1.0)).alias("hits_capped"),
+        F.count("*").alias("clean_rows"),
     )
 
 
@@ -28,17 +31,18 @@ def name_spellings(raw: DataFrame) -> DataFrame:
 
     Rows are counted per spelling first, so a list holds a name's spellings and never its rows.
     """
-    written = typed_runs(raw).unpivot([], list(NAMES), "column_name", "spelling")
-    counted = written.groupBy("column_name", "spelling").count()
+    is_tidy = F.col("spelling").eqNullSafe(F.col("clean_name"))
     return (
-        counted.selectExpr("*", f"{normalized('spelling')} AS clean_name")
+        typed_runs(raw)
+        .unpivot([], list(NAMES), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .count()
+        .withColumn("clean_name", normalized("spelling"))
         .groupBy("column_name", "clean_name")
         .agg(
-            *exprs(
-                "sort_array(collect_list(spelling)) AS spellings",
-                "sum(count) AS row_count",
-                "sum(if(spelling <=> clean_name, 0, count)) AS changed_rows",
-            )
+            F.sort_array(F.collect_list("spelling")).alias("spellings"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(~is_tidy, F.col("count"))).alias("changed_rows"),
         )
         .where("changed_rows > 0")
     )
@@ -46,36 +50,38 @@ def name_spellings(raw: DataFrame) -> DataFrame:
 
 def missing_hits_impact(raw: DataFrame) -> DataFrame:
     """Per bin, hits and hit rate with missing hits taken as full hits, and with them filled by medians."""
-    runs = clean_with(raw, repairs={"filled_hits": REPORTED_HITS}, notes={"_hits_missing": "hits IS NULL"})
+    measures = repaired_measures() | {"filled_hits": repaired_measures(fill_missing_hits=True)["hits"]}
+    runs = clean_with(typed_runs(raw), measures, notes={"_hits_missing": F.isnull("hits")})
     return runs.groupBy("bin_name").agg(
-        *exprs(
-            "count(*) AS run_count",
-            "count_if(_hits_missing) AS missing_hits",
-            f"avg({clamp('hits / times_executed')}) AS default_hit_rate",
-            f"avg({clamp('filled_hits / times_executed')}) AS filled_hit_rate",
-            "sum(hits) AS default_total_hits",
-            "sum(filled_hits) AS filled_total_hits",
-        )
+        F.count("*").alias("run_count"),
+        F.count_if("_hits_missing").alias("missing_hits"),
+        F.avg(clamp(F.col("hits") / F.col("times_executed"))).alias("default_hit_rate"),
+        F.avg(clamp(F.col("filled_hits") / F.col("times_executed"))).alias("filled_hit_rate"),
+        F.sum("hits").alias("default_total_hits"),
+        F.sum("filled_hits").alias("filled_total_hits"),
     )
 
 
 def bin_data_trust(raw: DataFrame) -> DataFrame:
-    """Per bin, how many runs were filled or corrected, and the coverage and hit rate of the intact ones."""
-    notes = {
-        "_raw_rows": "_copies",
-        "_filled": " OR ".join(f"{name} IS NULL" for name in MEASURES),
-        "_corrected": " OR ".join(f"coalesce({name} != {value}, false)" for name, value in REPAIRS.items()),
-    }
-    runs = clean_with(raw, notes=notes).selectExpr("*", "NOT (_filled OR _corrected) AS _intact")
-    return runs.groupBy("bin_name").agg(
-        *exprs(
-            "sum(_raw_rows) AS raw_rows",
-            "count(*) AS run_count",
-            "count_if(_filled) AS filled_runs",
-            "count_if(_corrected) AS corrected_runs",
-            "count_if(_intact) / count(*) AS intact_share",
-            "avg(coverage_before) FILTER (WHERE _intact) AS intact_coverage",
-            "sum(hits) FILTER (WHERE _intact) / sum(times_executed) FILTER (WHERE _intact) AS intact_hit_rate",
+    """Per bin, how many runs were filled or corrected, and the coverage and hit rate of the intact ones.
+
+    No figure here depends on the value that fills a gap, so no median is computed.
+    """
+    changes = (F.col(name) != repaired for name, repaired in repaired_measures().items())
+    filled, corrected = any_of(map(F.isnull, MEASURES)), F.coalesce(any_of(changes), F.lit(False))
+    intact = ~(filled | corrected)
+    coverage, hits, executions = (F.when(intact, F.col(name)) for name in ("coverage_before", "hits", "times_executed"))
+    return (
+        count_copies(typed_runs(raw))
+        .groupBy(normalized("bin_name").alias("bin_name"))
+        .agg(
+            F.sum("_copies").alias("raw_rows"),
+            F.count("*").alias("run_count"),
+            F.count_if(filled).alias("filled_runs"),
+            F.count_if(corrected).alias("corrected_runs"),
+            (F.count_if(intact) / F.count("*")).alias("intact_share"),
+            F.avg(coverage).alias("intact_coverage"),
+            (F.sum(hits) / F.sum(executions)).alias("intact_hit_rate"),
         )
     )
 
@@ -85,20 +91,19 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Two copies of a table with the same profile have, for all practical purposes, lost nothing.
     """
-    cells = [f"struct({name} AS name, double(length({name})) AS number)" for name in NAMES]
-    cells += [f"struct(string(NULL) AS name, {name} AS number)" for name in MEASURES]
-    values = typed_runs(raw).selectExpr(f"posexplode(array({', '.join(cells)})) AS (slot, cell)")
-    profiles = (
-        struct_of(
-            {
-                "column_name": text(name),
-                "row_count": f"zeroifnull(sum(if(slot = {slot}, count, 0)))",
-                "null_count": f"zeroifnull(sum(if(slot = {slot} AND number IS NULL, count, 0)))",
-                "distinct_count": f"count_if(slot = {slot} AND number IS NOT NULL)",
-                "checksum": f"zeroifnull(sum(if(slot = {slot}, number * count, 0)))",
-            }
+    no_text = F.lit(None).cast("string")
+    cells = [struct_of(column_name=F.lit(name), text=name, number=F.length(name).cast("double")) for name in NAMES]
+    cells += [struct_of(column_name=F.lit(name), text=no_text, number=name) for name in MEASURES]
+    counted = typed_runs(raw).select(F.inline(F.array(*cells))).groupBy("column_name", "text", "number").count()
+    # These keep every column in the profile of an empty table.
+    no_rows = small_frame(raw.sparkSession, [(name, 0) for name in RUN_COLUMNS], "column_name string, count bigint")
+    return (
+        counted.unionByName(no_rows, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("number"), F.col("count"))).alias("null_count"),
+            F.count("number").alias("distinct_count"),
+            F.zeroifnull(F.sum(F.col("number") * F.col("count"))).alias("checksum"),
         )
-        for slot, name in enumerate(RUN_COLUMNS)
     )
-    counted = values.groupBy("slot", "cell.name", "cell.number").count()
-    return counted.selectExpr(f"inline(array({', '.join(profiles)}))")

@@ -1,9 +1,9 @@
 """Whether advice drawn from the history held up in newer runs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binwright.functions.numeric import comparable
-from binwright.functions.sql import exprs
 from binwright.operators.rankings import best_historical_seed
 from binwright.plans.skew import lookup
 from binwright.plans.staging import concurrently, stage
@@ -17,27 +17,15 @@ def historical_seed_backtest(history_pairs: DataFrame, new_runs: DataFrame) -> D
         lambda: stage(best_historical_seed(history_pairs).select("bin_name", "seed", "historical_improvement")),
         lambda: _pair_results(new_runs),
     )
-    sides = {"seed": "seed = champion", "other": "seed != champion"}
-    outcomes = (
-        lookup(results, champions.selectExpr("bin_name", "seed AS champion"), ["bin_name"], "inner")
-        .groupBy("bin_name")
-        .agg(
-            *exprs(
-                *(
-                    f"sum({total}) FILTER (WHERE {condition}) AS {side}_{total}"
-                    for side, condition in sides.items()
-                    for total in ("runs", "gain")
-                )
-            )
-        )
-    )
-    return champions.join(outcomes, "bin_name", "left").selectExpr(
-        *champions.columns,
-        "zeroifnull(seed_runs) AS seed_runs",
-        "try_divide(seed_gain, seed_runs) AS seed_improvement",
-        "zeroifnull(other_runs) AS other_runs",
-        "try_divide(other_gain, other_runs) AS other_improvement",
-        f"{comparable('seed_improvement')} > {comparable('other_improvement')} AS still_better",
+    is_champion, outcomes = F.col("seed") == F.col("champion"), []
+    for side, belongs in (("seed", is_champion), ("other", ~is_champion)):
+        runs, gain = (F.sum(F.when(belongs, F.col(total))) for total in ("runs", "gain"))
+        outcomes += [runs.alias(f"{side}_runs"), (gain / runs).alias(f"{side}_improvement")]
+    contested = lookup(results, champions.select("bin_name", F.col("seed").alias("champion")), ["bin_name"], "inner")
+    return (
+        champions.join(contested.groupBy("bin_name").agg(*outcomes), "bin_name", "left")
+        .fillna(0, ["seed_runs", "other_runs"])
+        .withColumn("still_better", comparable("seed_improvement") > comparable("other_improvement"))
     )
 
 
@@ -46,21 +34,19 @@ def recommendation_backtest(recommended: DataFrame, new_runs: DataFrame) -> Data
 
     ``lift`` is what those runs gained beyond the mean of all newer runs on the same bins.
     """
-    results = _pair_results(new_runs)
-    bin_means = results.groupBy("bin_name").agg(*exprs("sum(gain) / sum(runs) AS bin_gain"))
+    results, runs, gain = _pair_results(new_runs), F.col("runs"), F.col("gain")
+    bin_means = results.groupBy("bin_name").agg((F.sum(gain) / F.sum(runs)).alias("bin_gain"))
     followed = recommended.join(results, list(NAMES)).join(bin_means, "bin_name")
     return followed.groupBy("rank").agg(
-        *exprs(
-            "count(*) AS bins_run",
-            "sum(runs) AS run_count",
-            "sum(predicted_improvement * runs) / sum(runs) AS predicted_improvement",
-            "sum(gain) / sum(runs) AS observed_improvement",
-            "sum(gain - bin_gain * runs) / sum(runs) AS lift",
-        )
+        F.count("*").alias("bins_run"),
+        F.sum(runs).alias("run_count"),
+        (F.sum(F.col("predicted_improvement") * runs) / F.sum(runs)).alias("predicted_improvement"),
+        (F.sum(gain) / F.sum(runs)).alias("observed_improvement"),
+        (F.sum(gain - F.col("bin_gain") * runs) / F.sum(runs)).alias("lift"),
     )
 
 
 def _pair_results(new_runs: DataFrame) -> DataFrame:
     """The measured ``runs`` and summed ``gain`` of each seed on each bin."""
     measured = new_runs.where("improvement IS NOT NULL")
-    return stage(measured.groupBy(*NAMES).agg(*exprs("count(*) AS runs", "sum(improvement) AS gain")))
+    return stage(measured.groupBy(*NAMES).agg(F.count("*").alias("runs"), F.sum("improvement").alias("gain")))

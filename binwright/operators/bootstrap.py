@@ -7,25 +7,17 @@ Draws are seeded by bin and chunk, so reruns and retried tasks give the same int
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.defaults import MIN_RUNS, RANDOM_STATE
 from binwright.functions.numeric import clamp
-from binwright.functions.sql import aliased, double, exprs
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage, stage_small
 
 RESAMPLES = 200
 CHUNK_ROWS = 10_000
 
-_BIN_FACTS = {
-    "run_count": "count(*)",
-    "avg_weighted_priority": "avg(weighted_priority)",
-    "smallest": "min(weighted_priority)",
-    "largest": "max(weighted_priority)",
-}
-
 
 def priority_intervals(
     runs: DataFrame,
@@ -35,38 +27,48 @@ def priority_intervals(
     random_state: int = RANDOM_STATE,
 ) -> DataFrame:
     """The range that holds a ``level`` share of the resampled mean priorities of each bin with enough runs."""
-    bins = stage(runs.groupBy("bin_name").agg(*exprs(*aliased(_BIN_FACTS))).where(f"run_count >= {min_runs}"))
-    large = stage_small(bins.where(f"run_count > {CHUNK_ROWS}").select("bin_name", "run_count"))
-    values = lookup(runs.select("bin_name", "run_key", "weighted_priority"), large, ["bin_name"], rows="run_count")
+    bins = stage(
+        runs.groupBy("bin_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.avg("weighted_priority").alias("avg_weighted_priority"),
+            F.min("weighted_priority").alias("smallest"),
+            F.max("weighted_priority").alias("largest"),
+        )
+        .where(F.col("run_count") >= min_runs)
+    )
+    cuts = _resampled_sums(runs, bins, resamples, random_state).select(
+        "bin_name",
+        _percentile((1 - level) / 2, resamples).alias("low"),
+        _percentile((1 + level) / 2, resamples).alias("high"),
+    )
+    ends = (
+        clamp(F.col(end) / F.col("run_count"), F.col("smallest"), F.col("largest")).alias(f"{end}_priority")
+        for end in ("low", "high")
+    )
+    return bins.join(cuts, "bin_name", "left").select("bin_name", "run_count", "avg_weighted_priority", *ends)
 
-    whole = _resampled(values.where("run_count IS NULL"), "0L", resamples, random_state)
-    chunk = f"pmod(run_key, ceil(run_count / {CHUNK_ROWS}))"
+
+def _resampled_sums(runs: DataFrame, bins: DataFrame, resamples: int, random_state: int) -> DataFrame:
+    """For each bin, the sorted ``sums`` of its priorities in every resample."""
+    run_count = F.col("run_count")
+    large = stage_small(bins.where(run_count > CHUNK_ROWS).select("bin_name", run_count))
+    values = lookup(runs.select("bin_name", "run_key", "weighted_priority"), large, ["bin_name"], rows=run_count)
+    whole = _chunk_sums(values.where(run_count.isNull()), F.lit(0), resamples, random_state)
+    chunk = F.pmod("run_key", F.ceil(run_count / CHUNK_ROWS))
     combined = (
-        _resampled(values.where("run_count IS NOT NULL"), chunk, resamples, random_state)
-        .selectExpr("bin_name", "posexplode(sums) AS (resample, part)")
+        _chunk_sums(values.where(run_count.isNotNull()), chunk, resamples, random_state)
+        .select("bin_name", F.posexplode("sums").alias("resample", "part"))
         .groupBy("bin_name", "resample")
-        .agg(F.expr("double(sum(CAST(part AS decimal(38, 12)))) AS total"))
+        # Decimals add up to the same total in any order.
+        .agg(F.sum(F.col("part").try_cast("decimal(38, 12)")).cast("double").alias("total"))
         .groupBy("bin_name")
-        .agg(F.expr("collect_list(total) AS sums"))
-    )
-    cuts = (
-        whole.unionByName(combined)
-        .selectExpr("bin_name", "sort_array(sums) AS sums")
-        .selectExpr(
-            "bin_name",
-            f"{_percentile((1 - level) / 2, resamples)} AS low",
-            f"{_percentile((1 + level) / 2, resamples)} AS high",
-        )
-    )
-    return bins.join(cuts, "bin_name", "left").selectExpr(
-        "bin_name",
-        "run_count",
-        "avg_weighted_priority",
-        *(f"{clamp(f'{end} / run_count', 'smallest', 'largest')} AS {end}_priority" for end in ("low", "high")),
+        .agg(F.collect_list("total").alias("sums"))
     )
+    return whole.unionByName(combined).withColumn("sums", F.sort_array("sums"))
 
 
-def _resampled(values: DataFrame, chunk: str, resamples: int, random_state: int) -> DataFrame:
+def _chunk_sums(values: DataFrame, chunk: Column, resamples: int, random_state: int) -> DataFrame:
     """For each chunk of a bin, the ``sums`` of its priorities in every resample."""
 
     @F.pandas_udf("array<double>")
@@ -76,17 +78,17 @@ def _resampled(values: DataFrame, chunk: str, resamples: int, random_state: int)
             for held, seed in zip(chunks, seeds, strict=True)
         )
 
-    seed = F.expr(f"shiftrightunsigned(xxhash64({random_state}, bin_name, chunk), 1)")
+    seed = F.shiftrightunsigned(F.xxhash64(F.lit(random_state), "bin_name", "chunk"), 1)
     return (
         values.where("weighted_priority IS NOT NULL")
-        .groupBy("bin_name", F.expr(f"{chunk} AS chunk"))
-        .agg(F.expr("sort_array(collect_list(weighted_priority)) AS held"))
+        .groupBy("bin_name", chunk.cast("bigint").alias("chunk"))
+        .agg(F.sort_array(F.collect_list("weighted_priority")).alias("held"))
         .select("bin_name", draw("held", seed).alias("sums"))
     )
 
 
-def _percentile(share: float, resamples: int) -> str:
+def _percentile(share: float, resamples: int) -> Column:
     """Linear interpolation in the sorted ``sums``."""
     place, fraction = divmod(share * (resamples - 1), 1)
-    low, high = f"sums[{int(place)}]", f"sums[{min(int(place) + 1, resamples - 1)}]"
-    return f"{low} + {double(fraction)} * ({high} - {low})"
+    low, high = F.get("sums", int(place)), F.get("sums", min(int(place) + 1, resamples - 1))
+    return low + fraction * (high - low)

@@ -16,11 +16,12 @@ those of all runs, come from histograms.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from binwright.functions.columns import aliased, double, quoted, struct_of
 from binwright.functions.names import normalized
 from binwright.functions.numeric import at_least, clamp
-from binwright.functions.sql import aliased, double, exprs, quoted, struct_of, text
 from binwright.operators.validation import count_copies, typed_runs
 from binwright.plans import skew
 from binwright.plans.medians import exact_medians
@@ -29,24 +30,9 @@ from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
 
 MAX_TASK_BIN_ROWS = 1_000_000
 
-FLOORED_HITS = at_least("hits", "0D")
-FLOORED_EXECUTIONS = at_least("times_executed", "1D")
-
-# Each measure in range. ``least`` skips nulls, so missing hits count as a hit on every execution.
-REPAIRS = {
-    "hits": f"least({FLOORED_HITS}, {FLOORED_EXECUTIONS})",
-    "total": "total",
-    "coverage_before": clamp("coverage_before"),
-    "coverage_after": clamp("coverage_after"),
-    "bin_weight": at_least("bin_weight", "0D"),
-    "times_executed": FLOORED_EXECUTIONS,
-}
-REPORTED_HITS = f"if(hits IS NULL, NULL, {REPAIRS['hits']})"
-NORMALIZED_NAMES = {name: normalized(name) for name in NAMES}
-
-# Large bins and the whole table share one pass. A bin's scope is prefixed, as its name may be empty.
-_ALL_RUNS = "''"
-_BIN_SCOPE = "'=' || bin_name"
+# The medians of large bins and of all runs come from one pass, keyed by scope.
+_ALL_RUNS_SCOPE = "all"
+_BIN_SCOPE_PREFIX = "bin:"
 
 
 class Medians(NamedTuple):
@@ -56,112 +42,102 @@ class Medians(NamedTuple):
     overall: dict[str, float | None]
 
 
-def clean(raw: DataFrame, fill_missing_hits: bool = False) -> DataFrame:
-    """Apply all five rules. Extra columns count when finding copies and are returned unchanged.
+def repaired_measures(fill_missing_hits: bool = False) -> dict[str, Column]:
+    """Each measure after rules 2 and 3. They look at one row at a time, so they suit streams too.
 
-    With ``fill_missing_hits``, missing hits get a median like any other gap.
+    Missing hits count as a hit on every execution, unless they are to be filled like any other gap.
     """
-    return clean_with(raw, repairs={"hits": REPORTED_HITS} if fill_missing_hits else None)
+    executions = at_least("times_executed", 1.0)
+    hits = F.least(at_least("hits", 0.0), executions)
+    return {
+        "hits": F.when(F.isnotnull("hits"), hits) if fill_missing_hits else hits,
+        "total": F.col("total"),
+        "coverage_before": clamp("coverage_before"),
+        "coverage_after": clamp("coverage_after"),
+        "bin_weight": at_least("bin_weight", 0.0),
+        "times_executed": executions,
+    }
 
 
-def clean_with(
-    raw: DataFrame, repairs: Mapping[str, str] | None = None, notes: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Clean, with further columns computed from each distinct raw row and its ``_copies``.
+def normalized_names() -> dict[str, Column]:
+    """Both names after rule 5."""
+    return {name: normalized(name) for name in NAMES}
 
-    ``repairs`` replace or add measures, whose gaps are filled; ``notes`` are kept as they are.
-    """
-    runs = typed_runs(raw)
-    repairs = REPAIRS | dict(repairs or {})
-    kept = {name: quoted(name) for name in runs.columns if name not in RUN_COLUMNS} | dict(notes or {})
-    repaired = aliased(NORMALIZED_NAMES | repairs | kept)
 
-    ordinary, large = distinct_by_bin_size(runs)
-    rows = ordinary.selectExpr(
-        *repaired,
-        "string(NULL) AS _scope",
-        *(
-            f"if({value} IS NULL AND bin_name IS NOT NULL, median({value}) OVER (PARTITION BY bin_name), NULL)"
-            f" AS _{name}_fill"
-            for name, value in repairs.items()
-        ),
-    )
-    if large is not None:
-        rows = rows.unionByName(large.selectExpr(*repaired, f"{_BIN_SCOPE} AS _scope"), allowMissingColumns=True)
-    rows = stage(rows)
+def clean(raw: DataFrame, fill_missing_hits: bool = False) -> DataFrame:
+    """Apply all five rules. Extra columns count when finding copies and are returned unchanged."""
+    return clean_with(typed_runs(raw), repaired_measures(fill_missing_hits))
 
-    large_medians, overall = _scope_medians(rows, list(repairs))
-    fills = {name: [name, f"_{name}_fill", double(overall[name])] for name in repairs}
-    if large is not None:
-        rows = skew.lookup(rows, large_medians.selectExpr("_scope", "struct(*) AS _large"), ["_scope"])
-        for name, choices in fills.items():
-            choices.insert(-1, f"_large.{name}_median")
-    filled = {name: f"coalesce({', '.join(choices)})" for name, choices in fills.items()}
-    return rows.selectExpr(*NAMES, *aliased(filled), *map(quoted, kept))
 
+def clean_with(runs: DataFrame, measures: Mapping[str, Column], notes: Mapping[str, Column] | None = None) -> DataFrame:
+    """Clean typed runs, with columns that are computed from each distinct raw row and its ``_copies``.
 
-def repair_measures(runs: DataFrame) -> DataFrame:
-    """Rules 2 and 3 on typed runs. They look at one row at a time, so they suit streams too."""
-    return runs.withColumns(dict(zip(REPAIRS, exprs(*REPAIRS.values()), strict=True)))
+    The gaps of the ``measures`` are filled; ``notes`` are kept as they are.
+    """
+    kept = {name: quoted(name) for name in runs.columns if name not in RUN_COLUMNS} | dict(notes or {})
+    same_bin, is_named = Window.partitionBy("bin_name"), F.isnotnull("bin_name")
+    bin_fills = {
+        f"_{name}_fill": F.when(value.isNull() & is_named, F.median(value).over(same_bin))
+        for name, value in measures.items()
+    }
+    rows, has_large = _stage_distinct(runs, aliased(normalized_names() | dict(measures) | kept), aliased(bin_fills))
 
+    large, overall = _histogram_medians(rows, list(measures))
+    if has_large:
+        rows = skew.lookup(rows, large, ["_large_bin"])
 
-def normalize_names(runs: DataFrame) -> DataFrame:
-    """Rule 5 on typed runs."""
-    return runs.withColumns(dict(zip(NAMES, exprs(*NORMALIZED_NAMES.values()), strict=True)))
+    def filled(name: str) -> Column:
+        large_fill = [f"_large.{name}_median"] if has_large else []
+        return F.coalesce(name, f"_{name}_fill", *large_fill, double(overall[name])).alias(name)
 
-
-def imputation_medians(raw: DataFrame) -> DataFrame:
-    """The medians of rule 4 and the value counts behind them, per bin as written and measure."""
-    by_bin, overall = fill_medians(raw)
-    measures = ", ".join(
-        struct_of(
-            {
-                "column_name": text(name),
-                "value_count": f"{name}_count",
-                "missing_count": f"run_count - {name}_count",
-                "bin_median": f"{name}_median",
-                "global_median": double(overall[name]),
-            }
-        )
-        for name in MEASURES
-    )
-    long = by_bin.selectExpr("bin_name", f"inline(array({measures}))")
-    return long.selectExpr("*", "coalesce(bin_median, global_median) AS fill_value")
+    return rows.select(*NAMES, *map(filled, measures), *map(quoted, kept))
 
 
 def fill_medians(raw: DataFrame) -> Medians:
     """The medians of rule 4. Values are listed only for ordinary bins, whose size has been checked."""
-    ordinary, large = distinct_by_bin_size(typed_runs(raw))
-    rows = ordinary.selectExpr("bin_name", *aliased(REPAIRS), "string(NULL) AS _scope")
-    if large is not None:
-        rows = rows.unionByName(large.selectExpr("bin_name", *aliased(REPAIRS), f"{_BIN_SCOPE} AS _scope"))
-    rows = stage(rows)
-    large_medians, overall = _scope_medians(rows, MEASURES)
+    rows, _ = _stage_distinct(typed_runs(raw), [F.col("bin_name"), *aliased(repaired_measures())])
+    large, overall = _histogram_medians(rows, MEASURES)
+    is_ordinary = F.isnull("_large_bin")
     by_bin = (
         rows.where("bin_name IS NOT NULL")
         .groupBy("bin_name")
         .agg(
-            *exprs(
-                "count(*) AS run_count",
-                *(f"count({name}) AS {name}_count" for name in MEASURES),
-                *(f"sort_array(collect_list(if(_scope IS NULL, {name}, NULL))) AS {name}" for name in MEASURES),
-            )
+            F.count("*").alias("run_count"),
+            *(F.count(name).alias(f"{name}_count") for name in MEASURES),
+            *(F.sort_array(F.collect_list(F.when(is_ordinary, F.col(name)))).alias(name) for name in MEASURES),
         )
-        .join(large_medians.selectExpr("substring(_scope, 2) AS bin_name", "struct(*) AS large"), "bin_name", "left")
+        .join(large.withColumnRenamed("_large_bin", "bin_name"), "bin_name", "left")
+        .withColumns({f"{name}_median": F.coalesce(f"_large.{name}_median", _middle_of(name)) for name in MEASURES})
     )
-    medians = (f"coalesce(large.{name}_median, {_middle_of(name)}) AS {name}_median" for name in MEASURES)
-    counts = (f"{name}_count" for name in MEASURES)
-    return Medians(by_bin.selectExpr("bin_name", "run_count", *counts, *medians), overall)
+    return Medians(by_bin.drop("_large", *MEASURES), overall)
+
+
+def imputation_medians(raw: DataFrame) -> DataFrame:
+    """The medians of rule 4 and the value counts behind them, per bin as written and measure."""
+    by_bin, overall = fill_medians(raw)
+    measures = (
+        struct_of(
+            column_name=F.lit(name),
+            value_count=f"{name}_count",
+            missing_count=F.col("run_count") - F.col(f"{name}_count"),
+            bin_median=f"{name}_median",
+            global_median=double(overall[name]),
+        )
+        for name in MEASURES
+    )
+    long = by_bin.select("bin_name", F.inline(F.array(*measures)))
+    return long.withColumn("fill_value", F.coalesce("bin_median", "global_median"))
 
 
 def clean_new_runs(runs: DataFrame, medians: Medians) -> DataFrame:
     """Rules 2 to 5 on typed runs, filling their gaps with the medians of other runs."""
     by_bin = medians.by_bin.select("bin_name", *(f"{name}_median" for name in MEASURES))
-    cleaned = NORMALIZED_NAMES | {
-        name: f"coalesce({value}, {name}_median, {double(medians.overall[name])})" for name, value in REPAIRS.items()
+    filled = {
+        name: F.coalesce(value, f"{name}_median", double(medians.overall[name]))
+        for name, value in repaired_measures().items()
     }
-    joined = skew.lookup(runs, by_bin, ["bin_name"])
-    return joined.selectExpr(*aliased({name: cleaned.get(name, quoted(name)) for name in runs.columns}))
+    cleaned = skew.lookup(runs, by_bin, ["bin_name"]).withColumns(normalized_names() | filled)
+    return cleaned.select(*map(quoted, runs.columns))
 
 
 def distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -172,19 +148,34 @@ def distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """
     sizes = skew.hot_keys(runs, ["bin_name"])
     overflows = len(sizes) == skew.MAX_HOT_KEYS and min(sizes.values()) > MAX_TASK_BIN_ROWS
-    is_large = "true" if overflows else skew.is_among(["bin_name"], sizes)
-    ordinary = count_copies(runs.where(f"NOT {is_large}").repartition("bin_name"))
+    is_large = F.lit(True) if overflows else skew.is_among(["bin_name"], sizes)
+    ordinary = count_copies(runs.where(~is_large).repartition("bin_name"))
     return ordinary, count_copies(runs.where(is_large)) if sizes else None
 
 
-def _scope_medians(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
-    """Exact medians of each large bin's ``_scope``, and of all rows."""
-    scopes = f"explode(if(_scope IS NULL, array({_ALL_RUNS}), array({_ALL_RUNS}, _scope))) AS _scope"
-    medians = exact_medians(rows.selectExpr(scopes, *measures), "_scope", measures)
-    found = medians.where(f"_scope = {_ALL_RUNS}").first()
-    overall = {name: found[f"{name}_median"] if found else None for name in measures}
-    return medians.where(f"_scope != {_ALL_RUNS}"), overall
+def _stage_distinct(
+    runs: DataFrame, columns: Sequence[Column], ordinary_columns: Sequence[Column] = ()
+) -> tuple[DataFrame, bool]:
+    """Columns of the distinct runs, and whether any bin is large. ``_large_bin`` is such a bin's name as written."""
+    ordinary, large = distinct_by_bin_size(runs)
+    rows = ordinary.select(*columns, *ordinary_columns, F.lit(None).cast("string").alias("_large_bin"))
+    if large is not None:
+        rows = rows.unionByName(large.select(*columns, F.col("bin_name").alias("_large_bin")), allowMissingColumns=True)
+    return stage(rows), large is not None
+
+
+def _histogram_medians(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
+    """The medians of each ``_large_bin`` as a struct ``_large``, and those of all rows."""
+    scopes = F.array(F.lit(_ALL_RUNS_SCOPE), F.concat(F.lit(_BIN_SCOPE_PREFIX), "_large_bin"))
+    scoped = rows.select(F.explode(scopes).alias("scope"), *measures).where("scope IS NOT NULL")
+    medians, scope = exact_medians(scoped, "scope", measures), F.col("scope")
+    overall = medians.where(scope == _ALL_RUNS_SCOPE).first()
+    large = medians.where(scope != _ALL_RUNS_SCOPE).select(
+        F.substr(scope, F.lit(len(_BIN_SCOPE_PREFIX) + 1)).alias("_large_bin"), F.struct("*").alias("_large")
+    )
+    return large, {name: overall[f"{name}_median"] if overall else None for name in measures}
 
 
-def _middle_of(ordered: str) -> str:
-    return f"get({ordered}, int((size({ordered}) - 1) div 2)) / 2 + get({ordered}, int(size({ordered}) div 2)) / 2"
+def _middle_of(ordered: str) -> Column:
+    size = F.size(ordered)
+    return F.get(ordered, ((size - 1) / 2).cast("int")) / 2 + F.get(ordered, (size / 2).cast("int")) / 2

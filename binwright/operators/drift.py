@@ -1,10 +1,11 @@
 """How newer runs differ from the history: bin by bin, and in the distribution of each measure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from binwright.defaults import LOW_COVERAGE
-from binwright.functions.numeric import below, comparable
-from binwright.functions.sql import exprs, struct_of, text
+from binwright.functions.columns import struct_of
+from binwright.functions.numeric import at_least, below, comparable
 from binwright.operators.feed import tidy
 from binwright.operators.validation import typed_runs
 
@@ -14,31 +15,31 @@ SHIFTED_INDEX = 0.25
 
 _RATES = ("coverage_before", "coverage_after", "improvement")
 _AMOUNTS = ("hits", "total", "bin_weight", "times_executed")
-# Rates are compared in bands of five points, and amounts in bands that double in width.
-_SCALES = {name: f"{name} * 20" for name in _RATES} | {name: f"log2(1 + greatest({name}, 0))" for name in _AMOUNTS}
 
 
 def coverage_drift(history_runs: DataFrame, new_runs: DataFrame, threshold: float = LOW_COVERAGE) -> DataFrame:
     """Each bin's coverage then and now, and whether it is new, idle, closed, reopened or unchanged."""
-    both = history_runs.selectExpr("bin_name", "coverage_before", "true AS past").unionByName(
-        new_runs.selectExpr("bin_name", "coverage_before", "false AS past")
+    past, coverage = F.col("past"), F.col("coverage_before")
+    was_low, is_low = below("history_coverage", threshold), below("feed_coverage", threshold)
+    status = (
+        F.when(F.col("history_runs") == 0, "new")
+        .when(F.col("feed_runs") == 0, "idle")
+        .when(was_low.isNull() | is_low.isNull(), "unmeasured")
+        .when(was_low & is_low, "still_low")
+        .when(was_low, "closed")
+        .when(is_low, "reopened")
+        .otherwise("still_covered")
     )
-    sides = both.groupBy("bin_name").agg(
-        *exprs(
-            "count_if(past) AS history_runs",
-            "count_if(NOT past) AS feed_runs",
-            "avg(coverage_before) FILTER (WHERE past) AS history_coverage",
-            "avg(coverage_before) FILTER (WHERE NOT past) AS feed_coverage",
+    return (
+        _both_sides(history_runs, new_runs, "bin_name", "coverage_before")
+        .groupBy("bin_name")
+        .agg(
+            F.count_if(past).alias("history_runs"),
+            F.count_if(~past).alias("feed_runs"),
+            F.avg(F.when(past, coverage)).alias("history_coverage"),
+            F.avg(F.when(~past, coverage)).alias("feed_coverage"),
         )
-    )
-    was_low, is_low = below("history_coverage", threshold), below("feed_coverage", threshold)
-    return sides.selectExpr(
-        "*",
-        f"""CASE WHEN history_runs = 0 THEN 'new'
-                 WHEN feed_runs = 0 THEN 'idle'
-                 WHEN history_coverage IS NULL OR feed_coverage IS NULL THEN 'unmeasured'
-                 WHEN {was_low} THEN if({is_low}, 'still_low', 'closed')
-                 ELSE if({is_low}, 'reopened', 'still_covered') END AS status""",
+        .withColumn("status", status)
     )
 
 
@@ -46,36 +47,41 @@ def measure_drift(raw_history: DataFrame, new_runs: DataFrame) -> DataFrame:
     """Each measure's population stability index, and whether it is ``stable``, ``drifting`` or ``shifted``.
 
     Neither side has its gaps filled, as medians would pile up in one band. Every band with a value
-    gets half a run extra on both sides, which keeps the index finite. A measure has at most about a
-    thousand bands, so only the counting touches all rows.
+    gets half a run extra on both sides, which keeps the index finite.
     """
-    cells = ", ".join(
-        struct_of({"column_name": text(name), "value": name, "band": f"floor({comparable(scale)})"})
-        for name, scale in _SCALES.items()
+    bands = _band_counts(_both_sides(tidy(typed_runs(raw_history).distinct()), new_runs, *_RATES, *_AMOUNTS))
+    padded = {f"{side}_share": F.col(side) + 0.5 for side in ("history", "feed")}
+    shares = {name: runs / F.sum(runs).over(Window.partitionBy("column_name")) for name, runs in padded.items()}
+    then, now = map(F.col, shares)
+    status = (
+        F.when(F.least("history_values", "feed_values") == 0, "unmeasured")
+        .when(below("stability_index", STABLE_INDEX), "stable")
+        .when(below("stability_index", SHIFTED_INDEX), "drifting")
+        .otherwise("shifted")
     )
-    earlier, newer = (
-        runs.selectExpr(f"inline(array({cells}))", f"{past} AS past").where("value IS NOT NULL")
-        for runs, past in ((tidy(typed_runs(raw_history).distinct()), True), (new_runs, False))
-    )
-    shares = (
-        earlier.unionByName(newer)
-        .groupBy("column_name", "band")
-        .agg(*exprs("count_if(past) AS history", "count_if(NOT past) AS feed"))
-        .selectExpr(
-            "*",
-            "(history + 0.5D) / sum(history + 0.5D) OVER (PARTITION BY column_name) AS history_share",
-            "(feed + 0.5D) / sum(feed + 0.5D) OVER (PARTITION BY column_name) AS feed_share",
+    return (
+        bands.withColumns(shares)
+        .groupBy("column_name")
+        .agg(
+            F.sum("history").alias("history_values"),
+            F.sum("feed").alias("feed_values"),
+            F.sum((now - then) * F.ln(now / then)).alias("stability_index"),
         )
+        .withColumn("status", status)
     )
-    index = "sum((feed_share - history_share) * ln(feed_share / history_share))"
+
+
+def _both_sides(history_runs: DataFrame, new_runs: DataFrame, *columns: str) -> DataFrame:
+    return history_runs.select(*columns, F.lit(True).alias("past")).union(new_runs.select(*columns, F.lit(False)))
+
+
+def _band_counts(runs: DataFrame) -> DataFrame:
+    """Rates counted in bands of five points, and amounts in bands that double; about a thousand at most."""
+    scales = {name: F.col(name) * 20 for name in _RATES} | {name: F.log2(1 + at_least(name, 0.0)) for name in _AMOUNTS}
+    cells = (struct_of(column_name=F.lit(name), band=F.floor(comparable(scale))) for name, scale in scales.items())
     return (
-        shares.groupBy("column_name")
-        .agg(*exprs("sum(history) AS history_values", "sum(feed) AS feed_values", f"{index} AS stability_index"))
-        .selectExpr(
-            "*",
-            f"""CASE WHEN least(history_values, feed_values) = 0 THEN 'unmeasured'
-                     WHEN {below("stability_index", STABLE_INDEX)} THEN 'stable'
-                     WHEN {below("stability_index", SHIFTED_INDEX)} THEN 'drifting'
-                     ELSE 'shifted' END AS status""",
-        )
+        runs.select(F.inline(F.array(*cells)), "past")
+        .where("band IS NOT NULL")
+        .groupBy("column_name", "band")
+        .agg(F.count_if("past").alias("history"), F.count_if(~F.col("past")).alias("feed"))
     )

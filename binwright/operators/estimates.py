@@ -2,17 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from binwright.defaults import MIN_RUNS
-from binwright.functions.sql import aliased, exprs, struct_of, text
+from binwright.functions.columns import struct_of
 from binwright.functions.times import utc_date
-from binwright.operators.cleaning import NORMALIZED_NAMES, REPAIRS, distinct_by_bin_size
+from binwright.operators.cleaning import distinct_by_bin_size, normalized_names, repaired_measures
 from binwright.operators.validation import typed_runs
-from binwright.schema import MEASURES
+from binwright.schema import MEASURES, NAMES
 
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -20,40 +22,34 @@ def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
     The shuffle that finds copies also brings each ordinary bin together, and both grains read it.
     """
-    estimates = ", ".join(
+    estimates = (
         struct_of(
-            {
-                "column_name": text(name),
-                "value_count": f"count({name})",
-                "approx_median": f"percentile_approx({name}, 0.5, {accuracy})",
-            }
+            column_name=F.lit(name), value_count=F.count(name), approx_median=F.percentile_approx(name, 0.5, accuracy)
         )
         for name in MEASURES
     )
-    distinct = [rows for rows in distinct_by_bin_size(typed_runs(raw)) if rows is not None]
-    parts = [rows.selectExpr("bin_name", *aliased(REPAIRS)) for rows in distinct]
-    overall = reduce(DataFrame.union, parts).selectExpr("'all'", "'*'", f"array({estimates})")
+    medians, repairs = F.array(*estimates).alias("medians"), repaired_measures()
+    parts = [rows.withColumns(repairs) for rows in distinct_by_bin_size(typed_runs(raw)) if rows is not None]
+    overall = reduce(DataFrame.union, parts).agg(F.lit("all").alias("grain"), F.lit("*").alias("bin_name"), medians)
     by_bin = (
         rows.groupBy("bin_name")
-        .agg(*exprs("count(bin_name) AS named_runs", f"array({estimates}) AS medians"))
+        .agg(F.count("bin_name").alias("named_runs"), medians)
         .where("named_runs > 0")
-        .selectExpr("'bin'", "bin_name", "medians")
+        .select(F.lit("bin"), "bin_name", "medians")
         for rows in parts
     )
-    both = reduce(DataFrame.union, by_bin, overall).toDF("grain", "bin_name", "medians")
-    return both.selectExpr("grain", "bin_name", "inline(medians)")
+    return reduce(DataFrame.union, by_bin, overall).select("grain", "bin_name", F.inline("medians"))
 
 
 def approx_improvement_quantiles(
     runs: DataFrame, min_runs: int = MIN_RUNS, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """A bad, a typical and a good improvement for each seed: its 5th, 50th and 95th percentiles."""
-    cuts = f"percentile_approx(improvement, array(0.05, 0.5, 0.95), {accuracy}) AS cuts"
+    cuts = F.percentile_approx("improvement", list(QUANTILES.values()), accuracy)
     return (
         runs.groupBy("seed")
-        .agg(*exprs("count(*) AS run_count", cuts))
-        .where(f"run_count >= {min_runs}")
-        .selectExpr("seed", "run_count", "cuts[0] AS p05", "cuts[1] AS p50", "cuts[2] AS p95")
+        .agg(F.count("*").alias("run_count"), *(cuts[place].alias(name) for place, name in enumerate(QUANTILES)))
+        .where(F.col("run_count") >= min_runs)
     )
 
 
@@ -62,15 +58,16 @@ def approx_exploration_counts(feed: DataFrame) -> DataFrame:
 
     The feed is scanned once; only one set of HyperLogLog sketches per day reaches the running union.
     """
-    dated = typed_runs(feed).where("finished_at IS NOT NULL")
-    counted = {"seeds": "seed", "bins": "bin_name", "pairs": "seed, bin_name"}
+    counted = {"seeds": ["seed"], "bins": ["bin_name"], "pairs": NAMES}
     sketches = (
-        dated.selectExpr(f"{utc_date('finished_at')} AS run_day", *aliased(NORMALIZED_NAMES))
-        .groupBy("run_day")
-        .agg(*exprs(*(f"hll_sketch_agg(xxhash64({key}), {SKETCH_BITS}) AS {name}" for name, key in counted.items())))
+        typed_runs(feed)
+        .where("finished_at IS NOT NULL")
+        .withColumns(normalized_names())
+        .groupBy(utc_date("finished_at").alias("run_day"))
+        .agg(*(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS).alias(name) for name, key in counted.items()))
     )
-    return sketches.selectExpr(
+    return sketches.select(
         "run_day",
-        *(f"hll_sketch_estimate({name}) AS approx_{name}" for name in counted),
-        "hll_sketch_estimate(hll_union_agg(pairs) OVER (ORDER BY run_day)) AS approx_pairs_to_date",
+        *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in counted),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs").over(Window.orderBy("run_day"))).alias("approx_pairs_to_date"),
     )

@@ -6,19 +6,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binwright.functions.columns import aliased
 from binwright.functions.names import normalized
-from binwright.functions.sql import aliased
 from binwright.operators.history import History
-from binwright.operators.statistics import BIN_PROFILE, PAIR_STATISTICS, RUN_METRICS
+from binwright.operators.statistics import PAIR_STATISTICS, typical_run
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
 from binwright.plans.skew import fits_broadcast, hot_keys, lookup, salted_join, use_all_cores
 from binwright.plans.staging import concurrently, stage_small
-from binwright.schema import NAMES, RUN_COLUMNS
+from binwright.schema import NAMES
 
 TARGETS_PER_SCAN = 256
 
 CODES = ("seed_encoded", "bin_name_encoded")
+RUN_FEATURES = (
+    "coverage_before",
+    "coverage_gap",
+    "bin_weight",
+    "weighted_priority",
+    "hits",
+    "total",
+    "times_executed",
+    "hit_rate_computed",
+    "hit_rate_consistency",
+    "total_hit_rate",
+)
+# The features of a bin and of a seed, with the statistic that each one holds.
 BIN_FEATURES = {
     "bin_avg_coverage": "avg_coverage_before",
     "bin_std_coverage": "std_coverage_before",
@@ -39,17 +52,8 @@ SEED_FEATURES = {
     "seed_bins_covered": "bins_covered",
 }
 
-# The 32 model inputs, in order. The ten profile names describe the run itself.
-FEATURES = (*CODES, *BIN_PROFILE, *BIN_FEATURES, *SEED_FEATURES, *PAIR_STATISTICS)
-
-# What is assumed of a seed on a bin that it never ran on: no gain, at the bin's usual effort.
-UNTRIED_PAIR = {
-    "seedbin_avg_improvement": "0D",
-    "seedbin_count": "0L",
-    "seedbin_avg_hits": "bin_total_hits / bin_record_count",
-    "seedbin_avg_exec": "bin_total_exec / bin_record_count",
-    "seedbin_weighted_imp": "0D",
-}
+# The 32 model inputs, in order.
+FEATURES = (*CODES, *RUN_FEATURES, *BIN_FEATURES, *SEED_FEATURES, *PAIR_STATISTICS)
 
 
 def label_codes(raw: DataFrame) -> DataFrame:
@@ -57,8 +61,8 @@ def label_codes(raw: DataFrame) -> DataFrame:
     runs = typed_runs(raw)
 
     def codes(column: str) -> DataFrame:
-        names = runs.selectExpr(f"{normalized(column)} AS clean_name").distinct()
-        return numbered(names, ["clean_name"], "code", start=0).selectExpr(f"'{column}' AS column_name", "*")
+        names = runs.select(normalized(column).alias("clean_name")).distinct()
+        return numbered(names, ["clean_name"], "code", start=0).select(F.lit(column).alias("column_name"), "*")
 
     seeds, bins = concurrently(raw.sparkSession, lambda: codes("seed"), lambda: codes("bin_name"))
     return seeds.unionByName(bins)
@@ -66,14 +70,12 @@ def label_codes(raw: DataFrame) -> DataFrame:
 
 def bin_features(bins: DataFrame) -> DataFrame:
     """The features that all runs of a bin share, from the bin statistics."""
-    codes = [name for name in CODES if name in bins.columns]
-    return bins.selectExpr("bin_name", *aliased(BIN_FEATURES), "avg_improvement AS bin_avg_improvement", *codes)
+    return bins.select("bin_name", *aliased(BIN_FEATURES | {"bin_avg_improvement": "avg_improvement"}), *_codes(bins))
 
 
 def seed_features(seeds: DataFrame) -> DataFrame:
     """The features that all runs of a seed share, from the seed statistics."""
-    codes = [name for name in CODES if name in seeds.columns]
-    return seeds.selectExpr("seed", *aliased(SEED_FEATURES), *codes)
+    return seeds.select("seed", *aliased(SEED_FEATURES), *_codes(seeds))
 
 
 def with_features(
@@ -97,6 +99,20 @@ def with_features(
     return with_untried_defaults(enriched)
 
 
+def with_untried_defaults(rows: DataFrame) -> DataFrame:
+    """Mark the rows with pair statistics as ``pair_seen``. The others get no gain, at their bin's usual effort."""
+    untried = {
+        "seedbin_avg_improvement": 0.0,
+        "seedbin_count": 0,
+        "seedbin_avg_hits": F.col("bin_total_hits") / F.col("bin_record_count"),
+        "seedbin_avg_exec": F.col("bin_total_exec") / F.col("bin_record_count"),
+        "seedbin_weighted_imp": 0.0,
+    }
+    seen = F.isnotnull("seedbin_count")
+    filled = {name: F.when(seen, F.col(name)).otherwise(default) for name, default in untried.items()}
+    return rows.withColumns(filled | {"pair_seen": seen})
+
+
 def history_features(history: History, with_codes: bool = True) -> DataFrame:
     """The runs of a history with its own statistics. A run counts in them, so they contain some of its label.
 
@@ -105,31 +121,20 @@ def history_features(history: History, with_codes: bool = True) -> DataFrame:
     """
     bins, seeds, pairs = history.statistics(with_codes)
     by_bin, by_seed = bin_features(bins), seed_features(seeds)
-    if fits_broadcast(by_bin) and fits_broadcast(by_seed):
-        return with_features(history.runs, bins, seeds, pairs).drop("pair_seen")
-    by_pair = lookup(pairs, by_bin, ["bin_name"], rows="bin_record_count")
-    by_pair = lookup(by_pair, by_seed, ["seed"], rows="seed_bins_covered")
-    return salted_join(history.runs, by_pair, NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
 
+    def with_both(rows: DataFrame) -> DataFrame:
+        rows = lookup(rows, by_bin, ["bin_name"], rows="bin_record_count")
+        return lookup(rows, by_seed, ["seed"], rows="seed_bins_covered")
 
-def with_untried_defaults(rows: DataFrame) -> DataFrame:
-    """Mark the rows with pair statistics as ``pair_seen`` and give the others those of an untried pair."""
-    filled = {name: f"if(seedbin_count IS NULL, {default}, {name})" for name, default in UNTRIED_PAIR.items()}
-    filled["pair_seen"] = "seedbin_count IS NOT NULL"
-    return rows.withColumns({name: F.expr(value) for name, value in filled.items()})
+    if fits_broadcast(by_bin) and fits_broadcast(by_seed):
+        return with_both(lookup(history.runs, pairs, NAMES, rows="seedbin_count"))
+    return salted_join(history.runs, with_both(pairs), NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
 
 
 def feature_table(history: History) -> DataFrame:
-    """Each run of a history with its metrics, its bin, seed and pair statistics, codes and ``run_key``."""
-    return history_features(history).selectExpr(
-        *RUN_COLUMNS,
-        *RUN_METRICS,
-        *BIN_FEATURES,
-        "bin_avg_improvement",
-        *SEED_FEATURES,
-        *PAIR_STATISTICS,
-        *CODES,
-        "run_key",
+    """Each run of a history with its metrics, its bin, seed and pair statistics, and the codes of its names."""
+    return history_features(history).select(
+        *history.runs.columns, *BIN_FEATURES, "bin_avg_improvement", *SEED_FEATURES, *PAIR_STATISTICS, *CODES
     )
 
 
@@ -143,7 +148,7 @@ def candidate_features(history: History, targets: DataFrame, with_codes: bool =
     chosen = stage_small(bins.join(targets.select("bin_name"), "bin_name", "left_semi"))
     by_seed = use_all_cores(seed_features(seeds), "seed")
     scans = max(math.ceil(chosen.count() / TARGETS_PER_SCAN), 1)
-    shares = (chosen.where(f"pmod(xxhash64(bin_name), {scans}) = {scan}") for scan in range(scans))
+    shares = (chosen.where(F.pmod(F.xxhash64("bin_name"), F.lit(scans)) == scan) for scan in range(scans))
     candidates = reduce(DataFrame.unionByName, (_expand(by_seed, share, pairs) for share in shares))
     features = [name for name in FEATURES if name in candidates.columns]
     return with_untried_defaults(candidates).select("bin_name", "seed", *features)
@@ -156,14 +161,17 @@ def pairs_of(pairs: DataFrame, bins: DataFrame) -> DataFrame:
 
 def _expand(by_seed: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per seed and target, for a few rows of the bin statistics."""
-    codes = [name for name in CODES if name in targets.columns]
-    profiles = targets.selectExpr("bin_name", *codes, *aliased(BIN_PROFILE | BIN_FEATURES))
-    entry = f"struct(bin_name, struct({', '.join(PAIR_STATISTICS)}))"
-    records = pairs_of(pairs, targets).groupBy("seed").agg(F.expr(f"map_from_entries(collect_list({entry})) AS tried"))
+    profiles = targets.select("bin_name", *_codes(targets), *typical_run(), *aliased(BIN_FEATURES))
+    entries = F.collect_list(F.struct("bin_name", F.struct(*PAIR_STATISTICS)))
+    records = pairs_of(pairs, targets).groupBy("seed").agg(F.map_from_entries(entries).alias("tried"))
     return (
         by_seed.join(records, "seed", "left")
-        .withColumn("targets", profiles.selectExpr("collect_list(struct(*))").scalar())
-        .selectExpr(*by_seed.columns, "tried", "inline(targets)")
-        .selectExpr("*", "try_element_at(tried, bin_name) AS pair")
-        .selectExpr(*by_seed.columns, *profiles.columns, "pair.*")
+        .withColumn("targets", profiles.agg(F.collect_list(F.struct(*profiles.columns))).scalar())
+        .select(*by_seed.columns, "tried", F.inline("targets"))
+        .withColumn("pair", F.try_element_at("tried", "bin_name"))
+        .select(*by_seed.columns, *profiles.columns, "pair.*")
     )
+
+
+def _codes(statistics: DataFrame) -> list[str]:
+    return [name for name in CODES if name in statistics.columns]

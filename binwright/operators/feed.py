@@ -1,12 +1,12 @@
 """Batch analysis of the run feed: newer runs with an id and timestamps, delivered at least once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import RANKING_LENGTH
-from binwright.functions.sql import exprs
 from binwright.functions.times import utc_date
-from binwright.operators.cleaning import normalize_names, repair_measures
-from binwright.operators.rankings import BY_PRIORITY
+from binwright.operators.cleaning import normalized_names, repaired_measures
+from binwright.operators.rankings import by_priority
 from binwright.operators.statistics import with_metrics
 from binwright.operators.validation import require_columns, typed_runs
 from binwright.plans.ordering import running_totals
@@ -24,7 +24,7 @@ def typed_feed(feed: DataFrame) -> DataFrame:
 
 def tidy(runs: DataFrame) -> DataFrame:
     """Typed runs repaired, with normalized names and metrics. Gaps stay, and make their metrics null."""
-    return with_metrics(normalize_names(repair_measures(runs)))
+    return with_metrics(runs.withColumns(normalized_names() | repaired_measures()))
 
 
 def feed_runs(feed: DataFrame) -> DataFrame:
@@ -36,13 +36,14 @@ def daily_priority_bins(new_runs: DataFrame, count: int = RANKING_LENGTH) -> Dat
     """The priority bins of each UTC day, with their rank among all bins on the day before."""
     daily = (
         new_runs.where("finished_at IS NOT NULL AND weighted_priority IS NOT NULL")
-        .groupBy(*exprs(f"{utc_date('finished_at')} AS run_day", "bin_name"))
-        .agg(*exprs("count(*) AS run_count", "avg(weighted_priority) AS avg_weighted_priority"))
+        .groupBy(utc_date("finished_at").alias("run_day"), "bin_name")
+        .agg(F.count("*").alias("run_count"), F.avg("weighted_priority").alias("avg_weighted_priority"))
     )
-    ranked = stage(running_totals(stage(daily), BY_PRIORITY, {"rank": "1"}, by=["run_day"]))
-    day_before = ranked.selectExpr("date_add(run_day, 1) AS run_day", "bin_name", "rank AS previous_rank")
+    ranked, rank = stage(running_totals(stage(daily), by_priority(), {"rank": F.lit(1)}, by=["run_day"])), F.col("rank")
+    day_before = ranked.select(F.date_add("run_day", 1).alias("run_day"), "bin_name", rank.alias("previous_rank"))
     return (
-        ranked.where(f"rank <= {count}")
+        ranked.where(rank <= count)
+        .withColumn("rank", rank.cast("int"))
         .join(day_before, ["run_day", "bin_name"], "left")
-        .selectExpr("run_day", "int(rank) AS rank", "bin_name", "run_count", "avg_weighted_priority", "previous_rank")
+        .select("run_day", "rank", "bin_name", "run_count", "avg_weighted_priority", "previous_rank")
     )

@@ -1,10 +1,10 @@
 """Structure in the seed and bin graph: independent groups, and seeds that duplicate each other."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import MIN_RUNS, STRONG_IMPROVEMENT
-from binwright.functions.sql import aliased, exprs
-from binwright.operators.cleaning import NORMALIZED_NAMES
+from binwright.functions.names import normalized
 from binwright.operators.reliance import is_proven
 from binwright.operators.validation import typed_runs
 from binwright.plans.components import connected_components
@@ -17,23 +17,23 @@ MIN_BINS = 5
 
 def seed_bin_components(pairs: DataFrame, min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> DataFrame:
     """The groups that proven links form, each named after its first bin. Groups can be regressed separately."""
-    links = pairs.where(is_proven(min_runs, strong))
-    nodes = connected_components(links.selectExpr("'s' || seed AS a", "'b' || bin_name AS b")).selectExpr(
-        "if(startswith(node, 's'), 'seed', 'bin') AS node_kind", "substring(node, 2) AS node_name", "component"
+    edges = pairs.where(is_proven(min_runs, strong)).select(
+        F.concat(F.lit("seed:"), "seed").alias("a"), F.concat(F.lit("bin:"), "bin_name").alias("b")
     )
+    parts = F.split("node", ":", limit=2)
+    nodes = connected_components(edges).select(parts[0].alias("node_kind"), parts[1].alias("node_name"), "component")
+    is_bin = F.col("node_kind") == "bin"
     groups = nodes.groupBy("component").agg(
-        *exprs(
-            "min(node_name) FILTER (WHERE node_kind = 'bin') AS group_name",
-            "count_if(node_kind = 'bin') AS group_bins",
-            "count_if(node_kind = 'seed') AS group_seeds",
-        )
+        F.min(F.when(is_bin, F.col("node_name"))).alias("group_name"),
+        F.count_if(is_bin).alias("group_bins"),
+        F.count_if(~is_bin).alias("group_seeds"),
     )
-    return lookup(nodes, groups, ["component"], rows="group_bins + group_seeds").drop("component")
+    return lookup(nodes, groups, ["component"], rows=F.col("group_bins") + F.col("group_seeds")).drop("component")
 
 
 def similar_seeds(raw: DataFrame, min_similarity: float = MIN_SIMILARITY, min_bins: int = MIN_BINS) -> DataFrame:
     """All pairs of seeds whose sets of bins have at least the given Jaccard similarity."""
-    exercised = typed_runs(raw).selectExpr(*aliased(NORMALIZED_NAMES)).toDF("owner", "item")
+    exercised = typed_runs(raw).select(normalized("seed").alias("owner"), normalized("bin_name").alias("item"))
     return similar_sets(exercised, min_similarity, min_bins).toDF(
         "seed_a", "seed_b", "bins_a", "bins_b", "shared_bins", "jaccard"
     )

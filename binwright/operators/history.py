@@ -1,11 +1,12 @@
 """A clean run history with its aggregates, shared by every analysis that needs more than one pass."""
 
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from binwright.operators import statistics
-from binwright.operators.cleaning import clean_with
+from binwright.operators.cleaning import clean_with, repaired_measures
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
 from binwright.plans.skew import key_hash
@@ -13,6 +14,14 @@ from binwright.plans.staging import concurrently, stage
 from binwright.schema import RUN_COLUMNS
 
 
+class Aggregates(NamedTuple):
+    """The statistics of a history at each of its three grains."""
+
+    bins: DataFrame
+    seeds: DataFrame
+    pairs: DataFrame
+
+
 class History:
     """Clean ``runs`` with their metrics. Each aggregate is computed on first use, and only once.
 
@@ -21,25 +30,26 @@ class History:
     """
 
     def __init__(self, clean_runs: DataFrame):
-        run_key = "run_key" if "run_key" in clean_runs.columns else f"{key_hash(RUN_COLUMNS)} AS run_key"
+        run_key = "run_key" if "run_key" in clean_runs.columns else key_hash(RUN_COLUMNS).alias("run_key")
         self.spark = clean_runs.sparkSession
-        self.runs = statistics.with_metrics(clean_runs.selectExpr(*RUN_COLUMNS, run_key))
+        self.runs = statistics.with_metrics(clean_runs.select(*RUN_COLUMNS, run_key))
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> "History":
         """Clean raw runs. Keys come from the raw values, so runs that became equal keep separate keys."""
-        return cls(clean_with(raw, notes={"run_key": key_hash(typed_runs(raw).columns)}))
+        runs = typed_runs(raw)
+        return cls(clean_with(runs, repaired_measures(), notes={"run_key": key_hash(runs.columns)}))
 
     def prepare(self, *aggregates: str) -> "History":
         """Compute the named aggregates now, side by side."""
         concurrently(self.spark, *(partial(getattr, self, name) for name in aggregates))
         return self
 
-    def statistics(self, with_codes: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The bin, seed and pair statistics. Codes cost a sort of all names, so they are optional."""
+    def statistics(self, with_codes: bool = False) -> Aggregates:
+        """All three aggregates, computed side by side. Codes cost a sort of all names, so they are optional."""
         names = ("coded_bins", "coded_seeds", "pairs") if with_codes else ("bins", "seeds", "pairs")
         self.prepare(*names)
-        return tuple(getattr(self, name) for name in names)
+        return Aggregates(*(getattr(self, name) for name in names))
 
     @cached_property
     def bins(self) -> DataFrame:

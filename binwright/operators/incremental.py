@@ -3,30 +3,23 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from binwright.functions.sql import aliased, exprs
 from binwright.functions.times import utc_date
 from binwright.operators.feed import feed_runs
+from binwright.operators.statistics import PAIR_MEANS, PAIR_STATISTICS
 from binwright.plans.staging import stage
 from binwright.schema import NAMES
 from binwright.sources.tables import UpsertTable
 
 # Each mean is stored as a sum and a count, which add up across deliveries.
-_MEANS = {
-    "seedbin_avg_improvement": "improvement",
-    "seedbin_avg_hits": "hits",
-    "seedbin_avg_exec": "times_executed",
-    "seedbin_weighted_imp": "weighted_improvement",
-}
 _TOTALS = {
-    "runs": "count(*)",
-    **{f"{value}_{total}": f"{total}({value})" for value in _MEANS.values() for total in ("sum", "count")},
+    "seedbin_count": "bigint",
+    **{f"{column}_sum": "double" for column in PAIR_MEANS.values()},
+    **{f"{column}_count": "bigint" for column in PAIR_MEANS.values()},
 }
-_SCHEMA = "seed string, bin_name string, first_day date, last_day date, " + ", ".join(
-    f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in _TOTALS
-)
-_DELIVERY_DAY = utc_date("received_at")
+_SCHEMA = "seed string, bin_name string, first_day date, last_day date, " + ", ".join(map(" ".join, _TOTALS.items()))
 
 
 class PairStatisticsStore:
@@ -40,29 +33,35 @@ class PairStatisticsStore:
 
     def apply_delivery(self, day: date, delivery: DataFrame) -> None:
         """Merge in the rows of a feed that were received on one day."""
-        self.table.apply(day.toordinal(), _daily_totals(delivery.where(f"{_DELIVERY_DAY} = DATE'{day}'")))
+        self.table.apply(day.toordinal(), _daily_totals(delivery.where(utc_date("received_at") == day)))
 
     def catch_up(self, feed: DataFrame) -> None:
         """Merge in each day of a feed that has not been applied. The feed is scanned once for all of them."""
-        applied = ", ".join(f"DATE'{date.fromordinal(part.number)}'" for part in self.table.parts)
-        pending = feed.where(f"{_DELIVERY_DAY} NOT IN ({applied})") if applied else feed
+        applied = [date.fromordinal(part.number) for part in self.table.parts]
+        pending = feed.where(~utc_date("received_at").isin(applied)) if applied else feed
         totals = stage(_daily_totals(pending).hint("rebalance", "day"), partition_by=["day"])
         for (day,) in sorted(totals.select("day").distinct().collect()):
-            self.table.apply(day.toordinal(), totals.where(f"day = DATE'{day}'"))
+            self.table.apply(day.toordinal(), totals.where(F.col("day") == day))
 
     def read(self) -> DataFrame:
         """Each pair's run count, its means over the values present, and its first and last delivery."""
-        improvement, *others = (f"try_divide({value}_sum, {value}_count) AS {name}" for name, value in _MEANS.items())
-        return self.table.read().selectExpr(
-            *NAMES, improvement, "runs AS seedbin_count", *others, "first_day", "last_day"
-        )
+        means = {name: F.try_divide(f"{column}_sum", f"{column}_count") for name, column in PAIR_MEANS.items()}
+        return self.table.read().withColumns(means).select(*NAMES, *PAIR_STATISTICS, "first_day", "last_day")
 
 
 def _daily_totals(feed: DataFrame) -> DataFrame:
-    totals = feed_runs(feed).groupBy(*NAMES, *exprs(f"{_DELIVERY_DAY} AS day")).agg(*exprs(*aliased(_TOTALS)))
-    return totals.selectExpr("*", "day AS first_day", "day AS last_day")
+    return (
+        feed_runs(feed)
+        .groupBy(*NAMES, utc_date("received_at").alias("day"))
+        .agg(
+            F.count("*").alias("seedbin_count"),
+            *(F.sum(column).alias(f"{column}_sum") for column in PAIR_MEANS.values()),
+            *(F.count(column).alias(f"{column}_count") for column in PAIR_MEANS.values()),
+        )
+        .withColumns({"first_day": F.col("day"), "last_day": F.col("day")})
+    )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    days = ("min(first_day) AS first_day", "max(last_day) AS last_day")
-    return rows.groupBy(*NAMES).agg(*exprs(*days, *(f"sum({name}) AS {name}" for name in _TOTALS)))
+    days = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    return rows.groupBy(*NAMES).agg(*days, *(F.sum(name).alias(name) for name in _TOTALS))

@@ -4,51 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwright.defaults import LOW_COVERAGE, MIN_RUNS, RANKING_LENGTH
-from binwright.functions.numeric import below
-from binwright.functions.sql import exprs
-from binwright.operators.rankings import BY_PRIORITY, priority_bins
+from binwright.functions.numeric import below, comparable
+from binwright.operators.rankings import by_priority, priority_bins
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
+from binwright.plans.staging import small_frame, stage
 from binwright.schema import NAMES
 
 
 def threshold_sweep(bins: DataFrame, step_pct: int = 5) -> DataFrame:
-    """How many bins, runs and how much weight would count as under-covered at each threshold."""
-    thresholds = range(step_pct, 101, step_pct)
-    first_low = " ".join(f"WHEN {below('avg_coverage_before', pct / 100)} THEN {pct}" for pct in thresholds)
-    bands = bins.groupBy(F.expr(f"CASE {first_low} END AS low_from")).agg(
-        *exprs("count(*) AS bins", "sum(record_count) AS runs", "zeroifnull(sum(avg_bin_weight)) AS weight")
-    )
-
-    def total(values: str, zero: str) -> str:
-        return f"aggregate({values}, {zero}, (so_far, value) -> so_far + value)"
+    """How many bins, runs and how much weight would count as under-covered at each threshold.
 
+    Bins are first summed in bands, by the lowest threshold that they are under, and only the bands are repeated.
+    """
+    thresholds, coverage = list(range(step_pct, 101, step_pct)), comparable("avg_coverage_before")
+    low_from = F.coalesce(*(F.when(coverage < pct / 100, pct) for pct in thresholds))
+    bands = bins.groupBy(low_from.alias("low_from")).agg(
+        F.count("*").alias("bins"), F.sum("record_count").alias("runs"), F.sum("avg_bin_weight").alias("weight")
+    )
+    # This keeps every threshold in the sweep of no bins.
+    empty_band = small_frame(bins.sparkSession, [(0,)], "bins bigint")
+    is_low = F.col("low_from") <= F.col("threshold_pct")
+    low = {name: F.zeroifnull(F.sum(F.when(is_low, F.col(name)))) for name in ("bins", "runs", "weight")}
     return (
-        bands.selectExpr("sort_array(collect_list(struct(low_from IS NULL, *))) AS bands")
-        .selectExpr("bands", f"explode(sequence({step_pct}, 100, {step_pct})) AS threshold_pct")
-        .selectExpr("*", "filter(bands, band -> band.low_from <= threshold_pct) AS low")
-        .selectExpr(
-            "threshold_pct",
-            f"{total('low.bins', '0L')} AS low_bins",
-            f"{total('low.runs', '0L')} AS low_runs",
-            f"try_divide(low_bins, {total('bands.bins', '0L')}) AS bin_share",
-            f"try_divide({total('low.weight', '0D')}, {total('bands.weight', '0D')}) AS weight_share",
+        bands.unionByName(empty_band, allowMissingColumns=True)
+        .withColumn("threshold_pct", F.explode(F.lit(thresholds)))
+        .groupBy("threshold_pct")
+        .agg(
+            low["bins"].alias("low_bins"),
+            low["runs"].alias("low_runs"),
+            F.try_divide(low["bins"], F.sum("bins")).alias("bin_share"),
+            F.try_divide(low["weight"], F.sum("weight")).alias("weight_share"),
         )
     )
 
 
 def scope_rollup(bins: DataFrame, threshold: float = LOW_COVERAGE) -> DataFrame:
     """Coverage of every scope that dotted bin names form: ``A.B.C`` lies in ``''``, ``A`` and ``A.B``."""
-    scopes = bins.selectExpr("*", r"explode(sequence(0, regexp_count(bin_name, '\\.'))) AS depth")
-    return scopes.groupBy("depth", F.expr("substring_index(bin_name, '.', depth) AS scope_name")).agg(
-        *exprs(
-            "count(*) AS bin_count",
-            "sum(record_count) AS run_count",
-            f"count_if({below('avg_coverage_before', threshold)}) AS low_bins",
-            "try_divide(sum(avg_coverage_before * avg_bin_weight), sum(avg_bin_weight)) AS weighted_coverage",
-            "sum(avg_weighted_priority) AS total_priority",
-            f"min(struct({', '.join(BY_PRIORITY)})).bin_name AS worst_bin",
-        )
+    coverage, weight = F.col("avg_coverage_before"), F.col("avg_bin_weight")
+    scopes = bins.withColumn("depth", F.explode(F.sequence(F.lit(0), F.regexp_count("bin_name", F.lit(r"\.")))))
+    return scopes.groupBy("depth", F.expr("substring_index(bin_name, '.', depth)").alias("scope_name")).agg(
+        F.count("*").alias("bin_count"),
+        F.sum("record_count").alias("run_count"),
+        F.count_if(below(coverage, threshold)).alias("low_bins"),
+        F.try_divide(F.sum(coverage * weight), F.sum(weight)).alias("weighted_coverage"),
+        F.sum("avg_weighted_priority").alias("total_priority"),
+        F.min(F.struct(*by_priority()))["bin_name"].alias("worst_bin"),
     )
 
 
@@ -56,28 +56,24 @@ def regressing_pairs(runs: DataFrame, min_runs: int = MIN_RUNS) -> DataFrame:
     """Seeds that lower a bin's coverage over repeated runs, with their mean improvement on other bins."""
     pairs = stage(
         runs.groupBy(*NAMES).agg(
-            *exprs(
-                "count(*) AS run_count",
-                f"count_if({below('improvement', 0)}) AS losing_runs",
-                "avg(improvement) AS avg_improvement",
-                "min(improvement) AS worst_improvement",
-                "avg(weighted_improvement) AS avg_weighted_imp",
-                "sum(improvement) AS gain",
-            )
+            F.count("*").alias("run_count"),
+            F.count_if(below("improvement", 0)).alias("losing_runs"),
+            F.avg("improvement").alias("avg_improvement"),
+            F.min("improvement").alias("worst_improvement"),
+            F.avg("weighted_improvement").alias("avg_weighted_imp"),
+            F.sum("improvement").alias("gain"),
         )
     )
-    seeds = pairs.groupBy("seed").agg(*exprs("sum(run_count) AS seed_runs", "sum(gain) AS seed_gain"))
-    losing = pairs.where(f"run_count >= {min_runs} AND {below('avg_improvement', 0)}")
-    return lookup(losing, seeds, ["seed"]).selectExpr(
-        "* EXCEPT (gain, seed_runs, seed_gain)",
-        "try_divide(seed_gain - gain, seed_runs - run_count) AS elsewhere_improvement",
-    )
+    seeds = pairs.groupBy("seed").agg(F.sum("run_count").alias("seed_runs"), F.sum("gain").alias("seed_gain"))
+    losing = pairs.where((F.col("run_count") >= min_runs) & below("avg_improvement", 0))
+    elsewhere = F.try_divide(F.col("seed_gain") - F.col("gain"), F.col("seed_runs") - F.col("run_count"))
+    compared = lookup(losing, seeds, ["seed"]).withColumn("elsewhere_improvement", elsewhere)
+    return compared.drop("gain", "seed_runs", "seed_gain")
 
 
 def seed_bin_matrix(runs: DataFrame, bins: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """Each seed's mean improvement on the priority bins, as ``bin_1`` onward; null where it never ran."""
-    ranks = list(range(1, count + 1))
-    columns = F.broadcast(priority_bins(bins, count).select("bin_name", "rank"))
-    cells = runs.join(columns, "bin_name").groupBy("seed").pivot("rank", ranks).avg("improvement")
-    tried = " + ".join(f"int(`{rank}` IS NOT NULL)" for rank in ranks)
-    return cells.selectExpr("seed", f"{tried} AS bins_tried", *(f"`{rank}` AS bin_{rank}" for rank in ranks))
+    headings = [f"bin_{rank}" for rank in range(1, count + 1)]
+    leaders = priority_bins(bins, count).select("bin_name", F.concat(F.lit("bin_"), "rank").alias("heading"))
+    cells = runs.join(F.broadcast(leaders), "bin_name").groupBy("seed").pivot("heading", headings).avg("improvement")
+    return cells.select("seed", F.size(F.array_compact(F.array(*headings))).alias("bins_tried"), *headings)

@@ -4,57 +4,67 @@ Values are compared at nine decimals and ties go to the smaller name, so no rank
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import LOW_COVERAGE, MIN_RUNS, RANKING_LENGTH, STRONG_IMPROVEMENT, TOP_PAIRS
 from binwright.functions.numeric import above, below, highest_first, lowest_first
-from binwright.functions.sql import exprs
 from binwright.operators.statistics import bin_report
-from binwright.plans.ordering import numbered, running_totals, top_rows
+from binwright.plans.ordering import Order, numbered, running_totals, top_rows
 
-BY_COVERAGE = (lowest_first("avg_coverage_before"), "bin_name")
-BY_PRIORITY = (highest_first("avg_weighted_priority"), "bin_name")
-BY_RELIABILITY = (highest_first("weighted_reliability"), "seed")
-BY_PAIR_GAIN = (highest_first("seedbin_avg_improvement"), "seed")
+
+def by_coverage() -> Order:
+    """Bins, the least covered first."""
+    return lowest_first("avg_coverage_before"), "bin_name"
+
+
+def by_priority() -> Order:
+    """Bins, the most urgent first."""
+    return highest_first("avg_weighted_priority"), "bin_name"
+
+
+def by_reliability() -> Order:
+    """Seeds, the most reliable first."""
+    return highest_first("weighted_reliability"), "seed"
 
 
 def low_coverage_bins(bins: DataFrame, threshold: float = LOW_COVERAGE, count: int = RANKING_LENGTH) -> DataFrame:
     """The least covered of the bins below the threshold."""
-    return top_rows(bin_report(bins).where(below("avg_coverage_before", threshold)), BY_COVERAGE, count)
+    return top_rows(bin_report(bins).where(below("avg_coverage_before", threshold)), by_coverage(), count)
 
 
 def priority_bins(bins: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """The bins with the highest mean of coverage gap times weight."""
-    return top_rows(bin_report(bins), BY_PRIORITY, count)
+    return top_rows(bin_report(bins), by_priority(), count)
 
 
 def best_seeds(seeds: DataFrame, min_runs: int = MIN_RUNS, count: int = RANKING_LENGTH) -> DataFrame:
     """The seeds, among those run often enough, that give weighted gains most reliably."""
-    return top_rows(seeds.where(f"run_count >= {min_runs}"), BY_RELIABILITY, count)
+    return top_rows(seeds.where(F.col("run_count") >= min_runs), by_reliability(), count)
 
 
 def top_pairs(pairs: DataFrame, count: int = TOP_PAIRS) -> DataFrame:
     """The combinations of seed and bin with the highest mean improvement."""
-    gains = pairs.selectExpr("seed", "bin_name", "seedbin_avg_improvement AS improvement")
+    gains = pairs.select("seed", "bin_name", F.col("seedbin_avg_improvement").alias("improvement"))
     return top_rows(gains, (highest_first("improvement"), "seed", "bin_name"), count)
 
 
 def strong_seeds(seeds: DataFrame, threshold: float = STRONG_IMPROVEMENT) -> DataFrame:
     """All seeds whose mean improvement is above the threshold, each with the number of such seeds."""
     strong = seeds.where(above("avg_improvement", threshold)).select("seed", "avg_improvement", "run_count")
-    return strong.withColumn("strong_seed_count", strong.selectExpr("count(*)").scalar())
+    return strong.withColumn("strong_seed_count", strong.agg(F.count("*")).scalar())
 
 
 def best_historical_seed(pairs: DataFrame) -> DataFrame:
     """For each bin, the seed with the highest mean improvement on it, even if that is no gain."""
-    best = f"min(struct({', '.join(BY_PAIR_GAIN)}, seedbin_avg_improvement, seedbin_count)) AS best"
+    record = F.struct(highest_first("seedbin_avg_improvement"), "seed", "seedbin_avg_improvement", "seedbin_count")
     return (
         pairs.groupBy("bin_name")
-        .agg(*exprs(best, "count(*) AS seeds_tried"))
-        .selectExpr(
+        .agg(F.min(record).alias("best"), F.count("*").alias("seeds_tried"))
+        .select(
             "bin_name",
             "best.seed",
-            "best.seedbin_avg_improvement AS historical_improvement",
-            "best.seedbin_count AS run_count",
+            F.col("best.seedbin_avg_improvement").alias("historical_improvement"),
+            F.col("best.seedbin_count").alias("run_count"),
             "seeds_tried",
         )
     )
@@ -62,13 +72,13 @@ def best_historical_seed(pairs: DataFrame) -> DataFrame:
 
 def priority_ranking(bins: DataFrame) -> DataFrame:
     """Every bin's rank under both priority definitions, and the share of all need held up to it."""
-    priorities = bins.selectExpr(
-        "bin_name", "avg_weighted_priority AS mean_priority", "avg_coverage_gap * avg_bin_weight AS profile_priority"
+    priorities = bins.select(
+        "bin_name",
+        F.col("avg_weighted_priority").alias("mean_priority"),
+        (F.col("avg_coverage_gap") * F.col("avg_bin_weight")).alias("profile_priority"),
     )
     by_profile = numbered(priorities, (highest_first("profile_priority"), "bin_name"), "profile_rank")
-    ranked = running_totals(
-        by_profile, (highest_first("mean_priority"), "bin_name"), {"mean_rank": "1", "need_so_far": "mean_priority"}
-    )
-    return ranked.withColumn("need", priorities.selectExpr("sum(mean_priority)").scalar()).selectExpr(
-        *priorities.columns, "mean_rank", "profile_rank", "try_divide(need_so_far, need) AS cumulative_share"
-    )
+    totals = {"mean_rank": F.lit(1), "need_so_far": "mean_priority"}
+    ranked = running_totals(by_profile, (highest_first("mean_priority"), "bin_name"), totals)
+    share = F.try_divide("need_so_far", priorities.agg(F.sum("mean_priority")).scalar())
+    return ranked.select(*priorities.columns, "mean_rank", "profile_rank", share.alias("cumulative_share"))

@@ -1,57 +1,54 @@
 """Which seeds the regression cannot do without, and which it can."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from binwright.defaults import MIN_RUNS, STRONG_IMPROVEMENT
 from binwright.functions.numeric import above, comparable
-from binwright.functions.sql import exprs
 from binwright.operators import statistics
 from binwright.operators.history import History
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
 
 
-def is_proven(min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> str:
+def is_proven(min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> Column:
     """Whether a row of the pair statistics shows a strong gain over enough runs."""
-    return f"coalesce(seedbin_count >= {min_runs} AND {above('seedbin_avg_improvement', strong)}, false)"
+    return F.coalesce((F.col("seedbin_count") >= min_runs) & above("seedbin_avg_improvement", strong), F.lit(False))
 
 
 def fragile_bins(history: History, min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> DataFrame:
     """The bins with exactly one proven seed: its gain, the best gain of any other seed, and the bin's priority."""
-    sole = (
+    proven, gain = is_proven(min_runs, strong), F.col("seedbin_avg_improvement")
+    states = statistics.bin_statistics(history.runs).select("bin_name", "avg_coverage_before", "avg_weighted_priority")
+    return (
         statistics.pair_statistics(history.runs)
-        .selectExpr("*", f"{is_proven(min_runs, strong)} AS proven")
         .groupBy("bin_name")
         .agg(
-            *exprs(
-                "count_if(proven) AS proven_seeds",
-                "min(seed) FILTER (WHERE proven) AS seed",
-                "max(seedbin_avg_improvement) FILTER (WHERE proven) AS seed_improvement",
-                "max(seedbin_avg_improvement) FILTER (WHERE NOT proven) AS fallback_improvement",
-                "count(*) AS seeds_tried",
-            )
+            F.count_if(proven).alias("proven_seeds"),
+            F.min(F.when(proven, F.col("seed"))).alias("seed"),
+            F.max(F.when(proven, gain)).alias("seed_improvement"),
+            F.max(F.when(~proven, gain)).alias("fallback_improvement"),
+            F.count("*").alias("seeds_tried"),
         )
         .where("proven_seeds = 1")
         .drop("proven_seeds")
+        .join(states, "bin_name")
     )
-    states = statistics.bin_statistics(history.runs).select("bin_name", "avg_coverage_before", "avg_weighted_priority")
-    return sole.join(states, "bin_name")
 
 
 def retirable_seeds(pairs: DataFrame) -> DataFrame:
     """The seeds that are not the best on any bin, even in a tie, with their cost and their narrowest defeat."""
-    leaders = pairs.groupBy("bin_name").agg(*exprs("max(seedbin_avg_improvement) AS best", "count(*) AS seeds_tried"))
+    gain = F.col("seedbin_avg_improvement")
+    leaders = stage(pairs.groupBy("bin_name").agg(F.max(gain).alias("best"), F.count("*").alias("seeds_tried")))
     return (
-        lookup(pairs, stage(leaders), ["bin_name"], rows="seeds_tried")
+        lookup(pairs, leaders, ["bin_name"], rows="seeds_tried")
         .groupBy("seed")
         .agg(
-            *exprs(
-                f"bool_and({comparable('seedbin_avg_improvement')} < {comparable('best')}) AS always_beaten",
-                "sum(seedbin_count) AS run_count",
-                "count(*) AS bins_covered",
-                "sum(seedbin_avg_exec * seedbin_count) AS total_exec",
-                "min(best - seedbin_avg_improvement) AS smallest_shortfall",
-            )
+            F.bool_and(comparable(gain) < comparable("best")).alias("always_beaten"),
+            F.sum("seedbin_count").alias("run_count"),
+            F.count("*").alias("bins_covered"),
+            F.sum(F.col("seedbin_avg_exec") * F.col("seedbin_count")).alias("total_exec"),
+            F.min(F.col("best") - gain).alias("smallest_shortfall"),
         )
         .where("always_beaten")
         .drop("always_beaten")

@@ -1,25 +1,23 @@
-"""Reports for any number of requests at once: bin records, the full report and its compact form."""
+"""The full report and its compact form, for any number of requests at once."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from binwright import __version__
-from binwright.defaults import CV_STD, RANKING_LENGTH, SEEDS_PER_BIN, TOP_PAIRS
-from binwright.functions.numeric import highest_first, rounded
-from binwright.functions.sql import double, struct_of, text
+from binwright.defaults import CV_STD, RANKING_LENGTH, TOP_PAIRS
+from binwright.functions.columns import double, ordered_list, struct_of
+from binwright.functions.numeric import rounded
 from binwright.operators import rankings, statistics
-from binwright.operators.features import pairs_of
 from binwright.operators.history import History
-from binwright.operators.scoring import ROUNDED_SCORES, Scorer, confidence_band, recommend
-from binwright.operators.targets import select_targets, under_threshold, with_defaults
+from binwright.operators.records import request_records
+from binwright.operators.scoring import Scorer, confidence_band
+from binwright.operators.targets import under_threshold, with_defaults
 from binwright.plans.ordering import top_rows
-from binwright.plans.staging import concurrently, stage, stage_small
-
-log = logging.getLogger(__name__)
+from binwright.plans.staging import concurrently, stage
 
 COMPACT_BINS = 3
 COMPACT_SEEDS = 2
@@ -36,23 +34,6 @@ _SUMMARY_FIELDS = (
     "avg_bin_weight",
 )
 
-# A bin's record. ``projected`` is the coverage expected of its best seed, if one was asked for.
-_BIN_RECORD = {
-    "bin_name": "bin_name",
-    "bin_weight": rounded("bin_weight"),
-    "coverage_before": rounded("coverage_before"),
-    "coverage_gap": rounded("coverage_gap"),
-    "weighted_priority": "weighted_priority",
-    "avg_hits": rounded("hits", 2),
-    "avg_times_executed": rounded("times_executed", 2),
-    "hit_rate_consistency": rounded("hit_rate_consistency"),
-    "best_historical_seed": "seed",
-    "historical_improvement": rounded("historical_improvement"),
-    "recommendations": "filter(coalesce(ranked, array()), item -> item.rank <= least(top_seeds, max_seeds_per_bin))",
-    "simulated_coverage_after": f"coalesce(projected, {rounded('coverage_before')})",
-    "simulated_new_hits": rounded("coalesce(projected * times_executed, hits)", 1),
-}
-
 
 @dataclass(frozen=True)
 class ModelCard:
@@ -64,82 +45,17 @@ class ModelCard:
     importances: Mapping[str, float] = field(default_factory=dict)
 
 
-def bin_records(history: History, targets: DataFrame, scorer: Scorer, cv_std: float = CV_STD) -> DataFrame:
-    """Add a ``record`` to each target: the bin's state, best past seed, ranked seeds and projected result.
-
-    A target has a ``bin_name``, ``top_seeds`` and ``max_seeds_per_bin``. Each bin is scored once,
-    however many targets name it.
-    """
-    (deepest,) = targets.selectExpr("max(least(top_seeds, greatest(max_seeds_per_bin, 1)))").first()
-    entry = struct_of({"seed": "seed", **ROUNDED_SCORES, "rank": "rank"})
-    ranked = (
-        recommend(history, targets, scorer, cv_std, deepest or 0)
-        .groupBy("bin_name")
-        .agg(F.expr(f"sort_array(collect_list(struct(rank, {entry} AS entry))).entry AS ranked"))
-    )
-    bins = stage_small(history.bins.join(targets, "bin_name", "left_semi"))
-    states = (
-        statistics.bin_profile(bins)
-        .join(rankings.best_historical_seed(pairs_of(history.pairs, bins)), "bin_name")
-        .join(ranked, "bin_name", "left")
-    )
-    return (
-        targets.join(states, "bin_name")
-        .selectExpr("*", "if(top_seeds > 0, get(ranked, 0).predicted_coverage_after, NULL) AS projected")
-        .selectExpr(*targets.columns, f"{struct_of(_BIN_RECORD)} AS record")
-    )
-
-
-def priority_bin_records(
-    history: History, scorer: Scorer, cv_std: float = CV_STD, top_seeds: int = SEEDS_PER_BIN
-) -> DataFrame:
-    """The record of each priority bin, with its rank as ``target_order``."""
-    history.prepare("bins", "seeds", "pairs")
-    targets = rankings.priority_bins(history.bins).selectExpr(
-        "rank AS target_order", "bin_name", f"{top_seeds} AS top_seeds", f"{top_seeds} AS max_seeds_per_bin"
-    )
-    return bin_records(history, stage_small(targets), scorer, cv_std).select("target_order", "record.*")
-
-
-def request_records(history: History, requests: DataFrame, scorer: Scorer, cv_std: float = CV_STD) -> DataFrame:
-    """The ``record`` of every bin that a request selects. Unknown bins are skipped with a warning."""
-    targets = stage_small(select_targets(requests, history.bins))
-    for unknown in targets.where("status = 'unknown'").toLocalIterator():
-        log.warning("Request %d names the unknown bin %r, which is skipped.", unknown.request_id, unknown.bin_name)
-    options = with_defaults(requests).select("request_id", "top_seeds", "max_seeds_per_bin")
-    selected = targets.where("status = 'selected'").join(options, "request_id")
-    return stage(bin_records(history, selected, scorer, cv_std).select("request_id", "target_order", "record"))
-
-
-def next_best_actions(history: History, requests: DataFrame, scorer: Scorer) -> DataFrame:
-    """For each request, its most urgent selected bin and the best seed for it; nulls if it has none."""
-    history.prepare("bins", "seeds", "pairs")
-    asking = with_defaults(requests).where("least(top_seeds, max_seeds_per_bin) > 0")
-    urgent = stage_small(
-        select_targets(asking, history.bins)
-        .where("status = 'selected'")
-        .join(statistics.bin_profile(history.bins), "bin_name")
-        .groupBy("request_id")
-        .agg(F.expr(f"min_by(bin_name, struct({highest_first('weighted_priority')}, target_order)) AS bin_name"))
-    )
-    actions = urgent.join(recommend(history, urgent, scorer, count=1), "bin_name")
-    return requests.join(actions, "request_id", "left").selectExpr(
-        "request_id", "bin_name", "seed", f"{rounded('predicted_improvement')} AS expected_gain"
-    )
-
-
 def overview(history: History) -> DataFrame:
-    """One row with what all reports on a history share: its summary and four rankings, uncut."""
-    history.prepare("bins", "seeds", "pairs")
-    least_covered = top_rows(statistics.bin_report(history.bins), rankings.BY_COVERAGE, RANKING_LENGTH)
-    summary = statistics.summary(history.runs, history.bins, history.seeds).select(*_SUMMARY_FIELDS)
+    """One row with what all reports on a history share: its summary and four rankings, uncut and unrounded."""
+    bins, seeds, pairs = history.statistics()
+    least_covered = top_rows(statistics.bin_report(bins), rankings.by_coverage(), RANKING_LENGTH)
     lists = {
         "low_coverage_bins": _as_list(least_covered),
-        "weakest_bins_by_weighted_priority": _as_list(rankings.priority_bins(history.bins)),
-        "best_seeds_global": _as_list(rankings.best_seeds(history.seeds)),
-        "seed_bin_matrix_sample": _as_list(rankings.top_pairs(history.pairs)),
+        "weakest_bins_by_weighted_priority": _as_list(rankings.priority_bins(bins)),
+        "best_seeds_global": _as_list(rankings.best_seeds(seeds)),
+        "seed_bin_matrix_sample": _as_list(rankings.top_pairs(pairs)),
     }
-    return stage(summary.withColumns(lists))
+    return stage(statistics.summary(history.runs, bins, seeds).select(*_SUMMARY_FIELDS).withColumns(lists))
 
 
 def answer_requests(
@@ -150,34 +66,31 @@ def answer_requests(
     shared, records = concurrently(
         history.spark, lambda: overview(history), lambda: request_records(history, requests, scorer, card.cv_std)
     )
-    record_lists = records.groupBy("request_id").agg(
-        F.expr("sort_array(collect_list(struct(target_order, record))).record AS records")
-    )
+    max_bins = F.col("max_bins_output")
+    max_pairs = F.least(max_bins.cast("bigint") * F.col("max_seeds_per_bin"), F.lit(TOP_PAIRS)).cast("int")
 
-    def shown(name: str, items: str | None = None, length: str = "max_bins_output") -> str:
-        fields = {
-            part.name: rounded(f"item.{part.name}") if part.dataType.typeName() == "double" else f"item.{part.name}"
-            for part in shared.schema[name].dataType.elementType
-        }
-        cut = f"slice({items or f'shared.{name}'}, 1, int(least({length}, {TOP_PAIRS})))"
-        return f"transform({cut}, item -> {struct_of(fields)}) AS {name}"
+    def shown(name: str, length: Column, items: Column | None = None) -> Column:
+        cut = F.slice(F.col(name) if items is None else items, 1, length)
+        return F.transform(cut, lambda item: _rounded_item(item, shared.schema[name].dataType.elementType)).alias(name)
 
+    record_lists = records.groupBy("request_id").agg(ordered_list("record", "target_order").alias("records"))
     reports = (
         with_defaults(requests)
         .join(record_lists, "request_id", "left")
-        .withColumn("shared", shared.selectExpr("struct(*)").scalar())
-        .selectExpr(
+        .withColumn("shared", shared.select(F.struct("*")).scalar())
+        .select("*", "shared.*")
+        .select(
             "request_id",
-            *(f"shared.{name}" for name in _SUMMARY_FIELDS),
-            shown("low_coverage_bins", items=under_threshold("shared.low_coverage_bins")),
-            shown("weakest_bins_by_weighted_priority"),
-            shown("best_seeds_global"),
-            shown("seed_bin_matrix_sample", length="bigint(max_bins_output) * max_seeds_per_bin"),
-            f"{text(card.name)} AS model_name",
-            f"{_as_map(card.metrics)} AS model_metrics",
-            f"{_as_map(card.importances)} AS feature_importances",
-            "coalesce(records, array()) AS bin_recommendations",
-            f"{text(__version__)} AS pipeline_version",
+            *_SUMMARY_FIELDS,
+            shown("low_coverage_bins", max_bins, items=under_threshold("low_coverage_bins")),
+            shown("weakest_bins_by_weighted_priority", max_bins),
+            shown("best_seeds_global", max_bins),
+            shown("seed_bin_matrix_sample", max_pairs),
+            F.lit(card.name).alias("model_name"),
+            _as_map(card.metrics).alias("model_metrics"),
+            _as_map(card.importances).alias("feature_importances"),
+            F.coalesce("records", F.array()).alias("bin_recommendations"),
+            F.lit(__version__).alias("pipeline_version"),
         )
     )
     return stage(reports), records
@@ -185,43 +98,16 @@ def answer_requests(
 
 def compact(full_reports: DataFrame) -> DataFrame:
     """Cut full reports down to what a dashboard shows, ending in the next best action."""
-    summary = {name: name for name in ("avg_coverage_before", "avg_coverage_after", "avg_improvement")}
-    priority_bin = {
-        "bin_name": "item.bin_name",
-        "coverage_before": "item.avg_coverage_before",
-        "coverage_gap": "item.avg_coverage_gap",
-        "bin_weight": "item.avg_bin_weight",
-        "weighted_priority": "item.avg_weighted_priority",
-    }
-    recommendation = {
-        "bin_name": "item.bin_name",
-        "coverage_before": "item.coverage_before",
-        "weighted_priority": "item.weighted_priority",
-        "recommended_seed": "item.recommendations[0].seed",
-        "predicted_improvement": "item.recommendations[0].predicted_improvement",
-        "predicted_coverage_after": "item.recommendations[0].predicted_coverage_after",
-        "confidence": confidence_band("item.recommendations[0].confidence_score"),
-    }
-    top_seed = {"seed": "item.seed", "avg_improvement": "item.avg_improvement"}
-    action = {
-        "bin": "if(choice IS NULL, NULL, urgent.bin_name)",
-        "seed": "choice.seed",
-        "expected_gain": "choice.predicted_improvement",
-    }
-    highest = "item.weighted_priority <=> array_max(bin_recommendations.weighted_priority)"
-    return full_reports.selectExpr(
-        "*",
-        f"slice(weakest_bins_by_weighted_priority, 1, {COMPACT_BINS}) AS weakest",
-        f"filter(slice(bin_recommendations, 1, {COMPACT_BINS}), item -> size(item.recommendations) > 0) AS advised",
-        f"get(filter(bin_recommendations, item -> {highest}), 0) AS urgent",
-        "get(urgent.recommendations, 0) AS choice",
-    ).selectExpr(
+    weakest = F.slice("weakest_bins_by_weighted_priority", 1, COMPACT_BINS)
+    first_records = F.slice("bin_recommendations", 1, COMPACT_BINS)
+    advised = F.filter(first_records, lambda record: F.size(record["recommendations"]) > 0)
+    return full_reports.select(
         "request_id",
-        f"{struct_of(summary)} AS summary",
-        f"transform(weakest, item -> {struct_of(priority_bin)}) AS priority_bins",
-        f"transform(advised, item -> {struct_of(recommendation)}) AS recommendations",
-        f"transform(slice(best_seeds_global, 1, {COMPACT_SEEDS}), item -> {struct_of(top_seed)}) AS top_seeds",
-        f"{struct_of(action)} AS next_best_action",
+        F.struct("avg_coverage_before", "avg_coverage_after", "avg_improvement").alias("summary"),
+        F.transform(weakest, _compact_bin).alias("priority_bins"),
+        F.transform(advised, _compact_advice).alias("recommendations"),
+        F.transform(F.slice("best_seeds_global", 1, COMPACT_SEEDS), _compact_seed).alias("top_seeds"),
+        _next_best_action(F.col("bin_recommendations")).alias("next_best_action"),
     )
 
 
@@ -232,11 +118,47 @@ def in_requested_form(full_reports: DataFrame, requests: DataFrame) -> DataFrame
     return full_reports.join(wanting_compact, "request_id", "left_anti").unionByName(short, allowMissingColumns=True)
 
 
+def _compact_bin(report: Column) -> Column:
+    means = ("coverage_before", "coverage_gap", "bin_weight", "weighted_priority")
+    return struct_of(bin_name=report["bin_name"], **{name: report[f"avg_{name}"] for name in means})
+
+
+def _compact_seed(report: Column) -> Column:
+    return struct_of(seed=report["seed"], avg_improvement=report["avg_improvement"])
+
+
+def _compact_advice(record: Column) -> Column:
+    best = F.get(record["recommendations"], 0)
+    return struct_of(
+        bin_name=record["bin_name"],
+        coverage_before=record["coverage_before"],
+        weighted_priority=record["weighted_priority"],
+        recommended_seed=best["seed"],
+        predicted_improvement=best["predicted_improvement"],
+        predicted_coverage_after=best["predicted_coverage_after"],
+        confidence=confidence_band(best["confidence_score"]),
+    )
+
+
+def _next_best_action(records: Column) -> Column:
+    """The best seed of the first most urgent record. Without one, all fields are null, which JSON shows as ``{}``."""
+    highest = F.array_max(records["weighted_priority"])
+    urgent = F.get(F.filter(records, lambda record: record["weighted_priority"].eqNullSafe(highest)), 0)
+    best = F.get(urgent["recommendations"], 0)
+    return struct_of(
+        bin=F.when(best.isNotNull(), urgent["bin_name"]), seed=best["seed"], expected_gain=best["predicted_improvement"]
+    )
+
+
+def _rounded_item(item: Column, schema: StructType) -> Column:
+    floats = {part.name for part in schema if isinstance(part.dataType, DoubleType)}
+    return struct_of(**{name: rounded(item[name]) if name in floats else item[name] for name in schema.names})
+
+
 def _as_list(ranking: DataFrame) -> Column:
-    item = f"struct({', '.join(name for name in ranking.columns if name != 'rank')})"
-    return ranking.selectExpr(f"sort_array(collect_list(struct(rank, {item} AS item))).item").scalar()
+    return ranking.agg(ordered_list(F.struct(*ranking.drop("rank").columns), "rank")).scalar()
 
 
-def _as_map(values: Mapping[str, float | None]) -> str:
-    entries = ", ".join(f"{text(name)}, {double(value)}" for name, value in values.items())
-    return f"CAST(map({entries}) AS map<string,double>)"
+def _as_map(values: Mapping[str, float | None]) -> Column:
+    entries = (part for name, value in values.items() for part in (F.lit(name), double(value)))
+    return F.create_map(*entries).cast("map<string,double>")

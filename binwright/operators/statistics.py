@@ -1,98 +1,86 @@
 """Metrics of each clean run, and one aggregate per grain: bin, seed, pair and the whole history."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
 
-from binwright.functions.numeric import above, at_least, clamp, rounded
-from binwright.functions.sql import aliased, exprs
-from binwright.schema import NAMES
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_IMPROVEMENT = "(coverage_after - coverage_before)"
-_GAP = "(1 - coverage_before)"
-_HIT_RATE = clamp("hits / times_executed")
-
-RUN_METRICS = {
-    "improvement": _IMPROVEMENT,
-    "coverage_gap": _GAP,
-    "weighted_priority": f"{_GAP} * bin_weight",
-    "hit_rate_computed": _HIT_RATE,
-    "hit_rate_consistency": f"1 - abs(coverage_before - {_HIT_RATE})",
-    "execution_efficiency": f"{_IMPROVEMENT} / times_executed",
-    "relative_gain": f"if(coverage_before > 0, try_divide({_IMPROVEMENT}, coverage_before), 0D)",
-    "weighted_improvement": f"{_IMPROVEMENT} * bin_weight",
-    "total_hit_rate": clamp(f"hits / {at_least('total', '1D')}"),
-}
+from binwright.functions.numeric import above, at_least, clamp, rounded, spread
+from binwright.schema import NAMES
 
-BIN_REPORT = {
-    "avg_coverage_before": "avg(coverage_before)",
-    "avg_coverage_after": "avg(coverage_after)",
-    "avg_improvement": "avg(improvement)",
-    "avg_coverage_gap": "avg(coverage_gap)",
-    "avg_bin_weight": "avg(bin_weight)",
-    "avg_weighted_priority": "avg(weighted_priority)",
-    "total_hits": "sum(hits)",
-    "total_executions": "sum(times_executed)",
-    "record_count": "count(*)",
-    "avg_exec_efficiency": "avg(execution_efficiency)",
+# The aggregate function and the column of the runs behind each statistic.
+Statistics = Mapping[str, tuple[Callable[[str], Column], str]]
+
+BIN_REPORT: Statistics = {
+    "avg_coverage_before": (F.avg, "coverage_before"),
+    "avg_coverage_after": (F.avg, "coverage_after"),
+    "avg_improvement": (F.avg, "improvement"),
+    "avg_coverage_gap": (F.avg, "coverage_gap"),
+    "avg_bin_weight": (F.avg, "bin_weight"),
+    "avg_weighted_priority": (F.avg, "weighted_priority"),
+    "total_hits": (F.sum, "hits"),
+    "total_executions": (F.sum, "times_executed"),
+    "record_count": (F.count, "*"),
+    "avg_exec_efficiency": (F.avg, "execution_efficiency"),
 }
-_BIN_STATE = {
-    "std_coverage_before": "coalesce(stddev_samp(coverage_before), 0D)",
-    "avg_hits": "avg(hits)",
-    "avg_total": "avg(total)",
-    "avg_times_executed": "avg(times_executed)",
-    "avg_hit_rate_computed": "avg(hit_rate_computed)",
-    "avg_hit_rate_consistency": "avg(hit_rate_consistency)",
-    "avg_total_hit_rate": "avg(total_hit_rate)",
+_BIN_STATE: Statistics = {
+    "std_coverage_before": (spread, "coverage_before"),
+    "avg_hits": (F.avg, "hits"),
+    "avg_total": (F.avg, "total"),
+    "avg_times_executed": (F.avg, "times_executed"),
+    "avg_hit_rate_computed": (F.avg, "hit_rate_computed"),
+    "avg_hit_rate_consistency": (F.avg, "hit_rate_consistency"),
+    "avg_total_hit_rate": (F.avg, "total_hit_rate"),
 }
-
-# A bin's typical run. Its priority is a product of means, where the bin report has a mean of products.
-BIN_PROFILE = {
-    "coverage_before": "avg_coverage_before",
-    "coverage_gap": "1 - avg_coverage_before",
-    "bin_weight": "avg_bin_weight",
-    "weighted_priority": rounded("(1 - avg_coverage_before) * avg_bin_weight"),
-    "hits": "avg_hits",
-    "total": "avg_total",
-    "times_executed": "avg_times_executed",
-    "hit_rate_computed": "avg_hit_rate_computed",
-    "hit_rate_consistency": "avg_hit_rate_consistency",
-    "total_hit_rate": "avg_total_hit_rate",
+SEED_STATISTICS: Statistics = {
+    "avg_improvement": (F.avg, "improvement"),
+    "std_improvement": (spread, "improvement"),
+    "max_improvement": (F.max, "improvement"),
+    "run_count": (F.count, "*"),
+    "avg_weighted_imp": (F.avg, "weighted_improvement"),
+    "avg_exec_efficiency": (F.avg, "execution_efficiency"),
+    "bins_covered": (F.count_distinct, "bin_name"),
+    "total_hits": (F.sum, "hits"),
+    "total_exec": (F.sum, "times_executed"),
 }
-
-SEED_STATISTICS = {
-    "avg_improvement": "avg(improvement)",
-    "std_improvement": "coalesce(stddev_samp(improvement), 0D)",
-    "max_improvement": "max(improvement)",
-    "run_count": "count(*)",
-    "avg_weighted_imp": "avg(weighted_improvement)",
-    "avg_exec_efficiency": "avg(execution_efficiency)",
-    "bins_covered": "count(DISTINCT bin_name)",
-    "total_hits": "sum(hits)",
-    "total_exec": "sum(times_executed)",
+PAIR_STATISTICS: Statistics = {
+    "seedbin_avg_improvement": (F.avg, "improvement"),
+    "seedbin_count": (F.count, "*"),
+    "seedbin_avg_hits": (F.avg, "hits"),
+    "seedbin_avg_exec": (F.avg, "times_executed"),
+    "seedbin_weighted_imp": (F.avg, "weighted_improvement"),
 }
+PAIR_MEANS = {name: column for name, (function, column) in PAIR_STATISTICS.items() if function is F.avg}
 
-# Gain per unit of spread. The tiny addend lets a seed without spread rank first instead of failing.
-RELIABILITY = {
-    "reliability": "avg_improvement / (std_improvement + 1e-9)",
-    "weighted_reliability": "avg_weighted_imp / (std_improvement + 1e-9)",
-}
 
-PAIR_STATISTICS = {
-    "seedbin_avg_improvement": "avg(improvement)",
-    "seedbin_count": "count(*)",
-    "seedbin_avg_hits": "avg(hits)",
-    "seedbin_avg_exec": "avg(times_executed)",
-    "seedbin_weighted_imp": "avg(weighted_improvement)",
-}
+def aggregates(statistics: Statistics) -> list[Column]:
+    """Some statistics as arguments for ``agg``."""
+    return [function(column).alias(name) for name, (function, column) in statistics.items()]
 
 
 def with_metrics(runs: DataFrame) -> DataFrame:
     """Add each repaired run's improvement, gap, priority, hit rates and efficiency."""
-    return runs.selectExpr("*", *aliased(RUN_METRICS))
+    before, weight = F.col("coverage_before"), F.col("bin_weight")
+    hits, executions = F.col("hits"), F.col("times_executed")
+    improvement, gap, hit_rate = F.col("coverage_after") - before, 1 - before, clamp(hits / executions)
+    return runs.withColumns(
+        {
+            "improvement": improvement,
+            "coverage_gap": gap,
+            "weighted_priority": gap * weight,
+            "hit_rate_computed": hit_rate,
+            "hit_rate_consistency": 1 - F.abs(before - hit_rate),
+            "execution_efficiency": improvement / executions,
+            "relative_gain": F.when(before > 0, F.try_divide(improvement, before)).otherwise(0.0),
+            "weighted_improvement": improvement * weight,
+            "total_hit_rate": clamp(hits / at_least("total", 1.0)),
+        }
+    )
 
 
 def bin_statistics(runs: DataFrame) -> DataFrame:
     """Everything that reports, profiles and features need to know about each bin, in one aggregation."""
-    return runs.groupBy("bin_name").agg(*exprs(*aliased(BIN_REPORT | _BIN_STATE)))
+    return runs.groupBy("bin_name").agg(*aggregates(BIN_REPORT), *aggregates(_BIN_STATE))
 
 
 def bin_report(bins: DataFrame) -> DataFrame:
@@ -100,40 +88,59 @@ def bin_report(bins: DataFrame) -> DataFrame:
     return bins.select("bin_name", *BIN_REPORT)
 
 
+def typical_run() -> list[Column]:
+    """A bin's mean run, from its statistics. The priority is a product of means, unlike that of the bin report."""
+    gap = 1 - F.col("avg_coverage_before")
+    plain_means = ("hits", "total", "times_executed", "hit_rate_computed", "hit_rate_consistency", "total_hit_rate")
+    return [
+        F.col("avg_coverage_before").alias("coverage_before"),
+        gap.alias("coverage_gap"),
+        F.col("avg_bin_weight").alias("bin_weight"),
+        rounded(gap * F.col("avg_bin_weight")).alias("weighted_priority"),
+        *(F.col(f"avg_{name}").alias(name) for name in plain_means),
+    ]
+
+
 def bin_profile(bins: DataFrame) -> DataFrame:
     """Each bin's present state as the recommender sees it, from the bin statistics."""
-    return bins.selectExpr("bin_name", *aliased(BIN_PROFILE))
+    return bins.select("bin_name", *typical_run())
+
+
+def reliability(gain: str) -> Column:
+    """A seed's gain per unit of spread. The tiny addend lets a seed without spread rank first instead of failing."""
+    return F.col(gain) / (F.col("std_improvement") + 1e-9)
 
 
 def seed_statistics(runs: DataFrame) -> DataFrame:
     """Gain, spread, reach and reliability of each seed."""
-    return runs.groupBy("seed").agg(*exprs(*aliased(SEED_STATISTICS))).selectExpr("*", *aliased(RELIABILITY))
+    scores = {"reliability": reliability("avg_improvement"), "weighted_reliability": reliability("avg_weighted_imp")}
+    return runs.groupBy("seed").agg(*aggregates(SEED_STATISTICS)).withColumns(scores)
 
 
 def pair_statistics(runs: DataFrame) -> DataFrame:
     """The record of each seed on each bin that it ran on."""
-    return runs.groupBy(*NAMES).agg(*exprs(*aliased(PAIR_STATISTICS)))
+    return runs.groupBy(*NAMES).agg(*aggregates(PAIR_STATISTICS))
 
 
 def summary(runs: DataFrame, bins: DataFrame, seeds: DataFrame) -> DataFrame:
     """The whole history in one row. ``bins`` and ``seeds`` have one row per name."""
-    totals = runs.selectExpr(
-        "count(*) AS total_records",
-        f"{rounded('avg(coverage_before)')} AS avg_coverage_before",
-        f"{rounded('avg(coverage_after)')} AS avg_coverage_after",
-        f"{rounded('avg(improvement)')} AS avg_improvement",
-        f"{rounded('stddev_samp(improvement)')} AS std_improvement",
-        "try_cast(sum(hits) AS bigint) AS total_hits",
-        "try_cast(sum(times_executed) AS bigint) AS total_executions",
-        f"{rounded('avg(bin_weight)')} AS avg_bin_weight",
-        f"{rounded('avg(weighted_priority)')} AS avg_weighted_priority",
-        rounded(f"try_divide(100D * count_if({above('improvement', 0)}), count(*))", 2) + " AS pct_improved",
-        f"{rounded('avg(execution_efficiency)', 6)} AS avg_exec_efficiency",
-        f"{rounded('avg(hit_rate_consistency)')} AS avg_hit_rate_consistency",
+    totals = runs.agg(
+        F.count("*").alias("total_records"),
+        rounded(F.avg("coverage_before")).alias("avg_coverage_before"),
+        rounded(F.avg("coverage_after")).alias("avg_coverage_after"),
+        rounded(F.avg("improvement")).alias("avg_improvement"),
+        rounded(F.stddev_samp("improvement")).alias("std_improvement"),
+        F.sum("hits").try_cast("bigint").alias("total_hits"),
+        F.sum("times_executed").try_cast("bigint").alias("total_executions"),
+        rounded(F.avg("bin_weight")).alias("avg_bin_weight"),
+        rounded(F.avg("weighted_priority")).alias("avg_weighted_priority"),
+        rounded(F.try_divide(100.0 * F.count_if(above("improvement", 0)), F.count("*")), 2).alias("pct_improved"),
+        rounded(F.avg("execution_efficiency"), 6).alias("avg_exec_efficiency"),
+        rounded(F.avg("hit_rate_consistency")).alias("avg_hit_rate_consistency"),
     )
     return totals.select(
         "total_records",
-        bins.selectExpr("count(*)").scalar().alias("total_bins"),
-        seeds.selectExpr("count(*)").scalar().alias("total_seeds"),
+        bins.agg(F.count("*")).scalar().alias("total_bins"),
+        seeds.agg(F.count("*")).scalar().alias("total_seeds"),
         *totals.columns[1:],
     )

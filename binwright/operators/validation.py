@@ -3,27 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binwright.functions.columns import double, quoted, struct_of
 from binwright.functions.numeric import rounded
-from binwright.functions.sql import exprs, quoted, struct_of, text
 from binwright.plans.staging import small_frame
 from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
 
 log = logging.getLogger(__name__)
 
 # The condition under which a run fails a check, by check name and column.
-VALUE_CHECKS = {
-    ("out_of_range", "coverage_before"): "coverage_before NOT BETWEEN 0 AND 1",
-    ("out_of_range", "coverage_after"): "coverage_after NOT BETWEEN 0 AND 1",
-    ("negative", "bin_weight"): "bin_weight < 0",
-    ("negative", "hits"): "hits < 0",
-    ("not_positive", "times_executed"): "times_executed <= 0",
-    ("above_executions", "hits"): "hits > times_executed",
-}
-MISSING_CHECKS = {("missing", name): f"{name} IS NULL" for name in RUN_COLUMNS}
-ROW_CHECKS = VALUE_CHECKS | MISSING_CHECKS
+Checks = dict[tuple[str, str], Column]
 
 _FINDING_SCHEMA = "check_name string, column_name string, severity string, n bigint, pct double"
 
@@ -32,6 +23,23 @@ class UnusableRunsError(ValueError):
     """The runs have a fatal finding: a required column is missing, or there are no rows."""
 
 
+def value_checks() -> Checks:
+    """The checks on values that are present."""
+    return {
+        ("out_of_range", "coverage_before"): ~F.col("coverage_before").between(0, 1),
+        ("out_of_range", "coverage_after"): ~F.col("coverage_after").between(0, 1),
+        ("negative", "bin_weight"): F.col("bin_weight") < 0,
+        ("negative", "hits"): F.col("hits") < 0,
+        ("not_positive", "times_executed"): F.col("times_executed") <= 0,
+        ("above_executions", "hits"): F.col("hits") > F.col("times_executed"),
+    }
+
+
+def missing_checks() -> Checks:
+    """The checks for a missing value in each run column."""
+    return {("missing", name): F.isnull(name) for name in RUN_COLUMNS}
+
+
 def missing_columns(frame: DataFrame, required: Sequence[str] = RUN_COLUMNS) -> list[str]:
     """The required columns that a frame lacks. As everywhere in Spark, case does not matter."""
     present = {name.lower() for name in frame.columns}
@@ -55,17 +63,17 @@ def require_usable(raw: DataFrame) -> DataFrame:
 def typed_runs(raw: DataFrame) -> DataFrame:
     """The run columns, found by name, as text and doubles with null for NaN; then any extra columns."""
     require_columns(raw)
-    written = {name.lower(): quoted(name) for name in raw.columns}
-    return raw.selectExpr(
-        *(f"string({written[name]}) AS {name}" for name in NAMES),
-        *(f"nanvl(double({written[name]}), NULL) AS {name}" for name in MEASURES),
+    written, null = {name.lower(): quoted(name) for name in raw.columns}, double(None)
+    return raw.select(
+        *(F.col(written[name]).cast("string").alias(name) for name in NAMES),
+        *(F.nanvl(F.col(written[name]).cast("double"), null).alias(name) for name in MEASURES),
         *(quoted(name) for name in raw.columns if name.lower() not in RUN_COLUMNS),
     )
 
 
 def count_copies(runs: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``_copies``; nulls compare equal."""
-    return runs.groupBy(*map(quoted, runs.columns)).agg(F.expr("count(*) AS _copies"))
+    return runs.groupBy(*map(quoted, runs.columns)).agg(F.count("*").alias("_copies"))
 
 
 def duplicate_runs(raw: DataFrame) -> DataFrame:
@@ -80,37 +88,34 @@ def validate(raw: DataFrame) -> DataFrame:
         fatal = [("empty", "*")]
     if fatal:
         return small_frame(raw.sparkSession, [(*found, "fatal", 0, None) for found in fatal], _FINDING_SCHEMA)
-    return warnings(typed_runs(raw)).selectExpr("check_name", "column_name", "'warning' AS severity", "n", "pct")
+    return warnings(typed_runs(raw)).select("check_name", "column_name", F.lit("warning").alias("severity"), "n", "pct")
 
 
 def warnings(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group of typed runs, each check that fired: ``n`` of its ``row_count`` rows, and their ``pct``."""
-    return _tally(count_copies(runs), by, copies="_copies", surplus="sum(_copies - 1)")
+    return _tally(count_copies(runs), by, copies=F.col("_copies"), distinct_rows=F.count("*"))
 
 
 def log_warnings(raw: DataFrame, distinct_rows: int) -> None:
-    """Log the warnings of runs whose distinct rows have been counted, which takes one scan and no shuffle."""
-    for found in _tally(typed_runs(raw), (), copies="1", surplus=f"count(*) - {distinct_rows}").collect():
+    """Log the warnings of runs whose distinct rows have been counted, which takes one scan and no shuffle of them."""
+    for found in _tally(typed_runs(raw), (), copies=F.lit(1), distinct_rows=F.lit(distinct_rows)).collect():
         log.warning("%s in %s: %d rows (%.1f%%)", found.check_name, found.column_name, found.n, found.pct)
 
 
-def row_findings() -> str:
+def row_findings() -> Column:
     """A sorted array with ``check:column`` for every check that a typed run fails."""
-    labels = (f"if({failed}, {text(':'.join(check))}, NULL)" for check, failed in sorted(ROW_CHECKS.items()))
-    return f"array_compact(array({', '.join(labels)}))"
+    checks = value_checks() | missing_checks()
+    return F.array_compact(F.array(*(F.when(checks[check], ":".join(check)) for check in sorted(checks))))
 
 
-def _tally(runs: DataFrame, by: Sequence[str], copies: str, surplus: str) -> DataFrame:
-    counts = {check: f"sum(if({failed}, {copies}, 0))" for check, failed in ROW_CHECKS.items()}
-    counts["duplicate_rows", "*"] = surplus
-    findings = ", ".join(
-        struct_of({"check_name": text(check), "column_name": text(column), "n": count})
-        for (check, column), count in counts.items()
-    )
+def _tally(runs: DataFrame, by: Sequence[str], copies: Column, distinct_rows: Column) -> DataFrame:
+    counts = {check: F.sum(F.when(failed, copies)) for check, failed in (value_checks() | missing_checks()).items()}
+    counts["duplicate_rows", "*"] = F.sum(copies) - distinct_rows
+    findings = [struct_of(check_name=F.lit(check), column_name=F.lit(of), n=n) for (check, of), n in counts.items()]
     return (
         runs.groupBy(*by)
-        .agg(*exprs(f"sum({copies}) AS row_count", f"array({findings}) AS findings"))
-        .selectExpr(*by, "inline(findings)", "row_count")
+        .agg(F.sum(copies).alias("row_count"), F.array(*findings).alias("findings"))
+        .select(*by, F.inline("findings"), "row_count")
         .where("n > 0")
-        .selectExpr("*", f"{rounded('100D * n / row_count', 1)} AS pct")
+        .withColumn("pct", rounded(100.0 * F.col("n") / F.col("row_count"), 1))
     )

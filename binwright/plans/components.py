@@ -5,11 +5,10 @@ any graph by a constant factor in expectation, so even a long chain takes logari
 passes. Neighbours are only ever aggregated, never listed, so hubs need no special care.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import exprs
+from binwright.functions.columns import struct_of
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
 
@@ -17,25 +16,30 @@ from binwright.plans.staging import stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with some node of its ``component``."""
     contractions = []
-    for attempt in count():
-        merged = stage(
-            edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-            .selectExpr("node", f"if(xxhash64({attempt}, other) < xxhash64({attempt}, node), other, node) AS best")
-            .groupBy("node")
-            .agg(*exprs(f"min_by(best, xxhash64({attempt}, best)) AS component", "count(*) AS degree"))
-        )
+    while not contractions or not edges.isEmpty():
+        merged = stage(_merge_targets(edges, attempt=len(contractions)))
         contractions.append(merged.drop("degree"))
-        for end in ("a", "b"):
-            moves = merged.withColumnRenamed("node", end)
-            edges = lookup(edges, moves, [end], rows="degree").drop(end, "degree").withColumnRenamed("component", end)
-        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
+        edges = stage(_contracted(edges, merged))
 
     labels = contractions.pop()
     for merged in reversed(contractions):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = stage(
-            lookup(merged, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
-        )
+        later = labels.withColumnsRenamed({"component": "final", "node": "component"})
+        joined = lookup(merged, later, ["component"])
+        labels = stage(joined.select("node", F.coalesce("final", "component").alias("component")))
     return labels
+
+
+def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
+    """Each ``node`` with its ``degree`` and the ``component`` that it joins in this pass."""
+    ends = edges.select(F.inline(F.array(struct_of(node="a", other="b"), struct_of(node="b", other="a"))))
+    own, others = (struct_of(hash=F.xxhash64(F.lit(attempt), end), name=end) for end in ("node", "other"))
+    winner = F.min(F.least(own, others))["name"]
+    return ends.groupBy("node").agg(winner.alias("component"), F.count("*").alias("degree"))
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges that are left between the merged nodes."""
+    for end in ("a", "b"):
+        moves = merged.withColumnRenamed("node", end)
+        edges = lookup(edges, moves, [end], rows="degree").drop(end, "degree").withColumnRenamed("component", end)
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -9,15 +9,17 @@ passes settle any doubles.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from binwright.functions.numeric import clamp
-from binwright.functions.sql import double, exprs
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage_small
 
 # Buckets per doubling of the value in each pass; in the last pass every value is its own bucket.
-_RESOLUTIONS = (2**14, 2**33, None)
+_RESOLUTIONS = (2.0**14, 2.0**33, None)
+# No double's binary logarithm is below this.
+_LOWEST_LOGARITHM = -1100
 
 
 def exact_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -27,44 +29,49 @@ def exact_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFra
         middles = stage_small(_middle_buckets(values, key, columns, resolution))
         if middles.where("NOT settled").isEmpty():
             break
-        narrowed = [f"{clamp(name, f'{name}_low', f'{name}_high')} AS {name}" for name in columns]
-        values = lookup(frame, middles, [key], rows="most_values").selectExpr(key, *narrowed)
-    return middles.selectExpr(
+        narrowed = (clamp(name, F.col(f"{name}_low"), F.col(f"{name}_high")).alias(name) for name in columns)
+        values = lookup(frame, middles, [key], rows="most_values").select(key, *narrowed)
+    return middles.select(
         key,
-        *(f"if({c}_low = {c}_high, {c}_low, {c}_low / 2 + {c}_high / 2) AS {c}_median" for c in columns),
-        *(f"coalesce({c}_count, 0) AS {c}_count" for c in columns),
+        *(_halfway(F.col(f"{name}_low"), F.col(f"{name}_high")).alias(f"{name}_median") for name in columns),
+        *(F.zeroifnull(f"{name}_count").alias(f"{name}_count") for name in columns),
     )
 
 
-def _bucket(resolution: int | None) -> str:
-    """A bucket number that never falls as the value rises. No double's logarithm is below -1100."""
+def _halfway(low: Column, high: Column) -> Column:
+    return F.when(low == high, low).otherwise(low / 2 + high / 2)
+
+
+def _bucket(resolution: float | None) -> Column:
+    """A bucket number that never falls as the value rises."""
+    value = F.col("value")
     if resolution is None:
-        return "value"
-    return f"coalesce(signum(value) * rint((log2(abs(value)) + 1100) * {double(resolution)}), 0D)"
+        return value
+    return F.zeroifnull(F.signum(value) * F.rint((F.log2(F.abs(value)) - _LOWEST_LOGARITHM) * resolution))
 
 
-def _middle_buckets(values: DataFrame, key: str, columns: Sequence[str], resolution: int | None) -> DataFrame:
+def _middle_buckets(values: DataFrame, key: str, columns: Sequence[str], resolution: float | None) -> DataFrame:
     """Per key and column, the range of the one or two buckets that hold the middle values."""
     histogram = (
-        values.selectExpr(key, f"posexplode(array({', '.join(columns)})) AS (slot, value)")
+        values.select(key, F.posexplode(F.array(*columns)).alias("slot", "value"))
         .where("value IS NOT NULL")
-        .groupBy(key, "slot", *exprs(f"{_bucket(resolution)} AS bucket"))
-        .agg(*exprs("count(*) AS held", "min(value) AS low", "max(value) AS high"))
-    )
-    ordered = f"PARTITION BY {key}, slot ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    middle = histogram.selectExpr(
-        "*",
-        f"sum(held) OVER ({ordered} CURRENT ROW) AS through",
-        f"sum(held) OVER ({ordered} UNBOUNDED FOLLOWING) AS count",
-    ).where("through >= (count + 1) div 2 AND through - held <= count div 2")
-    return middle.groupBy(key).agg(
-        *exprs(
-            "bool_and(low = high) AS settled",
-            "max(count) AS most_values",
-            *(
-                f"{pick}(if(slot = {slot}, {part}, NULL)) AS {name}_{part}"
-                for slot, name in enumerate(columns)
-                for pick, part in (("min", "low"), ("max", "high"), ("max", "count"))
-            ),
-        )
+        .groupBy(key, "slot", _bucket(resolution).alias("bucket"))
+        .agg(F.count("*").alias("held"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
+    ordered = Window.partitionBy(key, "slot").orderBy("bucket")
+    middle = histogram.withColumns(
+        {
+            "through": F.sum("held").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+            "count": F.sum("held").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    ).where("2 * through >= count AND 2 * (through - held) <= count")
+    low, high, count = F.col("low"), F.col("high"), F.col("count")
+    ranges = []
+    for slot, name in enumerate(columns):
+        own = F.col("slot") == slot
+        ranges += [
+            F.min(F.when(own, low)).alias(f"{name}_low"),
+            F.max(F.when(own, high)).alias(f"{name}_high"),
+            F.max(F.when(own, count)).alias(f"{name}_count"),
+        ]
+    return middle.groupBy(key).agg(F.bool_and(low == high).alias("settled"), F.max(count).alias("most_values"), *ranges)

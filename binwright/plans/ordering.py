@@ -1,6 +1,6 @@
 """Ranks, running totals and neighbours without putting a whole group into one task.
 
-An ``order`` is a list of SQL expressions, all ascending, that together break every tie.
+An ``order`` is a list of columns, all ascending, that together break every tie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,90 +8,88 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from binwright.functions.sql import exprs, quoted
+from binwright.functions.columns import ColumnOrName, ordered_list
 from binwright.plans.staging import stage
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+Order = Sequence[ColumnOrName]
 
-def top_list(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+
+def top_list(frame: DataFrame, order: Order, count: int) -> DataFrame:
     """One row whose ``items`` array holds the first ``count`` rows in order."""
-    keyed = frame.selectExpr(f"struct({', '.join(order)}) AS key", "struct(*) AS item")
-    leaders = keyed.orderBy("key").limit(count)
-    return leaders.selectExpr("sort_array(collect_list(struct(key, item))).item AS items")
+    keyed = frame.select(F.struct(*order).alias("key"), F.struct("*").alias("item"))
+    return keyed.orderBy("key").limit(count).select(ordered_list("item", "key").alias("items"))
 
 
-def top_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, with their ``rank`` from 1. Each task sends on only its own best."""
-    return top_list(frame, order, count).selectExpr("posexplode(items)").selectExpr("pos + 1 AS rank", "col.*")
+    return top_list(frame, order, count).select(F.posexplode("items")).selectExpr("pos + 1 AS rank", "col.*")
 
 
-def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 
     For a small count Spark cuts every group before the shuffle, so a hot group costs ``count``
     rows per task. Beyond the count up to which it does that, groups are ranked in blocks.
     """
+    rank = F.col("rank")
     if count < int(frame.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})"
-        return frame.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count}")
-    ranked = running_totals(frame, order, {"rank": "1"}, by).where(f"rank <= {count}")
-    return ranked.withColumn("rank", F.expr("int(rank)"))
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        return frame.withColumn("rank", F.row_number().over(in_order)).where(rank <= count)
+    ranked = running_totals(frame, order, {"rank": F.lit(1)}, by)
+    return ranked.where(rank <= count).withColumn("rank", rank.cast("int"))
 
 
-def numbered(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def numbered(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows in order, without gaps, by a distributed sort and one offset per partition."""
-    keys = exprs(*order)
-    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    blocks = stage(
-        ordered.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial")
-    )
-    sizes = sorted(blocks.groupBy("_block").agg(*exprs("count(*)", "min(_serial)")).collect())
-    offsets = ["0L"] * (sizes[-1][0] + 1 if sizes else 1)
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = stage(ordered.withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    sizes = sorted(blocks.groupBy("_block").agg(F.count("*"), F.min("_serial")).collect())
+    offsets = [0] * (sizes[-1][0] + 1 if sizes else 1)
     for block, size, first_serial in sizes:
-        offsets[block] = f"{start - first_serial}L"
+        offsets[block] = start - first_serial
         start += size
-    number = f"_serial + array({', '.join(offsets)})[_block] AS {name}"
-    return blocks.selectExpr(*map(quoted, frame.columns), number)
+    number = F.col("_serial") + F.get(F.lit(offsets), F.col("_block"))
+    return blocks.withColumn(name, number).drop("_block", "_serial")
 
 
 def running_totals(
-    frame: DataFrame, order: Sequence[str], totals: Mapping[str, str], by: Sequence[str] = ()
+    frame: DataFrame, order: Order, totals: Mapping[str, ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add sums over each group's rows up to and including the present one.
 
     Each block sums its own rows and adds the totals of the group's earlier blocks.
     """
     if not by:
-        return running_totals(frame.selectExpr("*", "0 AS _all"), order, totals, ["_all"]).drop("_all")
+        return running_totals(frame.withColumn("_all", F.lit(0)), order, totals, ["_all"]).drop("_all")
     blocks = _in_blocks(frame, by, order)
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*by, "_block").orderBy(*exprs(*order)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     carried = (
         blocks.groupBy(*by, "_block")
-        .agg(*exprs(*(f"sum({value}) AS _{name}" for name, value in totals.items())))
+        .agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
         .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in totals})
     )
-    sums = {name: F.expr(f"sum({value})").over(so_far) + F.zeroifnull(f"_{name}") for name, value in totals.items()}
+    sums = {name: F.sum(value).over(so_far) + F.zeroifnull(f"_{name}") for name, value in totals.items()}
     return blocks.join(carried, [*by, "_block"]).withColumns(sums).select(*frame.columns, *totals)
 
 
-def with_previous(frame: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_previous(frame: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the never-null column ``value`` of the row before in the group; null for the first row."""
     blocks = _in_blocks(frame, by, order)
     carried = (
         blocks.groupBy(*by, "_block")
-        .agg(F.expr(f"max_by({value}, struct({', '.join(order)})) AS _last"))
+        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*by).orderBy("_block")))
     )
-    previous = F.lag(value).over(Window.partitionBy(*by, "_block").orderBy(*exprs(*order)))
+    previous = F.lag(value).over(Window.partitionBy(*by, "_block").orderBy(*order))
     return blocks.join(carried, [*by, "_block"]).select(*frame.columns, F.coalesce(previous, "_last").alias(name))
 
 
-def _in_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _in_blocks(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Cut the ordered rows into consecutive blocks of even size; a hot group spans many.
 
     The boundaries come from a sample, so the result is staged to give every reader the same ones.
     """
-    ranges = frame.repartitionByRange(*exprs(*by, *order))
-    return stage(ranges.selectExpr("*", "spark_partition_id() AS _block"))
+    return stage(frame.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))

@@ -5,79 +5,101 @@ few items. Only sets that do are compared, so an item that nearly all sets hold
 them. Owners of equal sets are searched as one, and every join that can fan out is tiled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import double, exprs
 from binwright.plans.ordering import running_totals
 from binwright.plans.skew import lookup, tiled_join
 from binwright.plans.staging import concurrently, stage
 
+# Loosens the pruning bounds, so that rounding can never prune a pair exactly at the threshold.
+_SLACK = 1e-9
+
+_SET = ("id", "size", "owners")
+_SET_A = [f"{name}_a" for name in _SET]
+_SET_B = [f"{name}_b" for name in _SET]
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """From rows of ``owner`` and ``item``, the pairs of owners with a Jaccard similarity of ``threshold`` or more."""
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
-    spark = members.sparkSession
     members = stage(members.distinct())
-    fingerprint = "concat_ws(':', hex(bit_xor(xxhash64(0, item))), hex(bit_xor(xxhash64(1, item))))"
-    sized = members.groupBy("owner").agg(*exprs(f"{fingerprint} AS id", "count(*) AS size"))
     owners, frequencies = concurrently(
-        spark,
-        lambda: stage(sized.where(f"size >= {min_size}")),
-        lambda: stage(members.groupBy("item").agg(*exprs("count(*) AS frequency"))),
+        members.sparkSession,
+        lambda: stage(_fingerprints(members).where(F.col("size") >= min_size)),
+        lambda: stage(members.groupBy("item").agg(F.count("*").alias("frequency"))),
     )
-    sets = stage(owners.groupBy("id", "size").agg(*exprs("min(owner) AS owner", "count(*) AS owners")))
+    sets = stage(owners.groupBy("id", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners")))
     listed = lookup(members, sets, ["owner"], "inner", rows="size")
     listed = lookup(listed, frequencies, ["item"], rows="frequency").drop("owner")
-    items = stage(running_totals(listed, ["frequency", "item"], {"position": "1"}, by=["id"]))
-
-    def side(frame: DataFrame, suffix: str) -> DataFrame:
-        return frame.withColumnsRenamed({name: f"{name}_{suffix}" for name in frame.columns if name != "item"})
-
-    a, b = ([f"{name}_{suffix}" for name in ("id", "size", "owners")] for suffix in "ab")
-    contents = items.select("id", "size", "owners", "item")
-    overlaps = (
-        tiled_join(_candidates(items, threshold).select(*a, *b).distinct(), side(contents, "a"), a, "1", "size_a")
-        .join(side(contents, "b"), ["id_b", "item"], "left_semi")
-        .groupBy(*a, *b)
-        .agg(*exprs("count(*) AS shared"))
-    )
-    with_itself = sets.where("owners > 1").select("id", "size", "owners", "id", "size", "owners", "size")
+    items = stage(running_totals(listed, ["frequency", "item"], {"position": F.lit(1)}, by=["id"]))
+
+    with_itself = sets.where("owners > 1").select(*_SET, *_SET, "size")
     similar = (
-        overlaps.union(with_itself)
-        .selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard")
-        .where(f"jaccard >= {double(threshold)}")
-    )
-    owners = lookup(owners, sets.select("id", "owners"), ["id"], rows="owners")
-    similar = tiled_join(similar, side(owners, "a"), a, "1", "owners_a")
-    similar = tiled_join(similar, side(owners, "b"), b, "owners_b", "owners_b")
-    return similar.where("id_a != id_b OR owner_a < owner_b").selectExpr(
-        "least(owner_a, owner_b) AS owner_a",
-        "greatest(owner_a, owner_b) AS owner_b",
-        "if(owner_a < owner_b, size_a, size_b) AS size_a",
-        "if(owner_a < owner_b, size_b, size_a) AS size_b",
-        "shared",
-        "jaccard",
+        _overlaps(_candidates(items, threshold), items)
+        .union(with_itself)
+        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+        .where(F.col("jaccard") >= threshold)
     )
+    return _owner_pairs(similar, lookup(owners, sets.select("id", "owners"), ["id"], rows="owners"))
+
+
+def _fingerprints(members: DataFrame) -> DataFrame:
+    """Each owner's ``size`` and a 128-bit ``id`` of its set that does not depend on the order of the items."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item"))) for half in (0, 1))
+    return members.groupBy("owner").agg(F.concat_ws(":", *halves).alias("id"), F.count("*").alias("size"))
 
 
 def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     """Sets ``a`` and larger sets ``b`` that share an item early enough to leave room for the needed overlap."""
-    slack = 1e-9
-    overlap_share = double(threshold / (1 + threshold) - slack)
+    overlap_share = threshold / (1 + threshold) - _SLACK
+    size, remaining = F.col("size"), F.col("remaining")
     prefixes = (
-        items.selectExpr("*", "size - position + 1 AS left")
-        .where(f"frequency > 1 AND left >= {double(threshold - slack)} * size")
-        .selectExpr("*", f"left >= 2 * {overlap_share} * size AS leads")
+        items.withColumn("remaining", size - F.col("position") + 1)
+        .where((F.col("frequency") > 1) & (remaining >= (threshold - _SLACK) * size))
+        .withColumn("leads", remaining >= 2 * overlap_share * size)
     )
-    crowds = prefixes.groupBy("item").agg(*exprs("count_if(leads) AS rows_a", "count(*) AS rows_b"))
+    crowds = prefixes.groupBy("item").agg(F.count_if("leads").alias("rows_a"), F.count("*").alias("rows_b"))
     prefixes = lookup(prefixes, crowds.where("rows_a > 0 AND rows_b > 1"), ["item"], "inner", rows="rows_b")
     keys = ["item", "rows_a", "rows_b"]
-    smaller, larger = (
-        rows.selectExpr(*keys, *(f"{name} AS {name}_{suffix}" for name in ("id", "size", "owners", "left")))
-        for rows, suffix in ((prefixes.where("leads"), "a"), (prefixes, "b"))
+    smaller = _side(prefixes.where("leads").select(*keys, *_SET, "remaining"), "a", keys)
+    larger = _side(prefixes.select(*keys, *_SET, "remaining"), "b", keys)
+    return (
+        tiled_join(smaller, larger, keys, "rows_a", "rows_b")
+        .where("size_a < size_b OR size_a = size_b AND id_a < id_b")
+        .where(F.least("remaining_a", "remaining_b") >= overlap_share * (F.col("size_a") + F.col("size_b")))
+        .select(*_SET_A, *_SET_B)
+        .distinct()
     )
-    return tiled_join(smaller, larger, keys, "rows_a", "rows_b").where(
-        "(size_a < size_b OR size_a = size_b AND id_a < id_b)"
-        f" AND least(left_a, left_b) >= {overlap_share} * (size_a + size_b)"
+
+
+def _overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The number of items that each candidate pair has ``shared``, counted by joins so that no set is ever listed."""
+    contents = items.select(*_SET, "item")
+    return (
+        tiled_join(candidates, _side(contents, "a", ["item"]), _SET_A, F.lit(1), "size_a")
+        .join(_side(contents, "b", ["item"]), ["id_b", "item"], "left_semi")
+        .groupBy(*_SET_A, *_SET_B)
+        .agg(F.count("*").alias("shared"))
     )
+
+
+def _owner_pairs(similar: DataFrame, owners: DataFrame) -> DataFrame:
+    """Turn pairs of similar sets into pairs of their owners, the smaller name first."""
+    pairs = tiled_join(similar, _side(owners, "a"), _SET_A, F.lit(1), "owners_a")
+    pairs = tiled_join(pairs, _side(owners, "b"), _SET_B, "owners_b", "owners_b")
+    return pairs.where("id_a != id_b OR owner_a < owner_b").selectExpr(
+        "least(owner_a, owner_b) AS owner_a",
+        "greatest(owner_a, owner_b) AS owner_b",
+        "if(owner_a < owner_b, size_a, size_b) AS size_a",
+        "if(owner_a < owner_b, size_b, size_a) AS size_b",
+        "shared",
+        "jaccard",
+    )
+
+
+def _side(frame: DataFrame, suffix: str, keys: Sequence[str] = ()) -> DataFrame:
+    return frame.toDF(*(name if name in keys else f"{name}_{suffix}" for name in frame.columns))

@@ -1,12 +1,14 @@
 """Joins that hold up when a few keys own most of the rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binwright.functions.sql import quoted
+from binwright.functions.columns import ColumnOrName, as_column, quoted
 
 BROADCAST_BYTES = 16 * 2**20
 SPLIT_BYTES = 128 * 2**20
@@ -21,52 +23,48 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor."""
+    return stored_bytes(table) <= BROADCAST_BYTES
+
+
+def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread an input too small to give each core a split. Larger inputs are left unshuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if stored_bytes(frame) < cores * SPLIT_BYTES else frame
+    return frame.repartition(cores, *keys) if stored_bytes(frame) < cores * SPLIT_BYTES else frame
 
 
-def key_hash(keys: Iterable[str]) -> str:
+def key_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash of columns. It only routes rows, so a collision never changes a result."""
-    return f"xxhash64({', '.join(map(quoted, keys))})"
+    return F.xxhash64(*map(quoted, columns))
 
 
-def is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether a row's key has one of the given hashes."""
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return f"({key_hash(keys)} IN ({listed}))" if listed else "false"
+    return key_hash(keys).isin(list(hashes)) if hashes else F.lit(False)
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> dict[int, int]:
+def hot_keys(frame: DataFrame, keys: Sequence[str], rows: ColumnOrName | None = None) -> dict[int, int]:
     """Row counts, by key hash, of the largest keys above ``HOT_KEY_ROWS``; at most ``MAX_HOT_KEYS``.
 
-    ``rows`` names a column that already holds each key's count; without it the frame is counted.
+    ``rows`` is a column that already holds each key's count; without it the frame is counted.
     """
-    if rows:
-        sizes = frame.selectExpr(f"{key_hash(keys)} AS hash", f"{rows} AS count")
-    else:
-        sizes = frame.selectExpr(f"{key_hash(keys)} AS hash").groupBy("hash").count()
-    largest = sizes.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return dict(largest.collect())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor."""
-    return stored_bytes(table) <= BROADCAST_BYTES
+    hashed = key_hash(keys).alias("hash")
+    sizes = frame.groupBy(hashed).count() if rows is None else frame.select(hashed, as_column(rows).alias("count"))
+    return dict(sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows: str | None = None
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows: ColumnOrName | None = None
 ) -> DataFrame:
     """Join facts, which may be skewed, to a table with one row per key.
 
-    A small table is broadcast; with a large one, hot keys are salted. ``rows`` names a column of the
+    A small table is broadcast; with a large one, hot keys are salted. ``rows`` is a column of the
     table that bounds the facts per key, which saves counting them.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(facts, table, keys, how, hot_keys(table, keys, rows) if rows else hot_keys(facts, keys))
+    return salted_join(facts, table, keys, how, hot_keys(facts, keys) if rows is None else hot_keys(table, keys, rows))
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
@@ -76,29 +74,44 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """
     if not hot:
         return facts.join(table, list(keys), how)
-    salts = min(4 * math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
-    is_hot = is_among(keys, hot)
-    salted = facts.selectExpr("*", f"if({is_hot}, int(pmod({key_hash(facts.columns)}, {salts})), 0) AS _salt")
-    replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    most = min(4 * math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
+    salts = F.when(is_among(keys, hot), most).otherwise(1)
+    salted, replicated = _placed(facts, "_salt", salts), _copied(table, "_salt", salts)
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: str, right_rows: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: ColumnOrName, right_rows: ColumnOrName
+) -> DataFrame:
     """An inner join in which the matches of one key are spread over a grid of small tiles.
 
-    ``left_rows`` and ``right_rows`` are expressions over the keys that give each side's rows for a key.
+    ``left_rows`` and ``right_rows`` depend on the keys alone and give each side's rows for a key.
     """
+    down, across = (F.greatest(F.ceil(as_column(rows) / TILE_ROWS), F.lit(1)) for rows in (left_rows, right_rows))
+    left = _copied(_placed(left, "_row", down), "_column", across)
+    right = _copied(_placed(right, "_column", across), "_row", down)
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each batch of a task's rows, without a shuffle.
+
+    Deduplication of a stream has no map-side step of its own, so all copies of a row would meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
 
-    def tiles(rows: str) -> str:
-        return f"greatest(ceil(({rows}) / {TILE_ROWS}), 1)"
+def _placed(frame: DataFrame, name: str, places: Column) -> DataFrame:
+    """Give each row one of some places, by its hash."""
+    return frame.withColumn(name, F.pmod(key_hash(frame.columns), places))
 
-    def placed(side: DataFrame, own: str, own_rows: str, other: str, other_rows: str) -> DataFrame:
-        return side.selectExpr(
-            "*",
-            f"pmod({key_hash(side.columns)}, {tiles(own_rows)}) AS {own}",
-            f"explode(sequence(0L, {tiles(other_rows)} - 1)) AS {other}",
-        )
 
-    across = placed(left, "_row", left_rows, "_column", right_rows)
-    down = placed(right, "_column", right_rows, "_row", left_rows)
-    return across.join(down, [*keys, "_row", "_column"]).drop("_row", "_column")
+def _copied(frame: DataFrame, name: str, places: Column) -> DataFrame:
+    """Repeat each row for every one of some places."""
+    return frame.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), places - 1)))

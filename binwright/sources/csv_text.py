@@ -1,8 +1,9 @@
 """Runs from the text of CSV files, each with a header and a column order of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import text
+from binwright.functions.columns import any_of
 from binwright.schema import EXPORT_COLUMNS, MEASURES, NAMES, RUN_COLUMNS
 
 # Field values that spreadsheets and data tools write for "no value".
@@ -34,64 +35,69 @@ _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _DECIMAL = r"\A[ \t]*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*\z"
 
 
-def null_if_token(field: str) -> str:
+def null_if_token(field: Column) -> Column:
     """A field's text, or null if it is a null token."""
-    return f"if({field} IN ({', '.join(map(text, NULL_TOKENS))}), NULL, {field})"
-
-
-def _fields(line: str) -> str:
-    """A line's fields with their quotes, up to the first quote that is never closed."""
-    pattern = text(rf"\G,({_FIELD})")
-    return f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, {pattern}), split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    pattern = text(f"(?s){_QUOTED}(.*)")
-    inner = f"""replace(regexp_extract({field}, {pattern}, 1), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inner} || regexp_extract({field}, {pattern}, 2), {field})"""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def open_files(files: DataFrame) -> DataFrame:
     """Add the ``csv_header`` and record ``lines`` in the ``body`` of CSV files; null for other files."""
-    all_lines = r"if(file_format = 'csv', array_remove(split(body, '\\r?\\n'), ''), NULL) AS all_lines"
-    return files.selectExpr("*", all_lines).selectExpr(
-        *files.columns,
-        f"transform({_fields('get(all_lines, 0)')}, field -> {_unquoted('field')}) AS csv_header",
-        "coalesce(size(all_lines) > 1, false) AS csv_has_records",
-        "slice(all_lines, 2, size(all_lines)) AS lines",
+    all_lines = F.when(F.col("file_format") == "csv", F.array_remove(F.split("body", r"\r?\n"), ""))
+    lines = F.col("lines")
+    return files.withColumn("lines", all_lines).withColumns(
+        {
+            "csv_header": F.transform(_fields(F.get(lines, 0)), _unquoted),
+            "csv_has_records": F.coalesce(F.size(lines) > 1, F.lit(False)),
+            "lines": F.slice(lines, 2, F.size(lines)),
+        }
     )
 
 
 def records(opened: DataFrame) -> DataFrame:
-    """One row per record of usable files; ``problem`` is null for a good record.
-
-    The lines of long files are spread over the cluster before they are parsed.
-    """
-    places = ", ".join(f"int(array_position(csv_header, {text(name)})) - 1" for name in EXPORT_COLUMNS)
-    files = opened.selectExpr("file_path", f"array({places}) AS places", "size(csv_header) AS width", "lines")
-    short, long = (
-        files.where(size).selectExpr("file_path", "places", "width", "posexplode(lines) AS (index, record)")
-        for size in (f"size(lines) <= {LONG_FILE_LINES}", f"size(lines) > {LONG_FILE_LINES}")
+    """One row per record of usable files; ``problem`` is null for a good record."""
+    fields, record = F.col("fields"), F.col("record")
+    written = {name: _unquoted(F.get(fields, F.col("places")[slot])) for slot, name in enumerate(RUN_COLUMNS)}
+    problem = (
+        F.when(F.octet_length(F.array_join(fields, ",")) < F.octet_length(record), "unclosed_quote")
+        .when(F.size(fields) > F.col("width"), "surplus_fields")
+        .when(any_of(~F.col(name).rlike(_DECIMAL) for name in MEASURES), "not_a_number")
     )
-    lines = short.unionByName(long.repartition("file_path", "index"))
-    written = lines.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(
-        "file_path",
-        "index",
-        "record",
-        "size(fields) > width AS overlong",
-        "octet_length(array_join(fields, ',')) < octet_length(record) AS unclosed",
-        *(f"{_unquoted(f'get(fields, places[{slot}])')} AS _{name}" for slot, name in enumerate(RUN_COLUMNS)),
+    return (
+        _lines(opened)
+        .withColumn("fields", _fields(record))
+        .withColumns(written)
+        .withColumns({name: null_if_token(F.col(name)) for name in RUN_COLUMNS})
+        .select(
+            "file_path",
+            (F.col("index") + 1).cast("string").alias("row_label"),
+            F.lit("lines").alias("layout"),
+            *NAMES,
+            *(F.col(name).try_cast("double").alias(name) for name in MEASURES),
+            problem.alias("problem"),
+            record,
+        )
     )
-    values = written.selectExpr("*", *(f"{null_if_token(f'_{name}')} AS {name}" for name in RUN_COLUMNS))
-    not_numeric = " OR ".join(f"NOT {name} RLIKE {text(_DECIMAL)}" for name in MEASURES)
-    return values.selectExpr(
-        "file_path",
-        "string(index + 1) AS row_label",
-        "'lines' AS layout",
-        *NAMES,
-        *(f"try_cast({name} AS double) AS {name}" for name in MEASURES),
-        f"""CASE WHEN unclosed THEN 'unclosed_quote'
-                 WHEN overlong THEN 'surplus_fields'
-                 WHEN {not_numeric} THEN 'not_a_number' END AS problem""",
-        "record",
+
+
+def _lines(opened: DataFrame) -> DataFrame:
+    """Each ``record`` with its file's column ``places``. Long files are spread over the cluster before parsing."""
+    places = F.array(*(F.array_position("csv_header", name).cast("int") - 1 for name in EXPORT_COLUMNS))
+    columns = ("file_path", places.alias("places"), F.size("csv_header").alias("width"))
+    files = opened.select(*columns, "lines")
+    is_long = F.size("lines") > LONG_FILE_LINES
+    short, long = (
+        files.where(wanted).select("file_path", "places", "width", F.posexplode("lines").alias("index", "record"))
+        for wanted in (~is_long, is_long)
     )
+    return short.unionByName(long.repartition("file_path", "index"))
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields with their quotes, up to the first quote that is never closed."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, f"(?s){_QUOTED}(.*)", group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from binwright.functions.columns import any_of
 from binwright.functions.names import is_blank
-from binwright.functions.sql import exprs, text
 from binwright.plans.skew import use_all_cores
 from binwright.plans.staging import concurrently, stage
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
@@ -44,7 +45,7 @@ class Delivery:
     @property
     def manifest(self) -> DataFrame:
         """One row per file: its format, status, missing columns and numbers of good and bad records."""
-        counts = self.records.groupBy("file_path").agg(*exprs("count(*) AS found", "count(problem) AS bad"))
+        counts = self.records.groupBy("file_path").agg(F.count("*").alias("found"), F.count("problem").alias("bad"))
         return self.files.join(counts, "file_path", "left").selectExpr(
             *self.files.columns, "coalesce(found - bad, 0) AS rows_loaded", "coalesce(bad, 0) AS rows_quarantined"
         )
@@ -58,41 +59,41 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def with_format(files: DataFrame) -> DataFrame:
     """Add the ``file_format`` that a file's suffix names, in any case; null for other suffixes."""
-    suffix = text(rf"\.({'|'.join(_READERS)})\z")
-    return files.selectExpr("*", f"nullif(regexp_extract(lower(file_path), {suffix}), '') AS file_format")
+    suffix = F.regexp_substr(F.lower("file_path"), F.lit(r"(?<=\.)[^.]*\z"))
+    return files.withColumn("file_format", F.when(suffix.isin(*_READERS), suffix))
 
 
 def parse(files: DataFrame, formats: Sequence[str] = tuple(_READERS)) -> Delivery:
     """Parse files that carry a ``file_format``; those in none of ``formats`` are unsupported."""
     opened = stage(_open(files, formats))
     usable = opened.where("status = 'ok'")
-    found = [_READERS[name].records(usable.where(f"file_format = {text(name)}")) for name in formats]
-    records = reduce(DataFrame.unionByName, found).selectExpr(
-        "* EXCEPT (record)", "if(problem IS NULL, NULL, record) AS record"
-    )
+    found = (_READERS[name].records(usable.where(F.col("file_format") == name)) for name in formats)
+    kept_if_bad = F.when(F.col("problem").isNotNull(), F.col("record"))
+    records = reduce(DataFrame.unionByName, found).withColumn("record", kept_if_bad)
     return Delivery(opened.select("file_path", "file_format", "status", "missing_columns"), stage(records))
 
 
 def _open(files: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Each file's ``status`` and its content as its reader needs it, from one scan of the texts."""
+    text = F.col("file_text")
+    without_mark = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
     opened = (
         use_all_cores(files, "file_path")
-        .selectExpr("*", r"if(startswith(file_text, '\uFEFF'), substring(file_text, 2), file_text) AS body")
-        .selectExpr("file_path", "file_format", f"if({is_blank('body')}, NULL, body) AS body")
+        .withColumn("file_text", without_mark)
+        .select("file_path", "file_format", F.when(~is_blank(text), text).alias("body"))
     )
     for name in formats:
         opened = _READERS[name].open_files(opened)
-    header = f"coalesce({', '.join(f'{name}_header' for name in formats)})"
-    required = f"array({', '.join(map(text, EXPORT_COLUMNS))})"
-    return opened.drop("body").selectExpr(
-        "*",
-        f"coalesce(array_except({required}, {header}), array()) AS missing_columns",
-        f"""CASE WHEN NOT coalesce(file_format IN ({", ".join(map(text, formats))}), false) THEN 'unsupported'
-                 WHEN {header} IS NULL THEN 'unreadable'
-                 WHEN size(missing_columns) > 0 THEN 'missing_columns'
-                 WHEN {" OR ".join(f"{name}_has_records" for name in formats)} THEN 'ok'
-                 ELSE 'empty' END AS status""",
+    header = F.coalesce(*(f"{name}_header" for name in formats))
+    missing = F.coalesce(F.array_except(F.lit(list(EXPORT_COLUMNS)), header), F.array())
+    status = (
+        F.when(F.col("file_format").isNull() | ~F.col("file_format").isin(*formats), "unsupported")
+        .when(header.isNull(), "unreadable")
+        .when(F.size(missing) > 0, "missing_columns")
+        .when(any_of(F.col(f"{name}_has_records") for name in formats), "ok")
+        .otherwise("empty")
     )
+    return opened.drop("body").withColumns({"missing_columns": missing, "status": status})
 
 
 def load(files: DataFrame, table: str) -> DataFrame:

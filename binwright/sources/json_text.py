@@ -5,90 +5,98 @@ here. So every scalar is first marked with a bar: the string ``"abc"`` becomes `
 number ``1.50`` becomes ``"1.50|"``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import exprs, struct_of, text
+from binwright.functions.columns import any_of, struct_of
 from binwright.schema import EXPORT_COLUMNS, MEASURES, NAMES, RUN_COLUMNS
 
 LONG_FILE_RECORDS = 10_000
 
-_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKED_KEYS = dict(zip(RUN_COLUMNS, (text(f"|{name}") for name in EXPORT_COLUMNS), strict=True))
-
-
-def _document(opener: str, schema: str, end: str) -> str:
-    """The marked text as a list of the document and an end mark.
-
-    Spark ignores whatever follows a document; here anything that does keeps the end mark out.
-    """
-    parsed = f"from_json('[' || marked || {text(f',{end}]')}, 'array<{schema}>', {_STRICT})"
-    starts = text(rf"\A\s*+\{opener}")
-    return f"if(marked RLIKE {starts}, {parsed}, NULL)"
-
-
-def _unmarked(value: str) -> str:
-    return f"if(startswith({value}, '|'), substring({value}, 2), trim(TRAILING '|' FROM {value}))"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKED_KEYS = dict(zip(RUN_COLUMNS, (f"|{name}" for name in EXPORT_COLUMNS), strict=True))
 
 
 def open_files(files: DataFrame) -> DataFrame:
     """Parse the ``body`` of JSON files into ``by_record`` or ``by_column``; ``json_header`` is null if neither."""
-    marked = f"""if(file_format = 'json', regexp_replace(body, {text(_SCALAR)}, '"$2|$1"'), NULL) AS marked"""
-    parsed = files.selectExpr("*", marked).selectExpr(
-        "*",
-        _document("[", "array<map<string,string>>", '[{"end":null}]') + " AS arrays",
-        _document("{", "map<string,map<string,string>>", '{"end":null}') + " AS objects",
+    marked = F.when(F.col("file_format") == "json", F.regexp_replace("body", f"{_STRING}|{_NUMBER}", '"$2|$1"'))
+    parsed = files.withColumn("marked", marked).withColumns(
+        {
+            "arrays": _with_end_mark("[", "array<map<string,string>>", '[{"end":null}]'),
+            "objects": _with_end_mark("{", "map<string,map<string,string>>", '{"end":null}'),
+        }
     )
-    documents = parsed.selectExpr(
+    array, an_object = F.get("arrays", 0), F.get("objects", 0)
+    array_ends = (F.size("arrays") == 2) & F.map_contains_key(F.get(F.get("arrays", 1), 0), "end")
+    object_ends = (F.size("objects") == 2) & F.map_contains_key(F.get("objects", 1), "end")
+    documents = parsed.select(
         *files.columns,
-        """if(size(arrays) = 2 AND map_contains_key(get(get(arrays, 1), 0), 'end')
-              AND forall(get(arrays, 0), item -> item IS NOT NULL), get(arrays, 0), NULL) AS by_record""",
-        """if(size(objects) = 2 AND map_contains_key(get(objects, 1), 'end')
-              AND forall(map_values(get(objects, 0)), item -> item IS NOT NULL), get(objects, 0), NULL) AS by_column""",
+        F.when(array_ends & F.forall(array, F.isnotnull), array).alias("by_record"),
+        F.when(object_ends & F.forall(F.map_values(an_object), F.isnotnull), an_object).alias("by_column"),
     )
-    keys = "coalesce(array_distinct(flatten(transform(by_record, item -> map_keys(item)))), map_keys(by_column))"
-    has_cells = " OR ".join(f"size(by_column[{key}]) > 0" for key in _MARKED_KEYS.values())
-    return documents.selectExpr(
-        "*",
-        f"transform({keys}, key -> substring(key, 2)) AS json_header",
-        f"coalesce(size(by_record) > 0 OR {has_cells}, false) AS json_has_records",
+    keys = F.coalesce(F.array_distinct(F.flatten(F.transform("by_record", F.map_keys))), F.map_keys("by_column"))
+    holders = [F.col("by_record"), *(F.col("by_column")[key] for key in _MARKED_KEYS.values())]
+    return documents.withColumns(
+        {
+            "json_header": F.transform(keys, _unmarked),
+            "json_has_records": F.coalesce(any_of(F.size(holder) > 0 for holder in holders), F.lit(False)),
+        }
     )
 
 
 def records(opened: DataFrame) -> DataFrame:
     """One row per record of usable files; ``problem`` is null for a good record."""
+    values = {name: _unmarked(F.col(name)) for name in RUN_COLUMNS}
+    not_numeric = any_of(F.col(name).startswith("|") | ~F.col(name).endswith("|") for name in MEASURES)
     cells = _array_records(opened).unionByName(_column_records(opened))
-    not_numeric = " OR ".join(f"startswith({name}, '|') OR NOT endswith({name}, '|')" for name in MEASURES)
-    return cells.selectExpr(
+    return cells.select(
         "file_path",
         "row_label",
         "layout",
-        *(f"{_unmarked(name)} AS {name}" for name in NAMES),
-        *(f"try_cast(trim(TRAILING '|' FROM {name}) AS double) AS {name}" for name in MEASURES),
-        f"if({not_numeric}, 'not_a_number', NULL) AS problem",
-        f"to_json({struct_of({name: _unmarked(name) for name in RUN_COLUMNS})}) AS record",
+        *(values[name].alias(name) for name in NAMES),
+        *(values[name].try_cast("double").alias(name) for name in MEASURES),
+        F.when(not_numeric, "not_a_number").alias("problem"),
+        F.to_json(struct_of(**values)).alias("record"),
     )
 
 
+def _with_end_mark(opener: str, schema: str, end: str) -> Column:
+    """Marked text that starts with ``opener``, parsed as a list of the document and an end mark.
+
+    Spark ignores whatever follows a document; here anything that does keeps the end mark out.
+    """
+    marked = F.col("marked")
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{end}]")), f"array<{schema}>", _STRICT)
+    return F.when(marked.rlike(rf"\A\s*+\{opener}"), parsed)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2))).otherwise(F.rtrim(value, F.lit("|")))
+
+
 def _array_records(opened: DataFrame) -> DataFrame:
+    is_long = F.size("by_record") > LONG_FILE_RECORDS
     short, long = (
-        opened.where(size).selectExpr("file_path", "posexplode(by_record) AS (index, item)")
-        for size in (f"size(by_record) <= {LONG_FILE_RECORDS}", f"size(by_record) > {LONG_FILE_RECORDS}")
+        opened.where(wanted).select("file_path", F.posexplode("by_record").alias("index", "item"))
+        for wanted in (~is_long, is_long)
     )
-    return short.unionByName(long.repartition("file_path", "index")).selectExpr(
+    return short.unionByName(long.repartition("file_path", "index")).select(
         "file_path",
-        "string(index) AS row_label",
-        "'records' AS layout",
-        *(f"item[{key}] AS {name}" for name, key in _MARKED_KEYS.items()),
+        F.col("index").cast("string").alias("row_label"),
+        F.lit("records").alias("layout"),
+        *(F.col("item")[key].alias(name) for name, key in _MARKED_KEYS.items()),
     )
 
 
 def _column_records(opened: DataFrame) -> DataFrame:
     cells = (
-        opened.selectExpr("file_path", "explode(by_column) AS (key, cells)")
-        .where(f"key IN ({', '.join(_MARKED_KEYS.values())})")
-        .selectExpr("file_path", "key", "explode(cells) AS (label, value)")
+        opened.select("file_path", F.explode("by_column").alias("key", "cells"))
+        .where(F.col("key").isin(*_MARKED_KEYS.values()))
+        .select("file_path", "key", F.explode("cells").alias("label", "value"))
     )
-    return cells.groupBy("file_path", *exprs("substring(label, 2) AS row_label")).agg(
-        *exprs("'columns' AS layout", *(f"max(if(key = {key}, value, NULL)) AS {n}" for n, key in _MARKED_KEYS.items()))
+    return cells.groupBy("file_path", _unmarked(F.col("label")).alias("row_label")).agg(
+        F.lit("columns").alias("layout"),
+        *(F.max(F.when(F.col("key") == key, F.col("value"))).alias(name) for name, key in _MARKED_KEYS.items()),
     )

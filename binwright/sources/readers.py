@@ -4,8 +4,9 @@ import json
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import quoted
+from binwright.functions.columns import quoted
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
 from binwright.sources import deliveries, tables, workbooks
 from binwright.sources.csv_text import null_if_token
@@ -59,7 +60,7 @@ def export_runs(runs: DataFrame, table: str, file_format: str) -> str:
 
 
 def _without_null_tokens(fields: DataFrame) -> DataFrame:
-    return fields.selectExpr(*(f"{null_if_token(name)} AS {name}" for name in map(quoted, fields.columns)))
+    return fields.select(*(null_if_token(F.col(quoted(name))).alias(name) for name in fields.columns))
 
 
 def _holds_json_lines(spark: SparkSession, path: str) -> bool:
@@ -73,7 +74,7 @@ def _holds_json_lines(spark: SparkSession, path: str) -> bool:
 
 
 def _read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    delivery = deliveries.parse(deliveries.read_files(spark, path).selectExpr("*", "'json' AS file_format"), ["json"])
+    delivery = deliveries.parse(deliveries.read_files(spark, path).withColumn("file_format", F.lit("json")), ["json"])
     if fault := delivery.quarantine.where("reason != 'empty'").first():
         raise ValueError(f"Cannot read runs from {fault.file_path}: {fault.reason}.")
     return delivery.runs.select(*RUN_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.functions.sql import aliased, text
 from binwright.plans.staging import stage
 
 # The unpacking code travels with its tasks, so executors need not have the library installed.
@@ -30,7 +29,7 @@ def read_first_sheets(spark: SparkSession, path: str) -> DataFrame:
     first = records.selectExpr("map_keys(record)").first()
     if first is None:
         raise ValueError(f"There are no rows in {path}.")
-    return records.selectExpr(*aliased({name: f"record[{text(name)}]" for name in sorted(first[0])}))
+    return records.select(*(F.col("record")[name].alias(name) for name in sorted(first[0])))
 
 
 class _SheetRecords:

@@ -4,36 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwright.defaults import LOW_COVERAGE, MIN_RUNS, STRONG_IMPROVEMENT
+from binwright.functions.columns import aliased, any_of
 from binwright.functions.numeric import above, below
-from binwright.functions.sql import aliased, exprs
 from binwright.functions.times import HOUR, elapsed, period_start
 from binwright.operators.feed import tidy
-from binwright.operators.statistics import BIN_REPORT, RELIABILITY, SEED_STATISTICS
-from binwright.operators.validation import MISSING_CHECKS, VALUE_CHECKS
+from binwright.operators.statistics import BIN_REPORT, SEED_STATISTICS, aggregates, reliability
+from binwright.operators.validation import missing_checks, value_checks
 from binwright.schema import MEASURES, NAMES
 from binwright.streaming.feed import FeedStream
 
 
 def feed_health(stream: FeedStream) -> DataFrame:
     """Per hour of receipt: deliveries, distinct runs, and the late, undated, incomplete and invalid ones."""
-    hour = f"{period_start('received_at', HOUR)} AS hour_start"
+    hour = period_start("received_at", HOUR).alias("hour_start")
     run_flags = {
-        "run_count": "true",
-        "late_runs": f"{elapsed('finished_at', 'received_at')} > {HOUR}",
-        "undated_runs": "finished_at IS NULL",
-        "incomplete_runs": " OR ".join(MISSING_CHECKS.values()),
-        "invalid_runs": " OR ".join(VALUE_CHECKS.values()),
+        "run_count": F.lit(True),
+        "late_runs": elapsed("finished_at", "received_at") > HOUR,
+        "undated_runs": F.isnull("finished_at"),
+        "incomplete_runs": any_of(missing_checks().values()),
+        "invalid_runs": any_of(value_checks().values()),
     }
-    flags = stream.deliveries().selectExpr(hour, "true AS deliveries")
-    flags = flags.unionByName(stream.runs().selectExpr(hour, *aliased(run_flags)), allowMissingColumns=True)
-    counts = exprs(*(f"count_if({name}) AS {name}" for name in ("deliveries", *run_flags)))
+    flags = stream.deliveries().select(hour, F.lit(True).alias("deliveries"))
+    flags = flags.unionByName(stream.runs().select(hour, *aliased(run_flags)), allowMissingColumns=True)
+    counts = (F.count_if(name).alias(name) for name in ("deliveries", *run_flags))
     return stream.upsert(flags.groupBy("hour_start").agg(*counts), ["hour_start"])
 
 
 def bin_report(stream: FeedStream, threshold: float = LOW_COVERAGE) -> DataFrame:
     """The bin report over all runs received so far, and whether each bin ``is_low``."""
-    bins = tidy(stream.runs()).groupBy("bin_name").agg(*exprs(*aliased(BIN_REPORT)))
-    return stream.upsert(bins.selectExpr("*", f"{below('avg_coverage_before', threshold)} AS is_low"), ["bin_name"])
+    bins = tidy(stream.runs()).groupBy("bin_name").agg(*aggregates(BIN_REPORT))
+    return stream.upsert(bins.withColumn("is_low", below("avg_coverage_before", threshold)), ["bin_name"])
 
 
 def seed_reliability(stream: FeedStream, min_runs: int = MIN_RUNS, strong: float = STRONG_IMPROVEMENT) -> DataFrame:
@@ -43,13 +43,10 @@ def seed_reliability(stream: FeedStream, min_runs: int = MIN_RUNS, strong: float
         tidy(stream.runs())
         .where("weighted_improvement IS NOT NULL")
         .groupBy("seed")
-        .agg(*exprs(*aliased({name: SEED_STATISTICS[name] for name in shown})))
-        .where(f"run_count >= {min_runs}")
-        .selectExpr(
-            "*",
-            f"{RELIABILITY['weighted_reliability']} AS weighted_reliability",
-            f"{above('avg_improvement', strong)} AS is_strong",
-        )
+        .agg(*aggregates({name: SEED_STATISTICS[name] for name in shown}))
+        .where(F.col("run_count") >= min_runs)
+        .withColumn("weighted_reliability", reliability("avg_weighted_imp"))
+        .withColumn("is_strong", above("avg_improvement", strong))
     )
     return stream.upsert(seeds, ["seed"])
 
@@ -57,15 +54,15 @@ def seed_reliability(stream: FeedStream, min_runs: int = MIN_RUNS, strong: float
 def coverage_windows(stream: FeedStream, length: str = "7 days", slide: str = "1 day") -> DataFrame:
     """Each bin's coverage and gain in sliding windows of the time at which runs finished."""
     measures = {
-        "run_count": "count(*)",
-        "avg_coverage_before": "avg(coverage_before)",
-        "avg_improvement": "avg(improvement)",
-        "best_coverage_after": "max(coverage_after)",
+        "run_count": F.count("*"),
+        "avg_coverage_before": F.avg("coverage_before"),
+        "avg_improvement": F.avg("improvement"),
+        "best_coverage_after": F.max("coverage_after"),
     }
     windows = (
         tidy(stream.runs())
         .groupBy(F.window("finished_at", length, slide), "bin_name")
-        .agg(*exprs(*aliased(measures)))
+        .agg(*aliased(measures))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "bin_name", *measures)
     )
     return stream.upsert(windows, ["window_start", "bin_name"])

@@ -5,12 +5,11 @@ first and last reading of each bin's day. A batch therefore re-examines only the
 and the steps from one day to the next, and withdraws the crossings that no longer hold.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from binwright.defaults import LOW_COVERAGE
-from binwright.functions.sql import double, exprs
 from binwright.functions.times import utc_date
 from binwright.operators.feed import tidy
 from binwright.plans.ordering import with_previous
@@ -21,8 +20,6 @@ from binwright.sources.tables import AppendTable, UpsertTable
 from binwright.streaming.feed import FeedStream
 
 _BIN_DAY = ["bin_name", "run_day"]
-_READING = "struct(finished_at, run_id, seed, coverage_after)"
-_DAY_ENDS = (f"min({_READING}) AS opening", f"max({_READING}) AS closing")
 _CROSSING_SCHEMA = (
     "run_id bigint, bin_name string, seed string, finished_at timestamp, direction string, "
     "previous_coverage double, coverage_after double"
@@ -35,7 +32,7 @@ def threshold_crossings(stream: FeedStream, threshold: float = LOW_COVERAGE) ->
     arriving = (
         tidy(stream.runs())
         .where("finished_at IS NOT NULL AND coverage_after IS NOT NULL")
-        .selectExpr("run_id", *NAMES, "finished_at", "coverage_after", f"{utc_date('finished_at')} AS run_day")
+        .select("run_id", *NAMES, "finished_at", "coverage_after", utc_date("finished_at").alias("run_day"))
     )
     readings = AppendTable(spark, f"{stream.folder}/readings", arriving.schema)
     day_ends = UpsertTable(spark, f"{stream.folder}/day_ends", _day_ends(arriving).schema, _BIN_DAY)
@@ -50,16 +47,7 @@ def threshold_crossings(stream: FeedStream, threshold: float = LOW_COVERAGE) ->
             lambda: with_previous(affected, _BIN_DAY, ["finished_at", "run_id"], "coverage_after", "previous_coverage"),
             lambda: day_ends.apply(number, _day_ends(affected)),
         )
-        between_days = (
-            day_ends.read()
-            .join(batch.select("bin_name").distinct(), "bin_name", "left_semi")
-            .selectExpr(
-                "bin_name",
-                "run_day",
-                "opening.*",
-                "lag(closing.coverage_after) OVER (PARTITION BY bin_name ORDER BY run_day) AS previous_coverage",
-            )
-        )
+        between_days = _day_openings(day_ends.read().join(batch.select("bin_name").distinct(), "bin_name", "left_semi"))
         steps = within_days.unionByName(between_days).where("previous_coverage IS NOT NULL")
         crossings.apply(number, _changed_verdicts(steps, crossings.read(), threshold))
 
@@ -68,7 +56,14 @@ def threshold_crossings(stream: FeedStream, threshold: float = LOW_COVERAGE) ->
 
 
 def _day_ends(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*_BIN_DAY).agg(*exprs(*_DAY_ENDS))
+    reading = F.struct("finished_at", "run_id", "seed", "coverage_after")
+    return readings.groupBy(*_BIN_DAY).agg(F.min(reading).alias("opening"), F.max(reading).alias("closing"))
+
+
+def _day_openings(day_ends: DataFrame) -> DataFrame:
+    """The first reading of each bin's day, with the coverage at which its day before closed."""
+    closed_at = F.lag("closing.coverage_after").over(Window.partitionBy("bin_name").orderBy("run_day"))
+    return day_ends.select(*_BIN_DAY, "opening.*", closed_at.alias("previous_coverage"))
 
 
 def _same_days(readings: DataFrame, batch: DataFrame) -> DataFrame:
@@ -80,8 +75,8 @@ def _same_days(readings: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _changed_verdicts(steps: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     """New and corrected crossings, and withdrawn ones with a null ``direction``."""
-    was_low, is_low = (f"({name} < {double(threshold)})" for name in ("previous_coverage", "coverage_after"))
-    verdicts = steps.selectExpr("*", f"if({was_low} = {is_low}, NULL, if({is_low}, 'fell', 'recovered')) AS direction")
-    crossed_from = "if(direction IS NULL, NULL, previous_coverage)"
-    known = stored.selectExpr("run_id", f"{crossed_from} AS known")
-    return verdicts.join(known, "run_id", "left").where(f"NOT known <=> {crossed_from}")
+    was_low, is_low = F.col("previous_coverage") < threshold, F.col("coverage_after") < threshold
+    verdicts = steps.withColumn("direction", F.when(is_low & ~was_low, "fell").when(was_low & ~is_low, "recovered"))
+    crossed_from = F.when(F.isnotnull("direction"), F.col("previous_coverage"))
+    known = stored.select("run_id", crossed_from.alias("known"))
+    return verdicts.join(known, "run_id", "left").where(~crossed_from.eqNullSafe(F.col("known")))

@@ -1,5 +1,6 @@
 """The run feed as a stream, and exactly-once ways to store what is derived from it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from binwright.operators.feed import FEED_COLUMNS, typed_feed
 from binwright.operators.validation import require_columns
+from binwright.plans.skew import thin_copies
 from binwright.plans.staging import staging_scope
 from binwright.schema import MEASURES
 from binwright.session import is_local
@@ -28,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -59,7 +63,7 @@ class FeedStream:
 
     def runs(self) -> DataFrame:
         """Each run once. There is no watermark, as it would drop runs that arrive very late."""
-        return self.deliveries().dropDuplicates(["run_id"])
+        return thin_copies(self.deliveries(), "run_id").dropDuplicates(["run_id"])
 
     def append(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append what ``derive`` makes of each batch to a stored table, and return the table."""
@@ -98,7 +102,7 @@ class FeedStream:
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Run a writer until it has handled all files that are there now."""
-        with _settings(self.spark, self._state_settings()):
+        with _starting, _settings(self.spark, self._state_settings()):
             query = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(availableNow=True).start()
         try:
             query.awaitTermination()

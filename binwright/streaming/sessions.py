@@ -5,9 +5,9 @@ one state row. Instead the stream sums runs per seed, bin and time slot as long
 one slot always share a launch, so launches are chained from at most one row per slot of the calendar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from binwright.functions.sql import exprs
 from binwright.functions.times import MINUTE, elapsed, period_start
 from binwright.operators.feed import tidy
 from binwright.plans.skew import lookup
@@ -16,45 +16,42 @@ from binwright.streaming.feed import FeedStream
 
 PAUSE_MINUTES = 30
 
-_SPAN = ("min(first_finish) AS first_finish", "max(last_finish) AS last_finish")
-
 
 def seed_sessions(stream: FeedStream, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
     """Each launch with its span, runs, bins, executions and weighted gain. A late run can join two launches."""
     pause = pause_minutes * MINUTE
-    pieces = stream.upsert(
-        tidy(stream.runs())
-        .where("finished_at IS NOT NULL")
-        .groupBy(*exprs("seed", f"{period_start('finished_at', pause)} AS slot", "bin_name"))
-        .agg(
-            *exprs(
-                "min(finished_at) AS first_finish",
-                "max(finished_at) AS last_finish",
-                "count(*) AS runs",
-                "sum(times_executed) AS executions",
-                "sum(weighted_improvement) AS weighted_gain",
-            )
-        ),
-        ["seed", "slot", "bin_name"],
-    )
-    in_time = "OVER (PARTITION BY seed ORDER BY slot)"
+    pieces = stream.upsert(_pieces(tidy(stream.runs()), pause), ["seed", "slot", "bin_name"])
+    span = (F.min("first_finish").alias("first_finish"), F.max("last_finish").alias("last_finish"))
+    in_time = Window.partitionBy("seed").orderBy("slot")
     slots = (
         pieces.groupBy("seed", "slot")
-        .agg(*exprs(*_SPAN, "count(*) AS pieces"))
-        .selectExpr("*", f"{elapsed(f'lag(last_finish) {in_time}', 'first_finish')} > {pause} AS after_pause")
-        .selectExpr("seed", "slot", "pieces", f"count_if(after_pause) {in_time} AS launch")
+        .agg(*span, F.count("*").alias("pieces"))
+        .withColumn("after_pause", elapsed(F.lag("last_finish").over(in_time), "first_finish") > pause)
+        .select("seed", "slot", "pieces", F.count_if("after_pause").over(in_time).alias("launch"))
     )
     return (
         lookup(pieces, stage(slots), ["seed", "slot"], rows="pieces")
         .groupBy("seed", "launch")
         .agg(
-            *exprs(
-                *_SPAN,
-                "sum(runs) AS run_count",
-                "count(DISTINCT bin_name) AS bin_count",
-                "zeroifnull(sum(executions)) AS executions",
-                "zeroifnull(sum(weighted_gain)) AS weighted_gain",
-            )
+            *span,
+            F.sum("runs").alias("run_count"),
+            F.count_distinct("bin_name").alias("bin_count"),
+            F.zeroifnull(F.sum("executions")).alias("executions"),
+            F.zeroifnull(F.sum("weighted_gain")).alias("weighted_gain"),
         )
         .drop("launch")
     )
+
+
+def _pieces(runs: DataFrame, pause: int) -> DataFrame:
+    return (
+        runs.where("finished_at IS NOT NULL")
+        .groupBy("seed", period_start("finished_at", pause).alias("slot"), "bin_name")
+        .agg(
+            F.min("finished_at").alias("first_finish"),
+            F.max("finished_at").alias("last_finish"),
+            F.count("*").alias("runs"),
+            F.sum("times_executed").alias("executions"),
+            F.sum("weighted_improvement").alias("weighted_gain"),
+        )
+    )

@@ -73,7 +73,7 @@ def test_more_large_bins_than_can_be_listed(spark, odd_data, as_if_huge, monkeyp
 def test_names_are_normalized_like_python_strings(spark):
     names = ["\tseed_1 ", "\N{NO-BREAK SPACE}é\N{IDEOGRAPHIC SPACE}", "straße", "ﬁfo", "a b\n", " ", "\x85x\x1f"]
     frame = small_frame(spark, [(name,) for name in [*names, None]], "name string")
-    found = [row[0] for row in frame.selectExpr(normalized("name")).collect()]
+    found = [row[0] for row in frame.select(normalized("name")).collect()]
     assert found == [name.strip().upper() for name in names] + ["NAN"]
 
 
@@ -82,7 +82,7 @@ def test_names_are_normalized_like_python_strings(spark):
     [(0.12345, 0.1235), (0.12345 - 1e-12, 0.1235), (0.123449, 0.1234), (-0.12345, -0.1234), (1e30, 1e30)],
 )
 def test_halves_round_upward_despite_noise(spark, value, shown):
-    assert small_frame(spark, [(value,)], "value double").selectExpr(rounded("value")).first()[0] == shown
+    assert small_frame(spark, [(value,)], "value double").select(rounded("value")).first()[0] == shown
 
 
 def test_warnings_count_raw_rows(spark):

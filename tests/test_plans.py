@@ -81,10 +81,16 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge):
 def test_tiled_join_finds_each_match_once(skewed, as_if_huge):
     left = skewed.where("value < 30")
     right = left.withColumnRenamed("value", "other")
-    rows = "if(key = 'hot', 20, 2)"
+    rows = F.when(F.col("key") == "hot", 20).otherwise(2)
     assert_same_rows(skew.tiled_join(left, right, ["key"], rows, rows), left.join(right, "key"))
 
 
+def test_copies_are_thinned_within_each_task(spark):
+    rows = spark.range(3000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    kept = [row["id"] for row in rows_of(skew.thin_copies(rows, "id"))]
+    assert sorted(kept) == [-1] * 3 + [number for number in range(3000) if number % 3]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(f"c{number}", f"c{number + 1}") for number in range(40)]
     hub = [("hub", f"spoke{number}") for number in range(50)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from binwright.jobs import planning, recommendations
-from binwright.operators import features, rankings, reports, scoring, statistics
+from binwright.operators import features, rankings, records, scoring, statistics
 from binwright.operators.history import History
 from binwright.operators.planning import execution_budget_plan, greedy_seed_suite
 from binwright.operators.scoring import BlendScorer
@@ -63,12 +63,12 @@ def test_any_transformer_can_score_and_only_coverage_is_clamped(history):
 
 def test_confidence_bands_exclude_their_lower_limit(spark):
     scores = small_frame(spark, [(0.8001,), (0.8,), (0.5001,), (0.5,)], "score double")
-    bands = [row[0] for row in scores.selectExpr(scoring.confidence_band("score")).collect()]
+    bands = [row[0] for row in scores.select(scoring.confidence_band(scores.score)).collect()]
     assert bands == ["High", "Medium", "Medium", "Low"]
 
 
 def test_without_recommendations_the_projection_is_the_present_state(history):
-    record = reports.priority_bin_records(history, BlendScorer(), top_seeds=0).where("bin_name = 'A'").first()
+    record = records.priority_bin_records(history, BlendScorer(), top_seeds=0).where("bin_name = 'A'").first()
     assert (record.recommendations, record.simulated_coverage_after, record.simulated_new_hits) == ([], 0.325, 35.3)
     assert (record.best_historical_seed, record.historical_improvement) == ("S2", 0.6)
 
