@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwright import defaults
 from binwright.jobs import analysis, ingest, modelling, planning, quality, recommendations, reporting, streams, trends
+from binwright.jobs.folders import sharing_history
 from binwright.models.boosting import ImprovementModel
 from binwright.operators.reports import compact
 from binwright.operators.targets import ReportOptions
-from binwright.session import build_session
-from binwright.sources import readers, tables
+from binwright.session import build_session, size_shuffles
+from binwright.sources import filesystem, readers, tables
 
 _DIGEST = {
     "Coverage": "summary.*",
@@ -61,11 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    run = commands.add_parser("run", help="run one job on a folder of input tables")
+    run = commands.add_parser("run", help="run jobs on a folder of input tables, cleaning the history only once")
     run.set_defaults(action=_run)
-    run.add_argument("job", choices=jobs_by_name(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("output_dir", help="gets the job's own outputs, and its result under results/")
+    run.add_argument("output_dir", help="gets the jobs' own outputs, and their results under results/")
+    run.add_argument("jobs", nargs="+", choices=jobs_by_name(), metavar="job")
 
     report = commands.add_parser("report", help="turn one table of runs into a JSON report")
     report.set_defaults(action=_report)
@@ -92,14 +93,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = jobs_by_name()[arguments.job]
+    size_shuffles(spark, filesystem.total_bytes(spark, filesystem.escape_glob(arguments.data_dir)))
     offered = {"output_dir": arguments.output_dir, "settings": replace(modelling.ROUTINE, trees=arguments.trees)}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, arguments.data_dir, **accepted)
-    print(tables.publish(result, f"{arguments.output_dir}/results/{arguments.job}"))
+    with sharing_history():
+        for name in arguments.jobs:
+            job = jobs_by_name()[name]
+            accepted = {option: offered[option] for option in inspect.signature(job).parameters if option in offered}
+            print(tables.publish(job(spark, arguments.data_dir, **accepted), f"{arguments.output_dir}/results/{name}"))
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    size_shuffles(spark, filesystem.total_bytes(spark, arguments.runs))
     options = ReportOptions(
         arguments.bins, arguments.top_seeds, arguments.threshold, arguments.max_bins, arguments.max_seeds
     )

@@ -7,4 +7,5 @@ RANKING_LENGTH = 10
 SEEDS_PER_BIN = 5
 TOP_PAIRS = 50
 CV_STD = 0.05
+FOLDS = 5
 RANDOM_STATE = 42

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binwright.defaults import LOW_COVERAGE, RANKING_LENGTH, TOP_PAIRS
-from binwright.jobs.folders import input_table, run_history
+from binwright.defaults import LOW_COVERAGE, MIN_RUNS, RANKING_LENGTH, STRONG_IMPROVEMENT, TOP_PAIRS
+from binwright.jobs.folders import keyed_history, run_history
 from binwright.operators import bootstrap, estimates, insights, rankings, statistics
-from binwright.operators.history import History
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,9 @@ def priority_bins(spark: SparkSession, data_dir: str, count: int = RANKING_LENGT
     return rankings.priority_bins(_bins(spark, data_dir), count)
 
 
-def best_seeds(spark: SparkSession, data_dir: str, count: int = RANKING_LENGTH) -> DataFrame:
+def best_seeds(spark: SparkSession, data_dir: str, min_runs: int = MIN_RUNS, count: int = RANKING_LENGTH) -> DataFrame:
     """The seeds that give weighted gains most reliably."""
-    return rankings.best_seeds(seed_report(spark, data_dir), count=count)
+    return rankings.best_seeds(seed_report(spark, data_dir), min_runs, count)
 
 
 def top_pairs(spark: SparkSession, data_dir: str, count: int = TOP_PAIRS) -> DataFrame:
@@ -61,9 +60,9 @@ def top_pairs(spark: SparkSession, data_dir: str, count: int = TOP_PAIRS) -> Dat
     return rankings.top_pairs(pair_features(spark, data_dir), count)
 
 
-def strong_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seeds that raise coverage by more than five points on average, and how many there are."""
-    return rankings.strong_seeds(seed_report(spark, data_dir))
+def strong_seeds(spark: SparkSession, data_dir: str, threshold: float = STRONG_IMPROVEMENT) -> DataFrame:
+    """The seeds that raise coverage by more than the threshold on average, and how many there are."""
+    return rankings.strong_seeds(seed_report(spark, data_dir), threshold)
 
 
 def best_historical_seed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bootstrap interval around each bin's priority, which shows how firm its rank is."""
-    return bootstrap.priority_intervals(History.from_raw(input_table(spark, data_dir)).runs)
+    return bootstrap.priority_intervals(keyed_history(spark, data_dir).runs)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

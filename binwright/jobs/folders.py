@@ -1,11 +1,17 @@
 """Where jobs find their inputs and leave their outputs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.operators.cleaning import clean
 from binwright.operators.history import History
 from binwright.plans.staging import scratch_path
 
+_shared: ContextVar[dict[str, History] | None] = ContextVar("shared_histories", default=None)
+
 
 def input_path(data_dir: str, name: str) -> str:
     """The path of one of the input tables."""
@@ -17,11 +23,32 @@ def input_table(spark: SparkSession, data_dir: str, name: str = "coverage_runs")
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path of one named output."""
+    return f"{str(output_dir or scratch_path(spark, 'output')).rstrip('/')}/{name}"
+
+
 def run_history(spark: SparkSession, data_dir: str) -> History:
     """The cleaned run history."""
+    if _shared.get() is not None:
+        return keyed_history(spark, data_dir)
     return History(clean(input_table(spark, data_dir)))
 
 
-def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """The path of one named output."""
-    return f"{str(output_dir or scratch_path(spark, 'output')).rstrip('/')}/{name}"
+def keyed_history(spark: SparkSession, data_dir: str) -> History:
+    """The cleaned run history for jobs that divide runs at random, which costs one more stored column."""
+    shared = _shared.get()
+    histories = {} if shared is None else shared
+    if data_dir not in histories:
+        histories[data_dir] = History.from_raw(input_table(spark, data_dir))
+    return histories[data_dir]
+
+
+@contextmanager
+def sharing_history() -> Iterator[None]:
+    """Let all jobs inside the block work from one cleaning of the history and one set of its aggregates."""
+    token = _shared.set({})
+    try:
+        yield
+    finally:
+        _shared.reset(token)

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.jobs.folders import input_table, output_path, run_history
+from binwright.jobs.folders import input_table, keyed_history, output_path, run_history
 from binwright.models import clusters, effects, explain, metrics, training
 from binwright.models.boosting import MODEL_NAME, ModelSettings
-from binwright.models.split import HOLDOUT_FOLD, with_split
+from binwright.models.split import HOLDOUT_FOLD, Split
 from binwright.models.training import TrainingSet
 from binwright.operators import features, rankings, scoring
 from binwright.operators.history import History
@@ -27,7 +27,8 @@ TUNING_GRID = ((5, 3), (5, 5), (6, 3), (6, 5))
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table that the model learns from: each clean run with its bin, seed and pair statistics."""
-    rows = features.feature_table(_checked_history(spark, data_dir)).drop("run_key")
+    require_usable(input_table(spark, data_dir))
+    rows = features.feature_table(run_history(spark, data_dir)).drop("run_key")
     return tables.published(rows, output_path(spark, output_dir, "feature_table"))
 
 
@@ -46,9 +47,9 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_codes(input_table(spark, data_dir, "sweep_runs"))
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """The clean runs, divided repeatably into training and test rows and into five folds."""
-    return with_split(History.from_raw(input_table(spark, data_dir)).runs).select(*RUN_COLUMNS, "is_test", "fold")
+    return split.assign(keyed_history(spark, data_dir).runs).select(*RUN_COLUMNS, "is_test", "fold")
 
 
 def scorer_metrics(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
@@ -83,7 +84,7 @@ def cross_validation(spark: SparkSession, data_dir: str, settings: ModelSettings
         spark,
         [
             (fold, total, total - size, size, trials[fold].scores["r2"], trials[fold].scores["baseline_r2"], *spread)
-            for fold, size in sorted(data.fold_sizes.items())
+            for fold, size in data.fold_sizes.items()
         ],
         "fold int, total_rows bigint, train_rows bigint, test_rows bigint, "
         "r2 double, baseline_r2 double, cv_r2_mean double, cv_r2_std double",
@@ -133,7 +134,7 @@ def leak_free_model(spark: SparkSession, data_dir: str, settings: ModelSettings
 def recommend_seeds(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
     """For each priority bin, the five seeds, tried or not, that the trained model expects to gain most."""
     history = _checked_history(spark, data_dir)
-    model = training.train(TrainingSet.of(history, settings.random_state), settings)
+    model = training.train(TrainingSet.of(history, settings.split), settings)
     return scoring.recommend(history, rankings.priority_bins(history.bins), model, model.cv_std).select(
         "bin_name",
         "rank",
@@ -148,7 +149,7 @@ def recommend_seeds(spark: SparkSession, data_dir: str, settings: ModelSettings
 def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
     """For each recommended seed, how far each feature moved its prediction from that of the average run."""
     history = _checked_history(spark, data_dir)
-    data = TrainingSet.of(history, settings.random_state)
+    data = TrainingSet.of(history, settings.split)
     model, baseline = concurrently(spark, lambda: data.fit(settings), lambda: explain.average_run(data.rows))
     chosen = stage(scoring.recommend(history, rankings.priority_bins(history.bins), model))
     return explain.explain(chosen, ["bin_name", "rank", "seed"], model, baseline)
@@ -170,8 +171,9 @@ def bin_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_history(spark: SparkSession, data_dir: str) -> History:
-    return History.from_raw(require_usable(input_table(spark, data_dir)))
+    require_usable(input_table(spark, data_dir))
+    return keyed_history(spark, data_dir)
 
 
 def _training_set(spark: SparkSession, data_dir: str, settings: ModelSettings) -> TrainingSet:
-    return TrainingSet.of(_checked_history(spark, data_dir), settings.random_state)
+    return TrainingSet.of(_checked_history(spark, data_dir), settings.split)

@@ -21,8 +21,10 @@ SELECT rank AS target_order, bin_name,
        seed AS best_historical_seed,
        floor(historical_improvement * 1e4 + 0.500001) / 1e4 AS historical_improvement,
        recommendations,
-       recommendations[1].predicted_coverage_after AS simulated_coverage_after,
-       floor(simulated_coverage_after * times_executed * 1e1 + 0.500000001) / 1e1 AS simulated_new_hits
+       coalesce(recommendations[1].predicted_coverage_after,
+                floor(coverage_before * 1e4 + 0.500001) / 1e4) AS simulated_coverage_after,
+       floor(coalesce(recommendations[1].predicted_coverage_after * times_executed, hits) * 1e1 + 0.500000001) / 1e1
+           AS simulated_new_hits
 FROM priority_bins
 JOIN bin_profile USING (bin_name)
 JOIN best_historical_seed USING (bin_name)

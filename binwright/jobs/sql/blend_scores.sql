@@ -1,7 +1,8 @@
 -- Every seed scored on every bin by brute force, with the 0.7 and 0.3 blend.
 SELECT b.bin_name, s.seed,
        0.7 * s.avg_improvement + 0.3 * coalesce(seedbin_avg_improvement, 0) AS predicted_improvement,
-       least(greatest(avg_coverage_before + predicted_improvement, 0), 1) AS predicted_coverage_after,
+       CASE WHEN predicted_improvement IS NOT NULL
+            THEN least(greatest(avg_coverage_before + predicted_improvement, 0), 1) END AS predicted_coverage_after,
        predicted_improvement * avg_bin_weight AS weighted_score,
        1 - 0.05 / (1 + ln(1 + run_count)) AS confidence_score,
        seedbin_count IS NOT NULL AS tried_before

@@ -33,7 +33,8 @@ SELECT (SELECT {avg_coverage_before: floor(avg(coverage_before) * 1e4 + 0.500001
                      recommended_seed: seed,
                      predicted_improvement: floor(prediction * 1e4 + 0.500001) / 1e4,
                      predicted_coverage_after:
-                       floor(least(greatest(coverage + prediction, 0), 1) * 1e4 + 0.500001) / 1e4,
+                       CASE WHEN prediction IS NOT NULL
+                            THEN floor(least(greatest(coverage + prediction, 0), 1) * 1e4 + 0.500001) / 1e4 END,
                      confidence: 'High'} ORDER BY rank)
         FROM best WHERE rank <= 3) AS recommendations,
        (SELECT coalesce(list({seed: seed, avg_improvement: floor(seed_gain * 1e4 + 0.500001) / 1e4}

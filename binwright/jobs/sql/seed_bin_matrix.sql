@@ -1,5 +1,5 @@
 -- Each seed's mean improvement on the priority bins.
-SELECT seed, count(DISTINCT rank)::INT AS bins_tried,
+SELECT seed, (count(DISTINCT rank) FILTER (improvement IS NOT NULL))::INT AS bins_tried,
        avg(improvement) FILTER (rank = 1) AS bin_1,
        avg(improvement) FILTER (rank = 2) AS bin_2,
        avg(improvement) FILTER (rank = 3) AS bin_3,

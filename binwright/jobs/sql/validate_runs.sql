@@ -20,3 +20,4 @@ SELECT check_name, column_name, 'warning' AS severity, n,
        floor(100 * n / (SELECT count(*) FROM raw_runs) * 1e1 + 0.500000001) / 1e1 AS pct
 FROM counted
 WHERE n > 0
+UNION ALL SELECT 'empty', '*', 'fatal', 0, NULL WHERE NOT EXISTS (SELECT 1 FROM raw_runs)

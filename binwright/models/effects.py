@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binwright.defaults import RANDOM_STATE
-from binwright.models.split import with_split
+from binwright.models.split import Split
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
 from binwright.schema import NAMES
@@ -72,14 +71,14 @@ def adjusted_effects(pair_statistics: DataFrame, penalty: float = PENALTY) -> Da
 
 
 def unseen_pair_predictions(
-    pair_statistics: DataFrame, penalty: float = 1.0, tolerance: float = 3e-3, random_state: int = RANDOM_STATE
+    pair_statistics: DataFrame, penalty: float = 1.0, tolerance: float = 3e-3, split: Split = Split()
 ) -> DataFrame:
     """Every pair's improvement as predicted by effects fitted without the fifth marked ``is_test``.
 
     The tolerance is loose because it only has to be small against the error of a prediction.
     """
     observed = ("seedbin_count AS run_count", "seedbin_avg_improvement AS improvement")
-    pairs = with_split(pair_statistics.selectExpr(*NAMES, *observed), NAMES, random_state).drop("fold")
+    pairs = split.assign(pair_statistics.selectExpr(*NAMES, *observed), NAMES).drop("fold")
     known = pairs.where("NOT is_test").selectExpr(*NAMES, "improvement", "1L AS weight")
     return fit_effects(known, penalty, tolerance).transform(pairs)
 

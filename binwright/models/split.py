@@ -1,20 +1,24 @@
 """A repeatable division of rows into folds and a holdout."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binwright.defaults import RANDOM_STATE
+from binwright.defaults import FOLDS, RANDOM_STATE
 
-FOLDS = 5
 HOLDOUT_FOLD = 0
 
 
-def with_split(rows: DataFrame, keys: Sequence[str] = ("run_key",), random_state: int = RANDOM_STATE) -> DataFrame:
-    """Add ``is_test`` and ``fold`` from a hash of ``keys``, so that row order and partitioning do not matter.
+@dataclass(frozen=True)
+class Split:
+    """Equal ``folds``, one of which is also the holdout, so that a single fit serves it and cross-validation."""
 
-    The holdout is one of the folds, which lets a single fit serve both it and cross-validation.
-    """
-    fold = F.pmod(F.xxhash64(F.lit(random_state), *keys), F.lit(FOLDS)).cast("int")
-    return rows.withColumns({"is_test": fold == HOLDOUT_FOLD, "fold": fold})
+    folds: int = FOLDS
+    random_state: int = RANDOM_STATE
+
+    def assign(self, rows: DataFrame, keys: Sequence[str] = ("run_key",)) -> DataFrame:
+        """Add ``is_test`` and ``fold`` from a hash of ``keys``, so that row order and partitioning do not matter."""
+        fold = F.pmod(F.xxhash64(F.lit(self.random_state), *keys), F.lit(self.folds)).cast("int")
+        return rows.withColumns({"is_test": fold == HOLDOUT_FOLD, "fold": fold})

@@ -10,10 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binwright.defaults import RANDOM_STATE
 from binwright.models.boosting import ImprovementModel, ModelSettings
 from binwright.models.metrics import errors, r_squared
-from binwright.models.split import FOLDS, HOLDOUT_FOLD, with_split
+from binwright.models.split import HOLDOUT_FOLD, Split
 from binwright.operators.features import FEATURES, feature_table, with_features, with_untried_defaults
 from binwright.operators.history import History
 from binwright.operators.statistics import PAIR_MEANS
@@ -53,27 +52,26 @@ class TrainingSet:
         self.rows = stage(rows.repartition(partitions, "run_key").sortWithinPartitions("run_key").select(*kept))
 
     @classmethod
-    def of(cls, history: History, random_state: int = RANDOM_STATE) -> "TrainingSet":
+    def of(cls, history: History, split: Split = Split()) -> "TrainingSet":
         """The feature table of a history, ready for fitting."""
         rows, sizes = concurrently(
-            history.spark,
-            lambda: with_split(feature_table(history), random_state=random_state),
-            lambda: fold_sizes(with_split(history.runs, random_state=random_state)),
+            history.spark, lambda: split.assign(feature_table(history)), lambda: fold_sizes(history.runs, split)
         )
         return cls(rows, sizes)
 
     def fit(self, settings: ModelSettings, test_fold: int = HOLDOUT_FOLD) -> ImprovementModel:
         """A model of all rows outside one fold."""
-        if self.total_rows == self.fold_sizes.get(test_fold, 0):
+        if self.total_rows == self.fold_sizes[test_fold]:
             raise TooFewRunsError(f"None of the {self.total_rows} runs is left for training.")
         return ImprovementModel.fit(self.rows.where(F.col("fold") != test_fold), settings)
 
     def trials(self, attempts: Sequence[tuple[ModelSettings, int]]) -> list[Trial]:
         """Fit and score one model for each setting and test fold, side by side."""
         for _, fold in attempts:
-            if fold not in self.fold_sizes:
+            if not self.fold_sizes[fold]:
                 which = "The test set" if fold == HOLDOUT_FOLD else f"Fold {fold}"
-                raise TooFewRunsError(f"{which} is empty: {self.total_rows} runs are too few for {FOLDS} folds.")
+                folds = len(self.fold_sizes)
+                raise TooFewRunsError(f"{which} is empty: {self.total_rows} runs are too few for {folds} folds.")
         return concurrently(self.spark, *(partial(self._trial, *attempt) for attempt in attempts))
 
     def _trial(self, settings: ModelSettings, test_fold: int) -> Trial:
@@ -83,17 +81,18 @@ class TrainingSet:
         return Trial(model, predicted.agg(*errors(), baseline).first().asDict())
 
 
-def fold_sizes(runs: DataFrame) -> dict[int, int]:
-    """The number of runs in each fold that has any."""
-    folds = runs.groupBy("fold").agg(F.count("*").alias("runs"), F.count("improvement").alias("labelled")).collect()
+def fold_sizes(runs: DataFrame, split: Split) -> dict[int, int]:
+    """The number of runs in each fold, in fold order."""
+    counts = (F.count("*").alias("runs"), F.count("improvement").alias("labelled"))
+    folds = split.assign(runs).groupBy("fold").agg(*counts).collect()
     if any(fold.labelled < fold.runs for fold in folds):
         raise TooFewRunsError("A coverage column has no values, so there is no improvement to learn from.")
-    return {fold.fold: fold.runs for fold in folds}
+    return dict.fromkeys(range(split.folds), 0) | {fold.fold: fold.runs for fold in folds}
 
 
 def cross_validate(data: TrainingSet, settings: ModelSettings = ModelSettings()) -> list[Trial]:
     """One trial per fold, in fold order."""
-    return data.trials([(settings, fold) for fold in range(FOLDS)])
+    return data.trials([(settings, fold) for fold in data.fold_sizes])
 
 
 def stability(folds: Sequence[Trial]) -> dict[str, float | None]:
@@ -128,9 +127,11 @@ def leak_free_predictions(history: History, settings: ModelSettings = ModelSetti
     While fitting, a run is also left out of its own pair's statistics. The trees thus meet pairs as
     they will on new runs, untried ones included, and cannot read the label off a pair that ran once.
     """
-    runs = with_split(history.runs, random_state=settings.random_state)
+    runs = settings.split.assign(history.runs)
     known = History(runs.where("NOT is_test"))
-    tables, sizes = concurrently(history.spark, lambda: known.statistics(with_codes=True), lambda: fold_sizes(runs))
+    tables, sizes = concurrently(
+        history.spark, lambda: known.statistics(with_codes=True), lambda: fold_sizes(history.runs, settings.split)
+    )
     rows = with_features(runs, *tables)
     model = TrainingSet(_without_own_run(rows.where("NOT is_test")), sizes).fit(settings)
     return model.transform(rows)

@@ -1,6 +1,6 @@
 """A stored table of pair statistics that takes in one day's delivery of runs at a time."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,16 @@ class PairStatisticsStore:
         self.table.apply(day.toordinal(), _daily_totals(delivery.where(utc_date("received_at") == day)))
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Merge in each day of a feed that has not been applied. The feed is scanned once for all of them."""
-        applied = [date.fromordinal(part.number) for part in self.table.parts]
-        pending = feed.where(~utc_date("received_at").isin(applied)) if applied else feed
-        totals = stage(_daily_totals(pending).hint("rebalance", "day"), partition_by=["day"])
-        for (day,) in sorted(totals.select("day").distinct().collect()):
-            self.table.apply(day.toordinal(), totals.where(F.col("day") == day))
+        """Merge in each day of a feed that has not been applied. Their runs are read in one scan."""
+        received = utc_date("received_at")
+        delivered = (day for (day,) in feed.select(received).distinct().collect())
+        days = [day for day in delivered if not self.table.has(day.toordinal())]
+        if days:
+            # The comparison of instants reaches the scan, which can then skip the files of earlier days.
+            since = datetime.combine(min(days), time.min, UTC)
+            pending = feed.where((F.col("received_at") >= since) & received.isin(days))
+            totals = stage(_daily_totals(pending).hint("rebalance", "day"), partition_by=["day"])
+            self.table.apply_all({day.toordinal(): totals.where(F.col("day") == day) for day in days})
 
     def read(self) -> DataFrame:
         """Each pair's run count, its means over the values present, and its first and last delivery."""

@@ -24,6 +24,7 @@ from binwright.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_EMBEDDED_ROWS = 5000
+MAX_CONCURRENT_ACTIONS = 8
 
 _lock = threading.Lock()
 _scratch_roots: dict[tuple[str, str], str] = {}
@@ -98,7 +99,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that one fills the other's idle cores."""
     inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the library."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Stored runs grow about fourfold in a shuffle.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``.
@@ -26,6 +32,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input, unless the user chose a number. Spark merges small ones."""
+    wanted = min(math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
+    is_open = spark.conf.get(INITIAL_PARTITIONS_SETTING, None) is None
+    if is_open and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, wanted)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

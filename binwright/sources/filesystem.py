@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match a glob pattern."""
+    store, location = locate(spark, pattern)
+    return sum(store.getContentSummary(status.getPath()).getLength() for status in store.globStatus(location) or ())
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder."""
     store, location = locate(spark, path)

@@ -1,25 +1,26 @@
 """Stored tables: folders of ordinary Spark outputs, one per numbered write.
 
-A write counts once Spark has put its ``_SUCCESS`` marker, so a job that stops halfway leaves the
+A write counts once its ``_SUCCESS`` marker is there, so a job that stops halfway leaves the
 table as it was. Nothing is ever changed in place or deleted; a table has one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from binwright.plans.staging import concurrently
 from binwright.sources import filesystem
 
 MARKER = "_SUCCESS"
 # Writes that add to a table instead of replacing it.
-_ACCUMULATING_KINDS = ("load", "rows", "full", "changes")
+_ACCUMULATING_KINDS = ("load", "rows", "changes")
 _PART_NAME = re.compile(r".*/(-?\d+)-[0-9a-f]{8}\.([a-z]+)$")
 
 
@@ -50,7 +51,7 @@ def next_version(spark: SparkSession, table: str, kind: str) -> Part:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Commit a version that was written in several steps."""
+    """Commit a write."""
     filesystem.write_text(spark, f"{folder}/{MARKER}", "")
 
 
@@ -63,12 +64,19 @@ def current_version(spark: SparkSession, table: str) -> Part:
 
 
 def superseded(spark: SparkSession, table: str) -> list[str]:
-    """The folders of a published table's earlier versions, which its owner may remove once no job reads them."""
-    return [part.path for part in finished_parts(spark, table)[:-1] if part.kind not in _ACCUMULATING_KINDS]
+    """The folders that later writes have replaced, which a table's owner may remove once no job reads them."""
+    parts = finished_parts(spark, table)
+    return [part.path for part in parts[: _last_whole(parts)]]
+
+
+def _last_whole(parts: Sequence[Part]) -> int:
+    """The place of the newest write that holds a whole table; 0 if there is none."""
+    return max((place for place, part in enumerate(parts) if part.kind not in _ACCUMULATING_KINDS), default=0)
 
 
 def _write(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str) -> None:
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """Write without committing."""
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.options(**options).partitionBy(*partition_by).save(path, file_format)
 
 
@@ -78,6 +86,7 @@ def publish(
     """Replace a table's content in one step, and return the folder that now holds it."""
     version = next_version(frame.sparkSession, table, file_format)
     _write(frame, version.path, file_format, partition_by, **options)
+    mark_finished(frame.sparkSession, version.path)
     return version.path
 
 
@@ -110,14 +119,19 @@ class _BatchTable:
         return finished_parts(self.spark, self.path)
 
     def has(self, number: int) -> bool:
-        """Whether a batch has been applied."""
+        """Whether a batch has been applied. Those before the oldest folder were, if that is a full copy."""
+        if self.parts and self.parts[0].kind == "full" and number <= self.parts[0].number:
+            return True
         return any(part.number == number for part in reversed(self.parts))
 
-    def _commit(self, number: int, kind: str, rows: DataFrame) -> None:
-        earlier = self.parts
-        part = new_part(self.path, number, kind)
-        _write(rows.select(*self.schema.names), part.path, "parquet")
-        earlier.append(part)
+    def _add(self, kind: str, batches: Mapping[int, DataFrame]) -> None:
+        """Write batches side by side and commit them oldest first, so that a stop leaves no gap."""
+        committed = self.parts
+        parts = {new_part(self.path, number, kind): rows.select(*self.schema.names) for number, rows in batches.items()}
+        concurrently(self.spark, *(partial(_write, rows, part.path, "parquet") for part, rows in parts.items()))
+        for part in sorted(parts):
+            mark_finished(self.spark, part.path)
+            committed.append(part)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
@@ -129,7 +143,7 @@ class AppendTable(_BatchTable):
     def apply(self, number: int, rows: DataFrame) -> None:
         """Append a batch, unless it is there already."""
         if not self.has(number):
-            self._commit(number, "rows", rows)
+            self._add("rows", {number: rows})
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -158,18 +172,16 @@ class UpsertTable(_BatchTable):
 
     def apply(self, number: int, rows: DataFrame) -> None:
         """Update known keys and insert new ones from a batch with one row per key, unless applied before."""
-        if self.has(number):
-            return
-        live = self._live_parts()
-        if live and number < live[-1].number:
-            raise ValueError(f"Batch {number} comes after batch {live[-1].number} was applied to {self.path}.")
-        if not live:
-            self._commit(number, "full", rows)
-        elif len(live) <= self.max_changes:
-            self._commit(number, "changes", rows)
-        else:
-            newest = rows.selectExpr(*self.schema.names, f"{number}L AS _batch")
-            self._commit(number, "full", self.combine(self._scan_numbered(live).unionByName(newest)))
+        self.apply_all({number: rows})
+
+    def apply_all(self, batches: Mapping[int, DataFrame]) -> None:
+        """Apply a backlog of batches, by number."""
+        new = {number: rows for number, rows in batches.items() if not self.has(number)}
+        if new and self.parts and min(new) < self.parts[-1].number:
+            raise ValueError(f"Batch {min(new)} comes after batch {self.parts[-1].number} was applied to {self.path}.")
+        self._add("changes", new)
+        if len(self._live_parts()) > 1 + self.max_changes:
+            self._add("full", {self.parts[-1].number: self.read()})
 
     def read(self) -> DataFrame:
         """The present row of every key."""
@@ -179,8 +191,8 @@ class UpsertTable(_BatchTable):
         return self.combine(self._scan_numbered(live)).select(*self.schema.names)
 
     def _live_parts(self) -> list[Part]:
-        last_full = max((index for index, part in enumerate(self.parts) if part.kind == "full"), default=0)
-        return self.parts[last_full:]
+        """The last full copy, which sorts after the batch whose number it shares, and the changes since."""
+        return self.parts[_last_whole(self.parts) :]
 
     def _scan_numbered(self, parts: Sequence[Part]) -> DataFrame:
         number = F.regexp_extract("_metadata.file_path", r"/(-?\d+)-[^/]+/[^/]+$", 1)

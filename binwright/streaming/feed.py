@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from binwright.operators.feed import FEED_COLUMNS, typed_feed
 from binwright.operators.validation import require_columns
-from binwright.plans.skew import thin_copies
+from binwright.plans.skew import SPLIT_BYTES, thin_copies
 from binwright.plans.staging import staging_scope
 from binwright.schema import MEASURES
 from binwright.session import is_local
@@ -37,8 +37,8 @@ _starting = threading.Lock()
 class FeedStream:
     """One consumer of the Parquet files at ``source``, with its progress and tables in ``folder``.
 
-    Each call works off whatever has arrived since the last one, in batches of ``files_per_batch``,
-    and then returns. A call that was stopped is resumed by making it again.
+    Each call works off whatever has arrived since the last one, in batches of ``files_per_batch`` or
+    else of one split per core, and then returns. A call that was stopped is resumed by making it again.
     """
 
     spark: SparkSession
@@ -59,6 +59,8 @@ class FeedStream:
         reader = self.spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * self.spark.sparkContext.defaultParallelism)
         return typed_feed(reader.parquet(path))
 
     def runs(self) -> DataFrame:

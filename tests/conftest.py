@@ -7,10 +7,17 @@ from binwright.session import build_session
 from tests import samples
 from tests.support import session_options, shrunk_limits
 
+# Thousands of tiny jobs never run long enough to repay the JVM's optimizing compiler.
+SMALL_JOB_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SMALL_JOB_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -94,7 +94,9 @@ def stated(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over the tables in a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            # Without the option, DuckDB concludes from a file's minimum and maximum that it holds no NaN.
+            database.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(path.stem)
         return pa.table(database.sql(sql.statement(name)))
 
 

@@ -31,17 +31,17 @@ def arrive(folder: Path, number: int, rows: list[tuple]) -> str:
 @pytest.fixture(scope="module")
 def stop_after_next_write():
     """A set of output folders. The next batch written under one of them succeeds and then stops its stream."""
-    doomed, lock, write = set(), threading.Lock(), tables._write
+    doomed, lock, commit = set(), threading.Lock(), tables.mark_finished
 
-    def write_and_stop(frame, path, *arguments, **options):
-        write(frame, path, *arguments, **options)
+    def commit_and_stop(spark, path):
+        commit(spark, path)
         with lock:
-            if struck := {folder for folder in doomed if path.startswith(folder)}:
+            if struck := {folder for folder in set(doomed) if path.startswith(folder)}:
                 doomed.difference_update(struck)
                 raise RuntimeError("The test stops the stream here.")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "_write", write_and_stop)
+        patch.setattr(tables, "mark_finished", commit_and_stop)
         yield doomed
 
 

@@ -46,7 +46,8 @@ def test_upserts_keep_the_newest_row_through_replays_and_compaction(spark, tmp_p
 
     for number in (0, 1, 1, 2, 3, 0):
         table().apply(number, pairs(("shared", number), (f"own{number}", None)))
-    assert [part.kind for part in table().parts] == ["full", "changes", "full", "changes"]
+    assert [part.kind for part in table().parts] == ["changes", "changes", "changes", "full", "changes"]
+    assert tables.superseded(spark, str(tmp_path)) == [part.path for part in table().parts[:3]]
     assert tuples_of(table().read()) == [*((f"own{number}", None) for number in range(4)), ("shared", 3)]
 
 
