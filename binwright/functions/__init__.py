@@ -1 +1,5 @@
-"""Column expressions shared by all jobs. They use built-in functions only, so they stay in generated code."""
+"""Column expressions shared by all jobs. They use built-in functions only, so they stay in generated code.
+
+Columns cannot be built before Spark has started, so the library's fixed rules are functions, not constants.
+The larger ones are cached, because every step of building a column is a call into the JVM.
+"""

@@ -31,9 +31,8 @@ def rounded(value: ColumnOrName, digits: int = 4) -> Column:
 
     The tolerance keeps a mean that is exactly a half on paper from flipping with summation order.
     """
-    value, scale = as_column(value), 10.0**digits
-    scaled = value * scale
-    return F.when(F.abs(scaled) < 1e15, F.floor(scaled + (0.5 + 1e-10 * scale)) / scale).otherwise(value)
+    scale = 10.0**digits
+    return _unsigned_zero(F.rint(as_column(value) * scale + 1e-10 * scale) / scale)
 
 
 def comparable(value: ColumnOrName) -> Column:
@@ -53,7 +52,7 @@ def above(value: ColumnOrName, threshold: Column | float) -> Column:
 
 def lowest_first(value: ColumnOrName) -> Column:
     """An ascending sort key that compares at nine decimals and puts nulls last."""
-    return F.coalesce(0.0 + comparable(value), F.lit(math.inf))
+    return F.coalesce(_unsigned_zero(comparable(value)), F.lit(math.inf))
 
 
 def highest_first(value: ColumnOrName) -> Column:
@@ -64,3 +63,8 @@ def highest_first(value: ColumnOrName) -> Column:
 def spread(value: ColumnOrName) -> Column:
     """An aggregate: the sample standard deviation, or 0 for a single value."""
     return F.coalesce(F.stddev_samp(value), F.lit(0.0))
+
+
+def _unsigned_zero(value: Column) -> Column:
+    """Turn -0.0 into 0.0."""
+    return value + 0.0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from binwright.jobs.folders import input_table, output_path
 from binwright.operators import audits, validation
+from binwright.plans.skew import use_all_cores
 from binwright.plans.staging import concurrently
 from binwright.schema import RUN_COLUMNS
 from binwright.sources import deliveries, readers, tables
@@ -40,7 +41,7 @@ def validate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_run_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the history as CSV, JSON Lines and Parquet, load each back, and profile it to show nothing was lost."""
-    runs = validation.typed_runs(input_table(spark, data_dir))
+    runs = use_all_cores(validation.typed_runs(input_table(spark, data_dir)), *RUN_COLUMNS)
 
     def round_trip(file_format: str) -> DataFrame:
         folder = readers.export_runs(runs, output_path(spark, output_dir, f"runs_{file_format}"), file_format)

@@ -14,6 +14,7 @@ those of all runs, come from histograms.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,7 @@ class Medians(NamedTuple):
     overall: dict[str, float | None]
 
 
+@cache
 def repaired_measures(fill_missing_hits: bool = False) -> dict[str, Column]:
     """Each measure after rules 2 and 3. They look at one row at a time, so they suit streams too.
 
@@ -59,6 +61,7 @@ def repaired_measures(fill_missing_hits: bool = False) -> dict[str, Column]:
     }
 
 
+@cache
 def normalized_names() -> dict[str, Column]:
     """Both names after rule 5."""
     return {name: normalized(name) for name in NAMES}
@@ -87,7 +90,7 @@ def clean_with(runs: DataFrame, measures: Mapping[str, Column], notes: Mapping[s
         rows = skew.lookup(rows, large, ["_large_bin"])
 
     def filled(name: str) -> Column:
-        large_fill = [f"_large.{name}_median"] if has_large else []
+        large_fill = [f"_large.{name}"] if has_large else []
         return F.coalesce(name, f"_{name}_fill", *large_fill, double(overall[name])).alias(name)
 
     return rows.select(*NAMES, *map(filled, measures), *map(quoted, kept))
@@ -107,7 +110,7 @@ def fill_medians(raw: DataFrame) -> Medians:
             *(F.sort_array(F.collect_list(F.when(is_ordinary, F.col(name)))).alias(name) for name in MEASURES),
         )
         .join(large.withColumnRenamed("_large_bin", "bin_name"), "bin_name", "left")
-        .withColumns({f"{name}_median": F.coalesce(f"_large.{name}_median", _middle_of(name)) for name in MEASURES})
+        .withColumns({f"{name}_median": F.coalesce(f"_large.{name}", _middle_of(name)) for name in MEASURES})
     )
     return Medians(by_bin.drop("_large", *MEASURES), overall)
 
@@ -165,15 +168,15 @@ def _stage_distinct(
 
 
 def _histogram_medians(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
-    """The medians of each ``_large_bin`` as a struct ``_large``, and those of all rows."""
+    """The medians of each ``_large_bin`` as a map ``_large``, and those of all rows."""
     scopes = F.array(F.lit(_ALL_RUNS_SCOPE), F.concat(F.lit(_BIN_SCOPE_PREFIX), "_large_bin"))
     scoped = rows.select(F.explode(scopes).alias("scope"), *measures).where("scope IS NOT NULL")
     medians, scope = exact_medians(scoped, "scope", measures), F.col("scope")
     overall = medians.where(scope == _ALL_RUNS_SCOPE).first()
     large = medians.where(scope != _ALL_RUNS_SCOPE).select(
-        F.substr(scope, F.lit(len(_BIN_SCOPE_PREFIX) + 1)).alias("_large_bin"), F.struct("*").alias("_large")
+        F.substr(scope, F.lit(len(_BIN_SCOPE_PREFIX) + 1)).alias("_large_bin"), F.col("medians").alias("_large")
     )
-    return large, {name: overall[f"{name}_median"] if overall else None for name in measures}
+    return large, {name: overall.medians.get(name) if overall else None for name in measures}
 
 
 def _middle_of(ordered: str) -> Column:

@@ -9,12 +9,14 @@ from binwright.operators.cleaning import normalized_names, repaired_measures
 from binwright.operators.rankings import by_priority
 from binwright.operators.statistics import with_metrics
 from binwright.operators.validation import require_columns, typed_runs
-from binwright.plans.ordering import running_totals
-from binwright.plans.staging import stage
+from binwright.plans.ordering import top_per_group
+from binwright.plans.staging import stage, stage_small
 from binwright.schema import RUN_COLUMNS
 
 FEED_COLUMNS = ("run_id", "finished_at", "received_at", *RUN_COLUMNS)
 
+_BIN_DAY = ["run_day", "bin_name"]
+
 
 def typed_feed(feed: DataFrame) -> DataFrame:
     """Every delivery, with typed run columns and nothing repaired."""
@@ -34,16 +36,25 @@ def feed_runs(feed: DataFrame) -> DataFrame:
 
 def daily_priority_bins(new_runs: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """The priority bins of each UTC day, with their rank among all bins on the day before."""
-    daily = (
+    daily = stage(
         new_runs.where("finished_at IS NOT NULL AND weighted_priority IS NOT NULL")
         .groupBy(utc_date("finished_at").alias("run_day"), "bin_name")
         .agg(F.count("*").alias("run_count"), F.avg("weighted_priority").alias("avg_weighted_priority"))
     )
-    ranked, rank = stage(running_totals(stage(daily), by_priority(), {"rank": F.lit(1)}, by=["run_day"])), F.col("rank")
-    day_before = ranked.select(F.date_add("run_day", 1).alias("run_day"), "bin_name", rank.alias("previous_rank"))
+    leaders = stage_small(top_per_group(daily, ["run_day"], by_priority(), count))
+    return leaders.join(_previous_ranks(leaders, daily), _BIN_DAY, "left").select(
+        "run_day", "rank", "bin_name", "run_count", "avg_weighted_priority", "previous_rank"
+    )
+
+
+def _previous_ranks(leaders: DataFrame, daily: DataFrame) -> DataFrame:
+    """A leader's rank on the day before is the number of bins that stood no lower, so no day is sorted."""
+    standing = F.struct(*by_priority()).alias("standing")
+    day_before = daily.select(F.date_add("run_day", 1).alias("run_day"), "bin_name", standing)
+    wanted = stage_small(day_before.join(leaders, _BIN_DAY, "left_semi"))
     return (
-        ranked.where(rank <= count)
-        .withColumn("rank", rank.cast("int"))
-        .join(day_before, ["run_day", "bin_name"], "left")
-        .select("run_day", "rank", "bin_name", "run_count", "avg_weighted_priority", "previous_rank")
+        day_before.select("run_day", F.col("standing").alias("rival"))
+        .join(wanted, "run_day")
+        .groupBy(*_BIN_DAY)
+        .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )

@@ -1,6 +1,7 @@
 """Metrics of each clean run, and one aggregate per grain: bin, seed, pair and the whole history."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,27 +56,31 @@ PAIR_MEANS = {name: column for name, (function, column) in PAIR_STATISTICS.items
 
 def aggregates(statistics: Statistics) -> list[Column]:
     """Some statistics as arguments for ``agg``."""
-    return [function(column).alias(name) for name, (function, column) in statistics.items()]
+    return [_aggregate(name, *source) for name, source in statistics.items()]
 
 
-def with_metrics(runs: DataFrame) -> DataFrame:
-    """Add each repaired run's improvement, gap, priority, hit rates and efficiency."""
+@cache
+def run_metrics() -> dict[str, Column]:
+    """A repaired run's improvement, gap, priority, hit rates and efficiency."""
     before, weight = F.col("coverage_before"), F.col("bin_weight")
     hits, executions = F.col("hits"), F.col("times_executed")
     improvement, gap, hit_rate = F.col("coverage_after") - before, 1 - before, clamp(hits / executions)
-    return runs.withColumns(
-        {
-            "improvement": improvement,
-            "coverage_gap": gap,
-            "weighted_priority": gap * weight,
-            "hit_rate_computed": hit_rate,
-            "hit_rate_consistency": 1 - F.abs(before - hit_rate),
-            "execution_efficiency": improvement / executions,
-            "relative_gain": F.when(before > 0, F.try_divide(improvement, before)).otherwise(0.0),
-            "weighted_improvement": improvement * weight,
-            "total_hit_rate": clamp(hits / at_least("total", 1.0)),
-        }
-    )
+    return {
+        "improvement": improvement,
+        "coverage_gap": gap,
+        "weighted_priority": gap * weight,
+        "hit_rate_computed": hit_rate,
+        "hit_rate_consistency": 1 - F.abs(before - hit_rate),
+        "execution_efficiency": improvement / executions,
+        "relative_gain": F.when(before > 0, F.try_divide(improvement, before)).otherwise(0.0),
+        "weighted_improvement": improvement * weight,
+        "total_hit_rate": clamp(hits / at_least("total", 1.0)),
+    }
+
+
+def with_metrics(runs: DataFrame) -> DataFrame:
+    """Add the metrics to repaired runs."""
+    return runs.withColumns(run_metrics())
 
 
 def bin_statistics(runs: DataFrame) -> DataFrame:
@@ -88,6 +93,7 @@ def bin_report(bins: DataFrame) -> DataFrame:
     return bins.select("bin_name", *BIN_REPORT)
 
 
+@cache
 def typical_run() -> list[Column]:
     """A bin's mean run, from its statistics. The priority is a product of means, unlike that of the bin report."""
     gap = 1 - F.col("avg_coverage_before")
@@ -144,3 +150,8 @@ def summary(runs: DataFrame, bins: DataFrame, seeds: DataFrame) -> DataFrame:
         seeds.agg(F.count("*")).scalar().alias("total_seeds"),
         *totals.columns[1:],
     )
+
+
+@cache
+def _aggregate(name: str, function: Callable[[str], Column], column: str) -> Column:
+    return function(column).alias(name)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from binwright.functions.columns import double, quoted, struct_of
 from binwright.functions.numeric import rounded
 from binwright.plans.staging import small_frame
-from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
+from binwright.schema import NAMES, RUN_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ class UnusableRunsError(ValueError):
     """The runs have a fatal finding: a required column is missing, or there are no rows."""
 
 
+@cache
 def value_checks() -> Checks:
     """The checks on values that are present."""
     return {
@@ -35,6 +37,7 @@ def value_checks() -> Checks:
     }
 
 
+@cache
 def missing_checks() -> Checks:
     """The checks for a missing value in each run column."""
     return {("missing", name): F.isnull(name) for name in RUN_COLUMNS}
@@ -63,12 +66,9 @@ def require_usable(raw: DataFrame) -> DataFrame:
 def typed_runs(raw: DataFrame) -> DataFrame:
     """The run columns, found by name, as text and doubles with null for NaN; then any extra columns."""
     require_columns(raw)
-    written, null = {name.lower(): quoted(name) for name in raw.columns}, double(None)
-    return raw.select(
-        *(F.col(written[name]).cast("string").alias(name) for name in NAMES),
-        *(F.nanvl(F.col(written[name]).cast("double"), null).alias(name) for name in MEASURES),
-        *(quoted(name) for name in raw.columns if name.lower() not in RUN_COLUMNS),
-    )
+    written = {name.lower(): name for name in raw.columns}
+    extras = (quoted(name) for name in raw.columns if name.lower() not in RUN_COLUMNS)
+    return raw.select(*(_typed(written[name]) for name in RUN_COLUMNS), *extras)
 
 
 def count_copies(runs: DataFrame) -> DataFrame:
@@ -108,6 +108,12 @@ def row_findings() -> Column:
     return F.array_compact(F.array(*(F.when(checks[check], ":".join(check)) for check in sorted(checks))))
 
 
+@cache
+def _typed(written: str) -> Column:
+    name, column = written.lower(), F.col(written)
+    return (column.cast("string") if name in NAMES else F.nanvl(column.cast("double"), double(None))).alias(name)
+
+
 def _tally(runs: DataFrame, by: Sequence[str], copies: Column, distinct_rows: Column) -> DataFrame:
     counts = {check: F.sum(F.when(failed, copies)) for check, failed in (value_checks() | missing_checks()).items()}
     counts["duplicate_rows", "*"] = F.sum(copies) - distinct_rows

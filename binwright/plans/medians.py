@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from binwright.functions.columns import struct_of
 from binwright.functions.numeric import clamp
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage_small
@@ -23,22 +24,20 @@ _LOWEST_LOGARITHM = -1100
 
 
 def exact_medians(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per never-null ``key``: ``<column>_median`` and ``<column>_count`` of the non-null values."""
+    """Per never-null ``key``, the ``medians`` of those columns that have values, as a map by column name."""
     values = frame
     for resolution in _RESOLUTIONS:
-        middles = stage_small(_middle_buckets(values, key, columns, resolution))
+        middles = stage_small(_middle_ranges(values, key, columns, resolution))
         if middles.where("NOT settled").isEmpty():
             break
-        narrowed = (clamp(name, F.col(f"{name}_low"), F.col(f"{name}_high")).alias(name) for name in columns)
+        ranges = F.col("ranges")
+        narrowed = (clamp(name, ranges[name]["low"], ranges[name]["high"]).alias(name) for name in columns)
         values = lookup(frame, middles, [key], rows="most_values").select(key, *narrowed)
-    return middles.select(
-        key,
-        *(_halfway(F.col(f"{name}_low"), F.col(f"{name}_high")).alias(f"{name}_median") for name in columns),
-        *(F.zeroifnull(f"{name}_count").alias(f"{name}_count") for name in columns),
-    )
+    return middles.select(key, F.transform_values("ranges", _halfway).alias("medians"))
 
 
-def _halfway(low: Column, high: Column) -> Column:
+def _halfway(_name: Column, middle: Column) -> Column:
+    low, high = middle["low"], middle["high"]
     return F.when(low == high, low).otherwise(low / 2 + high / 2)
 
 
@@ -50,8 +49,8 @@ def _bucket(resolution: float | None) -> Column:
     return F.zeroifnull(F.signum(value) * F.rint((F.log2(F.abs(value)) - _LOWEST_LOGARITHM) * resolution))
 
 
-def _middle_buckets(values: DataFrame, key: str, columns: Sequence[str], resolution: float | None) -> DataFrame:
-    """Per key and column, the range of the one or two buckets that hold the middle values."""
+def _middle_ranges(values: DataFrame, key: str, columns: Sequence[str], resolution: float | None) -> DataFrame:
+    """Per key, the ``ranges`` by column of the one or two buckets that hold the middle values."""
     histogram = (
         values.select(key, F.posexplode(F.array(*columns)).alias("slot", "value"))
         .where("value IS NOT NULL")
@@ -65,13 +64,14 @@ def _middle_buckets(values: DataFrame, key: str, columns: Sequence[str], resolut
             "count": F.sum("held").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     ).where("2 * through >= count AND 2 * (through - held) <= count")
-    low, high, count = F.col("low"), F.col("high"), F.col("count")
-    ranges = []
-    for slot, name in enumerate(columns):
-        own = F.col("slot") == slot
-        ranges += [
-            F.min(F.when(own, low)).alias(f"{name}_low"),
-            F.max(F.when(own, high)).alias(f"{name}_high"),
-            F.max(F.when(own, count)).alias(f"{name}_count"),
-        ]
-    return middle.groupBy(key).agg(F.bool_and(low == high).alias("settled"), F.max(count).alias("most_values"), *ranges)
+    by_column = middle.groupBy(key, "slot").agg(
+        struct_of(low=F.min("low"), high=F.max("high")).alias("range"),
+        F.bool_and(F.expr("low = high")).alias("settled"),
+        F.max("count").alias("count"),
+    )
+    entry = F.struct(F.get(F.lit(list(columns)), F.col("slot")), "range")
+    return by_column.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("ranges"),
+        F.bool_and("settled").alias("settled"),
+        F.max("count").alias("most_values"),
+    )

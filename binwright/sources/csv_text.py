@@ -1,9 +1,11 @@
 """Runs from the text of CSV files, each with a header and a column order of its own."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binwright.functions.columns import any_of
+from binwright.functions.columns import any_of, quoted
 from binwright.schema import EXPORT_COLUMNS, MEASURES, NAMES, RUN_COLUMNS
 
 # Field values that spreadsheets and data tools write for "no value".
@@ -35,8 +37,10 @@ _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _DECIMAL = r"\A[ \t]*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*\z"
 
 
-def null_if_token(field: Column) -> Column:
-    """A field's text, or null if it is a null token."""
+@cache
+def null_if_token(name: str) -> Column:
+    """A text column with null in place of every null token."""
+    field = F.col(quoted(name))
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
@@ -66,7 +70,7 @@ def records(opened: DataFrame) -> DataFrame:
         _lines(opened)
         .withColumn("fields", _fields(record))
         .withColumns(written)
-        .withColumns({name: null_if_token(F.col(name)) for name in RUN_COLUMNS})
+        .withColumns({name: null_if_token(name) for name in RUN_COLUMNS})
         .select(
             "file_path",
             (F.col("index") + 1).cast("string").alias("row_label"),

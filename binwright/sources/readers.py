@@ -6,7 +6,6 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.functions.columns import quoted
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
 from binwright.sources import deliveries, tables, workbooks
 from binwright.sources.csv_text import null_if_token
@@ -60,7 +59,7 @@ def export_runs(runs: DataFrame, table: str, file_format: str) -> str:
 
 
 def _without_null_tokens(fields: DataFrame) -> DataFrame:
-    return fields.select(*(null_if_token(F.col(quoted(name))).alias(name) for name in fields.columns))
+    return fields.select(*(null_if_token(name).alias(name) for name in fields.columns))
 
 
 def _holds_json_lines(spark: SparkSession, path: str) -> bool:

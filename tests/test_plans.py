@@ -37,9 +37,8 @@ def test_medians_are_exact_however_close_or_extreme_the_values(spark):
     rows = [(key, value) for key, values in groups.items() for value in values]
     frame = small_frame(spark, rows, "k string, v double")
     present = {key: [value for value in values if value is not None] for key, values in groups.items()}
-    assert tuples_of(exact_medians(frame, "k", ["v"])) == sorted(
-        (key, statistics.median(values), len(values)) for key, values in present.items()
-    )
+    expected = {key: {"v": statistics.median(values)} for key, values in present.items()}
+    assert dict(exact_medians(frame, "k", ["v"]).collect()) == expected
 
 
 def test_numbering_has_no_gaps_across_partitions(skewed, many_partitions):
