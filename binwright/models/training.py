@@ -1,6 +1,5 @@
 """Fitting, cross-validating and tuning the improvement model."""
 
-import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import replace
@@ -19,9 +18,6 @@ from binwright.operators.statistics import PAIR_MEANS
 from binwright.plans.staging import concurrently, stage
 from binwright.schema import RUN_COLUMNS
 
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 1_000_000
-
 
 class TooFewRunsError(ValueError):
     """The runs cannot be divided into the training and test rows that a model needs."""
@@ -35,21 +31,14 @@ class Trial(NamedTuple):
 
 
 class TrainingSet:
-    """Feature rows divided into folds.
-
-    The rows are stored in an order fixed by their keys. Boosting samples rows by position, so this
-    makes fits repeatable and lets a lost partition be rebuilt exactly.
-    """
+    """Feature rows divided into folds, stored once for all fits."""
 
     def __init__(self, rows: DataFrame, fold_sizes: dict[int, int]):
         self.spark = rows.sparkSession
         self.fold_sizes = fold_sizes
         self.total_rows = sum(fold_sizes.values())
-        cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, self.total_rows // MIN_PARTITION_ROWS)
-        partitions = max(worthwhile, math.ceil(self.total_rows / MAX_PARTITION_ROWS), 1)
-        kept = dict.fromkeys((*RUN_COLUMNS, "improvement", *FEATURES, "is_test", "fold"))
-        self.rows = stage(rows.repartition(partitions, "run_key").sortWithinPartitions("run_key").select(*kept))
+        kept = dict.fromkeys((*RUN_COLUMNS, "run_key", "improvement", *FEATURES, "is_test", "fold"))
+        self.rows = stage(rows.select(*kept))
 
     @classmethod
     def of(cls, history: History, split: Split = Split()) -> "TrainingSet":
@@ -61,9 +50,10 @@ class TrainingSet:
 
     def fit(self, settings: ModelSettings, test_fold: int = HOLDOUT_FOLD) -> ImprovementModel:
         """A model of all rows outside one fold."""
-        if self.total_rows == self.fold_sizes[test_fold]:
+        row_count = self.total_rows - self.fold_sizes[test_fold]
+        if not row_count:
             raise TooFewRunsError(f"None of the {self.total_rows} runs is left for training.")
-        return ImprovementModel.fit(self.rows.where(F.col("fold") != test_fold), settings)
+        return ImprovementModel.fit(self.rows.where(F.col("fold") != test_fold), row_count, settings)
 
     def trials(self, attempts: Sequence[tuple[ModelSettings, int]]) -> list[Trial]:
         """Fit and score one model for each setting and test fold, side by side."""

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -32,20 +33,18 @@ _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach; Spark's own checkpoints go there too."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        temporary = "file://" + tempfile.mkdtemp(prefix="binwright-")
-        store, location = locate(spark, temporary)
-        store.deleteOnExit(location)
-        context.setCheckpointDir(temporary)
-        return context.getCheckpointDir()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    """The folder that all executors can reach. Only a session on one machine may leave it unnamed."""
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not is_local(spark):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give Spark's own checkpoints, with which long fits cut their lineage, a place if they have none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -123,6 +123,13 @@ def test_tables_are_staged_in_the_folder_that_the_cluster_names(spark, tmp_path)
     assert all(str(tmp_path) in path for path in staged.inputFiles())
 
 
+def test_one_machine_needs_no_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    staged = stage(session_sharing(spark, "").range(3))
+    assert all(str(tmp_path) in path for path in staged.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(staging, "is_local", lambda session: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
