@@ -1,8 +1,8 @@
 """Estimates from mergeable sketches, whose memory does not grow with a group's size."""
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binwright.defaults import MIN_RUNS
@@ -20,25 +20,19 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Medians for filling gaps, per bin as written and overall, within ``1 / accuracy`` of the middle rank.
 
-    The shuffle that finds copies also brings each ordinary bin together, and both grains read it.
+    Both grains read the one shuffle that finds copies, and nothing is stored. Large bins and the whole
+    table get sketches; the few values of an ordinary bin are cheaper to sort.
     """
-    estimates = (
-        struct_of(
-            column_name=F.lit(name), value_count=F.count(name), approx_median=F.percentile_approx(name, 0.5, accuracy)
-        )
-        for name in MEASURES
-    )
-    medians, repairs = F.array(*estimates).alias("medians"), repaired_measures()
-    parts = [rows.withColumns(repairs) for rows in distinct_by_bin_size(typed_runs(raw)) if rows is not None]
-    overall = reduce(DataFrame.union, parts).agg(F.lit("all").alias("grain"), F.lit("*").alias("bin_name"), medians)
-    by_bin = (
-        rows.groupBy("bin_name")
-        .agg(F.count("bin_name").alias("named_runs"), medians)
-        .where("named_runs > 0")
-        .select(F.lit("bin"), "bin_name", "medians")
-        for rows in parts
-    )
-    return reduce(DataFrame.union, by_bin, overall).select("grain", "bin_name", F.inline("medians"))
+    repairs = repaired_measures()
+    sketched = _estimates(lambda name: F.percentile_approx(name, 0.5, accuracy))
+    ordinary, large = distinct_by_bin_size(typed_runs(raw))
+    runs = ordinary.withColumns(repairs)
+    by_bin = _per_named_bin(runs, _estimates(_sorted_middle))
+    if large is not None:
+        runs = runs.union(large.withColumns(repairs))
+        by_bin = by_bin.union(_per_named_bin(large.withColumns(repairs), sketched))
+    both = by_bin.union(runs.agg(F.lit("all"), F.lit("*"), sketched))
+    return both.select("grain", "bin_name", F.inline("estimates"))
 
 
 def approx_improvement_quantiles(
@@ -71,3 +65,19 @@ def approx_exploration_counts(feed: DataFrame) -> DataFrame:
         *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in counted),
         F.hll_sketch_estimate(F.hll_union_agg("pairs").over(Window.orderBy("run_day"))).alias("approx_pairs_to_date"),
     )
+
+
+def _estimates(median: Callable[[str], Column]) -> Column:
+    """An aggregate: each measure's number of values and their median."""
+    measures = (struct_of(column_name=F.lit(m), value_count=F.count(m), approx_median=median(m)) for m in MEASURES)
+    return F.array(*measures).alias("estimates")
+
+
+def _sorted_middle(name: str) -> Column:
+    return F.get(F.sort_array(F.collect_list(name)), (F.count(name) / 2).cast("int"))
+
+
+def _per_named_bin(runs: DataFrame, estimates: Column) -> DataFrame:
+    # A filter on the name itself would be pushed below the shuffle, which the grains could then not share.
+    bins = runs.groupBy("bin_name").agg(F.count("bin_name").alias("named_runs"), estimates).where("named_runs > 0")
+    return bins.select(F.lit("bin").alias("grain"), "bin_name", "estimates")
