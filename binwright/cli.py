@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir", help="gets the jobs' own outputs, and their results under results/")
     run.add_argument("jobs", nargs="+", choices=jobs_by_name(), metavar="job")
+    run.add_argument(
+        "--through",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date() - timedelta(days=1),
+        help="the last UTC day whose delivery is complete (default: yesterday)",
+    )
 
     report = commands.add_parser("report", help="turn one table of runs into a JSON report")
     report.set_defaults(action=_report)
@@ -94,7 +101,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     size_shuffles(spark, filesystem.total_bytes(spark, filesystem.escape_glob(arguments.data_dir)))
-    offered = {"output_dir": arguments.output_dir, "settings": replace(modelling.ROUTINE, trees=arguments.trees)}
+    offered = {
+        "output_dir": arguments.output_dir,
+        "settings": replace(modelling.ROUTINE, trees=arguments.trees),
+        "through": arguments.through,
+    }
     with sharing_history():
         for name in arguments.jobs:
             job = jobs_by_name()[name]

@@ -1,5 +1,7 @@
 """What the newer runs of the feed add to the history, computed in batch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.jobs.folders import input_table, output_path, run_history
@@ -39,10 +41,15 @@ def approx_exploration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_exploration_counts(input_table(spark, data_dir, "run_feed"))
 
 
-def incremental_pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored pair statistics up to date, one day's delivery at a time, and return them."""
+def incremental_pair_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date.max
+) -> DataFrame:
+    """Bring the stored pair statistics up to date, one day's delivery at a time, and return them.
+
+    If the feed holds a day whose delivery is not complete yet, give the day before it as ``through``.
+    """
     store = PairStatisticsStore(spark, output_path(spark, output_dir, "pair_statistics"))
-    store.catch_up(input_table(spark, data_dir, "run_feed"))
+    store.catch_up(input_table(spark, data_dir, "run_feed"), through)
     return store.read()
 
 

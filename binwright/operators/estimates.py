@@ -31,8 +31,8 @@ def approx_imputation_medians(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     if large is not None:
         runs = runs.union(large.withColumns(repairs))
         by_bin = by_bin.union(_per_named_bin(large.withColumns(repairs), sketched))
-    both = by_bin.union(runs.agg(F.lit("all"), F.lit("*"), sketched))
-    return both.select("grain", "bin_name", F.inline("estimates"))
+    overall = runs.agg(F.lit("all").alias("grain"), F.lit("*").alias("bin_name"), sketched)
+    return overall.union(by_bin).select("grain", "bin_name", F.inline("estimates"))
 
 
 def approx_improvement_quantiles(

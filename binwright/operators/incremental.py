@@ -35,11 +35,14 @@ class PairStatisticsStore:
         """Merge in the rows of a feed that were received on one day."""
         self.table.apply(day.toordinal(), _daily_totals(delivery.where(utc_date("received_at") == day)))
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Merge in each day of a feed that has not been applied. Their runs are read in one scan."""
+    def catch_up(self, feed: DataFrame, through: date = date.max) -> None:
+        """Merge in each day of a feed that has not been applied. Their runs are read in one scan.
+
+        A day is never reopened, so on a feed that is still growing, ``through`` must be its last complete day.
+        """
         received = utc_date("received_at")
         delivered = (day for (day,) in feed.select(received).distinct().collect())
-        days = [day for day in delivered if not self.table.has(day.toordinal())]
+        days = [day for day in delivered if day <= through and not self.table.has(day.toordinal())]
         if days:
             # The comparison of instants reaches the scan, which can then skip the files of earlier days.
             since = datetime.combine(min(days), time.min, UTC)

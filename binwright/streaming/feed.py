@@ -21,6 +21,9 @@ FEED_SCHEMA = "run_id bigint, finished_at timestamp, received_at timestamp, seed
     f"{name} double" for name in MEASURES
 )
 
+# By default Spark would skip a file that is a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
 # State grows with the feed, so it is kept on disk and only its changes are uploaded.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,14 +52,15 @@ class FeedStream:
     def deliveries(self) -> DataFrame:
         """Every delivered row, typed. Raises at once if the files that are there lack a required column."""
         pattern = filesystem.escape_glob(self.source)
-        if not filesystem.is_folder(self.spark, self.source):
+        if filesystem.is_folder(self.spark, self.source):
+            path, files = self.source, f"{pattern}/[!_.]*"
+        else:
+            # A file source refuses the path of a single file, but takes a pattern that matches only it.
             parent, _, name = pattern.rpartition("/")
             path = files = f"{parent or '.'}/{{{name}}}"
-        else:
-            path, files = self.source, f"{pattern}/[!_.]*"
         if filesystem.matching(self.spark, files):
             require_columns(self.spark.read.parquet(self.source), FEED_COLUMNS)
-        reader = self.spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:

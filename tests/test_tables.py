@@ -62,6 +62,8 @@ def test_deliveries_resume_at_the_first_unfinished_day_and_apply_once(spark, tmp
     for _ in range(2):
         store().apply_delivery(date(2025, 3, 3), feed)
     assert store().read().first().seedbin_count == 2
+    store().catch_up(feed.where("run_id != 5"), through=date(2025, 3, 4))
+    assert store().read().first().seedbin_count == 4
     for _ in range(2):
         store().catch_up(feed)
     assert_same_rows(store().read(), stated("incremental_pair_features", data_dir))
