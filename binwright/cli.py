@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    run = commands.add_parser("run", help="run jobs on a folder of input tables, cleaning the history only once")
+    run = commands.add_parser("run", help="run jobs on a folder of input tables, sharing the clean history")
     run.set_defaults(action=_run)
     run.add_argument("data_dir")
     run.add_argument("output_dir", help="gets the jobs' own outputs, and their results under results/")

@@ -21,6 +21,9 @@ FEED_SCHEMA = "run_id bigint, finished_at timestamp, received_at timestamp, seed
     f"{name} double" for name in MEASURES
 )
 
+# A feed this small is read by one task anyway, so a flood of copies cannot unbalance it further.
+ONE_TASK_BYTES = 4 * 2**20
+
 # By default Spark would skip a file that is a week older than the newest one.
 MAX_FILE_AGE = "36500d"
 
@@ -69,7 +72,10 @@ class FeedStream:
 
     def runs(self) -> DataFrame:
         """Each run once. There is no watermark, as it would drop runs that arrive very late."""
-        return thin_copies(self.deliveries(), "run_id").dropDuplicates(["run_id"])
+        rows = self.deliveries()
+        if filesystem.total_bytes(self.spark, filesystem.escape_glob(self.source)) > ONE_TASK_BYTES:
+            rows = thin_copies(rows, "run_id")
+        return rows.dropDuplicates(["run_id"])
 
     def append(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append what ``derive`` makes of each batch to a stored table, and return the table."""

@@ -16,6 +16,7 @@ from binwright.jobs import sql
 from binwright.operators import bootstrap, cleaning, features, untried
 from binwright.plans import skew, staging
 from binwright.sources import csv_text, json_text
+from binwright.streaming import feed
 from tests import samples
 
 _TINY_LIMITS = (
@@ -30,6 +31,7 @@ _TINY_LIMITS = (
     (bootstrap, "CHUNK_ROWS", 100),
     (csv_text, "LONG_FILE_LINES", 3),
     (json_text, "LONG_FILE_RECORDS", 3),
+    (feed, "ONE_TASK_BYTES", 0),
 )
 
 

@@ -17,7 +17,7 @@ from binwright.streaming import aggregates
 from binwright.streaming.feed import FeedStream
 from tests import samples
 from tests.samples import delivered
-from tests.support import assert_same_rows, rows_of, side_by_side, stated, tuples_of
+from tests.support import assert_same_rows, rows_of, shrunk_limits, side_by_side, stated, tuples_of
 
 STATED_STREAMS = [name for name in sql.names() if name.startswith("stream_")]
 
@@ -70,10 +70,11 @@ class TestResuming:
         assert_same_rows(result, stated(name, data_dir))
 
 
-def test_runs_land_once_in_folders_by_day(spark, tmp_path):
+def test_runs_land_once_in_folders_by_day_as_the_feed_grows_large(spark, tmp_path):
     feed = samples.odd_feed()
-    for number, rows in enumerate((feed[:400], feed[300:])):
-        landed = streams.stream_ingest_runs(spark, arrive(tmp_path, number, rows), tmp_path / "out")
+    streams.stream_ingest_runs(spark, arrive(tmp_path, 0, feed[:400]), tmp_path / "out")
+    with shrunk_limits(spark):
+        landed = streams.stream_ingest_runs(spark, arrive(tmp_path, 1, feed[300:]), tmp_path / "out")
     assert_same_rows(landed, stated("stream_ingest_runs", str(tmp_path)))
     assert (tmp_path / "out" / "landed_runs" / "table" / "run_day=2025-03-04").is_dir()
 
