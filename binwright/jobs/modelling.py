@@ -54,7 +54,7 @@ def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) ->
 
 def scorer_metrics(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
     """A supplied scorer's errors on the history, overall and for each bin."""
-    rows = features.history_features(run_history(spark, data_dir), scoring.needs_codes(scorer))
+    rows = features.history_features(run_history(spark, data_dir), scoring.features_read(scorer))
     return metrics.errors_by_bin(scorer.transform(rows))
 
 

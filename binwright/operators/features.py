@@ -1,6 +1,7 @@
 """The features from which a run's improvement is predicted, for past, new and hypothetical runs."""
 
 import math
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -113,22 +114,28 @@ def with_untried_defaults(rows: DataFrame) -> DataFrame:
     return rows.withColumns(filled | {"pair_seen": seen})
 
 
-def history_features(history: History, with_codes: bool = True) -> DataFrame:
-    """The runs of a history with its own statistics. A run counts in them, so they contain some of its label.
+def history_features(history: History, wanted: Collection[str] = FEATURES) -> DataFrame:
+    """The runs of a history with at least the ``wanted`` features. These contain some of a run's own label.
 
     Bin and seed statistics that are too large to broadcast are joined to the pairs, which are far fewer
     than the runs. The runs themselves are thus shuffled at most once.
     """
-    bins, seeds, pairs = history.statistics(with_codes)
-    by_bin, by_seed = bin_features(bins), seed_features(seeds)
-
-    def with_both(rows: DataFrame) -> DataFrame:
-        rows = lookup(rows, by_bin, ["bin_name"], rows="bin_record_count")
-        return lookup(rows, by_seed, ["seed"], rows="seed_bins_covered")
-
-    if fits_broadcast(by_bin) and fits_broadcast(by_seed):
-        return with_both(lookup(history.runs, pairs, NAMES, rows="seedbin_count"))
-    return salted_join(history.runs, with_both(pairs), NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
+    if {*CODES, *BIN_FEATURES}.isdisjoint(wanted):
+        seeds, pairs = history.prepare("seeds", "pairs").seeds, history.pairs
+        by_name = []
+    else:
+        bins, seeds, pairs = history.statistics(with_codes=not set(CODES).isdisjoint(wanted))
+        by_name = [(bin_features(bins), "bin_name", "bin_record_count")]
+    by_name.append((seed_features(seeds), "seed", "seed_bins_covered"))
+
+    def with_name_features(rows: DataFrame) -> DataFrame:
+        for table, name, most_pairs in by_name:
+            rows = lookup(rows, table, [name], rows=most_pairs)
+        return rows
+
+    if all(fits_broadcast(table) for table, _, _ in by_name):
+        return with_name_features(lookup(history.runs, pairs, NAMES, rows="seedbin_count"))
+    return salted_join(history.runs, with_name_features(pairs), NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
 
 
 def feature_table(history: History) -> DataFrame:
