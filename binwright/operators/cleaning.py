@@ -30,6 +30,7 @@ from binwright.plans.staging import stage
 from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
 
 MAX_TASK_BIN_ROWS = 1_000_000
+MAX_LISTED_BINS = 4096
 
 # The medians of large bins and of all runs come from one pass, keyed by scope.
 _ALL_RUNS_SCOPE = "all"
@@ -149,8 +150,8 @@ def distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Sizes include copies, so a flood of copies makes its bin large and is combined before the shuffle.
     If more bins are too large for a task than can be listed, all bins are treated as large.
     """
-    sizes = skew.hot_keys(runs, ["bin_name"])
-    overflows = len(sizes) == skew.MAX_HOT_KEYS and min(sizes.values()) > MAX_TASK_BIN_ROWS
+    sizes = dict(skew.hot_keys(runs, ["bin_name"]).orderBy(F.desc("_rows")).limit(MAX_LISTED_BINS).collect())
+    overflows = len(sizes) == MAX_LISTED_BINS and min(sizes.values()) > MAX_TASK_BIN_ROWS
     is_large = F.lit(True) if overflows else skew.is_among(["bin_name"], sizes)
     ordinary = count_copies(runs.where(~is_large).repartition("bin_name"))
     return ordinary, count_copies(runs.where(is_large)) if sizes else None

@@ -2,7 +2,8 @@
 
 Every node merges into whichever of itself and its neighbours has the smallest hash. That shrinks
 any graph by a constant factor in expectation, so even a long chain takes logarithmically many
-passes. Neighbours are only ever aggregated, never listed, so hubs need no special care.
+passes. The first passes go by the smallest name instead, which ends a star around its smallest node
+at once. Neighbours are only ever aggregated, never listed, so hubs need no special care.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from binwright.functions.columns import struct_of
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
+from binwright.plans.staging import frees_its_tables, stage, staged_size
 
+_PASSES_BY_NAME = 3
 
+
+@frees_its_tables
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with some node of its ``component``."""
     contractions = []
-    while not contractions or not edges.isEmpty():
+    while not contractions or staged_size(edges).rows:
         merged = stage(_merge_targets(edges, attempt=len(contractions)))
         contractions.append(merged.drop("degree"))
         edges = stage(_contracted(edges, merged))
@@ -32,8 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
     """Each ``node`` with its ``degree`` and the ``component`` that it joins in this pass."""
     ends = edges.select(F.inline(F.array(struct_of(node="a", other="b"), struct_of(node="b", other="a"))))
-    own, others = (struct_of(hash=F.xxhash64(F.lit(attempt), end), name=end) for end in ("node", "other"))
-    winner = F.min(F.least(own, others))["name"]
+    if attempt < _PASSES_BY_NAME:
+        winner = F.min(F.least("node", "other"))
+    else:
+        own, others = (struct_of(hash=F.xxhash64(F.lit(attempt), end), name=end) for end in ("node", "other"))
+        winner = F.min(F.least(own, others))["name"]
     return ends.groupBy("node").agg(winner.alias("component"), F.count("*").alias("degree"))
 
 

@@ -1,7 +1,6 @@
 """Joins that hold up when a few keys own most of the rows."""
 
-import math
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,23 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import ColumnOrName, as_column, quoted
+from binwright.plans.sizes import Size, size_aggregates, stored_bytes
+from binwright.plans.staging import stage, staged_size
 
-BROADCAST_BYTES = 16 * 2**20
+# Uncompressed, as the rows lie in an executor's memory.
+BROADCAST_BYTES = 32 * 2**20
 SPLIT_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 4096
-MAX_SALTS = 4096
 TILE_ROWS = 1000
 
 
-def stored_bytes(frame: DataFrame) -> int:
-    """The optimizer's size for a frame: its files' size, not reduced for filters or grouping."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor.
 
+    A staged table was measured when it was written. Any other is measured now, unless even its files are too large.
+    """
+    size = staged_size(table)
+    if size is None and stored_bytes(table) <= BROADCAST_BYTES:
+        size = Size(*table.agg(*size_aggregates(table.schema)).first())
+    return size is not None and size.bytes <= BROADCAST_BYTES
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor."""
-    return stored_bytes(table) <= BROADCAST_BYTES
+
+def as_join_side(table: DataFrame) -> DataFrame:
+    """A table marked for broadcast if it fits, and otherwise kept from being broadcast on the optimizer's estimate."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
@@ -44,14 +50,15 @@ def is_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
     return key_hash(keys).isin(list(hashes)) if hashes else F.lit(False)
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows: ColumnOrName | None = None) -> dict[int, int]:
-    """Row counts, by key hash, of the largest keys above ``HOT_KEY_ROWS``; at most ``MAX_HOT_KEYS``.
+def hot_keys(frame: DataFrame, keys: Sequence[str], rows: ColumnOrName | None = None) -> DataFrame:
+    """The ``_hash`` and the number of ``_rows`` of every key with more than ``HOT_KEY_ROWS``.
 
     ``rows`` is a column that already holds each key's count; without it the frame is counted.
     """
-    hashed = key_hash(keys).alias("hash")
-    sizes = frame.groupBy(hashed).count() if rows is None else frame.select(hashed, as_column(rows).alias("count"))
-    return dict(sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    by_hash = key_hash(keys).alias("_hash")
+    if rows is None:
+        return frame.groupBy(by_hash).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
+    return frame.where(as_column(rows) > HOT_KEY_ROWS).groupBy(by_hash).agg(F.sum(rows).alias("_rows"))
 
 
 def lookup(
@@ -67,17 +74,18 @@ def lookup(
     return salted_join(facts, table, keys, how, hot_keys(facts, keys) if rows is None else hot_keys(table, keys, rows))
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
-    """A shuffle join that spreads the facts of ``hot`` keys and replicates only those keys' table rows.
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """A shuffle join that spreads each ``hot`` key's facts by its own size and replicates only those keys' table rows.
 
     The salt is a hash of the row, so a retried task routes each row as before.
     """
-    if not hot:
-        return facts.join(table, list(keys), how)
-    most = min(4 * math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
-    salts = F.when(is_among(keys, hot), most).otherwise(1)
-    salted, replicated = _placed(facts, "_salt", salts), _copied(table, "_salt", salts)
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salts = stage(hot.select("_hash", (4 * F.ceil(F.col("_rows") / HOT_KEY_ROWS)).alias("_salts")))
+    if not staged_size(salts).rows:
+        return facts.join(table.hint("merge"), list(keys), how)
+    places = F.coalesce("_salts", F.lit(1))
+    salted = _placed(_with_salts(facts, keys, salts), "_salt", places).drop("_salts")
+    replicated = _copied(_with_salts(table, keys, salts), "_salt", places).drop("_salts")
+    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(
@@ -107,6 +115,16 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
+def _with_salts(frame: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+    """Add the number of ``_salts`` to the rows of hot keys. A list too long to broadcast is itself joined salted."""
+    hashed = frame.withColumn("_hash", key_hash(keys))
+    if fits_broadcast(salts):
+        return hashed.join(F.broadcast(salts), "_hash", "left").drop("_hash")
+    lanes = F.lit(frame.sparkSession.sparkContext.defaultParallelism)
+    in_every_lane = _copied(salts, "_lane", lanes).hint("merge")
+    return _placed(hashed, "_lane", lanes).join(in_every_lane, ["_hash", "_lane"], "left").drop("_hash", "_lane")
+
+
 def _placed(frame: DataFrame, name: str, places: Column) -> DataFrame:
     """Give each row one of some places, by its hash."""
     return frame.withColumn(name, F.pmod(key_hash(frame.columns), places))

@@ -11,15 +11,18 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from binwright.plans.sizes import Size, size_aggregates
 from binwright.session import is_local
 from binwright.sources.filesystem import locate
 
@@ -29,7 +32,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _lock = threading.Lock()
 _scratch_roots: dict[tuple[str, str], str] = {}
-_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+# The size of every staged table, by the name of its folder.
+_sizes: dict[str, Size] = {}
+# The paths of the tables that the innermost scope has staged.
+_scope: ContextVar[list[str] | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,11 +69,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now, write it to the shared folder and return a scan of the copy."""
+    return stage_observing(frame, partition_by=partition_by)[0]
+
+
+def stage_observing(
+    frame: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, list[Any]]:
+    """Stage a frame and take some aggregates of it during the write, at no further pass."""
     spark = frame.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "stage")
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    path, observed = scratch_path(spark, "stage"), Observation()
+    if (scope := _scope.get()) is not None:
+        scope.append(path)
+    named = (aggregate.alias(f"aggregate_{place}") for place, aggregate in enumerate(aggregates))
+    frame.observe(observed, *size_aggregates(frame.schema), *named).write.partitionBy(*partition_by).parquet(path)
+    rows, size, *values = observed.get.values()
+    _sizes[_folder_name(path)] = Size(rows, size)
+    return spark.read.schema(frame.schema).parquet(path), values
+
+
+def staged_size(frame: DataFrame) -> Size | None:
+    """The size of the staged table from which a frame takes some or all rows and columns; None for any other."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return _sizes.get(_scanned_folder(plan))
 
 
 def stage_small(frame: DataFrame) -> DataFrame:
@@ -82,17 +107,43 @@ def stage_small(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables staged inside the block when it ends; for long-lived applications."""
-    folder = scratch_path(spark, "scope")
-    store, location = locate(spark, folder)
-    store.mkdirs(location)
-    token = _scope.set(folder)
+def staging_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Free the tables staged inside the block when it ends, except those read by frames added to the yielded list."""
+    outer, staged, kept = _scope.get(), [], []
+    token = _scope.set(staged)
     try:
-        yield
+        yield kept
     finally:
         _scope.reset(token)
-        store.delete(location, True)
+        still_read = {folder for frame in kept for folder in _scanned_folders(frame)} if staged else set()
+        for path in staged:
+            if _folder_name(path) not in still_read:
+                _free(spark, path)
+            elif outer is not None:
+                outer.append(path)
+
+
+def frees_its_tables[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of a session or frame free the tables that it stages, except those that its result reads."""
+
+    @wraps(compute)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        source = next(value for value in (*args, *kwargs.values()) if isinstance(value, SparkSession | DataFrame))
+        with staging_scope(source if isinstance(source, SparkSession) else source.sparkSession) as kept:
+            kept.append(compute(*args, **kwargs))
+        return kept[0]
+
+    return scoped
+
+
+def release(*tables: DataFrame) -> None:
+    """Free, ahead of time, tables that the present scope staged and that nothing will read again."""
+    scope = _scope.get() or []
+    for table in tables:
+        folders = _scanned_folders(table)
+        for path in [path for path in scope if _folder_name(path) in folders]:
+            scope.remove(path)
+            _free(table.sparkSession, path)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -108,3 +159,31 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _free(spark: SparkSession, staged_path: str) -> None:
+    _sizes.pop(_folder_name(staged_path), None)
+    store, location = locate(spark, staged_path)
+    store.delete(location, True)
+
+
+def _folder_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _scanned_folders(frame: DataFrame) -> set[str | None]:
+    """The names of the folders that a frame reads, in its subqueries too."""
+    plan = frame._jdf.queryExecution().analyzed()
+    plans = [plan, *_items(plan.subqueriesAll())]
+    return {_scanned_folder(leaf) for part in plans for leaf in _items(part.collectLeaves())}
+
+
+def _scanned_folder(plan: JavaObject) -> str | None:
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return None
+    roots = plan.relation().location().rootPaths()
+    return roots.head().getName() if roots.size() == 1 else None
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(place) for place in range(sequence.size())]

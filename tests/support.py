@@ -22,7 +22,6 @@ from tests import samples
 _TINY_LIMITS = (
     (skew, "BROADCAST_BYTES", -1),
     (skew, "HOT_KEY_ROWS", 8),
-    (skew, "MAX_SALTS", 5),
     (skew, "TILE_ROWS", 3),
     (staging, "MAX_EMBEDDED_ROWS", 3),
     (cleaning, "MAX_TASK_BIN_ROWS", 8),

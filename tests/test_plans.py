@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from binwright.plans import ordering, skew, staging
+from binwright.plans import ordering, sizes, skew, staging
 from binwright.plans.components import connected_components
 from binwright.plans.medians import exact_medians
 from binwright.plans.similarity import similar_sets
@@ -149,3 +149,53 @@ def test_a_frame_too_large_to_embed_is_staged_whole(spark):
     held = staging.stage_small(spark.range(staging.MAX_EMBEDDED_ROWS + 7))
     assert held.inputFiles()
     assert held.count() == staging.MAX_EMBEDDED_ROWS + 7
+
+
+def exists(frame) -> bool:
+    return all(Path(urlparse(path).path).exists() for path in frame.inputFiles())
+
+
+def test_a_function_keeps_only_the_tables_that_its_result_reads(spark):
+    tables = {}
+
+    @staging.frees_its_tables
+    def compute(session):
+        tables.update({name: stage(session.range(3)) for name in ("joined", "in_subquery", "unused", "released")})
+        staging.release(tables["released"])
+        assert not exists(tables["released"])
+        return tables["joined"].withColumn("count", tables["in_subquery"].agg(F.count("*")).scalar())
+
+    with staging.staging_scope(spark):
+        assert tuples_of(compute(spark)) == [(0, 3), (1, 3), (2, 3)]
+        assert [name for name, table in tables.items() if exists(table)] == ["joined", "in_subquery"]
+    assert not any(map(exists, tables.values()))
+
+
+@pytest.mark.parametrize("staged", [True, False])
+def test_long_names_that_compress_well_are_not_broadcast(spark, tmp_path, staged):
+    names = spark.range(50_000).select(F.concat(F.repeat(F.lit("TOP."), 250), "id").alias("key"), "id")
+    if not staged:
+        names.write.parquet(str(tmp_path / "names"))
+    table = stage(names) if staged else spark.read.parquet(str(tmp_path / "names"))
+    assert sizes.stored_bytes(table) < skew.BROADCAST_BYTES
+    facts = spark.range(10**7).selectExpr("string(id) AS key")
+    assert "Broadcast" not in physical_plan(skew.lookup(facts, table.select("key"), ["key"], rows=F.lit(1)))
+    assert "Broadcast" in physical_plan(skew.lookup(facts, stage(table.where("id < 9")), ["key"]))
+
+
+def test_nested_values_count_toward_a_size(spark):
+    text = F.repeat(F.lit("é"), 500)
+    nested = spark.range(2).select(F.array(F.struct(text.alias("s"))).alias("a.b"), F.create_map(text, "id").alias("m"))
+    rows, size = staging.staged_size(stage(nested))
+    assert rows == 2 and 4000 < size < 4200
+
+
+def test_every_hot_key_is_spread_by_its_own_size_however_many_there_are(spark, as_if_huge):
+    many = spark.range(5000 * 16).selectExpr("id % 5000 AS key", "id")
+    facts = many.union(spark.range(800).selectExpr("-1 AS key", "id"))
+    table = spark.range(-1, 5000).selectExpr("id AS key")
+    with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = skew.lookup(facts, table, ["key"], "inner").withColumn("task", F.spark_partition_id())
+        tasks = {key: len(set(found)) for key, found in grouped(rows_of(joined), "key", "task").items()}
+    assert tasks.pop(-1) > 32
+    assert len(tasks) == 5000 and 2 <= min(tasks.values()) <= max(tasks.values()) <= 8
