@@ -7,14 +7,16 @@ before the end of the input so far is stable: it is emitted, and encoding goes o
 
 import codecs
 import json
+import sys
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
 from binwright.llm.batches import utf8_buffers
 from binwright.llm.tokenization import word_pattern
@@ -23,6 +25,7 @@ from binwright.llm.tokenization import word_pattern
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # The last character that nothing before it can combine with: neither a mark nor a later part of a Hangul syllable.
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\U00001160-\U000011ff]")
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 # The word patterns decide where a word ends from at most this many of the characters after it.
 _WORD_CONTEXT = 3
 
@@ -33,6 +36,15 @@ def byte_spellings() -> list[str]:
     return [chr(byte if byte in _VISIBLE_BYTES else next(spare)) for byte in range(256)]
 
 
+@cache
+def _too_new_characters() -> dict[int, str]:
+    """A stand-in for each letter and digit that the Unicode tables of ``tokenizers`` do not know as one yet."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    known_here = "".join(regex.findall(_LETTERS_AND_DIGITS, everything))
+    unknown_there = normalizers.Replace(Regex(_LETTERS_AND_DIGITS), "").normalize_str(known_here)
+    return dict.fromkeys(map(ord, unknown_there), "\N{REPLACEMENT CHARACTER}")
+
+
 def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """The number of bytes at the end of an unfinished word beyond which no further input can change its tokens.
 
@@ -62,7 +74,7 @@ class Vocabulary:
         ids, word_end, spellings = model["vocab"], model.get("end_of_word_suffix") or "", byte_spellings()
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
 
-        self.words = regex.compile(pattern)
+        self._words = regex.compile(pattern)
         self.lookahead = sufficient_lookahead(merges)
         self.byte_ids = [ids[spelling] for spelling in spellings]
         self.last_byte_ids = [ids[spelling + word_end] for spelling in spellings]
@@ -95,6 +107,11 @@ class Vocabulary:
             return text.lower() if self._lowers else text
         return self._normalizer.normalize_str(text)
 
+    def words(self, text: str) -> Iterator[tuple[int, int]]:
+        """The bounds of each word of a normalized text."""
+        classed = text if text.isascii() else text.translate(_too_new_characters())
+        return map(regex.Match.span, self._words.finditer(classed))
+
     def merge(self, word: bytes, is_whole: bool) -> tuple[list[int], list[int]]:
         """The ids of some bytes of a word, by the earliest merge first, and the position at which each token ends."""
         ids, ends = [self.byte_ids[byte] for byte in word], list(range(1, len(word) + 1))
@@ -146,14 +163,14 @@ class StreamEncoder:
 
     def _split_words(self, raw: str, ids: list[int], final: bool) -> None:
         text, self._unsplit = self._unsplit + self._vocabulary.normalize(raw), ""
-        for word in self._vocabulary.words.finditer(text):
-            if final or word.end() + _WORD_CONTEXT <= len(text):
-                ids += self._vocabulary.merge(self._word + word[0].encode(), is_whole=True)[0]
+        for start, end in self._vocabulary.words(text):
+            if final or end + _WORD_CONTEXT <= len(text):
+                ids += self._vocabulary.merge(self._word + text[start:end].encode(), is_whole=True)[0]
                 self._word = b""
             else:
                 # A long word is a run of one kind of character, so matching can resume near its end.
-                resume = max(word.start(), word.end() - _WORD_CONTEXT)
-                self._extend_word(text[word.start() : resume].encode(), ids)
+                resume = max(start, end - _WORD_CONTEXT)
+                self._extend_word(text[start:resume].encode(), ids)
                 self._unsplit = text[resume:]
                 break
 
