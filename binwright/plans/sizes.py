@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from binwright.functions.columns import quoted
 
+ROW_BYTES = "_uncompressed_row_bytes"
+
 # Every field of a row takes one word; text, arrays and structs take their content besides.
 _FIELD_BYTES = 8
 _VARIABLE_TYPES = StringType | BinaryType | ArrayType | MapType | StructType
@@ -20,10 +22,15 @@ class Size(NamedTuple):
     bytes: int
 
 
-def size_aggregates(schema: StructType) -> list[Column]:
-    """The two aggregates that make up the ``Size`` of rows with a schema."""
-    row = _fields_bytes([(F.col(quoted(field.name)), field.dataType) for field in schema])
-    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row), F.lit(0)).alias("bytes")]
+def with_row_bytes(frame: DataFrame) -> DataFrame:
+    """Add each row's size as ``ROW_BYTES``."""
+    fields = [(F.col(quoted(field.name)), field.dataType) for field in frame.schema]
+    return frame.withColumn(ROW_BYTES, _fields_bytes(fields))
+
+
+def size_aggregates() -> list[Column]:
+    """The two aggregates that make up the ``Size`` of rows that have their ``ROW_BYTES``."""
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(ROW_BYTES), F.lit(0)).alias("bytes")]
 
 
 def stored_bytes(frame: DataFrame) -> int:

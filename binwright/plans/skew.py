@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import ColumnOrName, as_column, quoted
-from binwright.plans.sizes import Size, size_aggregates, stored_bytes
+from binwright.plans.sizes import Size, size_aggregates, stored_bytes, with_row_bytes
 from binwright.plans.staging import stage, staged_size
 
 # Uncompressed, as the rows lie in an executor's memory.
@@ -25,7 +25,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     size = staged_size(table)
     if size is None and stored_bytes(table) <= BROADCAST_BYTES:
-        size = Size(*table.agg(*size_aggregates(table.schema)).first())
+        size = Size(*with_row_bytes(table).agg(*size_aggregates()).first())
     return size is not None and size.bytes <= BROADCAST_BYTES
 
 
@@ -126,8 +126,9 @@ def _with_salts(frame: DataFrame, keys: Sequence[str], salts: DataFrame) -> Data
 
 
 def _placed(frame: DataFrame, name: str, places: Column) -> DataFrame:
-    """Give each row one of some places, by its hash."""
-    return frame.withColumn(name, F.pmod(key_hash(frame.columns), places))
+    """Give each row one of some places, by the hash of all its columns but maps, which have none."""
+    hashable = (column for column, kind in frame.dtypes if "map<" not in kind)
+    return frame.withColumn(name, F.pmod(key_hash(hashable), places))
 
 
 def _copied(frame: DataFrame, name: str, places: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from binwright.plans.sizes import Size, size_aggregates
+from binwright.plans.sizes import ROW_BYTES, Size, size_aggregates, with_row_bytes
 from binwright.session import is_local
 from binwright.sources.filesystem import locate
 
@@ -75,26 +75,39 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def stage_observing(
     frame: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()
 ) -> tuple[DataFrame, list[Any]]:
-    """Stage a frame and take some aggregates of it during the write, at no further pass."""
+    """Stage a frame and take some aggregates of it during the write, at no further pass.
+
+    They must hold no lambda function: Spark would send its last argument back with each task's result.
+    """
     spark = frame.sparkSession
     path, observed = scratch_path(spark, "stage"), Observation()
     if (scope := _scope.get()) is not None:
         scope.append(path)
     named = (aggregate.alias(f"aggregate_{place}") for place, aggregate in enumerate(aggregates))
-    frame.observe(observed, *size_aggregates(frame.schema), *named).write.partitionBy(*partition_by).parquet(path)
+    measured = with_row_bytes(frame).observe(observed, *size_aggregates(), *named)
+    measured.drop(ROW_BYTES).write.partitionBy(*partition_by).parquet(path)
     rows, size, *values = observed.get.values()
     _sizes[_folder_name(path)] = Size(rows, size)
     return spark.read.schema(frame.schema).parquet(path), values
 
 
 def staged_size(frame: DataFrame) -> Size | None:
-    """The size of the staged table from which a frame takes some or all rows and columns; None for any other."""
+    """The size of the staged or embedded table of which a frame takes some rows and columns; None for any other."""
     plan = frame._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
         plan = plan.child()
+    if plan.nodeName() == "LocalRelation":
+        rows = plan.data()
+        return Size(rows.size(), frame.sparkSession._jvm.org.apache.spark.util.SizeEstimator.estimate(rows.toList()))
     return _sizes.get(_scanned_folder(plan))
 
 
+def row_count(table: DataFrame) -> int:
+    """The rows of a table just as ``stage`` or ``stage_small`` returned it, without a job."""
+    size = staged_size(table)
+    return table.count() if size is None else size.rows
+
+
 def stage_small(frame: DataFrame) -> DataFrame:
     """Compute a frame that normally has a handful of rows, such as a list of targets, and embed it in later plans.
 
@@ -146,10 +159,10 @@ def release(*tables: DataFrame) -> None:
             _free(table.sparkSession, path)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Submit independent Spark actions side by side, so that one fills the other's idle cores."""
     inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]
 
