@@ -1,6 +1,8 @@
 """Joins that hold up when a few keys own most of the rows."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from binwright.plans.staging import stage, staged_size
 BROADCAST_BYTES = 32 * 2**20
 SPLIT_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 50_000
+MAX_LISTED_KEYS = 4096
 TILE_ROWS = 1000
 
 
@@ -79,12 +82,17 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
     The salt is a hash of the row, so a retried task routes each row as before.
     """
-    salts = stage(hot.select("_hash", (4 * F.ceil(F.col("_rows") / HOT_KEY_ROWS)).alias("_salts")))
-    if not staged_size(salts).rows:
+    salts = hot.select("_hash", (4 * F.ceil(F.col("_rows") / HOT_KEY_ROWS)).alias("_salts"))
+    listed = salts.orderBy("_hash").limit(MAX_LISTED_KEYS + 1).collect()
+    if not listed:
         return facts.join(table.hint("merge"), list(keys), how)
+    if len(listed) <= MAX_LISTED_KEYS:
+        with_salts = partial(_with_listed_salts, keys=keys, salts=listed)
+    else:
+        with_salts = partial(_with_joined_salts, keys=keys, salts=stage(salts))
     places = F.coalesce("_salts", F.lit(1))
-    salted = _placed(_with_salts(facts, keys, salts), "_salt", places).drop("_salts")
-    replicated = _copied(_with_salts(table, keys, salts), "_salt", places).drop("_salts")
+    salted = _placed(with_salts(facts), "_salt", places).drop("_salts")
+    replicated = _copied(with_salts(table), "_salt", places).drop("_salts")
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -115,8 +123,16 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
-def _with_salts(frame: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
-    """Add the number of ``_salts`` to the rows of hot keys. A list too long to broadcast is itself joined salted."""
+def _with_listed_salts(frame: DataFrame, keys: Sequence[str], salts: Sequence[tuple[int, int]]) -> DataFrame:
+    """Add the number of ``_salts`` to the rows of hot keys, which are few enough to be written into the plan."""
+    by_count = defaultdict(list)
+    for hashed, count in salts:
+        by_count[count].append(hashed)
+    return frame.withColumn("_salts", F.coalesce(*(F.when(is_among(keys, by_count[n]), n) for n in by_count)))
+
+
+def _with_joined_salts(frame: DataFrame, keys: Sequence[str], salts: DataFrame) -> DataFrame:
+    """The same for any number of hot keys. A table of them that is too large to broadcast is itself joined salted."""
     hashed = frame.withColumn("_hash", key_hash(keys))
     if fits_broadcast(salts):
         return hashed.join(F.broadcast(salts), "_hash", "left").drop("_hash")

@@ -9,6 +9,7 @@ from binwright.functions.names import normalized
 from binwright.functions.numeric import rounded
 from binwright.jobs import modelling, quality, reporting
 from binwright.operators import audits, cleaning, validation
+from binwright.plans import skew
 from binwright.plans.staging import small_frame
 from binwright.sources import tables
 from tests import samples
@@ -65,7 +66,7 @@ def test_columns_are_found_by_name_and_extra_ones_are_kept(spark):
 
 
 def test_more_large_bins_than_can_be_listed(spark, odd_data, as_if_huge, monkeypatch):
-    monkeypatch.setattr(cleaning, "MAX_LISTED_BINS", 3)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 3)
     assert_same_rows(quality.clean_runs(spark, odd_data), stated("clean_runs", odd_data))
 
 
