@@ -1,6 +1,7 @@
 """File operations on any store that Spark can reach: local disk, HDFS or an object store."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,6 +46,21 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write one small file beside its place and rename it, so that a reader sees the old content or the new."""
+    store, location = locate(spark, path)
+    hadoop, location = spark._jvm.org.apache.hadoop.fs, store.makeQualified(location)
+    draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
+    if store.isDirectory(location):
+        raise IsADirectoryError(path)
+    write_text(spark, draft.toString(), content)
+    if not store.rename(draft, location):
+        # Some stores replace a file only when told to.
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(store.getUri(), store.getConf()).rename(draft, location, overwrite)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     store, location = locate(spark, path)

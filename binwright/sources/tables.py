@@ -2,13 +2,15 @@
 
 A write counts once its ``_SUCCESS`` marker is there, so a job that stops halfway leaves the
 table as it was. Nothing is ever changed in place or deleted; a table has one writer at a time.
+For readers outside this library, the file ``_CURRENT`` of a published table names its present folder.
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,16 @@ from binwright.plans.staging import concurrently
 from binwright.sources import filesystem
 
 MARKER = "_SUCCESS"
+POINTER = "_CURRENT"
 # Writes that add to a table instead of replacing it.
 _ACCUMULATING_KINDS = ("load", "rows", "changes")
-_PART_NAME = re.compile(r".*/(-?\d+)-[0-9a-f]{8}\.([a-z]+)$")
+# With a number after it, the kind of a write that replaces those from that number on.
+_MERGED_KIND = "since"
+_PART_NAME = re.compile(r".*/(\d+)-[0-9a-f]{8}\.([a-z]+\d*)$")
 
 
 class Part(NamedTuple):
-    """One finished write."""
+    """One write."""
 
     number: int
     kind: str
@@ -35,8 +40,7 @@ class Part(NamedTuple):
 def finished_parts(spark: SparkSession, table: str) -> list[Part]:
     """A table's finished writes, oldest first."""
     markers = filesystem.matching(spark, f"{filesystem.escape_glob(table)}/*/{MARKER}")
-    names = (_PART_NAME.match(marker.removesuffix(f"/{MARKER}")) for marker in markers)
-    return sorted(Part(int(name[1]), name[2], name[0]) for name in names if name)
+    return _as_parts([marker.removesuffix(f"/{MARKER}") for marker in markers])
 
 
 def new_part(table: str, number: int, kind: str) -> Part:
@@ -64,14 +68,27 @@ def current_version(spark: SparkSession, table: str) -> Part:
 
 
 def superseded(spark: SparkSession, table: str) -> list[str]:
-    """The folders that later writes have replaced, which a table's owner may remove once no job reads them."""
-    parts = finished_parts(spark, table)
-    return [part.path for part in parts[: _last_whole(parts)]]
+    """The folders, finished or abandoned, that later writes have replaced. An owner may remove them when unread."""
+    live = _live(finished_parts(spark, table))
+    begun = _as_parts(filesystem.matching(spark, f"{filesystem.escape_glob(table)}/*"))
+    return [part.path for part in begun if live and part not in live and part.number <= live[-1].number]
+
 
+def _as_parts(folders: Sequence[str]) -> list[Part]:
+    return sorted(Part(int(name[1]), name[2], name[0]) for name in map(_PART_NAME.match, folders) if name)
 
-def _last_whole(parts: Sequence[Part]) -> int:
-    """The place of the newest write that holds a whole table; 0 if there is none."""
-    return max((place for place, part in enumerate(parts) if part.kind not in _ACCUMULATING_KINDS), default=0)
+
+def _live(parts: Sequence[Part]) -> list[Part]:
+    """Those of some finished writes that no later one among them replaces, oldest first."""
+    live, replaced_from = [], math.inf
+    for part in reversed(parts):
+        if part.number < replaced_from:
+            live.append(part)
+            if part.kind.startswith(_MERGED_KIND):
+                replaced_from = int(part.kind.removeprefix(_MERGED_KIND))
+            elif part.kind not in _ACCUMULATING_KINDS:
+                break
+    return live[::-1]
 
 
 def _write(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str) -> None:
@@ -87,6 +104,7 @@ def publish(
     version = next_version(frame.sparkSession, table, file_format)
     _write(frame, version.path, file_format, partition_by, **options)
     mark_finished(frame.sparkSession, version.path)
+    filesystem.replace_text(frame.sparkSession, f"{table}/{POINTER}", version.path.rpartition("/")[2])
     return version.path
 
 
@@ -104,14 +122,17 @@ def read_published(spark: SparkSession, table: str, **options: str) -> DataFrame
 def write_document(report: DataFrame, path: str) -> None:
     """Write a one-row report as an indented JSON file at a fixed path, as a dashboard expects."""
     (document,) = report.selectExpr("to_json(struct(*))").first()
-    filesystem.write_text(report.sparkSession, path, json.dumps(json.loads(document), indent=2) + "\n")
+    filesystem.replace_text(report.sparkSession, path, json.dumps(json.loads(document), indent=2) + "\n")
 
 
 class _BatchTable:
-    """A table built from numbered batches, each of which takes effect exactly once."""
+    """A table built from numbered batches, each of which takes effect exactly once.
+
+    With ``divided_by``, each write has one folder per value of that column, so a filter on it skips the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, divided_by: str | None = None):
+        self.spark, self.path, self.schema, self.divided_by = spark, path, schema, divided_by
 
     @cached_property
     def parts(self) -> list[Part]:
@@ -128,13 +149,19 @@ class _BatchTable:
         """Write batches side by side and commit them oldest first, so that a stop leaves no gap."""
         committed = self.parts
         parts = {new_part(self.path, number, kind): rows.select(*self.schema.names) for number, rows in batches.items()}
-        concurrently(self.spark, *(partial(_write, rows, part.path, "parquet") for part, rows in parts.items()))
+        concurrently(self.spark, *(partial(self._write, rows, part.path) for part, rows in parts.items()))
         for part in sorted(parts):
             mark_finished(self.spark, part.path)
             committed.append(part)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.divided_by:
+            _write(rows.hint("rebalance", self.divided_by), path, "parquet", [self.divided_by])
+        else:
+            _write(rows, path, "parquet")
+
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts)).select(*self.schema.names)
 
 
 class AppendTable(_BatchTable):
@@ -154,8 +181,9 @@ class UpsertTable(_BatchTable):
     """A table with one row per key.
 
     A batch writes only its own rows, so its cost follows its size and not the table's. Reading folds
-    those changes into the last full copy, and after ``max_changes`` batches a new full copy is written.
-    The newest row of a key wins, unless ``combine`` reduces a key's rows in another way.
+    the writes together: the newest row of a key wins, unless ``combine`` reduces its rows in another way.
+    Beyond ``max_changes`` writes, the newest are merged with as many older ones as are of comparable size.
+    A row is thus rewritten logarithmically often, and a large table is left alone by small batches.
     """
 
     def __init__(
@@ -166,8 +194,9 @@ class UpsertTable(_BatchTable):
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_changes: int = 16,
+        divided_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, divided_by)
         self.keys, self.combine, self.max_changes = list(keys), combine or self._newest, max_changes
 
     def apply(self, number: int, rows: DataFrame) -> None:
@@ -180,23 +209,26 @@ class UpsertTable(_BatchTable):
         if new and self.parts and min(new) < self.parts[-1].number:
             raise ValueError(f"Batch {min(new)} comes after batch {self.parts[-1].number} was applied to {self.path}.")
         self._add("changes", new)
-        if len(self._live_parts()) > 1 + self.max_changes:
-            self._add("full", {self.parts[-1].number: self.read()})
-
-    def read(self) -> DataFrame:
-        """The present row of every key."""
-        live = self._live_parts()
-        if len(live) <= 1:
-            return self._scan(live)
-        return self.combine(self._scan_numbered(live)).select(*self.schema.names)
-
-    def _live_parts(self) -> list[Part]:
-        """The last full copy, which sorts after the batch whose number it shares, and the changes since."""
-        return self.parts[_last_whole(self.parts) :]
-
-    def _scan_numbered(self, parts: Sequence[Part]) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", r"/(-?\d+)-[^/]+/[^/]+$", 1)
-        return self._scan(parts).withColumn("_batch", number.cast("bigint"))
+        if len(live := _live(self.parts)) > 1 + self.max_changes:
+            self._merge_newest(live)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The row of every key, now or as it was ``before`` a batch. A filter on keys reaches the scans."""
+        return self._folded(_live([part for part in self.parts if part.number < before]))
+
+    def _merge_newest(self, live: Sequence[Part]) -> None:
+        sizes = [filesystem.total_bytes(self.spark, filesystem.escape_glob(part.path)) for part in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        kind = f"{_MERGED_KIND}{live[first - 1].number + 1}" if first else "full"
+        self._add(kind, {live[-1].number: self._folded(live[first:])})
+
+    def _folded(self, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) <= 1:
+            return self._scan(parts)
+        rows = reduce(DataFrame.union, (self._scan([part]).withColumn("_batch", F.lit(part.number)) for part in parts))
+        return self.combine(rows).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
