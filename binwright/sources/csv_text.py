@@ -5,8 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binwright.functions.columns import any_of, quoted
+from binwright.functions.columns import any_of, quoted, struct_of
 from binwright.schema import EXPORT_COLUMNS, MEASURES, NAMES, RUN_COLUMNS
+from binwright.sources import extras
 
 # Field values that spreadsheets and data tools write for "no value".
 NULL_TOKENS = (
@@ -44,6 +45,11 @@ def null_if_token(name: str) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of a record."""
+    return F.array_size(_fields(record))
+
+
 def open_files(files: DataFrame) -> DataFrame:
     """Add the ``csv_header`` and record ``lines`` in the ``body`` of CSV files; null for other files."""
     all_lines = F.when(F.col("file_format") == "csv", F.array_remove(F.split("body", r"\r?\n"), ""))
@@ -58,7 +64,7 @@ def open_files(files: DataFrame) -> DataFrame:
 
 
 def records(opened: DataFrame) -> DataFrame:
-    """One row per record of usable files; ``problem`` is null for a good record."""
+    """One row per record of usable files, with its ``extras``; ``problem`` is null for a good record."""
     fields, record = F.col("fields"), F.col("record")
     written = {name: _unquoted(F.get(fields, F.col("places")[slot])) for slot, name in enumerate(RUN_COLUMNS)}
     problem = (
@@ -66,6 +72,11 @@ def records(opened: DataFrame) -> DataFrame:
         .when(F.size(fields) > F.col("width"), "surplus_fields")
         .when(any_of(~F.col(name).rlike(_DECIMAL) for name in MEASURES), "not_a_number")
     )
+
+    def extra_entry(extra: Column) -> Column:
+        value = _unquoted(F.get(fields, extra["place"]))
+        return struct_of(key=extra["key"], value=F.when(~value.isin(*NULL_TOKENS), value))
+
     return (
         _lines(opened)
         .withColumn("fields", _fields(record))
@@ -79,6 +90,7 @@ def records(opened: DataFrame) -> DataFrame:
             *(F.col(name).try_cast("double").alias(name) for name in MEASURES),
             problem.alias("problem"),
             record,
+            extras.from_entries(F.transform("extra_places", extra_entry)),
         )
     )
 
@@ -86,11 +98,15 @@ def records(opened: DataFrame) -> DataFrame:
 def _lines(opened: DataFrame) -> DataFrame:
     """Each ``record`` with its file's column ``places``. Long files are spread over the cluster before parsing."""
     places = F.array(*(F.array_position("csv_header", name).cast("int") - 1 for name in EXPORT_COLUMNS))
-    columns = ("file_path", places.alias("places"), F.size("csv_header").alias("width"))
-    files = opened.select(*columns, "lines")
-    is_long = F.size("lines") > LONG_FILE_LINES
+    named = F.transform("csv_header", lambda name, place: struct_of(key=name, place=place))
+    layout = {
+        "places": places,
+        "extra_places": F.filter(named, lambda column: ~column["key"].isin(*EXPORT_COLUMNS)),
+        "width": F.size("csv_header"),
+    }
+    files, is_long = opened.withColumns(layout), F.size("lines") > LONG_FILE_LINES
     short, long = (
-        files.where(wanted).select("file_path", "places", "width", F.posexplode("lines").alias("index", "record"))
+        files.where(wanted).select("file_path", *layout, F.posexplode("lines").alias("index", "record"))
         for wanted in (~is_long, is_long)
     )
     return short.unionByName(long.repartition("file_path", "index"))

@@ -31,7 +31,7 @@ class Delivery:
     @property
     def runs(self) -> DataFrame:
         """The good records, with the file and the place in it that they came from."""
-        return self.records.where("problem IS NULL").select("file_path", "row_label", "layout", *RUN_COLUMNS)
+        return self.records.where("problem IS NULL").drop("problem", "record")
 
     @property
     def quarantine(self) -> DataFrame:
@@ -51,8 +51,8 @@ class Delivery:
         )
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files under a path or glob pattern, in the form of a delivery."""
+def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The non-empty files under paths or glob patterns, in the form of a delivery."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.selectExpr("_metadata.file_path AS file_path", "value AS file_text")
 
@@ -63,13 +63,17 @@ def with_format(files: DataFrame) -> DataFrame:
     return files.withColumn("file_format", F.when(suffix.isin(*_READERS), suffix))
 
 
-def parse(files: DataFrame, formats: Sequence[str] = tuple(_READERS)) -> Delivery:
-    """Parse files that carry a ``file_format``; those in none of ``formats`` are unsupported."""
+def parse(files: DataFrame, formats: Sequence[str] = tuple(_READERS), with_extras: bool = False) -> Delivery:
+    """Parse files that carry a ``file_format``; those in none of ``formats`` are unsupported.
+
+    Extra columns are dropped, unless the records are to have them as ``extras``.
+    """
     opened = stage(_open(files, formats))
     usable = opened.where("status = 'ok'")
     found = (_READERS[name].records(usable.where(F.col("file_format") == name)) for name in formats)
     kept_if_bad = F.when(F.col("problem").isNotNull(), F.col("record"))
     records = reduce(DataFrame.unionByName, found).withColumn("record", kept_if_bad)
+    records = records if with_extras else records.drop("extras")
     return Delivery(opened.select("file_path", "file_format", "status", "missing_columns"), stage(records))
 
 

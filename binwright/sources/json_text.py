@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from binwright.functions.columns import any_of, struct_of
 from binwright.schema import EXPORT_COLUMNS, MEASURES, NAMES, RUN_COLUMNS
+from binwright.sources import extras
 
 LONG_FILE_RECORDS = 10_000
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+_MARKED_SCALAR = r'(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKED_KEYS = dict(zip(RUN_COLUMNS, (f"|{name}" for name in EXPORT_COLUMNS), strict=True))
 
@@ -47,7 +49,7 @@ def open_files(files: DataFrame) -> DataFrame:
 
 
 def records(opened: DataFrame) -> DataFrame:
-    """One row per record of usable files; ``problem`` is null for a good record."""
+    """One row per record of usable files, with its ``extras``; ``problem`` is null for a good record."""
     values = {name: _unmarked(F.col(name)) for name in RUN_COLUMNS}
     not_numeric = any_of(F.col(name).startswith("|") | ~F.col(name).endswith("|") for name in MEASURES)
     cells = _array_records(opened).unionByName(_column_records(opened))
@@ -59,6 +61,7 @@ def records(opened: DataFrame) -> DataFrame:
         *(values[name].try_cast("double").alias(name) for name in MEASURES),
         F.when(not_numeric, "not_a_number").alias("problem"),
         F.to_json(struct_of(**values)).alias("record"),
+        extras.from_entries(F.transform("extra_cells", _extra_entry)),
     )
 
 
@@ -76,6 +79,13 @@ def _unmarked(value: Column) -> Column:
     return F.when(value.startswith("|"), F.substr(value, F.lit(2))).otherwise(F.rtrim(value, F.lit("|")))
 
 
+def _extra_entry(cell: Column) -> Column:
+    """A key and its value as text. An array or object keeps its digits and quotes, but not its white space."""
+    value = cell["value"]
+    nested = F.when(value.rlike(r"\A[\[{]"), F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
+    return struct_of(key=_unmarked(cell["key"]), value=F.coalesce(nested, _unmarked(value)))
+
+
 def _array_records(opened: DataFrame) -> DataFrame:
     is_long = F.size("by_record") > LONG_FILE_RECORDS
     short, long = (
@@ -87,16 +97,22 @@ def _array_records(opened: DataFrame) -> DataFrame:
         F.col("index").cast("string").alias("row_label"),
         F.lit("records").alias("layout"),
         *(F.col("item")[key].alias(name) for name, key in _MARKED_KEYS.items()),
+        F.filter(F.map_entries("item"), lambda cell: ~cell["key"].isin(*_MARKED_KEYS.values())).alias("extra_cells"),
     )
 
 
 def _column_records(opened: DataFrame) -> DataFrame:
-    cells = (
+    is_required = F.col("key").isin(*_MARKED_KEYS.values())
+    return (
         opened.select("file_path", F.explode("by_column").alias("key", "cells"))
-        .where(F.col("key").isin(*_MARKED_KEYS.values()))
         .select("file_path", "key", F.explode("cells").alias("label", "value"))
-    )
-    return cells.groupBy("file_path", _unmarked(F.col("label")).alias("row_label")).agg(
-        F.lit("columns").alias("layout"),
-        *(F.max(F.when(F.col("key") == key, F.col("value"))).alias(name) for name, key in _MARKED_KEYS.items()),
+        .groupBy("file_path", _unmarked(F.col("label")).alias("row_label"))
+        .agg(
+            F.lit("columns").alias("layout"),
+            *(F.max(F.when(F.col("key") == key, F.col("value"))).alias(name) for name, key in _MARKED_KEYS.items()),
+            F.collect_list(F.when(~is_required, F.struct("key", "value"))).alias("extra_cells"),
+            F.bool_or(is_required).alias("is_record"),
+        )
+        .where("is_record")
+        .drop("is_record")
     )

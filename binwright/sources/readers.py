@@ -1,16 +1,18 @@
 """Reading and exporting one table of runs, in the format that its path's suffix names."""
 
-import json
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from binwright.functions.columns import quoted
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
-from binwright.sources import deliveries, tables, workbooks
-from binwright.sources.csv_text import null_if_token
+from binwright.sources import deliveries, extras, filesystem, tables
+from binwright.sources.csv_text import field_count, null_if_token
 
-_FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet", "xlsx": "xlsx"}
+_FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -29,22 +31,17 @@ def format_of(path: str) -> str:
 
 
 def read_runs(spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = False) -> DataFrame:
-    """Raw runs from a file, folder or glob pattern whose files all have the same columns.
+    """Raw runs, extra columns included, from a file, folder or glob pattern whose files all have the same columns.
 
-    All formats but Parquet give names as text, so that they keep every digit, and a measure that is not a
-    number is an error. For files that differ or may be broken, use ``deliveries``. Set ``multiline`` if
-    quoted CSV fields can hold line breaks; each file is then read by one task.
+    CSV and JSON give names as text, so that they keep every digit. A measure that is not a number is an error, and
+    so is a CSV record with more fields than its header. For files that differ or may be broken, use ``deliveries``.
+    Set ``multiline`` if quoted CSV fields can hold line breaks; each file is then read by one task.
     """
     match format_of(f"runs.{file_format}" if file_format else path):
         case "csv":
-            reader = spark.read.options(**_CSV_DIALECT)
-            return _without_null_tokens(reader.csv(path, multiLine=multiline, enforceSchema=False))
-        case "xlsx":
-            return _without_null_tokens(workbooks.read_first_sheets(spark, path))
-        case "json" if _holds_json_lines(spark, path):
-            return spark.read.json(path, primitivesAsString=True, mode="FAILFAST")
+            return _read_csv(spark, path, multiline)
         case "json":
-            return _read_json_documents(spark, path)
+            return _read_json(spark, path)
         case _:
             return spark.read.parquet(path)
 
@@ -52,28 +49,50 @@ def read_runs(spark: SparkSession, path: str, file_format: str | None = None, mu
 def export_runs(runs: DataFrame, table: str, file_format: str) -> str:
     """Publish typed runs as CSV, JSON Lines or Parquet, and return a folder that ``read_runs`` loads."""
     file_format = format_of(f"runs.{file_format}")
-    if file_format not in _WRITE_OPTIONS:
-        raise ValueError(f"Runs can be exported as: {', '.join(_WRITE_OPTIONS)}.")
     exported = runs.withColumnsRenamed(dict(zip(RUN_COLUMNS, EXPORT_COLUMNS, strict=True)))
     return tables.publish(exported, table, file_format, **_WRITE_OPTIONS[file_format])
 
 
-def _without_null_tokens(fields: DataFrame) -> DataFrame:
-    return fields.select(*(null_if_token(name).alias(name) for name in fields.columns))
+def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Short records are padded with nulls. Spark hands over the text of those and of overlong ones alike."""
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    header = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_irregular")])
+    records = reader.csv(path, schema, columnNameOfCorruptRecord="_irregular")
+    # Naming every field keeps Spark from parsing only some, in which case it would not notice a surplus.
+    fields = F.concat_ws(",", *map(quoted, header))
+    complaint = F.raise_error(F.concat(F.lit(f"A record in {path} has more fields than its header: "), fields))
+    checked = records.where(F.when(field_count(F.col("_irregular")) > len(header), complaint).otherwise(True))
+    return checked.select(*(null_if_token(name).alias(name) for name in header))
 
 
-def _holds_json_lines(spark: SparkSession, path: str) -> bool:
-    """Whether the first line is a whole record. A line too long for a record is cut and so fails to parse."""
-    first = spark.read.text(path).where("trim(value) != ''").selectExpr("left(value, 1000000)").first()
-    try:
-        record = json.loads(first[0].removeprefix("\N{BYTE ORDER MARK}")) if first else None
-    except ValueError:
-        return False
-    return isinstance(record, dict) and not all(isinstance(value, dict) for value in record.values())
+def _read_json(spark: SparkSession, path: str) -> DataFrame:
+    by_line, documents = _json_files_by_layout(spark, path)
+    if not by_line:
+        return _read_json_documents(spark, documents or path)
+    runs = spark.read.json(by_line if documents else path, primitivesAsString=True, mode="FAILFAST")
+    return runs.unionByName(_read_json_documents(spark, documents), allowMissingColumns=True) if documents else runs
 
 
-def _read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    delivery = deliveries.parse(deliveries.read_files(spark, path).withColumn("file_format", F.lit("json")), ["json"])
+def _json_files_by_layout(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files in which every line is a record, and those that hold one document. All lines of a file decide.
+
+    No document of several lines has an object on each; one on a single line has only objects as its values.
+    """
+    line = F.btrim("value", F.lit(" \t\N{BYTE ORDER MARK}"))
+    values = F.map_values(F.from_json(line, "map<string, struct<>>"))
+    holds_columns = F.coalesce((F.array_size(values) > 0) & F.forall(values, F.isnotnull), F.lit(False))
+    is_record = line.startswith("{") & line.endswith("}") & ~(line.rlike(r"\}\s*+\}\z") & holds_columns)
+    files = spark.read.text(path).where(line != "").groupBy("_metadata.file_path").agg(F.bool_and(is_record)).collect()
+    layouts = {True: [], False: []}
+    for uri, has_record_lines in files:
+        layouts[has_record_lines].append(filesystem.escape_glob(unquote(uri)))
+    return layouts[True], layouts[False]
+
+
+def _read_json_documents(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    files = deliveries.read_files(spark, path).withColumn("file_format", F.lit("json"))
+    delivery = deliveries.parse(files, ["json"], with_extras=True)
     if fault := delivery.quarantine.where("reason != 'empty'").first():
         raise ValueError(f"Cannot read runs from {fault.file_path}: {fault.reason}.")
-    return delivery.runs.select(*RUN_COLUMNS)
+    return extras.spread(delivery.runs)

@@ -1,11 +1,15 @@
 """One table of runs read from, or exported to, a path."""
 
 import json
-import zipfile
 
+import pyarrow as pa
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from binwright.jobs import ingest
+from binwright.operators.cleaning import clean
 from binwright.operators.validation import typed_runs
 from binwright.schema import EXPORT_COLUMNS, NAMES, RUN_COLUMNS
 from binwright.sources import readers
@@ -60,34 +64,44 @@ def test_a_broken_json_document_is_an_error(spark, tmp_path):
         readers.read_runs(spark, str(tmp_path / "runs.json"))
 
 
-@pytest.mark.parametrize("path", ["runs.txt", "runs", "csv", "runs.csv/part"])
+@pytest.mark.parametrize("path", ["runs.txt", "runs.xlsx", "runs", "csv", "runs.csv/part"])
 def test_an_unknown_suffix_is_refused(spark, path):
     with pytest.raises(ValueError, match="Cannot tell the format"):
         readers.read_runs(spark, path)
 
 
-def test_a_workbook_gives_its_first_sheet(spark, tmp_path):
-    def part(root: str, content: str) -> str:
-        return f'<{root} xmlns="urn:sheet" xmlns:r="urn:links">{content}</{root}>'
-
-    def numbers(*values) -> str:
-        return "".join(f"<c><v>{value}</v></c>" for value in values)
-
-    strings = [f"<t>{name}</t>" for name in (*EXPORT_COLUMNS, "N/A")] + ["<r><t>FIFO </t></r><r><t>&amp; é</t></r>"]
-    rows = [
-        "".join(f'<c t="s"><v>{place}</v></c>' for place in range(8)),
-        numbers(1924) + '<c t="s"><v>9</v></c>' + numbers(5, 20, 0.25, "5E-1", 1, 10),
-        "",
-        '<c r="A4" t="inlineStr"><is><t>S</t></is></c><c r="C4" t="s"><v>8</v></c>'
-        '<c r="D4" t="e"><v>#DIV/0!</v></c><c r="H4"><f>3+4</f><v>7</v></c><c r="AB4"><v>9</v></c>',
-    ]
-    with zipfile.ZipFile(tmp_path / "runs.xlsx", "w") as book:
-        book.writestr("xl/workbook.xml", part("workbook", '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'))
-        links = '<Relationship Id="a" Target="notes.xml"/><Relationship Id="b" Target="worksheets/runs.xml"/>'
-        book.writestr("xl/_rels/workbook.xml.rels", part("Relationships", links))
-        book.writestr("xl/sharedStrings.xml", part("sst", "".join(f"<si>{item}</si>" for item in strings)))
-        book.writestr("xl/worksheets/runs.xml", part("worksheet", "".join(f"<row>{row}</row>" for row in rows)))
-    assert tuples_of(typed_runs(readers.read_runs(spark, str(tmp_path / "runs.xlsx")))) == [
-        run("1924", "FIFO & é"),
-        ("S", *[None] * 6, 7),
-    ]
+def record(**extras) -> dict:
+    return dict(zip(EXPORT_COLUMNS, run(), strict=True)) | extras
+
+
+@pytest.mark.parametrize("name", ["runs.csv", "lines.jsonl", "records.json", "columns.json", "runs.parquet"])
+def test_extra_columns_tell_runs_apart_in_every_format(spark, tmp_path, name):
+    records = [record(**{"test.name": test}) for test in ("smoke", "smoke", "burst", None)]
+    pyarrow.csv.write_csv(pa.Table.from_pylist(records), tmp_path / "runs.csv")
+    pq.write_table(pa.Table.from_pylist(records), tmp_path / "runs.parquet")
+    (tmp_path / "lines.jsonl").write_text("\n".join(map(json.dumps, records)))
+    (tmp_path / "records.json").write_text(json.dumps(records))
+    by_column = {key: dict(enumerate(item[key] for item in records)) for key in records[0]}
+    (tmp_path / "columns.json").write_text(json.dumps(by_column))
+    cleaned = clean(readers.read_runs(spark, str(tmp_path / name)))
+    assert tuples_of(cleaned) == [(*run(), test) for test in (None, "burst", "smoke")]
+
+
+def test_each_json_file_has_its_own_layout_however_long_its_first_record(spark, tmp_path):
+    (tmp_path / "a b.json").write_text(f"{json.dumps(record(note='x' * 1_100_000))}\n\n{json.dumps(record())}\n")
+    (tmp_path / "b.json").write_text(json.dumps([record(note=[1.50, {"a": "7"}])], indent=1).replace("1.5", "1.50"))
+    (tmp_path / "c.json").write_text(json.dumps(record(note="alone")))
+    notes = tuples_of(readers.read_runs(spark, str(tmp_path), "json").select("note"))
+    assert notes == [(None,), ('[1.50,{"a":"7"}]',), ("alone",), ("x" * 1_100_000,)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("overlong", ["S,B,1,000,2000,0.1,0.2,1,5", "S,B,1,2,0.1,0.2,1,5,"])
+def test_a_short_csv_record_is_padded_and_an_overlong_one_raises(spark, tmp_path, overlong, multiline):
+    content = f'{",".join(EXPORT_COLUMNS)}\nS,"a,b,c,d,e,f,g,h",1\n'
+    (tmp_path / "short.csv").write_text(content)
+    (tmp_path / "long.csv").write_text(content + overlong)
+    short = readers.read_runs(spark, str(tmp_path / "short.csv"), multiline=multiline)
+    assert tuples_of(short) == [("S", "a,b,c,d,e,f,g,h", "1", *[None] * 5)]
+    with pytest.raises(SparkRuntimeException, match="more fields than its header"):
+        readers.read_runs(spark, str(tmp_path / "long.csv"), multiline=multiline).select("Seed").collect()
