@@ -5,18 +5,18 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright import defaults
 from binwright.jobs import analysis, ingest, modelling, planning, quality, recommendations, reporting, streams, trends
 from binwright.jobs.folders import sharing_history
-from binwright.models.boosting import ImprovementModel
-from binwright.operators.reports import compact
+from binwright.models.boosting import ModelSettings
+from binwright.operators.reports import as_exported, compact
 from binwright.operators.targets import ReportOptions
+from binwright.plans.staging import stage_small
 from binwright.session import build_session, size_shuffles
 from binwright.sources import filesystem, readers, tables
 
@@ -50,9 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("binwright").setLevel(logging.WARNING if getattr(arguments, "quiet", False) else logging.INFO)
     try:
         arguments.action(build_session(), arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException, SparkRuntimeException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -68,16 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir", help="gets the jobs' own outputs, and their results under results/")
     run.add_argument("jobs", nargs="+", choices=jobs_by_name(), metavar="job")
-    run.add_argument(
-        "--through",
-        type=date.fromisoformat,
-        default=datetime.now(UTC).date() - timedelta(days=1),
-        help="the last UTC day whose delivery is complete (default: yesterday)",
-    )
+    run.add_argument("--through", type=date.fromisoformat, help="stop at this UTC day, whose delivery is complete")
+    run.add_argument("--cutoff", type=_instant, default=modelling.TRIAL_CUTOFF, help="the start of a refresh's trial")
 
     report = commands.add_parser("report", help="turn one table of runs into a JSON report")
     report.set_defaults(action=_report)
-    report.add_argument("runs", help="a CSV, JSON, Parquet or Excel file, folder or glob pattern")
+    report.add_argument("runs", help="a CSV, JSON or Parquet file, folder or glob pattern")
     report.add_argument("output", help="the JSON file to write")
     report.add_argument("--format", help="the format of the runs, if their path has no suffix")
     report.add_argument("--compact", action="store_true", help="write the short report instead of the full one")
@@ -87,7 +84,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--top-seeds", type=int, default=defaults.SEEDS_PER_BIN, help="seeds to rank per bin")
     report.add_argument("--max-bins", type=int, default=defaults.RANKING_LENGTH, help="most bins to show")
     report.add_argument("--max-seeds", type=int, default=defaults.SEEDS_PER_BIN, help="most seeds to show per bin")
-    report.add_argument("--model", metavar="FOLDER", help="score with a saved model instead of training one")
     report.add_argument("--quiet", action="store_true", help="print no digest of the report")
 
     stale = commands.add_parser("superseded", help="list the folders of a stored table's earlier versions")
@@ -95,16 +91,26 @@ def _parser() -> argparse.ArgumentParser:
     stale.add_argument("table")
 
     for command in (run, report):
-        command.add_argument("--trees", type=int, default=modelling.ROUTINE.trees, help="trees per trained model")
+        command.add_argument("--trees", type=int, default=ModelSettings().trees, help="trees per trained model")
+        command.add_argument("--model", metavar="FOLDER", help="recommend with a saved model instead of training one")
+        command.add_argument("--ranking-length", type=int, help="bins and seeds to rank (default: 10, or all shown)")
     return parser
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     size_shuffles(spark, filesystem.total_bytes(spark, filesystem.escape_glob(arguments.data_dir)))
     offered = {
         "output_dir": arguments.output_dir,
-        "settings": replace(modelling.ROUTINE, trees=arguments.trees),
+        "settings": ModelSettings(arguments.trees),
+        "model_dir": arguments.model,
+        "ranking_length": arguments.ranking_length or defaults.RANKING_LENGTH,
         "through": arguments.through,
+        "cutoff": arguments.cutoff,
     }
     with sharing_history():
         for name in arguments.jobs:
@@ -118,14 +124,12 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = ReportOptions(
         arguments.bins, arguments.top_seeds, arguments.threshold, arguments.max_bins, arguments.max_seeds
     )
-    full, _ = reporting.build_reports(
-        readers.read_runs(spark, arguments.runs, arguments.format),
-        options.as_requests(spark),
-        ImprovementModel.load(spark, arguments.model) if arguments.model else None,
-        replace(modelling.ROUTINE, trees=arguments.trees),
-    )
+    ranking_length = arguments.ranking_length or max(arguments.max_bins, defaults.RANKING_LENGTH)
+    reporter = reporting.Reporter.with_model(spark, arguments.model, ModelSettings(arguments.trees), ranking_length)
+    answers, _ = reporter.answer(readers.read_runs(spark, arguments.runs, arguments.format), options.as_requests(spark))
+    full = stage_small(answers)
     short = compact(full).drop("request_id")
-    tables.write_document(short if arguments.compact else full.drop("request_id"), arguments.output)
+    tables.write_document(short if arguments.compact else as_exported(full).drop("request_id"), arguments.output)
     if arguments.dashboard:
         tables.write_document(short, arguments.dashboard)
     if not arguments.quiet:

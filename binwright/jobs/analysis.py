@@ -3,41 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.defaults import LOW_COVERAGE, MIN_RUNS, RANKING_LENGTH, STRONG_IMPROVEMENT, TOP_PAIRS
-from binwright.jobs.folders import keyed_history, run_history
+from binwright.jobs.folders import job, keyed_history, run_history
 from binwright.operators import bootstrap, estimates, insights, rankings, statistics
 
 
+@job
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean run with its improvement, gap, priority, hit rates and efficiency."""
     return run_history(spark, data_dir).runs.drop("run_key")
 
 
+@job
 def bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, gap, weight, priority and effort of every bin."""
     return statistics.bin_report(_bins(spark, data_dir))
 
 
+@job
 def bin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bin's typical run, which is the state that the recommender assumes."""
     return statistics.bin_profile(_bins(spark, data_dir))
 
 
+@job
 def seed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain, spread, reach and reliability of every seed."""
     return statistics.seed_statistics(run_history(spark, data_dir).runs)
 
 
+@job
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each seed on each bin that it ran on."""
     return statistics.pair_statistics(run_history(spark, data_dir).runs)
 
 
+@job
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history in one row."""
     runs = run_history(spark, data_dir).runs
     return statistics.summary(runs, runs.select("bin_name").distinct(), runs.select("seed").distinct())
 
 
+@job
 def low_coverage_bins(
     spark: SparkSession, data_dir: str, threshold: float = LOW_COVERAGE, count: int = RANKING_LENGTH
 ) -> DataFrame:
@@ -45,62 +52,74 @@ def low_coverage_bins(
     return rankings.low_coverage_bins(_bins(spark, data_dir), threshold, count)
 
 
+@job
 def priority_bins(spark: SparkSession, data_dir: str, count: int = RANKING_LENGTH) -> DataFrame:
     """The bins that most need attention, by coverage gap times criticality."""
     return rankings.priority_bins(_bins(spark, data_dir), count)
 
 
+@job
 def best_seeds(spark: SparkSession, data_dir: str, min_runs: int = MIN_RUNS, count: int = RANKING_LENGTH) -> DataFrame:
     """The seeds that give weighted gains most reliably."""
     return rankings.best_seeds(seed_report(spark, data_dir), min_runs, count)
 
 
+@job
 def top_pairs(spark: SparkSession, data_dir: str, count: int = TOP_PAIRS) -> DataFrame:
     """The combinations of seed and bin with the highest mean improvement."""
     return rankings.top_pairs(pair_features(spark, data_dir), count)
 
 
+@job
 def strong_seeds(spark: SparkSession, data_dir: str, threshold: float = STRONG_IMPROVEMENT) -> DataFrame:
     """The seeds that raise coverage by more than the threshold on average, and how many there are."""
     return rankings.strong_seeds(seed_report(spark, data_dir), threshold)
 
 
+@job
 def best_historical_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bin, the seed that has improved it most so far."""
     return rankings.best_historical_seed(pair_features(spark, data_dir))
 
 
+@job
 def priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bins ranked under both priority definitions, with the share of total need that the leaders hold."""
     return rankings.priority_ranking(run_history(spark, data_dir).bins)
 
 
+@job
 def priority_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bootstrap interval around each bin's priority, which shows how firm its rank is."""
     return bootstrap.priority_intervals(keyed_history(spark, data_dir).runs)
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bins, and how much weight, would be under-covered at thresholds from 5 to 100 percent."""
     return insights.threshold_sweep(_bins(spark, data_dir))
 
 
+@job
 def scope_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage rolled up the dotted bin names, from cover points to blocks to the whole design."""
     return insights.scope_rollup(_bins(spark, data_dir))
 
 
+@job
 def regressing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds that lower a bin's coverage over repeated runs, compared with their record on other bins."""
     return insights.regressing_pairs(run_history(spark, data_dir).runs)
 
 
+@job
 def seed_bin_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seed's mean improvement on the priority bins, one column per bin."""
     runs = run_history(spark, data_dir).runs
     return insights.seed_bin_matrix(runs, statistics.bin_statistics(runs))
 
 
+@job
 def approx_improvement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seed's bad, typical and good improvement, which show the risk that its mean hides."""
     return estimates.approx_improvement_quantiles(run_history(spark, data_dir).runs)

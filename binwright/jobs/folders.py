@@ -1,18 +1,35 @@
 """Where jobs find their inputs and leave their outputs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from binwright.operators.cleaning import clean
 from binwright.operators.history import History
-from binwright.plans.staging import scratch_path
+from binwright.operators.validation import require_usable
+from binwright.plans.staging import scratch_path, staging_scope
 
 _shared: ContextVar[dict[str, History] | None] = ContextVar("shared_histories", default=None)
 
 
+def job(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job free its intermediate tables, except those that its result or a shared history still reads."""
+
+    @wraps(compute)
+    def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with staging_scope(spark) as kept:
+            try:
+                kept.append(compute(spark, *args, **kwargs))
+            finally:
+                kept += [table for history in (_shared.get() or {}).values() for table in history.tables()]
+        return kept[0]
+
+    return scoped
+
+
 def input_path(data_dir: str, name: str) -> str:
     """The path of one of the input tables."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -23,6 +40,11 @@ def input_table(spark: SparkSession, data_dir: str, name: str = "coverage_runs")
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def usable_runs(spark: SparkSession, data_dir: str, name: str = "coverage_runs") -> DataFrame:
+    """A table of raw runs. A fatal finding raises here, before a job has computed or replaced anything."""
+    return require_usable(input_table(spark, data_dir, name))
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The path of one named output."""
     return f"{str(output_dir or scratch_path(spark, 'output')).rstrip('/')}/{name}"
@@ -32,7 +54,7 @@ def run_history(spark: SparkSession, data_dir: str) -> History:
     """The cleaned run history."""
     if _shared.get() is not None:
         return keyed_history(spark, data_dir)
-    return History(clean(input_table(spark, data_dir)))
+    return History(clean(usable_runs(spark, data_dir)))
 
 
 def keyed_history(spark: SparkSession, data_dir: str) -> History:
@@ -40,7 +62,7 @@ def keyed_history(spark: SparkSession, data_dir: str) -> History:
     shared = _shared.get()
     histories = {} if shared is None else shared
     if data_dir not in histories:
-        histories[data_dir] = History.from_raw(input_table(spark, data_dir))
+        histories[data_dir] = History.from_raw(usable_runs(spark, data_dir))
     return histories[data_dir]
 
 

@@ -5,14 +5,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.jobs.folders import input_table, output_path
+from binwright.jobs.folders import input_table, job, output_path, usable_runs
 from binwright.operators import audits, validation
 from binwright.plans.skew import use_all_cores
 from binwright.plans.staging import concurrently
-from binwright.schema import RUN_COLUMNS
+from binwright.schema import NAMES, RUN_COLUMNS
 from binwright.sources import deliveries, readers, tables
 
 
+@job
 def load_run_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV and JSON files into one typed table, and say for each file what became of it.
 
@@ -21,17 +22,20 @@ def load_run_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deliveries.load(input_table(spark, data_dir, "run_files"), output_path(spark, output_dir, "loaded_runs"))
 
 
+@job
 def read_csv_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good records of the delivered CSV files, with columns matched by header; bad ones are quarantined."""
     runs = _read_format(spark, data_dir, "csv", output_dir)
     return runs.selectExpr("file_path", "bigint(row_label) AS record_no", *RUN_COLUMNS)
 
 
+@job
 def read_json_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good records of the delivered JSON documents, in either layout; bad ones are quarantined."""
     return _read_format(spark, data_dir, "json", output_dir)
 
 
+@job
 def validate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation warnings of each usable file on its own, to be sent back to whoever delivered it."""
     delivery = deliveries.parse(deliveries.with_format(input_table(spark, data_dir, "run_files")))
@@ -39,13 +43,17 @@ def validate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.withColumnRenamed("row_count", "file_rows")
 
 
+@job
 def convert_run_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the history as CSV, JSON Lines and Parquet, load each back, and profile it to show nothing was lost."""
-    runs = use_all_cores(validation.typed_runs(input_table(spark, data_dir)), *RUN_COLUMNS)
+    typed = validation.typed_runs(usable_runs(spark, data_dir))
+    runs = use_all_cores(typed, *RUN_COLUMNS)
+    # Only a line break inside a name keeps the CSV files from being read in splits.
+    multiline = not typed.where(F.concat_ws("", *NAMES).rlike(r"[\r\n]")).isEmpty()
 
     def round_trip(file_format: str) -> DataFrame:
         folder = readers.export_runs(runs, output_path(spark, output_dir, f"runs_{file_format}"), file_format)
-        profile = audits.column_profile(readers.read_runs(spark, folder, multiline=True))
+        profile = audits.column_profile(readers.read_runs(spark, folder, multiline=multiline))
         return profile.select(F.lit(file_format).alias("file_format"), "*")
 
     profiles = concurrently(spark, *(partial(round_trip, name) for name in ("csv", "json", "parquet")))

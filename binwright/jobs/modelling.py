@@ -1,65 +1,69 @@
 """Learning from the run history what a seed will gain on a bin."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.jobs.folders import input_table, keyed_history, output_path, run_history
-from binwright.models import clusters, effects, explain, metrics, training
-from binwright.models.boosting import MODEL_NAME, ModelSettings
+from binwright.jobs.folders import input_table, job, keyed_history, output_path, run_history, usable_runs
+from binwright.models import clusters, effects, explain, metrics, refresh, training
+from binwright.models.boosting import MODEL_NAME, ImprovementModel, ModelSettings
 from binwright.models.split import HOLDOUT_FOLD, Split
 from binwright.models.training import TrainingSet
 from binwright.operators import features, rankings, scoring
-from binwright.operators.history import History
+from binwright.operators.cleaning import fill_medians
 from binwright.operators.scoring import BlendScorer, Scorer
-from binwright.operators.validation import require_usable
 from binwright.plans.staging import concurrently, small_frame, stage
 from binwright.schema import RUN_COLUMNS
 from binwright.sources import tables
 
-# Every tree level is a pass over all rows. MLlib's first tree is fitted at full weight and later ones
-# only refine it, so routine jobs stop early. Pass ``ModelSettings()`` for the full 500 trees.
-ROUTINE = ModelSettings(trees=20)
 # Tree depth and smallest leaf.
 TUNING_GRID = ((5, 3), (5, 5), (6, 3), (6, 5))
+TRIAL_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 
 
+@job
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table that the model learns from: each clean run with its bin, seed and pair statistics."""
-    require_usable(input_table(spark, data_dir))
     rows = features.feature_table(run_history(spark, data_dir)).drop("run_key")
     return tables.published(rows, output_path(spark, output_dir, "feature_table"))
 
 
+@job
 def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features that all runs of a bin share, one row per bin."""
     return features.bin_features(run_history(spark, data_dir).coded_bins)
 
 
+@job
 def seed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features that all runs of a seed share, one row per seed."""
     return features.seed_features(run_history(spark, data_dir).coded_seeds)
 
 
+@job
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense integer codes for the bins and the very many seeds of the sweep history."""
-    return features.label_codes(input_table(spark, data_dir, "sweep_runs"))
+    return features.label_codes(usable_runs(spark, data_dir, "sweep_runs"))
 
 
+@job
 def holdout_split(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """The clean runs, divided repeatably into training and test rows and into five folds."""
     return split.assign(keyed_history(spark, data_dir).runs).select(*RUN_COLUMNS, "is_test", "fold")
 
 
+@job
 def scorer_metrics(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
     """A supplied scorer's errors on the history, overall and for each bin."""
     rows = features.history_features(run_history(spark, data_dir), scoring.features_read(scorer))
     return metrics.errors_by_bin(scorer.transform(rows))
 
 
+@job
 def train_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ROUTINE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Train, evaluate and publish the improvement model. Features contain test labels, so scores are optimistic."""
     data = _training_set(spark, data_dir, settings)
@@ -74,7 +78,8 @@ def train_model(
     )
 
 
-def cross_validation(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
+@job
+def cross_validation(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The model's score on each of five folds. Their spread sets the confidence of recommendations."""
     data = _training_set(spark, data_dir, settings)
     trials = training.cross_validate(data, settings)
@@ -91,8 +96,9 @@ def cross_validation(spark: SparkSession, data_dir: str, settings: ModelSettings
     )
 
 
+@job
 def tune_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ROUTINE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Compare tree depths and leaf sizes on one holdout, and publish the best model with its settings."""
     data = _training_set(spark, data_dir, settings)
@@ -111,13 +117,15 @@ def tune_model(
     )
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
+@job
+def holdout_predictions(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The model's prediction for every run, test rows marked, so that its errors can be inspected."""
     data = _training_set(spark, data_dir, settings)
     return data.fit(settings).transform(data.rows).select(*RUN_COLUMNS, "improvement", "is_test", "prediction")
 
 
-def feature_importances(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
+@job
+def feature_importances(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The features ranked by how much the model relies on them."""
     model = _training_set(spark, data_dir, settings).fit(settings)
     ranked = enumerate(model.importances().items(), start=1)
@@ -125,16 +133,51 @@ def feature_importances(spark: SparkSession, data_dir: str, settings: ModelSetti
     return small_frame(spark, rows, "feature string, feature_order int, importance double, rank int")
 
 
-def leak_free_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
+@job
+def leak_free_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Predictions that no test label has touched, which show the accuracy to expect on new runs."""
-    predicted = training.leak_free_predictions(_checked_history(spark, data_dir), settings)
+    predicted = training.leak_free_predictions(keyed_history(spark, data_dir), settings)
     return predicted.select(*RUN_COLUMNS, "improvement", "is_test", "pair_seen", "prediction")
 
 
-def recommend_seeds(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
-    """For each priority bin, the five seeds, tried or not, that the trained model expects to gain most."""
-    history = _checked_history(spark, data_dir)
-    model = training.train(TrainingSet.of(history, settings.split), settings)
+@job
+def model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    cutoff: datetime = TRIAL_CUTOFF,
+) -> DataFrame:
+    """Retrain with newer runs, and publish that model only if it predicts the runs from ``cutoff`` on better."""
+    raw = usable_runs(spark, data_dir)
+    history, medians = concurrently(spark, lambda: keyed_history(spark, data_dir), lambda: fill_medians(raw))
+    contenders = refresh.hold_trial(history, medians, input_table(spark, data_dir, "run_feed"), cutoff, settings)
+    served = refresh.winner(contenders)
+    contenders[served].bundle.save(output_path(spark, output_dir, "served_model"))
+    return small_frame(
+        spark,
+        [
+            (name, settings.trees, *counts, *bundle.model.metrics.values(), name == served)
+            for name, (bundle, *counts) in contenders.items()
+        ],
+        "model string, trees int, history_rows bigint, trial_rows bigint, seen_rows bigint, "
+        "mae double, rmse double, baseline_mae double, is_served boolean",
+    )
+
+
+@job
+def recommend_seeds(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), model_dir: str | None = None
+) -> DataFrame:
+    """For each priority bin, the five seeds, tried or not, that the trained model expects to gain most.
+
+    With ``model_dir``, the model saved there is used and none is fitted.
+    """
+    history = keyed_history(spark, data_dir)
+    if model_dir:
+        model = ImprovementModel.load(spark, model_dir)
+    else:
+        model = training.train(TrainingSet.of(history, settings.split), settings)
     return scoring.recommend(history, rankings.priority_bins(history.bins), model, model.cv_std).select(
         "bin_name",
         "rank",
@@ -146,34 +189,35 @@ def recommend_seeds(spark: SparkSession, data_dir: str, settings: ModelSettings
     )
 
 
-def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelSettings = ROUTINE) -> DataFrame:
+@job
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each recommended seed, how far each feature moved its prediction from that of the average run."""
-    history = _checked_history(spark, data_dir)
+    history = keyed_history(spark, data_dir)
     data = TrainingSet.of(history, settings.split)
     model, baseline = concurrently(spark, lambda: data.fit(settings), lambda: explain.average_run(data.rows))
     chosen = stage(scoring.recommend(history, rankings.priority_bins(history.bins), model))
     return explain.explain(chosen, ["bin_name", "rank", "seed"], model, baseline)
 
 
+@job
 def adjusted_seed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seed's own strength, separated from the ease of the bins that it happened to run on."""
     return effects.adjusted_effects(run_history(spark, data_dir).pairs)
 
 
+@job
 def unseen_pair_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a seed would gain on a bin that it never ran on, shown on a held-out fifth of the known pairs."""
     return effects.unseen_pair_predictions(run_history(spark, data_dir).pairs)
 
 
+@job
 def bin_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins grouped by coverage, responsiveness and weight, so that each group can be handled as one."""
     return clusters.bin_clusters(run_history(spark, data_dir).bins)
 
 
-def _checked_history(spark: SparkSession, data_dir: str) -> History:
-    require_usable(input_table(spark, data_dir))
-    return keyed_history(spark, data_dir)
-
-
 def _training_set(spark: SparkSession, data_dir: str, settings: ModelSettings) -> TrainingSet:
-    return TrainingSet.of(_checked_history(spark, data_dir), settings.split)
+    return TrainingSet.of(keyed_history(spark, data_dir), settings.split)

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwright.defaults import CV_STD, SEEDS_PER_BIN
 from binwright.functions.numeric import rounded
-from binwright.jobs.folders import input_table, run_history
+from binwright.jobs.folders import input_table, job, run_history
 from binwright.operators import features, rankings, records, scoring, targets, untried
 from binwright.operators.scoring import BlendScorer, Scorer
 
 
+@job
 def target_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bins that each report request is about, from its own list or chosen for it, and their status."""
     return targets.select_targets(input_table(spark, data_dir, "report_requests"), run_history(spark, data_dir).bins)
 
 
+@job
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of every known seed on every priority bin, with defaults for untried pairs."""
     history = run_history(spark, data_dir).prepare("coded_bins", "coded_seeds", "pairs")
     return features.candidate_features(history, rankings.priority_bins(history.bins))
 
 
+@job
 def scored_candidates(
     spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer(), cv_std: float = CV_STD
 ) -> DataFrame:
@@ -30,6 +33,7 @@ def scored_candidates(
     return scored.select("bin_name", "seed", *scoring.SCORES, band.alias("confidence"))
 
 
+@job
 def recommend_all_bins(
     spark: SparkSession, data_dir: str, scorer: BlendScorer = BlendScorer(), count: int = SEEDS_PER_BIN
 ) -> DataFrame:
@@ -37,11 +41,13 @@ def recommend_all_bins(
     return untried.recommend_everywhere(run_history(spark, data_dir), scorer, count=count)
 
 
+@job
 def untried_strong_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every under-covered bin, the most reliable strong seeds that were never run on it."""
     return untried.untried_strong_seeds(run_history(spark, data_dir))
 
 
+@job
 def bin_analysis(
     spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer(), top_seeds: int = SEEDS_PER_BIN
 ) -> DataFrame:
@@ -49,6 +55,7 @@ def bin_analysis(
     return records.priority_bin_records(run_history(spark, data_dir), scorer, top_seeds=top_seeds)
 
 
+@job
 def next_best_action(spark: SparkSession, data_dir: str, scorer: Scorer = BlendScorer()) -> DataFrame:
     """For each report request, the one seed to run next and the bin to run it on."""
     requests = input_table(spark, data_dir, "report_requests")

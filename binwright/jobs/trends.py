@@ -4,49 +4,56 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binwright.jobs.folders import input_table, output_path, run_history
+from binwright.jobs.folders import input_table, job, output_path, run_history, usable_runs
 from binwright.operators import backtests, drift, estimates, feed, statistics, untried
 from binwright.operators.incremental import PairStatisticsStore
 
 
+@job
 def coverage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bin's coverage in the newer runs against its history, including new and idle bins."""
     return drift.coverage_drift(run_history(spark, data_dir).runs, _newer_runs(spark, data_dir))
 
 
+@job
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each measure's distribution in the newer runs has moved from the history that models learn from."""
-    return drift.measure_drift(input_table(spark, data_dir), _newer_runs(spark, data_dir))
+    return drift.measure_drift(usable_runs(spark, data_dir), _newer_runs(spark, data_dir))
 
 
+@job
 def historical_seed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bin's best past seed kept its gain in the newer runs and beat the other seeds."""
     pairs = statistics.pair_statistics(run_history(spark, data_dir).runs)
     return backtests.historical_seed_backtest(pairs, _newer_runs(spark, data_dir))
 
 
+@job
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """By rank, what the seeds recommended from the history were expected to gain, and did gain in newer runs."""
     recommended = untried.recommend_everywhere(run_history(spark, data_dir))
     return backtests.recommendation_backtest(recommended, _newer_runs(spark, data_dir))
 
 
+@job
 def daily_priority_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priority bins day by day, with their rank on the day before."""
     return feed.daily_priority_bins(_newer_runs(spark, data_dir))
 
 
+@job
 def approx_exploration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the seeds, bins and pairs exercised each day, and of the pairs so far."""
     return estimates.approx_exploration_counts(input_table(spark, data_dir, "run_feed"))
 
 
+@job
 def incremental_pair_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date = date.max
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Bring the stored pair statistics up to date, one day's delivery at a time, and return them.
 
-    If the feed holds a day whose delivery is not complete yet, give the day before it as ``through``.
+    The newest day may still grow between calls. Give ``through`` to stop at a day that is known to be complete.
     """
     store = PairStatisticsStore(spark, output_path(spark, output_dir, "pair_statistics"))
     store.catch_up(input_table(spark, data_dir, "run_feed"), through)

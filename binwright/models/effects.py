@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from binwright.models.split import Split
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
+from binwright.plans.staging import release, stage_observing
 from binwright.schema import NAMES
 
 PENALTY = 3.0
@@ -44,6 +44,7 @@ def fit_effects(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
     """
     mean = pairs.agg(_weighted_mean()).first()[0] or 0.0
     tables: dict[str, DataFrame] = {}
+    residuals: dict[str, float] = {}
     own, other = NAMES
     while True:
         if other in tables:
@@ -51,11 +52,13 @@ def fit_effects(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
             terms = lookup(pairs, partners, [other], rows="pairs")
         else:
             terms = pairs.withColumn("partner", F.lit(0.0))
-        updated = stage(_step(terms, own, tables.get(own), mean, penalty))
-        settled = own in tables and _is_within(updated, "previous", tolerance)
-        if settled and _is_within(tables[other], "effect", tolerance):
-            return Effects(mean, tables)
-        tables[own] = updated
+        step = _step(terms, own, tables.get(own), mean, penalty)
+        updated, (off_before, off_now) = stage_observing(step, _residual("previous"), _residual("effect"))
+        if own in tables:
+            if max(off_before, residuals[other]) <= tolerance:
+                return Effects(mean, tables)
+            release(tables[own])
+        tables[own], residuals[own] = updated, off_now
         own, other = other, own
 
 
@@ -108,5 +111,5 @@ def _weighted_mean() -> Column:
     return F.sum(F.col("weight") * F.col("improvement")) / F.sum("weight")
 
 
-def _is_within(table: DataFrame, value: str, tolerance: float) -> bool:
-    return table.where(F.abs(F.col("best") - F.col(value)) > tolerance).isEmpty()
+def _residual(value: str) -> Column:
+    return F.zeroifnull(F.max(F.abs(F.col("best") - F.col(value))))

@@ -1,5 +1,6 @@
 """Fitting, cross-validating and tuning the improvement model."""
 
+import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,14 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binwright.models.boosting import ImprovementModel, ModelSettings
+from binwright.models.boosting import VECTOR_COLUMN, ImprovementModel, ModelSettings, with_vectors
 from binwright.models.metrics import errors, r_squared
 from binwright.models.split import HOLDOUT_FOLD, Split
-from binwright.operators.features import FEATURES, feature_table, with_features, with_untried_defaults
+from binwright.operators.features import feature_table, with_features, with_untried_defaults
 from binwright.operators.history import History
 from binwright.operators.statistics import PAIR_MEANS
-from binwright.plans.staging import concurrently, stage
-from binwright.schema import RUN_COLUMNS
+from binwright.plans.staging import concurrently, enable_checkpoints
+
+# Every tree level costs a task per partition, so small partitions spend their time starting up.
+MIN_PARTITION_ROWS = 60_000
+MAX_PARTITION_ROWS = 1_000_000
+SMALL_PARTITIONS = 64
 
 
 class TooFewRunsError(ValueError):
@@ -31,14 +36,26 @@ class Trial(NamedTuple):
 
 
 class TrainingSet:
-    """Feature rows divided into folds, stored once for all fits."""
+    """Feature ``rows`` divided into folds, with their ``vectors`` laid out once for all fits.
+
+    Boosting samples rows by partition and position. So the vectors are dealt and sorted by ``run_key`` into a number
+    of partitions that follows from the number of runs alone, and are checkpointed, which keeps that layout. A fit
+    only filters them by fold, and gives the same model on any cluster.
+    """
 
     def __init__(self, rows: DataFrame, fold_sizes: dict[int, int]):
-        self.spark = rows.sparkSession
-        self.fold_sizes = fold_sizes
+        self.spark, self.rows, self.fold_sizes = rows.sparkSession, rows, fold_sizes
         self.total_rows = sum(fold_sizes.values())
-        kept = dict.fromkeys((*RUN_COLUMNS, "run_key", "improvement", *FEATURES, "is_test", "fold"))
-        self.rows = stage(rows.select(*kept))
+        worthwhile = min(self.total_rows // MIN_PARTITION_ROWS, SMALL_PARTITIONS)
+        self.partitions = max(worthwhile, math.ceil(self.total_rows / MAX_PARTITION_ROWS), 1)
+        enable_checkpoints(self.spark)
+        self.vectors = (
+            with_vectors(rows)
+            .select("run_key", "fold", "improvement", "seed_avg_improvement", VECTOR_COLUMN)
+            .repartition(self.partitions, "run_key")
+            .sortWithinPartitions("run_key")
+            .checkpoint()
+        )
 
     @classmethod
     def of(cls, history: History, split: Split = Split()) -> "TrainingSet":
@@ -50,23 +67,25 @@ class TrainingSet:
 
     def fit(self, settings: ModelSettings, test_fold: int = HOLDOUT_FOLD) -> ImprovementModel:
         """A model of all rows outside one fold."""
-        row_count = self.total_rows - self.fold_sizes[test_fold]
-        if not row_count:
+        if self.total_rows == self.fold_sizes[test_fold]:
             raise TooFewRunsError(f"None of the {self.total_rows} runs is left for training.")
-        return ImprovementModel.fit(self.rows.where(F.col("fold") != test_fold), row_count, settings)
+        return ImprovementModel.fit(self.vectors.where(F.col("fold") != test_fold), settings)
 
     def trials(self, attempts: Sequence[tuple[ModelSettings, int]]) -> list[Trial]:
-        """Fit and score one model for each setting and test fold, side by side."""
+        """Fit and score one model for each setting and test fold, several side by side."""
         for _, fold in attempts:
             if not self.fold_sizes[fold]:
                 which = "The test set" if fold == HOLDOUT_FOLD else f"Fold {fold}"
                 folds = len(self.fold_sizes)
                 raise TooFewRunsError(f"{which} is empty: {self.total_rows} runs are too few for {folds} folds.")
-        return concurrently(self.spark, *(partial(self._trial, *attempt) for attempt in attempts))
+        # A fit spends much of its time between jobs, so it takes several tasks per core to keep the cores busy.
+        to_fill_cores = math.ceil(3 * self.spark.sparkContext.defaultParallelism / self.partitions)
+        at_once = min(settings.simultaneous_fits or to_fill_cores for settings, _ in attempts)
+        return concurrently(self.spark, *(partial(self._trial, *attempt) for attempt in attempts), at_once=at_once)
 
     def _trial(self, settings: ModelSettings, test_fold: int) -> Trial:
         model = self.fit(settings, test_fold)
-        predicted = model.transform(self.rows.where(F.col("fold") == test_fold))
+        predicted = model.trees.transform(self.vectors.where(F.col("fold") == test_fold))
         baseline = r_squared("seed_avg_improvement").alias("baseline_r2")
         return Trial(model, predicted.agg(*errors(), baseline).first().asDict())
 

@@ -1,6 +1,8 @@
 """What cleaning changed, and how far the clean figures can be trusted."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import any_of, struct_of
@@ -12,20 +14,36 @@ from binwright.plans.staging import small_frame
 from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row that counts the copies dropped, and the distinct rows that each repair touched."""
-    checks, raw_rows = value_checks(), F.zeroifnull(F.sum("_copies"))
-    return count_copies(typed_runs(raw)).agg(
+@cache
+def audit_notes() -> dict[str, Column]:
+    """What ``audit_of`` needs to know about each distinct raw row: its copies and the repairs that it gets."""
+    checks = value_checks()
+    return {
+        "_copies": F.col("_copies"),
+        "_before_clamped": checks["out_of_range", "coverage_before"],
+        "_after_clamped": checks["out_of_range", "coverage_after"],
+        "_weights_fixed": checks["negative", "bin_weight"],
+        "_hits_capped": F.col("hits") > at_least("times_executed", 1.0),
+    }
+
+
+def audit_of(noted: DataFrame, *more: Column) -> DataFrame:
+    """The audit, and any ``more`` aggregates, of distinct rows that carry the ``audit_notes``."""
+    raw_rows = F.zeroifnull(F.sum("_copies"))
+    return noted.agg(
         raw_rows.alias("raw_rows"),
         (raw_rows - F.count("*")).alias("duplicates_dropped"),
-        F.count_if(checks["out_of_range", "coverage_before"]).alias("before_clamped"),
-        F.count_if(checks["out_of_range", "coverage_after"]).alias("after_clamped"),
-        F.count_if(checks["negative", "bin_weight"]).alias("weights_fixed"),
-        F.count_if(F.col("hits") > at_least("times_executed", 1.0)).alias("hits_capped"),
+        *(F.count_if(note).alias(note.removeprefix("_")) for note in audit_notes() if note != "_copies"),
         F.count("*").alias("clean_rows"),
+        *more,
     )
 
 
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """One row that counts the copies dropped, and the distinct rows that each repair touched."""
+    return audit_of(count_copies(typed_runs(raw)).withColumns(audit_notes()))
+
+
 def name_spellings(raw: DataFrame) -> DataFrame:
     """The clean names that some row spells differently, each with all its raw spellings.
 

@@ -56,12 +56,14 @@ def _resampled_sums(runs: DataFrame, bins: DataFrame, resamples: int, random_sta
     values = lookup(runs.select("bin_name", "run_key", "weighted_priority"), large, ["bin_name"], rows=run_count)
     whole = _chunk_sums(values.where(run_count.isNull()), F.lit(0), resamples, random_state)
     chunk = F.pmod("run_key", F.ceil(run_count / CHUNK_ROWS))
+    # Decimals add up to the same total in any order. Parts too large for them are added as doubles.
+    exact = F.col("part").try_cast("decimal(28, 12)")
+    total = F.zeroifnull(F.sum(exact)).cast("double") + F.zeroifnull(F.sum(F.when(exact.isNull(), F.col("part"))))
     combined = (
         _chunk_sums(values.where(run_count.isNotNull()), chunk, resamples, random_state)
         .select("bin_name", F.posexplode("sums").alias("resample", "part"))
         .groupBy("bin_name", "resample")
-        # Decimals add up to the same total in any order.
-        .agg(F.sum(F.col("part").try_cast("decimal(38, 12)")).cast("double").alias("total"))
+        .agg(total.alias("total"))
         .groupBy("bin_name")
         .agg(F.collect_list("total").alias("sums"))
     )

@@ -13,11 +13,12 @@ its medians. A bin measured to be too large for that is spread by row instead, a
 those of all runs, come from histograms.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import aliased, double, quoted, struct_of
@@ -26,11 +27,11 @@ from binwright.functions.numeric import at_least, clamp
 from binwright.operators.validation import count_copies, typed_runs
 from binwright.plans import skew
 from binwright.plans.medians import exact_medians
-from binwright.plans.staging import stage
+from binwright.plans.staging import stage, stage_observing
 from binwright.schema import MEASURES, NAMES, RUN_COLUMNS
+from binwright.sources import filesystem
 
 MAX_TASK_BIN_ROWS = 1_000_000
-MAX_LISTED_BINS = 4096
 
 # The medians of large bins and of all runs come from one pass, keyed by scope.
 _ALL_RUNS_SCOPE = "all"
@@ -43,6 +44,18 @@ class Medians(NamedTuple):
     by_bin: DataFrame
     overall: dict[str, float | None]
 
+    def write(self, folder: str) -> None:
+        """Store the medians in a folder."""
+        self.by_bin.write.parquet(f"{folder}/bin_medians")
+        overall = json.dumps(self.overall, indent=2)
+        filesystem.write_text(self.by_bin.sparkSession, f"{folder}/overall_medians.json", overall)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Medians":
+        """The medians stored in a folder."""
+        overall = json.loads(filesystem.read_text(spark, f"{folder}/overall_medians.json"))
+        return cls(spark.read.parquet(f"{folder}/bin_medians"), overall)
+
 
 @cache
 def repaired_measures(fill_missing_hits: bool = False) -> dict[str, Column]:
@@ -84,22 +97,26 @@ def clean_with(runs: DataFrame, measures: Mapping[str, Column], notes: Mapping[s
         f"_{name}_fill": F.when(value.isNull() & is_named, F.median(value).over(same_bin))
         for name, value in measures.items()
     }
-    rows, has_large = _stage_distinct(runs, aliased(normalized_names() | dict(measures) | kept), aliased(bin_fills))
+    rows, has_large = _distinct(runs, aliased(normalized_names() | dict(measures) | kept), aliased(bin_fills))
+    rows, gaps = stage_observing(rows, *(F.count_if(F.coalesce(name, f"_{name}_fill").isNull()) for name in measures))
 
-    large, overall = _histogram_medians(rows, list(measures))
-    if has_large:
-        rows = skew.lookup(rows, large, ["_large_bin"])
+    # Histograms are made only of the measures that their ordinary bins' medians have left with a gap.
+    unfilled, overall = [name for name, count in zip(measures, gaps, strict=True) if count], {}
+    if unfilled:
+        large, overall = _histogram_medians(rows, unfilled)
+        if has_large:
+            rows = skew.lookup(rows, large, ["_large_bin"])
 
     def filled(name: str) -> Column:
-        large_fill = [f"_large.{name}"] if has_large else []
-        return F.coalesce(name, f"_{name}_fill", *large_fill, double(overall[name])).alias(name)
+        large_fill = [f"_large.{name}"] if has_large and name in unfilled else []
+        return F.coalesce(name, f"_{name}_fill", *large_fill, double(overall.get(name))).alias(name)
 
     return rows.select(*NAMES, *map(filled, measures), *map(quoted, kept))
 
 
 def fill_medians(raw: DataFrame) -> Medians:
     """The medians of rule 4. Values are listed only for ordinary bins, whose size has been checked."""
-    rows, _ = _stage_distinct(typed_runs(raw), [F.col("bin_name"), *aliased(repaired_measures())])
+    rows = stage(_distinct(typed_runs(raw), [F.col("bin_name"), *aliased(repaired_measures())])[0])
     large, overall = _histogram_medians(rows, MEASURES)
     is_ordinary = F.isnull("_large_bin")
     by_bin = (
@@ -150,14 +167,14 @@ def distinct_by_bin_size(runs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Sizes include copies, so a flood of copies makes its bin large and is combined before the shuffle.
     If more bins are too large for a task than can be listed, all bins are treated as large.
     """
-    sizes = dict(skew.hot_keys(runs, ["bin_name"]).orderBy(F.desc("_rows")).limit(MAX_LISTED_BINS).collect())
-    overflows = len(sizes) == MAX_LISTED_BINS and min(sizes.values()) > MAX_TASK_BIN_ROWS
+    sizes = dict(skew.hot_keys(runs, ["bin_name"]).orderBy(F.desc("_rows")).limit(skew.MAX_LISTED_KEYS).collect())
+    overflows = len(sizes) == skew.MAX_LISTED_KEYS and min(sizes.values()) > MAX_TASK_BIN_ROWS
     is_large = F.lit(True) if overflows else skew.is_among(["bin_name"], sizes)
     ordinary = count_copies(runs.where(~is_large).repartition("bin_name"))
     return ordinary, count_copies(runs.where(is_large)) if sizes else None
 
 
-def _stage_distinct(
+def _distinct(
     runs: DataFrame, columns: Sequence[Column], ordinary_columns: Sequence[Column] = ()
 ) -> tuple[DataFrame, bool]:
     """Columns of the distinct runs, and whether any bin is large. ``_large_bin`` is such a bin's name as written."""
@@ -165,7 +182,7 @@ def _stage_distinct(
     rows = ordinary.select(*columns, *ordinary_columns, F.lit(None).cast("string").alias("_large_bin"))
     if large is not None:
         rows = rows.unionByName(large.select(*columns, F.col("bin_name").alias("_large_bin")), allowMissingColumns=True)
-    return stage(rows), large is not None
+    return rows, large is not None
 
 
 def _histogram_medians(rows: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:

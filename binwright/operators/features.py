@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +13,10 @@ from binwright.operators.statistics import PAIR_STATISTICS, typical_run
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
 from binwright.plans.skew import fits_broadcast, hot_keys, lookup, salted_join, use_all_cores
-from binwright.plans.staging import concurrently, stage_small
+from binwright.plans.staging import concurrently, row_count, stage, stage_small
 from binwright.schema import NAMES
 
-TARGETS_PER_SCAN = 256
+TARGETS_PER_BLOCK = 256
 
 CODES = ("seed_encoded", "bin_name_encoded")
 RUN_FEATURES = (
@@ -148,15 +147,26 @@ def feature_table(history: History) -> DataFrame:
 def candidate_features(history: History, targets: DataFrame, with_codes: bool = True) -> DataFrame:
     """The features of a typical run of every known seed on every known bin named in ``targets``.
 
-    Each seed takes along its record on the targets and then expands over an array of their profiles,
-    so candidates are never shuffled. Many targets are divided among several scans to keep the array small.
+    Targets are dealt into blocks of bounded size. Each seed meets each block with its record on that block's bins,
+    and then expands over the block's profiles. Seeds and pairs are read once, and candidates are never shuffled.
     """
     bins, seeds, pairs = history.statistics(with_codes)
     chosen = stage_small(bins.join(targets.select("bin_name"), "bin_name", "left_semi"))
-    by_seed = use_all_cores(seed_features(seeds), "seed")
-    scans = max(math.ceil(chosen.count() / TARGETS_PER_SCAN), 1)
-    shares = (chosen.where(F.pmod(F.xxhash64("bin_name"), F.lit(scans)) == scan) for scan in range(scans))
-    candidates = reduce(DataFrame.unionByName, (_expand(by_seed, share, pairs) for share in shares))
+    block_count = max(math.ceil(row_count(chosen) / TARGETS_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("bin_name"), F.lit(block_count)).cast("int").alias("block")
+    profiles = chosen.select("bin_name", *_codes(chosen), *typical_run(), *aliased(BIN_FEATURES))
+    blocks = stage(profiles.groupBy(block).agg(F.collect_list(F.struct(*profiles.columns)).alias("targets")))
+    entries = F.collect_list(F.struct("bin_name", F.struct(*PAIR_STATISTICS)))
+    records = pairs_of(pairs, chosen).groupBy("seed", block).agg(F.map_from_entries(entries).alias("tried"))
+
+    by_seed = seed_features(seeds)
+    tiles = by_seed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    candidates = (
+        lookup(use_all_cores(tiles, "seed", "block").join(records, ["seed", "block"], "left"), blocks, ["block"])
+        .select(*by_seed.columns, "tried", F.inline("targets"))
+        .withColumn("pair", F.try_element_at("tried", "bin_name"))
+        .select(*by_seed.columns, *profiles.columns, "pair.*")
+    )
     features = [name for name in FEATURES if name in candidates.columns]
     return with_untried_defaults(candidates).select("bin_name", "seed", *features)
 
@@ -166,19 +176,5 @@ def pairs_of(pairs: DataFrame, bins: DataFrame) -> DataFrame:
     return lookup(pairs, bins.select("bin_name", "record_count"), ["bin_name"], "left_semi", rows="record_count")
 
 
-def _expand(by_seed: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per seed and target, for a few rows of the bin statistics."""
-    profiles = targets.select("bin_name", *_codes(targets), *typical_run(), *aliased(BIN_FEATURES))
-    entries = F.collect_list(F.struct("bin_name", F.struct(*PAIR_STATISTICS)))
-    records = pairs_of(pairs, targets).groupBy("seed").agg(F.map_from_entries(entries).alias("tried"))
-    return (
-        by_seed.join(records, "seed", "left")
-        .withColumn("targets", profiles.agg(F.collect_list(F.struct(*profiles.columns))).scalar())
-        .select(*by_seed.columns, "tried", F.inline("targets"))
-        .withColumn("pair", F.try_element_at("tried", "bin_name"))
-        .select(*by_seed.columns, *profiles.columns, "pair.*")
-    )
-
-
 def _codes(statistics: DataFrame) -> list[str]:
     return [name for name in CODES if name in statistics.columns]

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from binwright.operators import statistics
+from binwright.operators.audits import audit_notes
 from binwright.operators.cleaning import clean_with, repaired_measures
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
@@ -31,20 +32,36 @@ class History:
 
     def __init__(self, clean_runs: DataFrame):
         run_key = "run_key" if "run_key" in clean_runs.columns else key_hash(RUN_COLUMNS).alias("run_key")
-        self.spark = clean_runs.sparkSession
+        self.spark, self.clean_runs = clean_runs.sparkSession, clean_runs
         self.runs = statistics.with_metrics(clean_runs.select(*RUN_COLUMNS, run_key))
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> "History":
-        """Clean raw runs. Keys come from the raw values, so runs that became equal keep separate keys."""
+        """Clean raw runs. Keys come from the raw values, so runs that became equal keep separate keys.
+
+        ``clean_runs`` then has the raw runs' extra columns and the notes for an audit as well.
+        """
         runs = typed_runs(raw)
-        return cls(clean_with(runs, repaired_measures(), notes={"run_key": key_hash(runs.columns)}))
+        return cls(clean_with(runs, repaired_measures(), notes={"run_key": key_hash(runs.columns)} | audit_notes()))
 
     def prepare(self, *aggregates: str) -> "History":
-        """Compute the named aggregates now, side by side."""
-        concurrently(self.spark, *(partial(getattr, self, name) for name in aggregates))
+        """Compute the named aggregates now, side by side; those of seeds follow the pairs, on which they build."""
+
+        def compute(*names: str) -> None:
+            for name in names:
+                getattr(self, name)
+
+        missing = [name for name in aggregates if name not in vars(self)]
+        in_turn = [name for name in ("pairs", "seeds", "coded_seeds") if name in missing]
+        if missing:
+            others = (partial(compute, name) for name in missing if name not in in_turn)
+            concurrently(self.spark, partial(compute, *in_turn), *others)
         return self
 
+    def tables(self) -> list[DataFrame]:
+        """The runs and all aggregates computed so far."""
+        return [value for value in vars(self).values() if isinstance(value, DataFrame)]
+
     def statistics(self, with_codes: bool = False) -> Aggregates:
         """All three aggregates, computed side by side. Codes cost a sort of all names, so they are optional."""
         names = ("coded_bins", "coded_seeds", "pairs") if with_codes else ("bins", "seeds", "pairs")
@@ -54,12 +71,16 @@ class History:
     @cached_property
     def bins(self) -> DataFrame:
         """One row of statistics per bin."""
+        if "coded_bins" in vars(self):
+            return self.coded_bins.drop("bin_name_encoded")
         return stage(statistics.bin_statistics(self.runs))
 
     @cached_property
     def seeds(self) -> DataFrame:
         """One row of statistics per seed."""
-        return stage(statistics.seed_statistics(self.runs))
+        if "coded_seeds" in vars(self):
+            return self.coded_seeds.drop("seed_encoded")
+        return stage(self._seed_statistics())
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -69,9 +90,14 @@ class History:
     @cached_property
     def coded_bins(self) -> DataFrame:
         """``bins`` with each name's position among all bin names."""
-        return numbered(self.bins, ["bin_name"], "bin_name_encoded", start=0)
+        bins = self.bins if "bins" in vars(self) else statistics.bin_statistics(self.runs)
+        return numbered(bins, ["bin_name"], "bin_name_encoded", start=0)
 
     @cached_property
     def coded_seeds(self) -> DataFrame:
         """``seeds`` with each name's position among all seed names."""
-        return numbered(self.seeds, ["seed"], "seed_encoded", start=0)
+        seeds = self.seeds if "seeds" in vars(self) else self._seed_statistics()
+        return numbered(seeds, ["seed"], "seed_encoded", start=0)
+
+    def _seed_statistics(self) -> DataFrame:
+        return statistics.seed_statistics(self.runs, vars(self).get("pairs"))

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from binwright.functions.times import utc_date
 from binwright.operators.feed import feed_runs
 from binwright.operators.statistics import PAIR_MEANS, PAIR_STATISTICS
-from binwright.plans.staging import stage
+from binwright.plans.staging import stage_observing, staging_scope
 from binwright.schema import NAMES
-from binwright.sources.tables import UpsertTable
+from binwright.sources import filesystem, tables
 
 # Each mean is stored as a sum and a count, which add up across deliveries.
 _TOTALS = {
@@ -22,38 +22,81 @@ _TOTALS = {
 _SCHEMA = "seed string, bin_name string, first_day date, last_day date, " + ", ".join(map(" ".join, _TOTALS.items()))
 
 
+class ClosedDayError(ValueError):
+    """A feed has gained runs on a day whose delivery was taken to be complete."""
+
+
 class PairStatisticsStore:
     """Statistics per seed and bin over all deliveries applied so far.
 
-    A delivery holds all runs received on one UTC day. Deliveries are applied oldest first, each once.
+    A delivery holds all runs received on one UTC day. Complete ones are applied oldest first, each once. The newest
+    day of a feed may still be arriving, so its totals are kept apart and replaced until a later day closes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), NAMES, combine=_add_up)
+        self.spark, self.open_day, self.closed_rows = spark, f"{path}/open_day", f"{path}/_CLOSED_ROWS"
+        self.table = tables.UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), NAMES, combine=_add_up)
 
     def apply_delivery(self, day: date, delivery: DataFrame) -> None:
-        """Merge in the rows of a feed that were received on one day."""
+        """Merge in the rows of a feed that were received on one day, which is complete."""
         self.table.apply(day.toordinal(), _daily_totals(delivery.where(utc_date("received_at") == day)))
 
-    def catch_up(self, feed: DataFrame, through: date = date.max) -> None:
-        """Merge in each day of a feed that has not been applied. Their runs are read in one scan.
+    def catch_up(self, feed: DataFrame, through: date | None = None) -> None:
+        """Merge in all of a feed that follows the closed days, in one scan that skips those days.
 
-        A day is never reopened, so on a feed that is still growing, ``through`` must be its last complete day.
+        With ``through``, that day and all before it are complete, and later ones are left for another call.
         """
-        received = utc_date("received_at")
-        delivered = (day for (day,) in feed.select(received).distinct().collect())
-        days = [day for day in delivered if day <= through and not self.table.has(day.toordinal())]
-        if days:
-            # The comparison of instants reaches the scan, which can then skip the files of earlier days.
-            since = datetime.combine(min(days), time.min, UTC)
-            pending = feed.where((F.col("received_at") >= since) & received.isin(days))
-            totals = stage(_daily_totals(pending).hint("rebalance", "day"), partition_by=["day"])
-            self.table.apply_all({day.toordinal(): totals.where(F.col("day") == day) for day in days})
+        self._require_closed_days_unchanged(feed)
+        totals = _daily_totals(self.pending(feed).where(utc_date("received_at") <= (through or date.max)))
+        with staging_scope(self.spark):
+            balanced = totals.hint("rebalance", "day")
+            totals, (days,) = stage_observing(balanced, F.collect_set("day"), partition_by=["day"])
+            by_day = {day.toordinal(): totals.where(F.col("day") == day).drop("day") for day in days}
+            arriving = by_day.pop(max(by_day)) if by_day and through is None else None
+            self.table.apply_all(by_day)
+            if arriving is not None:
+                tables.publish(arriving, self.open_day)
+        if by_day:
+            self._note_closed_rows(feed)
+
+    def pending(self, feed: DataFrame) -> DataFrame:
+        """The rows of a feed after the closed days. Instants are compared, since that reaches the scan."""
+        return feed.where(F.col("received_at") >= self._end_of_closed_days()) if self.table.parts else feed
 
     def read(self) -> DataFrame:
         """Each pair's run count, its means over the values present, and its first and last delivery."""
+        totals = self.table.read()
+        if tables.finished_parts(self.spark, self.open_day):
+            arriving = tables.read_published(self.spark, self.open_day)
+            if self.table.parts:
+                arriving = arriving.where(F.col("last_day") >= self._end_of_closed_days().date())
+            totals = _add_up(totals.unionByName(arriving))
         means = {name: F.try_divide(f"{column}_sum", f"{column}_count") for name, column in PAIR_MEANS.items()}
-        return self.table.read().withColumns(means).select(*NAMES, *PAIR_STATISTICS, "first_day", "last_day")
+        return totals.withColumns(means).select(*NAMES, *PAIR_STATISTICS, "first_day", "last_day")
+
+    def _end_of_closed_days(self) -> datetime:
+        return datetime.combine(date.fromordinal(self.table.parts[-1].number + 1), time.min, UTC)
+
+    def _count_closed_rows(self, feed: DataFrame) -> int:
+        """The whole feed is counted from its files' footers, so no row of a closed day is read."""
+        return feed.count() - self.pending(feed).count()
+
+    def _note_closed_rows(self, feed: DataFrame) -> None:
+        filesystem.replace_text(self.spark, self.closed_rows, str(self._count_closed_rows(feed)))
+
+    def _require_closed_days_unchanged(self, feed: DataFrame) -> None:
+        """Closed days are read again only if they have gained rows, to tell new runs from repeated deliveries."""
+        if not self.table.parts:
+            return
+        is_noted = filesystem.matching(self.spark, filesystem.escape_glob(self.closed_rows))
+        noted = int(filesystem.read_text(self.spark, self.closed_rows)) if is_noted else 0
+        if (present := self._count_closed_rows(feed)) > noted:
+            closed = feed.where(F.col("received_at") < self._end_of_closed_days())
+            (applied,) = self.table.read().agg(F.zeroifnull(F.sum("seedbin_count"))).first()
+            if (missed := closed.select("run_id").distinct().count() - applied) > 0:
+                raise ClosedDayError(f"{missed} runs arrived for days that are closed in {self.table.path}.")
+        if present != noted:
+            self._note_closed_rows(feed)
 
 
 def _daily_totals(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The full report and its compact form, for any number of requests at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,14 @@ from binwright.defaults import CV_STD, RANKING_LENGTH, TOP_PAIRS
 from binwright.functions.columns import double, ordered_list, struct_of
 from binwright.functions.numeric import rounded
 from binwright.operators import rankings, statistics
+from binwright.operators.features import FEATURES
 from binwright.operators.history import History
 from binwright.operators.records import request_records
 from binwright.operators.scoring import Scorer, confidence_band
 from binwright.operators.targets import under_threshold, with_defaults
 from binwright.plans.ordering import top_rows
-from binwright.plans.staging import concurrently, stage
+from binwright.plans.staging import concurrently, stage_small
+from binwright.schema import exported_name
 
 COMPACT_BINS = 3
 COMPACT_SEEDS = 2
@@ -33,6 +35,9 @@ _SUMMARY_FIELDS = (
     "total_executions",
     "avg_bin_weight",
 )
+_COMPACT_SUMMARY_FIELDS = ("avg_coverage_before", "avg_coverage_after", "avg_improvement")
+_METRICS = ("mae", "rmse", "r2", "baseline_r2", "cv_r2_mean", "cv_r2_std")
+_RANKINGS = ("low_coverage_bins", "weakest_bins_by_weighted_priority", "best_seeds_global", "seed_bin_matrix_sample")
 
 
 @dataclass(frozen=True)
@@ -43,34 +48,49 @@ class ModelCard:
     cv_std: float = CV_STD
     metrics: Mapping[str, float | None] = field(default_factory=dict)
     importances: Mapping[str, float] = field(default_factory=dict)
+    trees: int | None = None
 
 
-def overview(history: History) -> DataFrame:
-    """One row with what all reports on a history share: its summary and four rankings, uncut and unrounded."""
+def overview(history: History, ranking_length: int = RANKING_LENGTH, compact_only: bool = False) -> DataFrame:
+    """One row with what all reports on a history share: its summary and rankings, uncut and unrounded."""
     bins, seeds, pairs = history.statistics()
-    least_covered = top_rows(statistics.bin_report(bins), rankings.by_coverage(), RANKING_LENGTH)
-    lists = {
-        "low_coverage_bins": _as_list(least_covered),
-        "weakest_bins_by_weighted_priority": _as_list(rankings.priority_bins(bins)),
-        "best_seeds_global": _as_list(rankings.best_seeds(seeds)),
-        "seed_bin_matrix_sample": _as_list(rankings.top_pairs(pairs)),
+    ranked = {
+        "weakest_bins_by_weighted_priority": rankings.priority_bins(bins, ranking_length),
+        "best_seeds_global": rankings.best_seeds(seeds, count=ranking_length),
     }
-    return stage(statistics.summary(history.runs, bins, seeds).select(*_SUMMARY_FIELDS).withColumns(lists))
+    if not compact_only:
+        ranked["low_coverage_bins"] = top_rows(statistics.bin_report(bins), rankings.by_coverage(), ranking_length)
+        ranked["seed_bin_matrix_sample"] = rankings.top_pairs(pairs)
+    fields = _COMPACT_SUMMARY_FIELDS if compact_only else _SUMMARY_FIELDS
+    summary = statistics.summary(history.runs, bins, seeds).select(*fields)
+    return stage_small(summary.withColumns({name: _as_list(ranking) for name, ranking in ranked.items()}))
 
 
 def answer_requests(
-    history: History, requests: DataFrame, scorer: Scorer, card: ModelCard
+    history: History,
+    requests: DataFrame,
+    scorer: Scorer,
+    card: ModelCard,
+    ranking_length: int = RANKING_LENGTH,
+    compact_only: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The full report of each request, and the bin records in those reports as rows."""
+    """The full report of each request, and the bin records in those reports as rows.
+
+    No ranking or automatic choice of bins is longer than ``ranking_length``, whatever a request may show. With
+    ``compact_only``, the sections that ``compact`` does not read are left out.
+    """
     history.prepare("bins", "seeds", "pairs")
     shared, records = concurrently(
-        history.spark, lambda: overview(history), lambda: request_records(history, requests, scorer, card.cv_std)
+        history.spark,
+        lambda: overview(history, ranking_length, compact_only),
+        lambda: request_records(history, requests, scorer, card.cv_std, ranking_length),
     )
     max_bins = F.col("max_bins_output")
     max_pairs = F.least(max_bins.cast("bigint") * F.col("max_seeds_per_bin"), F.lit(TOP_PAIRS)).cast("int")
 
-    def shown(name: str, length: Column, items: Column | None = None) -> Column:
-        cut = F.slice(F.col(name) if items is None else items, 1, length)
+    def shown(name: str) -> Column:
+        items = under_threshold(name) if name == "low_coverage_bins" else F.col(name)
+        cut = F.slice(items, 1, max_pairs if name == "seed_bin_matrix_sample" else max_bins)
         return F.transform(cut, lambda item: _rounded_item(item, shared.schema[name].dataType.elementType)).alias(name)
 
     record_lists = records.groupBy("request_id").agg(ordered_list("record", "target_order").alias("records"))
@@ -81,19 +101,35 @@ def answer_requests(
         .select("*", "shared.*")
         .select(
             "request_id",
-            *_SUMMARY_FIELDS,
-            shown("low_coverage_bins", max_bins, items=under_threshold("low_coverage_bins")),
-            shown("weakest_bins_by_weighted_priority", max_bins),
-            shown("best_seeds_global", max_bins),
-            shown("seed_bin_matrix_sample", max_pairs),
+            *(name for name in _SUMMARY_FIELDS if name in shared.columns),
+            *(shown(name) for name in _RANKINGS if name in shared.columns),
             F.lit(card.name).alias("model_name"),
+            F.lit(card.trees).cast("int").alias("model_trees"),
             _as_map(card.metrics).alias("model_metrics"),
             _as_map(card.importances).alias("feature_importances"),
             F.coalesce("records", F.array()).alias("bin_recommendations"),
             F.lit(__version__).alias("pipeline_version"),
         )
     )
-    return stage(reports), records
+    return reports, records
+
+
+def as_exported(full_reports: DataFrame) -> DataFrame:
+    """Full reports as their JSON documents spell them: columns, features and scores are named as in run files."""
+
+    def respelled(name: str) -> Column:
+        fields = full_reports.schema[name].dataType.elementType.names
+        return F.transform(name, lambda item: struct_of(**{exported_name(part): item[part] for part in fields}))
+
+    def with_exported_keys(name: str, known: Sequence[str]) -> Column:
+        spellings = F.map_from_arrays(F.lit(list(known)), F.lit(list(map(exported_name, known))))
+        return F.transform_keys(name, lambda key, _: F.coalesce(F.try_element_at(spellings, key), key))
+
+    maps = {"model_metrics": _METRICS, "feature_importances": FEATURES}
+    return full_reports.withColumns(
+        {name: respelled(name) for name in _RANKINGS}
+        | {name: with_exported_keys(name, known) for name, known in maps.items()}
+    )
 
 
 def compact(full_reports: DataFrame) -> DataFrame:
@@ -103,7 +139,7 @@ def compact(full_reports: DataFrame) -> DataFrame:
     advised = F.filter(first_records, lambda record: F.size(record["recommendations"]) > 0)
     return full_reports.select(
         "request_id",
-        F.struct("avg_coverage_before", "avg_coverage_after", "avg_improvement").alias("summary"),
+        F.struct(*_COMPACT_SUMMARY_FIELDS).alias("summary"),
         F.transform(weakest, _compact_bin).alias("priority_bins"),
         F.transform(advised, _compact_advice).alias("recommendations"),
         F.transform(F.slice("best_seeds_global", 1, COMPACT_SEEDS), _compact_seed).alias("top_seeds"),
@@ -115,7 +151,8 @@ def in_requested_form(full_reports: DataFrame, requests: DataFrame) -> DataFrame
     """Each request's report in the form it asked for. The other form's columns are null, which JSON omits."""
     wanting_compact = with_defaults(requests).where("compact_output")
     short = compact(full_reports.join(wanting_compact, "request_id", "left_semi"))
-    return full_reports.join(wanting_compact, "request_id", "left_anti").unionByName(short, allowMissingColumns=True)
+    long = as_exported(full_reports.join(wanting_compact, "request_id", "left_anti"))
+    return long.unionByName(short, allowMissingColumns=True)
 
 
 def _compact_bin(report: Column) -> Column:

@@ -117,10 +117,15 @@ def reliability(gain: str) -> Column:
     return F.col(gain) / (F.col("std_improvement") + 1e-9)
 
 
-def seed_statistics(runs: DataFrame) -> DataFrame:
-    """Gain, spread, reach and reliability of each seed."""
+def seed_statistics(runs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Gain, spread, reach and reliability of each seed. Counting its ``pairs`` saves a shuffle by seed and bin."""
     scores = {"reliability": reliability("avg_improvement"), "weighted_reliability": reliability("avg_weighted_imp")}
-    return runs.groupBy("seed").agg(*aggregates(SEED_STATISTICS)).withColumns(scores)
+    if pairs is None:
+        return runs.groupBy("seed").agg(*aggregates(SEED_STATISTICS)).withColumns(scores)
+    # The pairs ride along as rows without measures, which all other aggregates skip.
+    rows = runs.unionByName(pairs.select("seed", "seedbin_count"), allowMissingColumns=True)
+    counts = {"run_count": (F.count, "bin_name"), "bins_covered": (F.count, "seedbin_count")}
+    return rows.groupBy("seed").agg(*aggregates({**SEED_STATISTICS, **counts})).withColumns(scores)
 
 
 def pair_statistics(runs: DataFrame) -> DataFrame:

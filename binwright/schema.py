@@ -15,3 +15,11 @@ EXPORT_COLUMNS = (
     "Bin_Weight",
     "Times_Executed",
 )
+
+# The words that exported names do not simply capitalize.
+_IRREGULAR_WORDS = {"seedbin": "SeedBin", "mae": "MAE", "rmse": "RMSE", "cv": "CV"}
+
+
+def exported_name(name: str) -> str:
+    """A column's name in the style of exported files, such as ``Avg_Bin_Weight``."""
+    return "_".join(_IRREGULAR_WORDS.get(word, word.capitalize()) for word in name.split("_"))

@@ -1,28 +1,35 @@
 """The moments at which a bin's coverage fell below the threshold or recovered.
 
-A late run changes its successor's verdict, so readings are kept. They are stored by day, next to the
-first and last reading of each bin's day. A batch therefore re-examines only the days that it touches
-and the steps from one day to the next, and withdraws the crossings that no longer hold.
+A late run changes its successor's verdict, so readings are kept, next to the first and last reading of
+each bin's day and the last of each bin. All but the latter are stored by day. A batch re-examines the
+days that it touches and the steps between days from its earliest one on, reads no earlier day, and
+withdraws the crossings that no longer hold.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from binwright.defaults import LOW_COVERAGE
+from binwright.functions.columns import double
 from binwright.functions.times import utc_date
 from binwright.operators.feed import tidy
 from binwright.plans.ordering import with_previous
 from binwright.plans.skew import lookup
-from binwright.plans.staging import concurrently, stage
+from binwright.plans.staging import concurrently, stage, stage_observing
 from binwright.schema import NAMES
-from binwright.sources.tables import AppendTable, UpsertTable
+from binwright.sources.tables import UpsertTable
 from binwright.streaming.feed import FeedStream
 
 _BIN_DAY = ["bin_name", "run_day"]
+_READING = "struct<finished_at: timestamp, run_id: bigint, seed: string, coverage_after: double>"
+_DAY_SCHEMA = f"bin_name string, run_day date, opening {_READING}, closing {_READING}, previous_coverage double"
+_BIN_SCHEMA = "bin_name string, last_coverage double"
 _CROSSING_SCHEMA = (
     "run_id bigint, bin_name string, seed string, finished_at timestamp, direction string, "
-    "previous_coverage double, coverage_after double"
+    "previous_coverage double, coverage_after double, run_day date"
 )
 
 
@@ -34,25 +41,42 @@ def threshold_crossings(stream: FeedStream, threshold: float = LOW_COVERAGE) ->
         .where("finished_at IS NOT NULL AND coverage_after IS NOT NULL")
         .select("run_id", *NAMES, "finished_at", "coverage_after", utc_date("finished_at").alias("run_day"))
     )
-    readings = AppendTable(spark, f"{stream.folder}/readings", arriving.schema)
-    day_ends = UpsertTable(spark, f"{stream.folder}/day_ends", _day_ends(arriving).schema, _BIN_DAY)
-    crossings = UpsertTable(spark, f"{stream.folder}/table", StructType.fromDDL(_CROSSING_SCHEMA), ["run_id"])
+
+    def table(name: str, schema: str, keys: list[str], divided_by: str | None = "run_day", **options) -> UpsertTable:
+        path = f"{stream.folder}/{name}"
+        return UpsertTable(spark, path, StructType.fromDDL(schema), keys, divided_by=divided_by, **options)
+
+    # No reading is ever written twice, so there is nothing to combine.
+    readings = table("readings", arriving.schema.toDDL(), ["run_id"], combine=lambda rows: rows)
+    day_ends = table("day_ends", _DAY_SCHEMA, _BIN_DAY)
+    bin_ends = table("bin_ends", _BIN_SCHEMA, ["bin_name"], divided_by=None)
+    crossings = table("table", _CROSSING_SCHEMA, ["run_day", "run_id"])
 
     def store(number: int, batch: DataFrame) -> None:
-        batch = stage(batch.sortWithinPartitions("run_day"))
-        readings.apply(number, batch)
-        affected = batch if len(readings.parts) == 1 else _same_days(readings.read(), batch)
-        within_days, _ = concurrently(
+        batch, (days,) = stage_observing(batch, F.collect_set("run_day"))
+        is_recent = F.col("run_day") >= min(days, default=date.max)
+        affected, ends = batch, _day_ends(batch).withColumn("carried", double(None))
+        if crossings.parts:
+            touched = stage(batch.select(*_BIN_DAY).distinct())
+            on_those_days = readings.read(before=number).where(F.col("run_day").isin(days))
+            affected = stage(batch.unionByName(lookup(on_those_days, touched, _BIN_DAY, "left_semi")))
+            stored_days, stored_bins = day_ends.read(before=number).where(is_recent), bin_ends.read(before=number)
+            ends = _with_stored_days(_day_ends(affected), stored_days, stored_bins, touched)
+        chained = stage(_chained(ends))
+        last_coverage = F.max_by("closing.coverage_after", "run_day").alias("last_coverage")
+        within_days, *_ = concurrently(
             spark,
             lambda: with_previous(affected, _BIN_DAY, ["finished_at", "run_id"], "coverage_after", "previous_coverage"),
-            lambda: day_ends.apply(number, _day_ends(affected)),
+            lambda: readings.apply(number, batch),
+            lambda: day_ends.apply(number, chained),
+            lambda: bin_ends.apply(number, chained.groupBy("bin_name").agg(last_coverage)),
         )
-        between_days = _day_openings(day_ends.read().join(batch.select("bin_name").distinct(), "bin_name", "left_semi"))
+        between_days = chained.select(*_BIN_DAY, "opening.*", "previous_coverage")
         steps = within_days.unionByName(between_days).where("previous_coverage IS NOT NULL")
-        crossings.apply(number, _changed_verdicts(steps, crossings.read(), threshold))
+        crossings.apply(number, _changed_verdicts(steps, crossings.read().where(is_recent), threshold))
 
     stream.for_each_batch(arriving, "append", crossings.has, store)
-    return crossings.read().where("direction IS NOT NULL")
+    return crossings.read().where("direction IS NOT NULL").drop("run_day")
 
 
 def _day_ends(readings: DataFrame) -> DataFrame:
@@ -60,17 +84,24 @@ def _day_ends(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*_BIN_DAY).agg(F.min(reading).alias("opening"), F.max(reading).alias("closing"))
 
 
-def _day_openings(day_ends: DataFrame) -> DataFrame:
-    """The first reading of each bin's day, with the coverage at which its day before closed."""
-    closed_at = F.lag("closing.coverage_after").over(Window.partitionBy("bin_name").orderBy("run_day"))
-    return day_ends.select(*_BIN_DAY, "opening.*", closed_at.alias("previous_coverage"))
+def _with_stored_days(new: DataFrame, recent_days: DataFrame, bin_ends: DataFrame, touched: DataFrame) -> DataFrame:
+    """The recent days of the touched bins, each with the coverage ``carried`` into them from the bin's earlier days.
+
+    That is what preceded the bin's first stored recent day or, if it has none, its last coverage so far.
+    """
+    bins = touched.select("bin_name").distinct()
+    stored = stage(recent_days.join(bins, "bin_name", "left_semi"))
+    firsts = stored.groupBy("bin_name").agg(F.min(F.struct("run_day", "previous_coverage")).alias("first"))
+    carried = F.when(F.isnull("first"), F.col("last_coverage")).otherwise(F.col("first.previous_coverage"))
+    by_bin = bin_ends.join(bins, "bin_name", "left_semi").join(firsts, "bin_name", "left")
+    days = new.unionByName(stored.join(touched, _BIN_DAY, "left_anti").drop("previous_coverage"))
+    return days.join(by_bin.select("bin_name", carried.alias("carried")), "bin_name", "left")
 
 
-def _same_days(readings: DataFrame, batch: DataFrame) -> DataFrame:
-    """The readings on a bin and day of the batch. Listing the days lets the scan skip all others."""
-    touched = stage(batch.select(*_BIN_DAY).distinct())
-    days = [day for (day,) in touched.select("run_day").distinct().collect()]
-    return lookup(readings.where(F.col("run_day").isin(days)), touched, _BIN_DAY, "left_semi")
+def _chained(day_ends: DataFrame) -> DataFrame:
+    """Each bin's days with the ``previous_coverage`` at which its day before closed."""
+    closed_at = F.lag("closing.coverage_after").over(Window.partitionBy("bin_name").orderBy("run_day"))
+    return day_ends.withColumn("previous_coverage", F.coalesce(closed_at, "carried")).drop("carried")
 
 
 def _changed_verdicts(steps: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:

@@ -3,24 +3,72 @@
 A session window would sort all of a busy seed's runs in one task and keep the set of its bins in
 one state row. Instead the stream sums runs per seed, bin and time slot as long as the pause. Runs in
 one slot always share a launch, so launches are chained from at most one row per slot of the calendar.
+
+Those sums and the launches are both stored by day. A batch rebuilds only the launches of its own seeds
+that end within a pause of its runs or later, and reads only the days that those launches span.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from binwright.functions.times import MINUTE, elapsed, period_start
+from binwright.functions.times import MINUTE, elapsed, period_start, utc_date
 from binwright.operators.feed import tidy
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage
+from binwright.plans.staging import concurrently, stage, stage_observing
+from binwright.sources.tables import UpsertTable
 from binwright.streaming.feed import FeedStream
 
 PAUSE_MINUTES = 30
 
+_PIECE_KEYS = ["day", "seed", "slot", "bin_name"]
+# A launch is filed under the day on which it ends.
+_LAUNCH_KEYS = ["day", "seed", "first_finish", "last_finish"]
+_LAUNCH_SCHEMA = (
+    "seed string, first_finish timestamp, last_finish timestamp, run_count bigint, bin_count bigint, "
+    "executions double, weighted_gain double, day date"
+)
+
 
 def seed_sessions(stream: FeedStream, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
     """Each launch with its span, runs, bins, executions and weighted gain. A late run can join two launches."""
-    pause = pause_minutes * MINUTE
-    pieces = stream.upsert(_pieces(tidy(stream.runs()), pause), ["seed", "slot", "bin_name"])
+    spark, pause = stream.spark, pause_minutes * MINUTE
+    changing = _pieces(tidy(stream.runs()), pause).withColumn("day", utc_date("slot"))
+    pieces = UpsertTable(spark, f"{stream.folder}/pieces", changing.schema, _PIECE_KEYS, divided_by="day")
+    schema = StructType.fromDDL(_LAUNCH_SCHEMA)
+    launches = UpsertTable(spark, f"{stream.folder}/table", schema, _LAUNCH_KEYS, divided_by="day")
+
+    def since_earliest(stored: DataFrame, starts: DataFrame, slack: int) -> DataFrame:
+        """The rows of each seed in ``starts`` that end no more than ``slack`` before its earliest finish there."""
+        by_seed = starts.groupBy("seed").agg(F.min("first_finish").alias("since"))
+        by_seed, (first_day,) = stage_observing(by_seed, F.min(utc_date("since")))
+        recent = stored.where(F.col("day") >= first_day - timedelta(days=1, minutes=pause_minutes))
+        return lookup(recent, by_seed, ["seed"], "inner").where(elapsed("last_finish", "since") <= slack).drop("since")
+
+    def store(number: int, batch: DataFrame) -> None:
+        batch = stage(batch)
+        if not launches.parts or batch.isEmpty():
+            _, changes = concurrently(spark, lambda: pieces.apply(number, batch), lambda: _launches(batch, pause))
+        else:
+            pieces.apply(number, batch)
+            reopened = stage(since_earliest(_standing(launches), batch, slack=pause).select(*_LAUNCH_KEYS))
+            starts = reopened.unionByName(batch.select(*_LAUNCH_KEYS))
+            rebuilt = _launches(stage(since_earliest(pieces.read(), starts, slack=0)), pause)
+            # A reopened launch that is not rebuilt with the same span is withdrawn, by a row without counts.
+            changes = rebuilt.join(reopened, _LAUNCH_KEYS, "full")
+        launches.apply(number, changes)
+
+    stream.for_each_batch(changing, "update", launches.has, store)
+    return _standing(launches).drop("day")
+
+
+def _standing(launches: UpsertTable) -> DataFrame:
+    return launches.read().where("run_count IS NOT NULL")
+
+
+def _launches(pieces: DataFrame, pause: int) -> DataFrame:
     span = (F.min("first_finish").alias("first_finish"), F.max("last_finish").alias("last_finish"))
     in_time = Window.partitionBy("seed").orderBy("slot")
     slots = (
@@ -39,6 +87,7 @@ def seed_sessions(stream: FeedStream, pause_minutes: int = PAUSE_MINUTES) -> Dat
             F.zeroifnull(F.sum("executions")).alias("executions"),
             F.zeroifnull(F.sum("weighted_gain")).alias("weighted_gain"),
         )
+        .withColumn("day", utc_date("last_finish"))
         .drop("launch")
     )
 

@@ -23,6 +23,16 @@ class Parsed(NamedTuple):
     records: dict[str, tuple | None] = {}
 
 
+class Record(tuple):
+    """Eight values, and the record's non-null ``extras`` by name."""
+
+    def __new__(cls, values, named: dict):
+        record = super().__new__(cls, values)
+        texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in named.items()}
+        record.extras = {name: texts[name] for name in named if name not in EXPORT_COLUMNS and named[name] is not None}
+        return record
+
+
 def parse(path: str, content: str) -> Parsed:
     reader = {"csv": _csv, "json": _json}.get(path.lower().rpartition(".")[2] if "." in path else None)
     if reader is None:
@@ -50,7 +60,8 @@ def _csv_record(header: list[str], line: str) -> tuple | None:
     seed, bin_name, *measures = (None if named.get(name, "") in NULL_TOKENS else named[name] for name in EXPORT_COLUMNS)
     if not all(value is None or DECIMAL.fullmatch(value) for value in measures):
         return None
-    return (seed, bin_name, *(value and float(value) for value in measures))
+    present = {name: field for name, field in named.items() if field not in NULL_TOKENS}
+    return Record((seed, bin_name, *(value and float(value) for value in measures)), present)
 
 
 def _json(content: str):
@@ -72,4 +83,4 @@ def _json_record(item: dict) -> tuple | None:
     seed, bin_name, *measures = map(item.get, EXPORT_COLUMNS)
     if not all(value is None or isinstance(value, Number) for value in measures):
         return None
-    return (seed, bin_name, *(value and float(value) for value in measures))
+    return Record((seed, bin_name, *(value and float(value) for value in measures)), item)

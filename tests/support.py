@@ -16,7 +16,6 @@ from binwright.jobs import sql
 from binwright.operators import bootstrap, cleaning, features, untried
 from binwright.plans import skew, staging
 from binwright.sources import csv_text, json_text
-from binwright.streaming import feed
 from tests import samples
 
 _TINY_LIMITS = (
@@ -25,12 +24,11 @@ _TINY_LIMITS = (
     (skew, "TILE_ROWS", 3),
     (staging, "MAX_EMBEDDED_ROWS", 3),
     (cleaning, "MAX_TASK_BIN_ROWS", 8),
-    (features, "TARGETS_PER_SCAN", 6),
+    (features, "TARGETS_PER_BLOCK", 6),
     (untried, "POSITIONS_PER_PIECE", 4),
     (bootstrap, "CHUNK_ROWS", 100),
     (csv_text, "LONG_FILE_LINES", 3),
     (json_text, "LONG_FILE_RECORDS", 3),
-    (feed, "ONE_TASK_BYTES", 0),
 )
 
 

@@ -13,15 +13,19 @@ from tests import samples
 from tests.support import assert_same_rows, stated
 
 
-def test_the_command_line_reports_on_a_csv_file(spark, tmp_path, capsys):
+def test_the_command_line_reports_on_a_csv_file(spark, tmp_path, capsys, caplog):
     pyarrow.csv.write_csv(samples.table(samples.odd_history()), tmp_path / "runs.csv")
     paths = [str(tmp_path / name) for name in ("runs.csv", "full.json", "short.json")]
-    options = ["--bins", "island", "lonely", "--top-seeds", "2", "--trees", "1"]
+    options = ["--bins", "island", "lonely", "--top-seeds", "2", "--trees", "1", "--max-bins", "20"]
     assert cli.main(["report", *paths[:2], "--dashboard", paths[2], *options]) == 0
     records = json.loads((tmp_path / "full.json").read_text())["bin_recommendations"]
     assert [(row["bin_name"], len(row["recommendations"])) for row in records] == [("ISLAND", 2), ("LONELY", 2)]
     assert json.loads((tmp_path / "short.json").read_text())["next_best_action"]["bin"] == "ISLAND"
     assert "Next best action" in capsys.readouterr().out
+    assert len(json.loads((tmp_path / "full.json").read_text())["weakest_bins_by_weighted_priority"]) == 20
+    data_dir = samples.write(tmp_path, "coverage_runs", samples.table(samples.odd_history()))
+    (audit,) = stated("cleaning_audit", data_dir).to_pylist()
+    assert f"Cleaning: {', '.join(f'{name} {count}' for name, count in audit.items())}" in caplog.messages
 
 
 def test_the_command_line_cleans_once_for_several_jobs(spark, odd_data, tmp_path):

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from binwright.jobs import ingest
+from binwright.jobs import ingest, reporting
+from binwright.operators.validation import UnusableRunsError
 from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
 from binwright.sources import deliveries, tables
 from tests import plain_files, samples
@@ -151,3 +152,33 @@ def test_a_restart_loads_no_file_twice(spark, tmp_path, monkeypatch):
     assert ingest.load_run_files(spark, both, str(tmp_path)).count() == 2
     loaded = deliveries.read_loaded(spark, f"{tmp_path}/loaded_runs")
     assert tuples_of(loaded.select("seed")) == [("first",), ("second",)]
+
+
+def test_the_delivery_report_equals_that_of_one_table_of_all_good_records(spark, data_dir, expected, tmp_path):
+    good = list(filter(None, records_of(expected).values()))
+    names = sorted({name for record in good for name in record.extras})
+    distinct = {(*record, *map(record.extras.get, names)) for record in good}
+    (found,) = rows_of(reporting.delivery_report(spark, data_dir, tmp_path / "out"))
+    assert list(found.values())[:9] == [
+        len(good),
+        len(good) - len(distinct),
+        *(sum(row[place] is not None and not 0 <= row[place] <= 1 for row in distinct) for place in (4, 5)),
+        sum((row[6] or 0) < 0 for row in distinct),
+        sum(None not in (row[2], row[7]) and row[2] > max(row[7], 1) for row in distinct),
+        len(distinct),
+        sum(any(value is not None for value in row[8:]) for row in distinct),
+        names,
+    ]
+    schema = pa.schema([*samples.RUNS, *((name, pa.string()) for name in names)])
+    table = samples.table([(*record, *map(record.extras.get, names)) for record in good], schema)
+    (report,) = rows_of(reporting.numeric_seed_report(spark, samples.write(tmp_path, "sweep_runs", table)))
+    assert json.loads((tmp_path / "out" / "delivery_report.json").read_text()) == report
+    assert {name: found[name] for name in list(found)[9:]} == report
+    assert rows_of(reporting.delivery_report(spark, "unused", runs_path=f"{tmp_path}/sweep_runs.parquet")) == [found]
+    assert not tables.read_published(spark, f"{tmp_path}/out/delivery_quarantine").isEmpty()
+
+
+def test_a_delivery_without_a_good_record_writes_nothing(spark, tmp_path):
+    with pytest.raises(UnusableRunsError):
+        reporting.delivery_report(spark, write_files(tmp_path, {"only.csv": HEADER}), tmp_path / "out")
+    assert not (tmp_path / "out").exists()

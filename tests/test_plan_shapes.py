@@ -1,10 +1,13 @@
 """Jobs read and shuffle no more than they need."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
-from binwright.jobs import analysis, quality
+from binwright.jobs import analysis, modelling, quality
 from binwright.jobs.folders import run_history
-from binwright.operators.features import feature_table
+from binwright.operators.features import candidate_features, feature_table
+from binwright.plans.staging import scratch_path
 from tests.support import physical_plan
 
 
@@ -35,3 +38,18 @@ def test_both_grains_of_the_approximate_medians_share_a_shuffle(spark, odd_data)
     medians = quality.approx_imputation_medians(spark, odd_data)
     medians.collect()
     assert "ReusedExchange" in physical_plan(medians)
+
+
+def test_pairs_and_seeds_are_read_once_for_any_number_of_targets(spark, odd_data, as_if_huge):
+    history = run_history(spark, odd_data)
+    candidates = candidate_features(history, history.bins)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(candidates))
+    assert [sum(column in scan for scan in scans) for column in ("seedbin_count", "bins_covered")] == [1, 1]
+    assert candidates.count() == history.bins.count() * history.seeds.count()
+
+
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, odd_data):
+    scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    before = set(scratch.iterdir())
+    result = modelling.adjusted_seed_effects(spark, odd_data)
+    assert set(scratch.iterdir()) - before == {Path(urlparse(path).path).parent for path in result.inputFiles()}

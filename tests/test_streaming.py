@@ -79,6 +79,42 @@ def test_runs_land_once_in_folders_by_day_as_the_feed_grows_large(spark, tmp_pat
     assert (tmp_path / "out" / "landed_runs" / "table" / "run_day=2025-03-04").is_dir()
 
 
+@pytest.mark.parametrize("lost", [["progress/commits"], ["progress/commits", "table/_spark_metadata"]])
+def test_landing_resumes_after_a_stop_before_either_record_of_a_batch(spark, tmp_path, lost):
+    feed = samples.odd_feed()
+    for number, rows in enumerate((feed[:300], feed[250:600])):
+        streams.stream_ingest_runs(spark, arrive(tmp_path, number, rows), tmp_path / "out")
+    # The second batch's files are written, but the stream stopped before it recorded them.
+    for log in lost:
+        for name in ("1", ".1.crc"):
+            (tmp_path / "out" / "landed_runs" / log / name).unlink()
+    landed = streams.stream_ingest_runs(spark, arrive(tmp_path, 2, feed[550:]), tmp_path / "out")
+    assert_same_rows(landed, stated("stream_ingest_runs", str(tmp_path)))
+
+
+def test_cleaning_reads_the_history_on_the_first_call_only(spark, tmp_path, monkeypatch):
+    samples.write(tmp_path, "coverage_runs", samples.table([samples.run(total=33)]))
+    streams.stream_clean_runs(spark, arrive(tmp_path, 0, [delivered(1, 0)]), tmp_path / "out")
+    monkeypatch.delattr(streams, "usable_runs")
+    cleaned = streams.stream_clean_runs(spark, arrive(tmp_path, 1, [delivered(2, 0, total=None)]), tmp_path / "out")
+    assert tuples_of(cleaned.select("run_id", "total")) == [(1, 20), (2, 33)]
+
+
+@pytest.mark.parametrize("name", ["stream_threshold_crossings", "stream_seed_sessions"])
+def test_a_batch_reads_no_stored_day_long_before_its_own(spark, tmp_path, name):
+    job, week = getattr(streams, name), 7 * 1440
+    job(spark, arrive(tmp_path, 0, [delivered(1, 0, after=0.5), delivered(2, 9, after=0.7)]), tmp_path / "out")
+    first_day = {path: path.read_bytes() for path in (tmp_path / "out").glob("**/*day=2025-03-03/*.parquet")}
+    assert len(first_day) >= 2
+    # These files are deliberately unreadable while the next batch runs.
+    for path, content in first_day.items():
+        path.write_bytes(bytes(len(content)))
+    result = job(spark, arrive(tmp_path, 1, [delivered(3, week, after=0.4), delivered(4, week + 9)]), tmp_path / "out")
+    for path, content in first_day.items():
+        path.write_bytes(content)
+    assert_same_rows(result, stated(name, str(tmp_path)))
+
+
 def test_a_feed_without_a_required_column_is_refused(spark, tmp_path):
     narrow = samples.table([delivered(1, 0)], samples.FEED).drop_columns("hits")
     with pytest.raises(UnusableRunsError, match="hits"):
@@ -112,11 +148,17 @@ def test_a_late_run_takes_over_a_crossing(spark, tmp_path):
     assert crossings(1, [delivered(3, 2000, after=0.59)]) == [(3, "fell", 0.6)]
 
 
-def test_arriving_runs_are_scored_by_the_saved_model_alone(spark, tmp_path, as_if_huge):
+def test_arriving_runs_are_scored_once_by_the_saved_model_alone(spark, tmp_path, as_if_huge, stop_after_next_write):
+    def score(number, rows):
+        return streams.stream_model_scoring(spark, arrive(tmp_path, number, rows), tmp_path / "out", ModelSettings(3))
+
     feed = samples.odd_feed()
     data_dir = samples.write(tmp_path, "coverage_runs", samples.table(samples.odd_history()))
-    for number, rows in enumerate((feed[:400], feed[300:])):
-        scored = streams.stream_model_scoring(spark, arrive(tmp_path, number, rows), tmp_path / "out", ModelSettings(3))
+    score(0, feed[:300])
+    stop_after_next_write.add(str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="The test stops the stream here"):
+        score(1, feed[250:600])
+    scored = score(2, feed[550:])
 
     runs = typed_feed(spark.read.parquet(f"{data_dir}/run_feed.parquet")).distinct()
     blind = runs.selectExpr("* EXCEPT (coverage_after)", "0D AS coverage_after")

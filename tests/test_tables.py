@@ -1,15 +1,17 @@
 """Stored tables survive stops and replays."""
 
+import json
 from datetime import date
 
 import pytest
 
-from binwright.operators.incremental import PairStatisticsStore
+from binwright.jobs import trends
+from binwright.operators.incremental import ClosedDayError, PairStatisticsStore
 from binwright.plans.staging import small_frame
-from binwright.sources import tables
+from binwright.sources import filesystem, tables
 from tests import samples
 from tests.samples import delivered
-from tests.support import assert_same_rows, stated, tuples_of
+from tests.support import assert_same_rows, physical_plan, session_options, stated, tuples_of
 
 
 @pytest.fixture
@@ -25,7 +27,23 @@ def test_a_failed_write_leaves_the_published_version(spark, tmp_path, pairs):
     assert tuples_of(tables.read_published(spark, table)) == [("a", 1)]
     tables.publish(pairs(("b", 2)), table)
     assert tuples_of(tables.read_published(spark, table)) == [("b", 2)]
-    assert tables.superseded(spark, table) == [f"file:{first}"]
+    current = tmp_path / "table" / (tmp_path / "table" / tables.POINTER).read_text()
+    assert tuples_of(spark.read.parquet(str(current))) == [("b", 2)]
+    (abandoned,) = set((tmp_path / "table").glob("00000001-*")) - {current}
+    assert tables.superseded(spark, table) == [f"file:{first}", f"file:{abandoned}"]
+
+
+def test_a_stop_while_writing_a_document_leaves_the_earlier_one(spark, tmp_path, pairs, monkeypatch):
+    def write_half(session, path, content, write=filesystem.write_text):
+        write(session, path, content[:5])
+        raise ConnectionError
+
+    for value in (1, 2):
+        tables.write_document(pairs(("a", value)), str(tmp_path / "report.json"))
+    monkeypatch.setattr(filesystem, "write_text", write_half)
+    with pytest.raises(ConnectionError):
+        tables.write_document(pairs(("a", 3)), str(tmp_path / "report.json"))
+    assert json.loads(filesystem.read_text(spark, str(tmp_path / "report.json"))) == {"key": "a", "value": 2}
 
 
 def test_reading_an_unpublished_table_is_an_error(spark, tmp_path):
@@ -67,3 +85,31 @@ def test_deliveries_resume_at_the_first_unfinished_day_and_apply_once(spark, tmp
     for _ in range(2):
         store().catch_up(feed)
     assert_same_rows(store().read(), stated("incremental_pair_features", data_dir))
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path, pairs):
+    table = tables.UpsertTable(spark, str(tmp_path), pairs().schema, ["key"], max_changes=2)
+    table.apply(0, spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    for number in range(1, 6):
+        table.apply(number, pairs(("7", number), (f"new{number}", number)))
+    assert [part.kind for part in table.parts if part.kind != "changes"] == ["since1", "since1"]
+    assert tables.superseded(spark, str(tmp_path)) == [f"file:{part.path}" for part in table.parts[1:-1]]
+    assert tuples_of(table.read().where("value > 0")) == [("7", 5), *((f"new{n}", n) for n in range(1, 6))]
+    assert tuples_of(table.read(before=3).where("key = '7'")) == [("7", 2)]
+    assert table.read().count() == 20_005
+
+
+def test_a_day_may_arrive_in_parts_but_a_closed_day_may_not_grow(spark, tmp_path):
+    def deliver(name: str, days: dict[int, int]):
+        rows = [delivered(run_id, 0, received=day * 1440 + 5, hits=run_id) for run_id, day in days.items()]
+        samples.write(tmp_path / "run_feed.parquet", name, samples.table(rows, samples.FEED))
+        return trends.incremental_pair_features(spark, str(tmp_path), tmp_path / "out")
+
+    for name, days in {"a": {1: 0}, "b": {2: 0, 3: 1}, "c": {3: 1, 4: 1}, "d": {5: 1, 6: 2}, "again": {1: 0}}.items():
+        assert_same_rows(deliver(name, days), stated("incremental_pair_features", str(tmp_path)))
+    store = PairStatisticsStore(spark, f"{tmp_path}/out/pair_statistics")
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(store.pending(spark.read.parquet(f"{tmp_path}/run_feed.parquet")))
+    assert "GreaterThanOrEqual(received_at" in plan.partition("PushedFilters")[2]
+    with pytest.raises(ClosedDayError, match="1 runs"):
+        deliver("too late", {7: 0})
