@@ -101,7 +101,11 @@ def train_network(docs: DataFrame, training: Training = Training()) -> ByteNetwo
     Rows without a label or a letter are left out, and equal rows count once. The sample is chosen by hashes of the
     texts, so it depends on neither ids nor partitioning. Without any row to learn from, no language is known.
     """
-    sample = _labelled_excerpts(docs, training)
+    return fit_network(_labelled_excerpts(docs, training), training)
+
+
+def fit_network(sample: Sequence[tuple[str, bytes]], training: Training = Training()) -> ByteNetwork:
+    """Fit a network to pairs of a language and UTF-8 text, drawing each language equally often."""
     languages, labels = np.unique([language for language, _ in sample], return_inverse=True)
     random = np.random.default_rng(training.seed)
     in_use = np.arange(_WIDEST)[:, None, None] < np.repeat(FILTER_WIDTHS, training.filters_per_width)
