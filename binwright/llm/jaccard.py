@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import quoted, struct_of
-from binwright.llm.batches import Batches, fingerprint, id_and_text, map_slices, utf8_buffers
+from binwright.llm.batches import Batches, fingerprint, map_slices, utf8_buffers
 from binwright.llm.links import TALLY_SCHEMA, LinkTally, classes, distinct_nodes
 from binwright.llm.shingles import min_hashes, overlaps, shingle_hashes
 from binwright.llm.tiles import compare_within
@@ -79,8 +79,9 @@ def near_duplicate_texts(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     """Per row: ``doc_id``, the ``n_links`` to other rows, and as ``class_id`` the smallest id that links reach.
 
     Two rows are linked if the Jaccard similarity of their ``text``'s shingles is at least the threshold; see
-    ``shingle_hashes``. No link is false, and no group is capped. A text that is null or has no word links with
-    nothing. Every row is a document of its own, even if its id is null or repeated. Other columns are ignored.
+    ``shingle_hashes``. No link is false, and no group is capped. All texts without a word form one class, and
+    a null text links with nothing. Every row is a document of its own, even if its id is null or repeated. No rows
+    give no rows. Other columns are ignored.
     """
     return _classified(docs, forest).select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
@@ -104,10 +105,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _classified(docs: DataFrame, forest: Forest) -> DataFrame:
-    texts = id_and_text(docs).select(F.col("doc_id").alias("id"), fingerprint("text").alias("fingerprint"), "text")
+    text = F.col("text").cast("string")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("id"),
+        F.when(text.isNotNull(), fingerprint(text)).alias("fingerprint"),
+        F.coalesce(text, F.lit("")).alias("text"),
+    )
     schema = "id long, fingerprint struct<high: long, low: long>, labels binary"
-    signed = map_slices(texts, partial(_sign, forest), schema)
-    members = stage(signed.withColumn("fingerprint", F.when(F.isnotnull("labels"), F.col("fingerprint"))))
+    members = stage(map_slices(texts, partial(_sign, forest), schema))
     nodes = distinct_nodes(members)
 
     leaves = _matched_leaves(nodes, forest)
@@ -119,15 +124,14 @@ def _classified(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _sign(forest: Forest, batches: Batches) -> Batches:
-    """Each text's ``labels``, end to end: a byte that numbers the tree, then its symbols. Null without words."""
+    """Each text's ``labels``, end to end: a byte that numbers the tree, then its symbols."""
     random = np.random.default_rng(forest.seed)
     multipliers = random.integers(2**32, size=forest.trees * forest.depth, dtype=np.uint32) | 1
     tree_numbers = np.arange(forest.trees, dtype=np.uint8)[:, None]
 
-    def labels(text: str) -> bytes | None:
-        shingles = shingle_hashes(text, forest.shingle_words)
-        symbols = min_hashes(shingles, multipliers).view(np.uint8).reshape(forest.trees, -1)
-        return np.concatenate([tree_numbers, symbols], axis=1).tobytes() if len(shingles) else None
+    def labels(text: str) -> bytes:
+        symbols = min_hashes(shingle_hashes(text, forest.shingle_words), multipliers)
+        return np.concatenate([tree_numbers, symbols.view(np.uint8).reshape(forest.trees, -1)], axis=1).tobytes()
 
     for batch in batches:
         signed = pa.array([labels(text) for text in batch["text"].to_pylist()], pa.binary())

@@ -13,10 +13,10 @@ _CELLS_PER_PASS = 2**22
 def shingle_hashes(text: str, width: int) -> np.ndarray:
     """A 64-bit hash of every run of ``width`` words, in lower case and split at white space.
 
-    A shorter text has one shingle of all its words, and a text without words has none.
+    A shorter text has one shingle of all its words, even if it has none.
     """
     words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
-    width = max(min(width, len(words)), 1)
+    width = min(width, len(words))
     hashes = np.zeros(len(words) - width + 1, np.uint64)
     for place in range(width):
         hashes += words[place : place + len(hashes)]

@@ -8,13 +8,15 @@ import pytest
 from binwright.llm import jaccard, queries
 from binwright.llm.jaccard import Forest, drop_near_duplicates, near_duplicate_texts
 from binwright.llm.shingles import min_hashes, shingle_hashes
-from tests.llm.corpus import documents, linked_classes, odd_documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, linked_classes, odd_documents, prose
 from tests.support import assert_same_rows, tuples_of
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = (text or "").lower().split()
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} - {()}
+    if text is None:
+        return set()
+    words = text.lower().split()
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
 
 
 def all_pairs(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
@@ -55,15 +57,15 @@ def test_the_threshold_itself_links_and_whole_texts_count(spark):
         *("Two  words", "two\nWORDS", "two words more", None, None, "", " "),
     ]
     rows = list(enumerate(texts))
-    assert [links for _, links, _ in all_pairs(rows)] == [1, 2, 1, 1, 1, 0, 1, 1, 0, 0, 0, 0, 0]
+    assert [links for _, links, _ in all_pairs(rows)] == [1, 2, 1, 1, 1, 0, 1, 1, 0, 0, 0, 1, 1]
     assert joined(near_duplicate_texts(documents(spark, rows))) == all_pairs(rows)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = odd_documents()
-    text = dict(rows)[30]
+    text, second_blank = dict(rows)[30], (2, ODD_TEXTS[2])
     kept = drop_near_duplicates(documents(spark, [*rows, (700, text), (701, f"{text} more"), (0, None)]))
-    assert_same_rows(kept, documents(spark, [*dict.fromkeys(rows), (0, None)]))
+    assert_same_rows(kept, documents(spark, [*(set(rows) - {second_blank}), (0, None)]))
 
 
 def test_repeated_and_null_ids_are_rows_of_their_own(spark):
