@@ -5,13 +5,17 @@ shared folder and read again, so a lost executor costs part of one stage at most
 texts, repeated rows, extra columns and empty tables, with the results that its operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwright.jobs.folders import input_table
+from binwright.jobs.folders import input_path, input_table
 from binwright.llm import jaccard, language, line_dedup, packing
 from binwright.llm.queries import BYTE_TOKENIZER, END_ID
 from binwright.plans.staging import frees_its_tables, release, stage, staging_scope
+from binwright.session import build_session, size_shuffles
+from binwright.sources.filesystem import escape_glob, total_bytes
 
 # A text that is half in one known language and half in another still scores above this.
 MIN_LANGUAGE_SCORE = 0.4
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         (docs,) = kept
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments, spark = parser.parse_args(), build_session()
+    size_shuffles(spark, total_bytes(spark, escape_glob(input_path(arguments.data_dir, "documents"))))
+    packing.sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
