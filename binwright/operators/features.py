@@ -92,10 +92,11 @@ def with_features(
         (bin_features(bins), ["bin_name"], "bin_record_count"),
         (seed_features(seeds), ["seed"], "seed_run_count"),
     ):
-        if new_runs and not fits_broadcast(table):
-            enriched = salted_join(enriched, table, keys, "left", hot_keys(runs, keys))
+        if fits_broadcast(table):
+            enriched = enriched.join(F.broadcast(table), list(keys), "left")
         else:
-            enriched = lookup(enriched, table, keys, rows=rows)
+            hot = hot_keys(runs, keys) if new_runs else hot_keys(table, keys, rows)
+            enriched = salted_join(enriched, table, keys, "left", hot)
     return with_untried_defaults(enriched)
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Training vectors are checkpointed, and would otherwise outlive their fits.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their plans, and one report generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column costs more than building the column.
