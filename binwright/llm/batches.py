@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.functions.columns import ColumnOrName, struct_of
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 
 SLICE_BYTES = 4 * 2**20
 
@@ -29,7 +29,7 @@ def fingerprint(value: ColumnOrName) -> Column:
 
 def map_slices(docs: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Map each task's documents, in slices of about ``SLICE_BYTES`` of text; no text is ever cut."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def sliced(batches: Iterable[pa.RecordBatch]) -> Batches:
         for batch in batches:

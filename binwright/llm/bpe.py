@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from binwright.llm.batches import SLICE_BYTES, Batches, id_and_text, map_slices, slices
 from binwright.llm.tokenization import ID_LISTS, PieceMemo, share_tokenizer
 from binwright.llm.transducers import StreamDecoder, StreamEncoder, Vocabulary
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 
 # The characters or ids that a transducer is given at a time.
 FEED_LENGTH = 8192
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """The ``doc_id`` and the text ``decoded`` from ``ids``. A null list is empty; null and unknown ids are skipped."""
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_file)
 
     def decode_batches(batches: Batches) -> Batches:

@@ -24,7 +24,7 @@ from binwright.llm.batches import fingerprint
 from binwright.llm.links import TALLY_SCHEMA, LinkTally, classes, distinct_nodes
 from binwright.llm.tiles import compare_within
 from binwright.llm.vectors import checked_vectors, matrix, padded_length, pseudo_rotate, rescaled, spans, unit
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 from binwright.plans.staging import frees_its_tables, stage, stage_observing
 
 # At this length of a rounded unit vector, single precision holds every squared distance exactly.
@@ -93,7 +93,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1 or block_length != padded_length(block_length):
         raise ValueError("The threshold must be a cosine, and the block length a power of two.")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     members, (count, longest) = stage_observing(
         checked_vectors(embeddings).withColumn("fingerprint", F.when(F.isnotnull("vector"), fingerprint("vector"))),
         F.count("vector"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from binwright.functions.columns import ColumnOrName, as_column, quoted
 from binwright.llm.batches import slices
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage, staged_size, staging_scope
 
@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     the first language in the alphabet. Every row is returned, with no shuffle; columns named like the two new ones
     are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -24,7 +24,7 @@ from binwright.llm import vectors
 from binwright.llm.batches import fingerprint
 from binwright.llm.tiles import compare_across
 from binwright.llm.vectors import checked_vectors, matrix, padded_length, pseudo_rotate, spans, unit
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 from binwright.plans.ordering import top_per_group
 from binwright.plans.skew import as_join_side
 from binwright.plans.staging import frees_its_tables, stage, stage_observing, staged_size
@@ -112,7 +112,7 @@ def nearest_neighbours(
     """
     if count < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     (stored, longest), (asking, longest_query) = _usable(embeddings), _usable(queries)
     bits = max(round(math.log2(max(staged_size(stored).rows, 1) / settings.bucket_rows)), 4)
     hashes = CrossPolytopes(padded_length(max(longest, longest_query), 8), bits, settings.tables, settings.seed)

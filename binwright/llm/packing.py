@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from binwright.functions.columns import ordered_list, quoted
 from binwright.llm.batches import Batches, binary_runs, id_and_text, map_slices
 from binwright.llm.tokenization import library_encoder, share_tokenizer, with_end_id
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 from binwright.plans.staging import stage_observing
 
 
@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     number, so each group has the corpus's mix of lengths however ids or texts repeat. Of equally good sequences the
     oldest wins. A piece that is too long, or whose length is null, gets a sequence of its own.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     kept = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("row")
     length = F.col("length").cast("long")
     can_share = F.coalesce((length < rules.tokens) & (length <= rules.longest_piece), F.lit(False))

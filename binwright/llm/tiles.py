@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binwright.llm.workers import ship_library
+from binwright.llm.workers import prepare_workers
 from binwright.plans.skew import lookup
 from binwright.plans.staging import stage
 
@@ -24,7 +24,7 @@ def compare_within(
     ``load`` is the share of a tile that a row fills. ``compare`` gets two tiles, or one and None for the pairs
     inside it.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     filled = F.ceil(F.sum(F.least(load, F.lit(1))))
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), filled.alias("tiles"))
     tiles = F.coalesce("tiles", F.lit(1))
@@ -56,7 +56,7 @@ def compare_across(
     Both have the same columns, among them a ``node``. ``compare`` gets a tile of each, either of which may be empty,
     with their numbers in ``first_tile`` and ``second_tile``.
     """
-    ship_library(first.sparkSession)
+    prepare_workers(first.sparkSession)
     is_second = F.col("is_second")
     members = first.withColumn("is_second", F.lit(False)).unionByName(second.withColumn("is_second", F.lit(True)))
     sizes = members.groupBy("group").agg(

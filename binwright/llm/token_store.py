@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from binwright.llm.batches import SLICE_BYTES, Batches, id_and_text, map_slices, slices
 from binwright.llm.tokenization import library_encoder, share_tokenizer, with_end_id
-from binwright.llm.workers import new_folder, open_file, ship_library, task_file, uri_of
+from binwright.llm.workers import new_folder, open_file, prepare_workers, task_file, uri_of
 from binwright.plans.skew import as_join_side
 from binwright.plans.staging import small_frame, stage, staging_scope
 
@@ -85,7 +85,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
 
     ``where`` is a condition on the first three; only the chunks of the documents that meet it are read.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     uri = uri_of(spark, folder)
 
     def read_documents(batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from binwright.llm.batches import Batches, slices
 from binwright.llm.warc_records import NoRecordError, Split, gzip_member, page_record, parse_record
-from binwright.llm.workers import new_folder, open_file, ship_library, task_file
+from binwright.llm.workers import new_folder, open_file, prepare_workers, task_file
 from binwright.plans.skew import lookup
 from binwright.plans.staging import frees_its_tables, stage, stage_observing, staging_scope
 
@@ -61,7 +61,7 @@ def write_archives(
     give an empty folder. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     uri, date = new_folder(spark, folder), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_archive(batches: Batches) -> Batches:
@@ -99,7 +99,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     Records of any length are read whole, and payloads are never shuffled. Empty files and folders give no rows. If
     the chain of a file breaks before its end, reading fails and names the file; nothing is skipped in silence.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     files, (longest, total) = stage_observing(
         listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0"),

@@ -16,11 +16,22 @@ import binwright
 from binwright.plans.staging import scratch_path
 from binwright.sources.filesystem import locate
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch is held several times over, outside the heap and in Python.
+BATCH_BYTES = 3 * 2**20
+
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python tasks this library and, unless the session has chosen a limit, batches of a bounded size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that they need not have it installed."""
     package = Path(binwright.__file__).parent
     with _lock:
