@@ -1,4 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library imports this package. ``queries`` applies each operator to a folder of input tables.
+
+Every operator takes texts whole, however long, and turns a table without rows into a result without rows. What
+becomes of nulls, ties, repeated rows and extra columns is stated with each one.
 """

@@ -26,6 +26,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
     """The ``doc_id`` and the token ``ids`` of every whole ``text``. A null or empty text has no ids.
 
     ``with_decoded`` adds the text ``decoded`` from those ids in the same pass, which shows what a model will see.
+    Texts and words of any length are streamed. Repeated rows and null ids stay, and no rows give no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 

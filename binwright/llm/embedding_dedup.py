@@ -89,7 +89,7 @@ def near_duplicate_vectors(
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. Shorter vectors count
     as padded with zeros. Rows that share an id are one vector, as in ``checked_vectors``, and rows without an id are
-    left out. Other columns are ignored.
+    left out. Equal vectors with different ids are linked. No rows give no rows. Other columns are ignored.
     """
     if not -1 <= threshold <= 1 or block_length != padded_length(block_length):
         raise ValueError("The threshold must be a cosine, and the block length a power of two.")

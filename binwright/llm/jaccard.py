@@ -94,10 +94,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     """
     document = struct_of(id="id", fingerprint="fingerprint")
     linked = _classified(docs, forest).where("n_links > 0")
-    verdicts = stage(linked.select(document.alias("document"), "class_id", "component").distinct())
+    memberships = stage(linked.select(document.alias("document"), "class_id", "component").distinct())
     own = struct_of(id=F.col("doc_id").cast("long"), fingerprint=fingerprint(F.col("text").cast("string")))
     rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), own.alias("document"))
-    judged = rows.join(as_join_side(verdicts), "document", "left")
+    judged = rows.join(as_join_side(memberships), "document", "left")
     is_linked = F.isnotnull("component")
     firsts = judged.where(is_linked & F.col("class_id").eqNullSafe(F.col("document.id")))
     chosen = firsts.groupBy("component").agg(F.min_by("row", "document.fingerprint").alias("row"))

@@ -20,7 +20,7 @@ from binwright.functions.columns import ColumnOrName, as_column, quoted
 from binwright.llm.batches import slices
 from binwright.llm.workers import prepare_workers
 from binwright.plans.skew import lookup
-from binwright.plans.staging import stage, staged_size, staging_scope
+from binwright.plans.staging import row_count, stage, staging_scope
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the network knows no language. Ties go to
     the first language in the alphabet. Every row is returned, with no shuffle; columns named like the two new ones
-    are replaced.
+    are replaced. Every window of a long text counts, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
 
@@ -169,7 +169,7 @@ def _labelled_excerpts(docs: DataFrame, training: Training) -> list[tuple[str, b
     labelled = docs.select(F.col("lang").cast("string"), text.cast("string")).where("lang IS NOT NULL")
     with staging_scope(docs.sparkSession):
         counts = stage(labelled.groupBy("lang").count())
-        share = training.sample_documents / max(staged_size(counts).rows, 1)
+        share = training.sample_documents / max(row_count(counts), 1)
         # About the place that a document would have in a shuffled list of its language.
         place = F.pmod(F.xxhash64(text), F.lit(2**52)) / 2**52 * F.col("count")
         start = F.pmod(F.xxhash64(F.lit(training.seed), text), F.greatest(F.octet_length(text) - size + 1, F.lit(1)))

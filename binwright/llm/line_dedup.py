@@ -22,6 +22,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
 
     A null or empty text is one empty line and is returned as it is. Rows that share an id count as one document
     and are all returned; null is the smallest id. Other columns pass through, unless named like the two new ones.
+    A text of any length is rebuilt in linear time, and no rows give no rows.
     """
     rows = docs.select(
         F.struct(*map(quoted, docs.drop("n_lines", "n_dropped").columns)).alias("row"),

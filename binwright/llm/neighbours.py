@@ -27,7 +27,7 @@ from binwright.llm.vectors import checked_vectors, matrix, padded_length, pseudo
 from binwright.llm.workers import prepare_workers
 from binwright.plans.ordering import top_per_group
 from binwright.plans.skew import as_join_side
-from binwright.plans.staging import frees_its_tables, stage, stage_observing, staged_size
+from binwright.plans.staging import frees_its_tables, row_count, stage, stage_observing
 
 log = logging.getLogger(__name__)
 
@@ -108,13 +108,14 @@ def nearest_neighbours(
     probes further, so it has ``count`` answers whenever there are as many.
 
     Rows without an id, and vectors that are null or zero or have a null or non-finite component, take no part. Rows
-    that share an id are one vector, as in ``checked_vectors``. Shorter vectors count as padded with zeros.
+    that share an id are one vector, as in ``checked_vectors``. Shorter vectors count as padded with zeros. If either
+    frame has no rows, neither has the result.
     """
     if count < 1:
         raise ValueError("At least one neighbour must be asked for.")
     prepare_workers(embeddings.sparkSession)
     (stored, longest), (asking, longest_query) = _usable(embeddings), _usable(queries)
-    bits = max(round(math.log2(max(staged_size(stored).rows, 1) / settings.bucket_rows)), 4)
+    bits = max(round(math.log2(max(row_count(stored), 1) / settings.bucket_rows)), 4)
     hashes = CrossPolytopes(padded_length(max(longest, longest_query), 8), bits, settings.tables, settings.seed)
     # Equal vectors tie for every query, so only those with the smallest ids can ever be answers.
     eligible = top_per_group(stored.withColumn("copy", fingerprint("vector")), ["copy"], ["node"], count + 1)
@@ -128,7 +129,7 @@ def nearest_neighbours(
         found = _best(_by_bucket(probing), _by_bucket(index), hashes, count)
         complete = stage(found if probes >= 2**bits else found.where(F.size("best") == count))
         answers = complete if answers is None else answers.union(complete)
-        if probes >= 2**bits or staged_size(complete).rows == staged_size(asking).rows:
+        if probes >= 2**bits or row_count(complete) == row_count(asking):
             break
         asking, probes = stage(asking.join(complete, "node", "left_anti")), min(8 * probes, 2**bits)
     return answers.select("node", F.posexplode("best")).select(

@@ -57,7 +57,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest_pie
     """Encode every ``text``, end it with ``end_id`` and cut those that are too long; the first piece is the short one.
 
     Returns ``doc_id``, ``piece``, its ``start`` in the document, ``length`` and ``ids`` (little-endian 32-bit). A null
-    or empty text is the end id alone, and every row is cut whatever its id. Other columns are ignored.
+    or empty text is the end id alone, and every row is cut whole, even if its id is null or repeated. No rows give no
+    rows. Other columns are ignored.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 

@@ -89,7 +89,8 @@ def reshard(
     its plan by at most half a row for each end of a block. ``zones`` places shards for ``plan_transfers``.
 
     Rows are known by their position alone, so nulls, repeated rows and any column names pass through unchanged.
-    With fewer rows than shards, some shards stay empty.
+    A row is never cut, so with very large rows or fewer rows than shards, some shards stay empty. No rows give a set
+    without files.
     """
     spark = old.spark
     new_folder(spark, folder)

@@ -48,8 +48,8 @@ def write_token_store(
 
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. Texts are range-sorted, as they are smaller than their
     ids; each task then streams one file. A null or empty text is the end id alone. Null ids come first, and rows
-    that share an id are all stored, ordered by a hash of the text. No rows give an empty store. Other columns
-    are ignored.
+    that share an id are all stored, ordered by a hash of the text. A long text spans as many chunks as it needs.
+    No rows give an empty store. Other columns are ignored.
     """
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("Planes are 1 or 8 bits wide, and a chunk holds at least one id.")
