@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from binwright.functions.columns import struct_of
 from binwright.plans.skew import lookup
-from binwright.plans.staging import frees_its_tables, stage, staged_size
+from binwright.plans.staging import frees_its_tables, row_count, stage
 
 _PASSES_BY_NAME = 3
 
@@ -20,7 +20,7 @@ _PASSES_BY_NAME = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with some node of its ``component``."""
     contractions = []
-    while not contractions or staged_size(edges).rows:
+    while not contractions or row_count(edges):
         merged = stage(_merge_targets(edges, attempt=len(contractions)))
         contractions.append(merged.drop("degree"))
         edges = stage(_contracted(edges, merged))
