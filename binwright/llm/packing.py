@@ -87,7 +87,8 @@ def pack(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
 
     A piece that fills a sequence is never shuffled. The others are dealt into groups by a hash of their serial
     number, so each group has the corpus's mix of lengths however ids or texts repeat. Of equally good sequences the
-    oldest wins. A piece that is too long, or whose length is null, gets a sequence of its own.
+    oldest wins. A piece that is too long, or whose length is null, gets a sequence of its own. Serial numbers,
+    and so the sequences, depend on how the input is partitioned; store the result if it must be repeatable.
     """
     prepare_workers(pieces.sparkSession)
     kept = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("row")
