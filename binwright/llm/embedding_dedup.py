@@ -5,11 +5,13 @@ coordinates, they lie within 1/m of that in at least one block. A rotation first
 blocks. Each block is then range-joined on a grid: a vector has a home cell, and visits the later cells within reach.
 The exact cosine verifies each candidate, and the first block in which a pair is close is the one that counts it.
 
-Rotated coordinates are rounded to integers, with the budget widened to match. Block distances are thus exact, and
-all tasks agree on which block counts a pair.
+Rotated coordinates are rounded to a *code* of one byte each, with the budget widened to match. Block distances are
+thus exact, and all tasks agree on which block counts a pair. Only codes travel to all their cells. A vector follows
+just to those in which its code met a candidate, and candidates never become rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
@@ -20,16 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwright.llm import vectors
-from binwright.llm.batches import fingerprint
+from binwright.llm.batches import binary_runs, fingerprint, utf8_buffers
 from binwright.llm.links import TALLY_SCHEMA, LinkTally, classes, distinct_nodes
 from binwright.llm.tiles import compare_within
 from binwright.llm.vectors import checked_vectors, matrix, padded_length, pseudo_rotate, rescaled, spans, unit
 from binwright.llm.workers import prepare_workers
+from binwright.plans.skew import as_join_side
 from binwright.plans.staging import frees_its_tables, stage, stage_observing
 
-# At this length of a rounded unit vector, single precision holds every squared distance exactly.
-_SCALE = 1024
+# The standard deviation of a coordinate in a code. The few that exceed a byte are clipped, which widens no distance.
+_SPREAD = 48
+# Up to this length, single precision holds a block's squared distances exactly.
+_LONGEST_BLOCK = 128
 _PANEL_ROWS = 768
+_SCREENED_SCHEMA = "node long, group long, is_home boolean"
 
 
 @dataclass(frozen=True)
@@ -47,33 +53,41 @@ class Subspaces:
         """The number of blocks."""
         return self.length // self.block_length
 
+    @property
+    def reach(self) -> int:
+        """The largest squared distance of linked codes. Rounding moves each coordinate of a difference by up to one."""
+        return math.ceil(self.length * (_SPREAD * math.sqrt(2 - 2 * self.threshold) + 1) ** 2)
+
     @property
     def budget(self) -> int:
-        """A block's share of the squared distance. Rounding moves each coordinate of a difference by at most one."""
-        radius = _SCALE * math.sqrt(2 - 2 * self.threshold) + math.sqrt(self.length)
-        return math.ceil(radius**2 / self.blocks)
+        """A block's share of the squared distance."""
+        return self.reach // self.blocks
 
     def codes(self, rows: np.ndarray) -> np.ndarray:
         """The rotated and rounded directions of some vectors, by block, row and coordinate."""
-        codes = np.empty((self.blocks, len(rows), self.block_length), np.float32)
+        codes = np.empty((len(rows), self.length), np.int8)
         for part in spans(0, len(rows), _PANEL_ROWS):
-            rounded = np.rint(pseudo_rotate(unit(rows[part]), [self.seed]) * _SCALE)
-            codes[:, part] = rounded.reshape(len(rounded), self.blocks, -1).swapaxes(0, 1)
-        return codes
+            rotated = pseudo_rotate(unit(rows[part]), [self.seed]) * _SPREAD * math.sqrt(self.length)
+            codes[part] = np.rint(rotated).clip(-127, 127)
+        return self.in_blocks(codes)
+
+    def in_blocks(self, codes: np.ndarray) -> np.ndarray:
+        """Codes that lie end to end, by block, row and coordinate."""
+        return codes.reshape(-1, self.blocks, self.block_length).swapaxes(0, 1)
 
     def cells(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the points of one block: a row, a cell that it must be in, and whether that cell is its home."""
         rows, spent = np.arange(len(points)), np.zeros(len(points))
         cells, homes = np.zeros((2, len(points)), np.int64)
-        coordinate = NormalDist(0, _SCALE / math.sqrt(self.length))
+        coordinate = NormalDist(0, _SPREAD)
         for axis in range(min(self.grid_bits, self.block_length)):
             steps = 2 ** len(range(axis, self.grid_bits, self.block_length))
             walls = np.array([-np.inf, *(round(coordinate.inv_cdf(step / steps)) for step in range(1, steps)), np.inf])
             homes = homes * steps + np.searchsorted(walls[1:-1], points[:, axis])
             values = points[rows, axis, None]
-            reach = spent[:, None] + (values - values.clip(walls[:-1], walls[1:])) ** 2
-            origin, step = np.nonzero(reach <= self.budget)
-            rows, cells, spent = rows[origin], cells[origin] * steps + step, reach[origin, step]
+            gaps = spent[:, None] + (values - np.clip(values, walls[:-1], walls[1:])) ** 2
+            origin, step = np.nonzero(gaps <= self.budget)
+            rows, cells, spent = rows[origin], cells[origin] * steps + step, gaps[origin, step]
         needed = cells >= homes[rows]
         return rows[needed], cells[needed], (cells == homes[rows])[needed]
 
@@ -91,8 +105,8 @@ def near_duplicate_vectors(
     as padded with zeros. Rows that share an id are one vector, as in ``checked_vectors``, and rows without an id are
     left out. Equal vectors with different ids are linked. No rows give no rows. Other columns are ignored.
     """
-    if not -1 <= threshold <= 1 or block_length != padded_length(block_length):
-        raise ValueError("The threshold must be a cosine, and the block length a power of two.")
+    if not -1 <= threshold <= 1 or block_length != min(padded_length(block_length), _LONGEST_BLOCK):
+        raise ValueError(f"The threshold is a cosine, and the block length a power of two up to {_LONGEST_BLOCK}.")
     prepare_workers(embeddings.sparkSession)
     members, (count, longest) = stage_observing(
         checked_vectors(embeddings).withColumn("fingerprint", F.when(F.isnotnull("vector"), fingerprint("vector"))),
@@ -102,15 +116,13 @@ def near_duplicate_vectors(
     grid_bits = (max(math.ceil(count / cell_rows), 1) - 1).bit_length()
     spaces = Subspaces(threshold, padded_length(longest, block_length), block_length, grid_bits, seed)
     nodes = distinct_nodes(members)
-
-    def visits(column: pa.Array) -> pa.Array:
-        return _visits(spaces, column)
-
-    route = F.arrow_udf(visits, "array<struct<group: long, is_home: boolean>>")
-    routed = stage(nodes.select("node", "copies", "vector", route("vector").alias("visits")))
-    placed = routed.select("node", "copies", "vector", F.inline("visits"))
     load = F.lit(spaces.length / vectors.TILE_VALUES)
-    tallies = compare_within(placed, load, partial(_range_join, spaces), TALLY_SCHEMA)
+
+    screened = compare_within(_codes_in_cells(spaces, nodes), load, partial(_screen, spaces), _SCREENED_SCHEMA)
+    wanted = stage(screened.groupBy("node").agg(F.collect_set(F.struct("group", "is_home")).alias("visits")))
+    fetched = stage(nodes.select("node", "copies", "vector").join(as_join_side(wanted), "node"))
+    placed = fetched.select("node", "copies", "vector", F.inline("visits"))
+    tallies = compare_within(placed, load, partial(_verify, spaces), TALLY_SCHEMA)
     return classes(members.drop("vector"), nodes, tallies).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -119,33 +131,74 @@ def near_duplicate_vectors(
     )
 
 
-def _visits(spaces: Subspaces, column: pa.Array) -> pa.Array:
-    """For each vector, the cells of all blocks that it must be in; a ``group`` numbers a block and cell."""
-    by_block = [spaces.cells(points) for points in spaces.codes(matrix(column, spaces.length))]
+def _codes_in_cells(spaces: Subspaces, nodes: DataFrame) -> DataFrame:
+    """Each ``node``'s ``code`` in every cell of every block that it must be in; a ``group`` numbers both."""
+
+    def route(column: pa.Array) -> pa.Array:
+        codes = spaces.codes(matrix(column, spaces.length))
+        packed = binary_runs(codes.swapaxes(0, 1).ravel(), np.arange(len(column) + 1) * spaces.length)
+        return pa.StructArray.from_arrays([packed, _visits(spaces, codes)], ["code", "visits"])
+
+    routing = F.arrow_udf(route, "struct<code: binary, visits: array<struct<group: long, is_home: boolean>>>")
+    routed = stage(nodes.select("node", routing("vector").alias("route")).select("node", "route.*"))
+    return routed.select("node", "code", F.inline("visits"))
+
+
+def _visits(spaces: Subspaces, codes: np.ndarray) -> pa.Array:
+    by_block = [spaces.cells(points) for points in codes]
     rows, cells, is_home = map(np.concatenate, zip(*by_block, strict=True))
     blocks = np.repeat(np.arange(spaces.blocks), [len(found[0]) for found in by_block])
     order = np.argsort(rows, kind="stable")
     visits = pa.StructArray.from_arrays([(blocks << spaces.grid_bits) + cells, is_home], ["group", "is_home"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(column) + 1)), visits.take(order))
+    return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(codes.shape[1] + 1)), visits.take(order))
 
 
-def _range_join(spaces: Subspaces, first: pa.Table, second: pa.Table | None) -> pa.Table:
-    """Tally the links that one cell counts: those close in its block, of which at least one end is at home."""
-    tiles = [tile.sort_by([("is_home", "descending")]) for tile in (first, second) if tile is not None]
-    rows = pa.concat_tables(tiles)
-    block, is_home = rows["group"][0].as_py() >> spaces.grid_bits, rows["is_home"].to_numpy()
+def _screen(spaces: Subspaces, first: pa.Table, second: pa.Table | None) -> pa.Table:
+    """The rows of a cell whose codes are part of a candidate there."""
+    rows = _homes_first(first, second)
+    codes = spaces.in_blocks(utf8_buffers(rows["code"].combine_chunks())[0].view(np.int8))
+    is_wanted = np.zeros(len(rows), bool)
+    for _, _, i, j in _candidates(spaces, rows, codes, len(first), within=second is None):
+        is_wanted[i] = is_wanted[j] = True
+    return rows.select(["node", "group", "is_home"]).filter(is_wanted)
+
+
+def _verify(spaces: Subspaces, first: pa.Table, second: pa.Table | None) -> pa.Table:
+    """Tally the candidates of a cell whose exact cosine reaches the threshold."""
+    rows = _homes_first(first, second)
     values = rescaled(matrix(rows["vector"], spaces.length))
-    squares, codes, tally = np.einsum("ij,ij->i", values, values), spaces.codes(values), LinkTally(rows)
+    squares, tally = np.einsum("ij,ij->i", values, values), LinkTally(rows)
+    for left, right, i, j in _candidates(spaces, rows, spaces.codes(values), len(first), within=second is None):
+        is_link = _products(values, left, right, i, j) / np.sqrt(squares[i] * squares[j]) >= spaces.threshold
+        tally.add(i[is_link], j[is_link])
+    return tally.result()
+
+
+def _homes_first(*tiles: pa.Table | None) -> pa.Table:
+    return pa.concat_tables(tile.sort_by([("is_home", "descending")]) for tile in tiles if tile is not None)
+
+
+def _candidates(
+    spaces: Subspaces, rows: pa.Table, codes: np.ndarray, first_rows: int, within: bool
+) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+    """Range-join the ``first_rows`` of a cell with the rest, or ``within`` themselves, panel by panel.
+
+    Yields two panels and the pairs that this cell counts: one end is at home, their codes are within reach, and
+    the cell's block is the first in which they are close.
+    """
+    block, is_home = rows["group"][0].as_py() >> spaces.grid_bits, rows["is_home"].to_numpy()
+    whole, points = np.hstack(codes, dtype=float), np.ascontiguousarray(codes[: block + 1], np.float32)
+    squares = np.einsum("ij,ij->i", whole, whole)
 
     def is_close(number: int, left: slice, right: slice) -> np.ndarray:
         """Whether budget - |a|**2 + 2ab - |b|**2 is not negative, as one matrix product."""
-        a, b = codes[number, left], codes[number, right]
+        a, b = points[number, left], points[number, right]
         a = np.column_stack([2 * a, spaces.budget - np.einsum("ij,ij->i", a, a), np.ones(len(a), np.float32)])
         b = np.column_stack([b, np.ones(len(b), np.float32), -np.einsum("ij,ij->i", b, b)])
         return a @ b.T >= 0
 
-    for left in spans(0, len(first), _PANEL_ROWS):
-        for right in spans(left.start if second is None else len(first), len(rows), _PANEL_ROWS):
+    for left in spans(0, first_rows, _PANEL_ROWS):
+        for right in spans(left.start if within else first_rows, len(rows), _PANEL_ROWS):
             if not (is_home[left.start] or is_home[right.start]):
                 continue
             close = is_close(block, left, right)
@@ -153,14 +206,13 @@ def _range_join(spaces: Subspaces, first: pa.Table, second: pa.Table | None) ->
             i, j = i + left.start, j + right.start
             is_own = (i < j) & (is_home[i] | is_home[j])
             i, j = i[is_own], j[is_own]
-            is_link = _products(values, left, right, i, j) / np.sqrt(squares[i] * squares[j]) >= spaces.threshold
-            i, j = i[is_link], j[is_link]
+            is_near = squares[i] + squares[j] - 2 * _products(whole, left, right, i, j) <= spaces.reach
+            i, j = i[is_near], j[is_near]
             for earlier in range(block):
                 if len(i):
                     is_new = ~is_close(earlier, left, right)[i - left.start, j - right.start]
                     i, j = i[is_new], j[is_new]
-            tally.add(i, j)
-    return tally.result()
+            yield left, right, i, j
 
 
 def _products(values: np.ndarray, left: slice, right: slice, i: np.ndarray, j: np.ndarray) -> np.ndarray:
