@@ -12,7 +12,6 @@ brute force, and all queries get the fewest probes that find enough of those ans
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binwright.llm import vectors
-from binwright.llm.batches import fingerprint
+from binwright.llm.batches import Batches, fingerprint
 from binwright.llm.tiles import compare_across
 from binwright.llm.vectors import checked_vectors, matrix, padded_length, pseudo_rotate, spans, unit
 from binwright.llm.workers import prepare_workers
 from binwright.plans.ordering import top_per_group
-from binwright.plans.skew import as_join_side
+from binwright.plans.skew import as_join_side, fits_broadcast
 from binwright.plans.staging import frees_its_tables, row_count, stage, stage_observing
 
 log = logging.getLogger(__name__)
@@ -34,7 +33,7 @@ log = logging.getLogger(__name__)
 _QUERIES_PER_PASS = 256
 _SCORES_PER_PASS = 2**20
 # Scores are negated, so that the natural order of an entry is nearest first and then by id.
-_BEST_SCHEMA = "node long, tile long, best array<struct<negated: double, vec_id: long>>"
+_BEST_TYPE = "array<struct<negated: double, vec_id: long>>"
 
 
 @dataclass(frozen=True)
@@ -126,7 +125,7 @@ def nearest_neighbours(
     answers = None
     while True:
         probing = stage(asking.withColumn("buckets", hashes.buckets("vector", probes)))
-        found = _best(_by_bucket(probing), _by_bucket(index), hashes, count)
+        found = _best(_by_bucket(probing), probed_part(index, probing), hashes, count)
         complete = stage(found if probes >= 2**bits else found.where(F.size("best") == count))
         answers = complete if answers is None else answers.union(complete)
         if probes >= 2**bits or row_count(complete) == row_count(asking):
@@ -144,15 +143,12 @@ def calibrate(
     index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, count: int, settings: SearchSettings
 ) -> Calibration:
     """The fewest probes with which a sample of the queries finds the wanted share of its true neighbours."""
-    sample = stage(queries.orderBy(F.xxhash64("node"), "node").limit(settings.sample_queries))
-    asked, searched = (frame.select("node", "vector", F.lit(0).alias("group")) for frame in (sample, index))
-    exact = _best(asked, searched, hashes, count)
-    truth = exact.select(F.col("node").alias("query"), F.explode("best.vec_id").alias("node"))
+    sample = queries.orderBy(F.xxhash64("node"), "node").limit(settings.sample_queries).toArrow()
+    truth = _true_neighbours(index, sample, hashes.length, count)
     wanted = index.join(as_join_side(stage(truth)), "node").groupBy("query").agg(F.collect_list("buckets")).collect()
     if not wanted:
         return Calibration(2**hashes.bits, 1.0)
-    rows = sample.toArrow()
-    by_query = dict(zip(rows["node"].to_pylist(), matrix(rows["vector"], hashes.length), strict=True))
+    by_query = dict(zip(sample["node"].to_pylist(), matrix(sample["vector"], hashes.length), strict=True))
 
     most = 16
     while True:
@@ -166,6 +162,25 @@ def calibrate(
         most *= 4
 
 
+def probed_part(index: DataFrame, probing: DataFrame) -> DataFrame:
+    """The indexed vectors by bucket. If the probed buckets are few enough to broadcast, no others are shuffled."""
+    probed = stage(_by_bucket(probing).select("group").distinct())
+    entries = _by_bucket(index)
+    return entries.join(F.broadcast(probed), "group", "left_semi") if fits_broadcast(probed) else entries
+
+
+def _true_neighbours(index: DataFrame, sample: pa.Table, length: int, count: int) -> DataFrame:
+    """The ``count`` best ``node`` for each ``query`` of a bounded sample, from one scan that shuffles no vector."""
+
+    def scan(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from pa.table({"query": sample["node"], "best": _rerank(length, count, sample, batch)}).to_batches()
+
+    lists = index.select("node", "vector").mapInArrow(scan, f"query long, best {_BEST_TYPE}")
+    best = top_per_group(lists.select("query", F.inline("best")), ["query"], ["negated", "vec_id"], count)
+    return best.select("query", F.col("vec_id").alias("node"))
+
+
 def _usable(embeddings: DataFrame) -> tuple[DataFrame, int]:
     """The usable vectors by ``node``, staged, and their greatest length."""
     rows = checked_vectors(embeddings).where("vector IS NOT NULL").withColumnRenamed("id", "node")
@@ -182,21 +197,26 @@ def _best(queries: DataFrame, stored: DataFrame, hashes: CrossPolytopes, count:
 
     Lists are merged first across buckets and then across the tiles of large buckets, so neither merge grows with both.
     """
+
+    def best_of_tile(asking: pa.Table, tile: pa.Table) -> pa.Table:
+        asking = asking if len(tile) else asking.slice(0, 0)
+        best = _rerank(hashes.length, count, asking, tile)
+        return pa.table({"node": asking["node"], "tile": asking["second_tile"], "best": best})
+
     tile_rows = max(vectors.TILE_VALUES // hashes.length, 1)
-    lists = compare_across(queries, stored, tile_rows, partial(_rerank, hashes.length, count), _BEST_SCHEMA)
+    lists = compare_across(queries, stored, tile_rows, best_of_tile, f"node long, tile long, best {_BEST_TYPE}")
     # A vector is found at most once per table, so these hold all of the best.
     leading = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, count * hashes.tables)
     merged = F.slice(F.array_distinct(leading), 1, count).alias("best")
     return lists.groupBy("node", "tile").agg(merged).groupBy("node").agg(merged)
 
 
-def _rerank(length: int, count: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
+def _rerank(length: int, count: int, queries: pa.Table, stored: pa.Table | pa.RecordBatch) -> pa.ListArray:
     """The best of one tile of vectors for each of a tile of queries.
 
     A matrix product picks the contenders. Its rounding depends on a row's place in the matrix, so their scores are
     summed again pair by pair, which gives a pair the same score in every table.
     """
-    queries = queries if len(stored) else queries.slice(0, 0)
     asked, values = matrix(queries["vector"], length), matrix(stored["vector"], length)
     query_ids, ids = queries["node"].to_numpy(), stored["node"].to_numpy()
     noise = 4 * length * np.finfo(float).eps * np.abs(values).max(initial=0) * np.abs(asked).sum(axis=1, keepdims=True)
@@ -215,5 +235,4 @@ def _rerank(length: int, count: int, queries: pa.Table, stored: pa.Table) -> pa.
         found.append((i[best], negated[best], ids[j[best]]))
     owners, negated, neighbours = map(np.concatenate, zip(*found, strict=True))
     entries = pa.StructArray.from_arrays([negated, neighbours], ["negated", "vec_id"])
-    lists = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(asked) + 1)), entries)
-    return pa.table({"node": queries["node"], "tile": queries["second_tile"], "best": lists})
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(asked) + 1)), entries)

@@ -9,7 +9,7 @@ import pytest
 
 from binwright.llm import queries, vectors
 from binwright.llm.embedding_dedup import Subspaces, near_duplicate_vectors
-from binwright.llm.neighbours import CrossPolytopes, SearchSettings, nearest_neighbours
+from binwright.llm.neighbours import CrossPolytopes, SearchSettings, nearest_neighbours, probed_part
 from tests.llm.corpus import embeddings, linked_classes
 from tests.support import grouped, rows_of, tuples_of
 
@@ -68,6 +68,12 @@ def test_recall_holds_beyond_the_sample_with_uneven_lengths_and_a_flood_of_copie
     assert probes < buckets / 4
 
 
+def test_only_probed_buckets_leave_the_index(spark):
+    index = spark.range(100).selectExpr("id AS node", "array(1.0D) AS vector", "array(id, 100 + id DIV 2) AS buckets")
+    part = probed_part(index, index.where("node = 7"))
+    assert tuples_of(part.select("group", "node")) == [(7, 7), (103, 6), (103, 7)]
+
+
 def test_few_vectors_are_all_returned_and_odd_ones_take_no_part(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 0.0, 5.0]), (4, [-1.0, 0.0]), (4, [3.0, 0.0])]
     table = embeddings(spark, [*rows, *UNUSABLE, (None, [9.0, 9.0])])
