@@ -18,6 +18,8 @@ from binwright.functions.columns import ordered_list, quoted
 from binwright.llm.batches import Batches, binary_runs, id_and_text, map_slices
 from binwright.llm.tokenization import library_encoder, share_tokenizer, with_end_id
 from binwright.llm.workers import prepare_workers
+from binwright.plans.ordering import numbered
+from binwright.plans.skew import key_hash
 from binwright.plans.staging import stage_observing
 
 
@@ -27,7 +29,7 @@ class PackingRules:
 
     ``weights`` apply to the shares of the three capacities. The ``residual_norm`` rule takes the sequence with the
     shortest residual vector; ``dot_product`` takes that with the least residual in the direction of the piece's need.
-    One task packs about ``group_pieces`` pieces at a time; larger groups waste less and take longer.
+    One task packs at most ``group_pieces`` pieces at a time; larger groups waste less and take longer.
     """
 
     tokens: int = 1024
@@ -85,28 +87,30 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest_pie
 def pack(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` there, replacing columns so named.
 
-    A piece that fills a sequence is never shuffled. The others are dealt into groups by a hash of their serial
-    number, so each group has the corpus's mix of lengths however ids or texts repeat. Of equally good sequences the
-    oldest wins. A piece that is too long, or whose length is null, gets a sequence of its own. Serial numbers,
-    and so the sequences, depend on how the input is partitioned; store the result if it must be repeatable.
+    A piece that fills a sequence is never shuffled. The others are sorted by length and a hash of their row, and
+    dealt in turn into groups, so each group has a bounded size and the corpus's mix of lengths however rows repeat.
+    Of equally good sequences the oldest wins. A piece that is too long, or whose length is null, gets a sequence of
+    its own. The same rows give the same sequences in any order and partitioning; only their ids can differ.
     """
     prepare_workers(pieces.sparkSession)
-    kept = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("row")
-    length = F.col("length").cast("long")
+    pieces, length = pieces.drop("sequence_id", "offset"), F.col("length").cast("long")
+    row = F.struct(*map(quoted, pieces.columns)).alias("row")
+    content = key_hash(name for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind)
     can_share = F.coalesce((length < rules.tokens) & (length <= rules.longest_piece), F.lit(False))
     # Serial numbers are fixed by the write, so a retried task sees the same ones.
-    numbered = pieces.select(kept, length, F.monotonically_increasing_id().alias("serial"))
-    staged, (sharing,) = stage_observing(numbered, F.count_if(can_share))
+    marked = pieces.select(row, length, content.alias("content"), F.monotonically_increasing_id().alias("serial"))
+    staged, (sharing,) = stage_observing(marked, F.count_if(can_share))
 
     def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("serial", "ascending")])
+        group = group.sort_by([("turn", "descending")])
         openers, offsets = best_fit(group["length"].to_numpy(), rules)
         return pa.table({"serial": group["serial"], "sequence_id": group["serial"].take(openers), "offset": offsets})
 
     groups = max(math.ceil(sharing / rules.group_pieces), 1)
+    order = ["length", "content", "serial"]
     places = (
-        staged.where(can_share)
-        .select(F.pmod(F.xxhash64("serial"), F.lit(groups)).alias("group"), "serial", "length")
+        numbered(staged.where(can_share).select(order), order, "turn")
+        .select((F.col("turn") % groups).alias("group"), "turn", "serial", "length")
         .groupBy("group")
         .applyInArrow(place, "serial long, sequence_id long, offset long")
     )

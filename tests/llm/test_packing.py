@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from binwright.llm import packing, queries
 from binwright.llm.packing import PackingRules
@@ -85,3 +86,16 @@ def test_the_query_packs_the_table_tightly(spark, small_data):
     assert sorted(tuple(row.values())[:5] for row in rows) == sorted(expected)
     fewest = max(math.ceil(sum(row["length"] for row in rows) / 1024), sum(row["length"] > 512 for row in rows))
     assert len(checked_sequences(rows, PackingRules())) <= 1.03 * fewest
+
+
+def test_the_same_rows_give_the_same_sequences_in_any_partitioning(spark, many_partitions):
+    # A third of the rows are copies of one.
+    pieces = spark.range(600).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "map('a', 1) AS tags")
+    pieces = pieces.selectExpr("*", "1 + pmod(xxhash64(doc_id), 32) AS length")
+
+    def contents(rows) -> list[list[tuple]]:
+        places = packing.pack(rows, PackingRules(tokens=32, group_pieces=100))
+        by_sequence = places.groupBy("sequence_id").agg(F.collect_list(F.struct("offset", "doc_id")))
+        return sorted(sorted(map(tuple, members)) for _, members in by_sequence.collect())
+
+    assert contents(pieces.coalesce(1)) == contents(pieces.repartition(7, "length"))
