@@ -1,12 +1,13 @@
 """Choosing seeds: ties, cold starts, supplied scorers and plans."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from binwright.jobs import planning, recommendations
-from binwright.operators import features, rankings, records, scoring, statistics
+from binwright.operators import features, rankings, records, scoring, statistics, untried
 from binwright.operators.history import History
 from binwright.operators.planning import execution_budget_plan, greedy_seed_suite
 from binwright.operators.scoring import BlendScorer
@@ -81,6 +82,15 @@ def test_seeds_that_tie_only_after_rounding_still_go_by_name(spark, tmp_path, as
     assert_same_rows(recommendations.recommend_all_bins(spark, data_dir), stated("recommend_all_bins", data_dir))
 
 
+def test_a_bin_on_which_many_seeds_tie_stops_short_of_the_ladders_end(spark, tmp_path, monkeypatch):
+    rows = [run(f"S{n:04}", "COMMON", before=0.0, after=n / 4999) for n in range(5000)]
+    rows += [run("S0002", "ALL_TIE", weight=1e-12), run("S0002", "HALF_TIE", weight=1e-9)]
+    data_dir = samples.write(tmp_path, "coverage_runs", samples.table(rows))
+    monkeypatch.setattr(untried, "_next_spans", widen := Mock(wraps=untried._next_spans))
+    assert_same_rows(recommendations.recommend_all_bins(spark, data_dir), stated("recommend_all_bins", data_dir))
+    assert widen.call_count == 3
+
+
 def test_a_budget_ends_before_the_first_action_that_exceeds_it(history):
     plan = execution_budget_plan(history, budget=94).select("step", "bin_name", "cumulative_executions")
     assert tuples_of(plan) == [(1, "A", 35)]
