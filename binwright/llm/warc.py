@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from binwright.llm.batches import Batches, slices
+from binwright.llm.batches import SLICE_BYTES, Batches, slices
 from binwright.llm.warc_records import NoRecordError, Split, gzip_member, page_record, parse_record
 from binwright.llm.workers import new_folder, open_file, prepare_workers, task_file
 from binwright.plans.skew import lookup
@@ -79,11 +79,12 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(page_id.cast("long"), F.col("url").cast("string"), payload)
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
+    revisitable_id = F.when(F.length("payload") >= min_revisit_bytes, page_id)
     with staging_scope(spark):
+        # Small payloads are counted too, so that the join spreads their copies as it does all others.
         repeated = stage(
-            rows.where(F.length("payload") >= min_revisit_bytes)
-            .groupBy("sha1")
-            .agg(F.min(page_id).alias("first_id"), F.count("*").alias("copies"))
+            rows.groupBy("sha1")
+            .agg(F.min(revisitable_id).alias("first_id"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
         marked = lookup(rows, repeated, ["sha1"], rows="copies").select(
@@ -124,16 +125,17 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
 def archived_pages(records: DataFrame) -> DataFrame:
     """Each response and revisit with the size and digest of its full payload, and the page that it ``refers_to``.
 
-    A revisit whose response is not among the records has a null size and page.
+    A revisit that names no response, or one that is not among the records, has a null size and page.
     """
     captures = stage(
         records.where("record_type IN ('response', 'revisit')")
         .withColumn("payload_bytes", F.length("payload").cast("long"))
-        .drop("file", "offset", "date", "payload")
+        .withColumn("original", F.coalesce("revisited_record", "record_id"))
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "url", "original")
     )
     is_response = F.col("record_type") == "response"
     originals = stage(
-        captures.groupBy(F.coalesce("revisited_record", "record_id").alias("revisited_record"))
+        captures.groupBy("original")
         .agg(
             F.min(F.when(is_response, F.col("page_id"))).alias("refers_to"),
             F.min(F.when(is_response, F.col("payload_bytes"))).alias("payload_bytes"),
@@ -142,7 +144,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
         .where("revisits > 0")
     )
     revisits = captures.where(~is_response).drop("payload_bytes")
-    resolved = lookup(revisits, originals, ["revisited_record"], rows="revisits")
+    resolved = lookup(revisits, originals, ["original"], rows="revisits")
     return (
         captures.where(is_response)
         .unionByName(resolved, allowMissingColumns=True)
@@ -191,9 +193,17 @@ def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _read_records(batches: Batches) -> Batches:
+    """The records of verified splits, in batches of about ``SLICE_BYTES`` however far a split inflates."""
+    rows, held_bytes = [], 0
     for file, split in _open_splits(batches):
         try:
-            rows = [{"file": file, "offset": offset, **parse_record(record)} for offset, record in split.records()]
+            for offset, record in split.records():
+                rows.append({"file": file, "offset": offset, **parse_record(record)})
+                held_bytes += len(record)
+                if held_bytes >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+                    rows, held_bytes = [], 0
         except NoRecordError as error:
             raise ValueError(f"{file} is damaged. {error}") from error
+    if rows:
         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)

@@ -20,6 +20,7 @@ _FIELD_LINES = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 4096
+_LONGEST_READ_BYTES = 4 * 2**20
 
 
 class NoRecordError(ValueError):
@@ -92,6 +93,14 @@ class Split:
             return self._held[within : within + count]
         return self._file.read_at(min(count, self._size - offset), offset) if offset < self._size else b""
 
+    def _pieces(self, offset: int) -> Iterator[bytes]:
+        """The file from an offset on, in pieces small enough to inflate. Reads grow, as each may be a remote call."""
+        count = _READ_BYTES
+        while stored := self._read(offset, count):
+            for start in range(0, len(stored), _READ_BYTES):
+                yield stored[start : start + _READ_BYTES]
+            offset, count = offset + len(stored), min(2 * count, _LONGEST_READ_BYTES)
+
     def _plain_end(self, offset: int) -> int:
         count = _READ_BYTES
         while (header := _header(head := self._read(offset, count))) is None:
@@ -105,9 +114,7 @@ class Split:
 
     def _inflate(self, offset: int, keep: bool) -> tuple[bytes, int]:
         inflater, parts, position = zlib.decompressobj(_GZIP_FORMAT), [], offset
-        while not inflater.eof:
-            if not (stored := self._read(position, _READ_BYTES)):
-                raise NoRecordError(f"The record at byte {offset} is cut off.")
+        for stored in self._pieces(offset):
             position += len(stored)
             try:
                 part = inflater.decompress(stored)
@@ -115,7 +122,9 @@ class Split:
                 raise NoRecordError(f"The record at byte {offset} cannot be inflated.") from error
             if keep:
                 parts.append(part)
-        return b"".join(parts), position - len(inflater.unused_data)
+            if inflater.eof:
+                return b"".join(parts), position - len(inflater.unused_data)
+        raise NoRecordError(f"The record at byte {offset} is cut off.")
 
 
 def parse_record(record: bytes) -> dict:
@@ -134,7 +143,7 @@ def parse_record(record: bytes) -> dict:
         "record_type": fields.get("warc-type"),
         "date": fields.get("warc-date"),
         "url": fields.get("warc-target-uri"),
-        "page_id": int(page_id) if re.fullmatch(r"-?[0-9]+", page_id := fields.get("warc-page-id", "")) else None,
+        "page_id": _page_id(fields.get("warc-page-id", "")),
         "revisited_record": fields.get("warc-refers-to") if is_revisit else None,
         "payload_digest": stated_digest if is_revisit else base32(hashlib.sha1(payload).digest()),
         "payload": payload,
@@ -156,5 +165,10 @@ def _header(head: bytes) -> tuple[dict[str, str], int, int] | None:
     return fields, block_start, block_start + int(fields["content-length"])
 
 
+def _page_id(field: str) -> int | None:
+    """The field as a 64-bit integer, or None, since other crawlers put other kinds of ids there."""
+    return int(field) if re.fullmatch(r"-?[0-9]{1,19}", field) and -(2**63) <= int(field) < 2**63 else None
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"

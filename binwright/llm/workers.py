@@ -74,13 +74,15 @@ def task_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only when it is whole.
 
     Every attempt of a task writes a hidden draft of its own. All attempts hold the same rows, so the first to
-    finish stands, and a lost executor leaves nothing that a reader would list.
+    finish stands. One that fails removes its draft, and a lost executor leaves nothing that a reader would list.
     """
     store, folder = fs.FileSystem.from_uri(folder_uri)
     draft, final = f"{folder}/.{name}.{uuid.uuid4().hex}", f"{folder}/{name}"
-    with store.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    if store.get_file_info(final).type == fs.FileType.NotFound:
-        store.move(draft, final)
-    else:
-        store.delete_file(draft)
+    try:
+        with store.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+            yield stream
+        if not store.get_file_info(final).is_file:
+            store.move(draft, final)
+    finally:
+        if store.get_file_info(draft).is_file:
+            store.delete_file(draft)

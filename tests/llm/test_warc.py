@@ -1,6 +1,8 @@
 """Archives give back exactly the records that were written, however they are split."""
 
 import gzip
+import random
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
@@ -8,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from binwright.llm import queries, warc
-from binwright.llm.warc_records import Split
+from binwright.llm import queries, warc, workers
+from binwright.llm.batches import SLICE_BYTES
+from binwright.llm.warc_records import Split, parse_record
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, tuples_of
 
@@ -75,6 +78,39 @@ def test_equal_payloads_are_stored_once_from_a_size_on(spark, tmp_path, as_if_hu
     ]
 
 
+def test_a_split_that_inflates_greatly_is_read_in_bounded_batches(tmp_path):
+    payload, path = bytes(SLICE_BYTES // 4), tmp_path / "crawl.warc.gz"
+    path.write_bytes(gzip.compress(resource(payload)) * 18)
+    split = pa.record_batch({"file": [path.as_uri()], "offset": [0], "stop": [path.stat().st_size]})
+    batches = list(warc._read_records(iter([split])))
+    assert [len(batch) for batch in batches] == [4, 4, 4, 4, 2]
+    assert all(found.as_py() == payload for batch in batches for found in batch["payload"])
+
+
+def test_a_record_that_ends_far_beyond_its_split_takes_few_reads():
+    record = resource(random.Random(0).randbytes(10 * 2**20))
+    file = Mock(wraps=pa.BufferReader(gzip.compress(record, compresslevel=0) + gzip.compress(resource(b"next"))))
+    assert list(Split(file, 0, 100).records()) == [(0, record)]
+    assert file.read_at.call_count < 20
+
+
+@pytest.mark.parametrize(
+    ("stated", "page_id"),
+    [(2**63 - 1, 2**63 - 1), (-(2**63), -(2**63)), (2**63, None), ("9" * 5000, None), ("a1", None)],
+    ids=["largest", "smallest", "too large", "very long", "word"],
+)
+def test_a_page_id_that_is_no_64_bit_integer_is_null(stated, page_id):
+    record = resource(b"").replace(b"Note:", f"WARC-Page-ID: {stated}\r\nNote:".encode())
+    assert parse_record(record)["page_id"] == page_id
+
+
+def test_a_failed_attempt_leaves_no_draft(tmp_path):
+    with pytest.raises(InterruptedError), workers.task_file(tmp_path.as_uri(), "crawl.warc") as stream:
+        stream.write(resource(b"first"))
+        raise InterruptedError
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_archives(documents(spark, [], PAGES), str(tmp_path)) == 0
     assert rows_of(warc.archived_pages(warc.read_archives(spark, str(tmp_path)))) == []
