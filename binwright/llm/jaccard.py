@@ -181,11 +181,12 @@ def _followers(leaves: DataFrame, prefix: int) -> DataFrame:
     first = F.array_min("leaders")
     needed = (
         ties.groupBy("group")
-        .agg(F.min(first).alias("least"), F.max(first).alias("greatest"), F.count("*").alias("rows"))
+        .agg(F.min(first).alias("least"), F.max(first).alias("greatest"))
         .where((F.col("least") < F.col("greatest")) | (F.col("least") == F.col("group")))
     )
+    # A crowded leader may have no group, so the lookup has to find the hot keys among the ties themselves.
     return (
-        lookup(ties, stage(needed.select("group", "rows")), ["group"], "left_semi", rows="rows")
+        lookup(ties, stage(needed.select("group")), ["group"], "left_semi")
         .groupBy("node")
         .agg(F.any_value("leaders").alias("leaders"), F.collect_list("group").alias("groups"))
     )
