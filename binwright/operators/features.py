@@ -174,7 +174,7 @@ def candidate_features(history: History, targets: DataFrame, with_codes: bool =
 
 def pairs_of(pairs: DataFrame, bins: DataFrame) -> DataFrame:
     """The pair statistics on some rows of the bin statistics."""
-    return lookup(pairs, bins.select("bin_name", "record_count"), ["bin_name"], "left_semi", rows="record_count")
+    return lookup(pairs, bins.select("bin_name"), ["bin_name"], "left_semi")
 
 
 def _codes(statistics: DataFrame) -> list[str]:

@@ -63,7 +63,7 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         .withColumn("leads", remaining >= 2 * overlap_share * size)
     )
     crowds = prefixes.groupBy("item").agg(F.count_if("leads").alias("rows_a"), F.count("*").alias("rows_b"))
-    prefixes = lookup(prefixes, crowds.where("rows_a > 0 AND rows_b > 1"), ["item"], "inner", rows="rows_b")
+    prefixes = lookup(prefixes, crowds.where("rows_a > 0 AND rows_b > 1"), ["item"], "inner")
     keys = ["item", "rows_a", "rows_b"]
     smaller = _side(prefixes.where("leads").select(*keys, *_SET, "remaining"), "a", keys)
     larger = _side(prefixes.select(*keys, *_SET, "remaining"), "b", keys)

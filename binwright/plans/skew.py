@@ -70,7 +70,8 @@ def lookup(
     """Join facts, which may be skewed, to a table with one row per key.
 
     A small table is broadcast; with a large one, hot keys are salted. ``rows`` is a column of the
-    table that bounds the facts per key, which saves counting them.
+    table that bounds the facts per key, which saves counting them. Give it only if every key that may
+    be hot has a row in the table: facts without a match are shuffled too, and would stay unsalted.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
