@@ -27,7 +27,7 @@ TRIAL_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table that the model learns from: each clean run with its bin, seed and pair statistics."""
     rows = features.feature_table(run_history(spark, data_dir)).drop("run_key")
-    return tables.published(rows, output_path(spark, output_dir, "feature_table"))
+    return tables.published(rows, output_path(spark, output_dir, "feature_table"), compression="zstd")
 
 
 @job

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from binwright.functions.columns import aliased
 from binwright.functions.names import normalized
 from binwright.operators.history import History
-from binwright.operators.statistics import PAIR_STATISTICS, typical_run
+from binwright.operators.statistics import PAIR_STATISTICS, run_metrics, typical_run
 from binwright.operators.validation import typed_runs
 from binwright.plans.ordering import numbered
-from binwright.plans.skew import fits_broadcast, hot_keys, lookup, salted_join, use_all_cores
+from binwright.plans.skew import fits_broadcast, hot_keys, lookup, nested_lookup, salted_join, use_all_cores
 from binwright.plans.staging import concurrently, row_count, stage, stage_small
 from binwright.schema import NAMES
 
@@ -117,25 +117,27 @@ def with_untried_defaults(rows: DataFrame) -> DataFrame:
 def history_features(history: History, wanted: Collection[str] = FEATURES) -> DataFrame:
     """The runs of a history with at least the ``wanted`` features. These contain some of a run's own label.
 
-    Bin and seed statistics that are too large to broadcast are joined to the pairs, which are far fewer
-    than the runs. The runs themselves are thus shuffled at most once.
+    Seed statistics that are too large to broadcast are joined to the pairs, which are far fewer than the runs.
+    The runs themselves are thus shuffled at most once, with only their label; the other metrics are derived after.
     """
     if {*CODES, *BIN_FEATURES}.isdisjoint(wanted):
-        seeds, pairs = history.prepare("seeds", "pairs").seeds, history.pairs
-        by_name = []
+        by_bin, seeds, pairs = None, history.prepare("seeds", "pairs").seeds, history.pairs
     else:
         bins, seeds, pairs = history.statistics(with_codes=not set(CODES).isdisjoint(wanted))
-        by_name = [(bin_features(bins), "bin_name", "bin_record_count")]
-    by_name.append((seed_features(seeds), "seed", "seed_bins_covered"))
-
-    def with_name_features(rows: DataFrame) -> DataFrame:
-        for table, name, most_pairs in by_name:
-            rows = lookup(rows, table, [name], rows=most_pairs)
-        return rows
-
-    if all(fits_broadcast(table) for table, _, _ in by_name):
-        return with_name_features(lookup(history.runs, pairs, NAMES, rows="seedbin_count"))
-    return salted_join(history.runs, with_name_features(pairs), NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
+        by_bin = bin_features(bins)
+    by_seed = seed_features(seeds)
+    derived = {name: metric for name, metric in run_metrics().items() if name != "improvement"}
+    runs, seeds_fit = history.runs.drop(*derived), fits_broadcast(by_seed)
+    by_pair = pairs if seeds_fit else lookup(pairs, by_seed, ["seed"], rows="seed_bins_covered")
+
+    if seeds_fit and all(table is None or fits_broadcast(table) for table in (pairs, by_bin)):
+        rows = lookup(runs, pairs, NAMES)
+        rows = rows if by_bin is None else lookup(rows, by_bin, ["bin_name"])
+    elif by_bin is None:
+        rows = salted_join(runs, by_pair, NAMES, "left", hot_keys(pairs, NAMES, "seedbin_count"))
+    else:
+        rows = nested_lookup(runs, by_bin, by_pair, ("bin_name", "seed"), ("bin_record_count", "seedbin_count"))
+    return (lookup(rows, by_seed, ["seed"]) if seeds_fit else rows).withColumns(derived)
 
 
 def feature_table(history: History) -> DataFrame:

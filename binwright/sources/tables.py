@@ -108,9 +108,9 @@ def publish(
     return version.path
 
 
-def published(frame: DataFrame, table: str) -> DataFrame:
+def published(frame: DataFrame, table: str, **options: str) -> DataFrame:
     """Replace a Parquet table's content with a frame, and return a scan of what was written."""
-    return frame.sparkSession.read.schema(frame.schema).parquet(publish(frame, table))
+    return frame.sparkSession.read.schema(frame.schema).parquet(publish(frame, table, **options))
 
 
 def read_published(spark: SparkSession, table: str, **options: str) -> DataFrame:

@@ -4,9 +4,12 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
 from binwright.jobs import analysis, modelling, quality
 from binwright.jobs.folders import run_history
 from binwright.operators.features import candidate_features, feature_table
+from binwright.operators.statistics import run_metrics
 from binwright.plans.staging import scratch_path
 from tests.support import physical_plan
 
@@ -34,6 +37,20 @@ def test_runs_are_shuffled_once_for_their_features_when_nothing_can_be_broadcast
     assert down_to_the_runs.count("Exchange") == 1
 
 
+def test_no_shuffle_carries_derived_metrics_or_repeats_the_features_of_a_bin(spark, odd_data, as_if_huge, capsys):
+    feature_table(run_history(spark, odd_data)).explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    shuffled = [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+    assert set().union(*shuffled) & set(run_metrics()) == {"improvement"}
+    assert ["seed" in columns for columns in shuffled if "bin_avg_coverage" in columns] == [False]
+
+
+def test_the_feature_table_is_stored_with_zstandard(spark, odd_data, tmp_path):
+    modelling.feature_table(spark, odd_data, tmp_path)
+    files = [pq.read_metadata(path) for path in tmp_path.glob("feature_table/*/part-*")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_both_grains_of_the_approximate_medians_share_a_shuffle(spark, odd_data):
     medians = quality.approx_imputation_medians(spark, odd_data)
     medians.collect()

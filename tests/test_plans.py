@@ -71,6 +71,23 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_huge, how):
     assert_same_rows(salted, skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("listed_keys", [0, 100])
+def test_a_nested_lookup_equals_two_plain_joins_and_spreads_hot_keys(spark, as_if_huge, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
+    keys = [("hot", "hot"), (None, None)] * 60 + [("wide", f"m{number}") for number in range(60)]
+    keys += [("hot", None), (None, "m1"), ("calm", "m1"), ("calm", "unknown"), ("unknown", "m1")]
+    rows = [(*key, value) for value, key in enumerate(keys)] * 2
+    facts = small_frame(spark, rows, "team string, member string, value bigint")
+    groups = facts.groupBy("team").agg(F.count("*").alias("team_rows")).where("team IS DISTINCT FROM 'unknown'")
+    members = facts.groupBy("team", "member").count().replace("unknown", "idle", "member")
+    joined = skew.nested_lookup(facts, groups, members, ("team", "member"), ("team_rows", "count"))
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    expected = facts.join(members, ["team", "member"], "left").join(groups, "team", "left")
+    assert_same_rows(found.drop_columns("task"), expected)
+    tasks = grouped(rows_of(found), "team", "task")
+    assert [len(set(tasks[team])) for team in ("hot", "wide", None, "calm")] == [4, 4, 4, 1]
+
+
 def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge):
     joined = skew.lookup(skewed, small_frame(spark, [("hot", 1)], "key string, mark int"), ["key"])
     tasks = grouped(rows_of(joined.withColumn("task", F.spark_partition_id())), "key", "task")
