@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from binwright.jobs.folders import input_table, job, output_path, usable_runs
 from binwright.operators import audits, validation
-from binwright.plans.skew import use_all_cores
 from binwright.plans.staging import concurrently
 from binwright.schema import NAMES, RUN_COLUMNS
 from binwright.sources import deliveries, readers, tables
@@ -44,15 +43,20 @@ def validate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def convert_run_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the history as CSV, JSON Lines and Parquet, load each back, and profile it to show nothing was lost."""
-    typed = validation.typed_runs(usable_runs(spark, data_dir))
-    runs = use_all_cores(typed, *RUN_COLUMNS)
+def convert_run_formats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gzip_text: bool = True
+) -> DataFrame:
+    """Export the history as CSV, JSON Lines and Parquet, load each back, and profile it to show nothing was lost.
+
+    Without ``gzip_text``, the CSV and JSON files are plain text, which takes several times the space.
+    """
+    runs = validation.typed_runs(usable_runs(spark, data_dir))
     # Only a line break inside a name keeps the CSV files from being read in splits.
-    multiline = not typed.where(F.concat_ws("", *NAMES).rlike(r"[\r\n]")).isEmpty()
+    multiline = not runs.where(F.concat_ws("", *NAMES).rlike(r"[\r\n]")).isEmpty()
 
     def round_trip(file_format: str) -> DataFrame:
-        folder = readers.export_runs(runs, output_path(spark, output_dir, f"runs_{file_format}"), file_format)
+        table = output_path(spark, output_dir, f"runs_{file_format}")
+        folder = readers.export_runs(runs, table, file_format, gzip_text)
         profile = audits.column_profile(readers.read_runs(spark, folder, multiline=multiline))
         return profile.select(F.lit(file_format).alias("file_format"), "*")
 

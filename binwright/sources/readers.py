@@ -12,6 +12,9 @@ from binwright.schema import EXPORT_COLUMNS, RUN_COLUMNS
 from binwright.sources import deliveries, extras, filesystem, tables
 from binwright.sources.csv_text import field_count, null_if_token
 
+# A gzip file cannot be read in splits, so none may hold more than a task should read.
+MAX_GZIP_FILE_ROWS = 500_000
+
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
 _CSV_DIALECT = {
     "header": "true",
@@ -20,6 +23,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": "false"}, "parquet": {}}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def format_of(path: str) -> str:
@@ -46,11 +50,17 @@ def read_runs(spark: SparkSession, path: str, file_format: str | None = None, mu
             return spark.read.parquet(path)
 
 
-def export_runs(runs: DataFrame, table: str, file_format: str) -> str:
-    """Publish typed runs as CSV, JSON Lines or Parquet, and return a folder that ``read_runs`` loads."""
+def export_runs(runs: DataFrame, table: str, file_format: str, gzip_text: bool = False) -> str:
+    """Publish typed runs as CSV, JSON Lines or Parquet, and return a folder that ``read_runs`` loads.
+
+    ``gzip_text`` compresses the files of the two text formats; Parquet is compressed anyway.
+    """
     file_format = format_of(f"runs.{file_format}")
+    options = dict(_WRITE_OPTIONS[file_format])
+    if gzip_text and file_format != "parquet":
+        options |= _FAST_GZIP | {"maxRecordsPerFile": str(MAX_GZIP_FILE_ROWS)}
     exported = runs.withColumnsRenamed(dict(zip(RUN_COLUMNS, EXPORT_COLUMNS, strict=True)))
-    return tables.publish(exported, table, file_format, **_WRITE_OPTIONS[file_format])
+    return tables.publish(exported, table, file_format, **options)
 
 
 def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:

@@ -1,5 +1,7 @@
 """One table of runs read from, or exported to, a path."""
 
+import csv
+import gzip
 import json
 
 import pyarrow as pa
@@ -14,8 +16,9 @@ from binwright.operators.validation import typed_runs
 from binwright.schema import EXPORT_COLUMNS, NAMES, RUN_COLUMNS
 from binwright.sources import readers
 from binwright.sources.csv_text import NULL_TOKENS
+from tests import samples
 from tests.samples import run
-from tests.support import rows_of, runs_frame, stated, tuples_of
+from tests.support import physical_plan, rows_of, runs_frame, stated, tuples_of
 
 AWKWARD = [
     run(" 007\t", 'a, "b" \\ é', 1e-7, 2.0**53, -0.3, 0.1 + 0.2, None),
@@ -45,6 +48,33 @@ def test_conversion_loses_only_the_null_tokens_of_csv(spark, odd_data):
         assert profile["checksum"] == pytest.approx(sum(map(len, values)) if name in NAMES else sum(values), rel=1e-12)
 
 
+def test_conversion_exports_without_a_shuffle_into_gzip_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    plans, export_runs = [], readers.export_runs
+
+    def watched(runs, *arguments):
+        plans.append(physical_plan(runs))
+        return export_runs(runs, *arguments)
+
+    monkeypatch.setattr(readers, "export_runs", watched)
+    monkeypatch.setattr(readers, "MAX_GZIP_FILE_ROWS", 10, raising=False)
+    data_dir = samples.write(tmp_path, "coverage_runs", samples.table([run(total=n) for n in range(95)]))
+    profiles = rows_of(ingest.convert_run_formats(spark, data_dir, tmp_path / "out"))
+    assert ["Exchange" in plan for plan in plans] == [False] * 3
+    assert {profile["row_count"] for profile in profiles} == {95}
+    for file_format, parse in (("csv", csv.DictReader), ("json", lambda lines: map(json.loads, lines))):
+        paths = tmp_path.glob(f"out/runs_{file_format}/*.{file_format}/part-*")
+        files = [list(parse(gzip.decompress(path.read_bytes()).decode().splitlines())) for path in paths]
+        assert max(map(len, files)) == 10
+        assert sorted(float(item["Total"]) for items in files for item in items) == list(range(95))
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_exports_read_back_unchanged(spark, tmp_path, file_format):
+    runs = runs_frame(spark, AWKWARD)
+    folder = readers.export_runs(runs, str(tmp_path / "runs"), file_format, gzip_text=True)
+    assert tuples_of(typed_runs(readers.read_runs(spark, folder, multiline=True))) == tuples_of(runs)
+
+
 @pytest.mark.parametrize("layout", ["records", "columns", "lines"])
 def test_every_json_layout_is_recognized(spark, tmp_path, layout):
     runs = [run("A"), run("B", hits=None)]
